@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from marketspread.functions.tickers import venue_label
 from marketspread.operators.pairs import market_minutes, tied, venue_pairs
+from marketspread.operators.keyed import STORED_AVERAGES_CTE
+from marketspread.operators.spreads import PAIRS_CTE
 from marketspread.schemas import MARKET_MINUTE
+from marketspread.sources.topics import DECODED_AVERAGES_CTE, DECODED_TRADES_CTE
 
 DEVIATION_KEY = ["base", "quote", "start", "ref", "exchange"]
 DISPLAY_OFFSET_HOURS = -5
@@ -165,3 +168,75 @@ def reference_deviation(averages: DataFrame, base: str, quote: str, ref: str) ->
     market = averages.where((F.col("base") == base) & (F.col("quote") == quote))
     dev = deviation_from_averages(market, refs=[ref])
     return dev.select("start", "exchange", "deviation")
+
+
+# --- DuckDB formulations: stored spreads joined back to the stored averages -----
+
+_SPREADS = f"""{PAIRS_CTE},
+spreads AS (SELECT base, quote, start, ex_x || ' ' || ex_y AS exchanges, py - px AS diff FROM pairs
+            WHERE abs(px) <> abs(py))"""
+
+_COUNTERPARTY = f"""{_SPREADS},
+counterparty AS (
+  SELECT base, quote, start, split_part(exchanges, ' ', 1) AS ref, split_part(exchanges, ' ', 2) AS exchange, diff
+  FROM spreads
+  UNION ALL
+  SELECT base, quote, start, split_part(exchanges, ' ', 2), split_part(exchanges, ' ', 1), diff FROM spreads)"""
+
+_ATTACHED = f"""{_COUNTERPARTY},
+attached AS (
+  SELECT c.base, c.quote, c.start, c.ref, c.exchange, c.diff, a.price AS ref_price
+  FROM counterparty c JOIN stored_averages a
+    ON a.base = c.base AND a.quote = c.quote AND a.start = c.start AND a.exchange = c.ref
+  WHERE a.price IS NOT NULL AND NOT isnan(a.price))"""
+
+_DEVIATION = f"""{_ATTACHED},
+deviation AS (
+  SELECT base, quote, start, ref, exchange,
+         CASE WHEN ref_price = 0 THEN NULL
+              ELSE (CASE WHEN ref > exchange THEN -diff ELSE diff END) / ref_price END AS deviation
+  FROM attached)"""
+
+COUNTERPARTY_SPREADS_SQL = f"WITH {_COUNTERPARTY}\nSELECT * FROM counterparty"
+ATTACH_REFERENCE_PRICE_SQL = f"WITH {_ATTACHED}\nSELECT * FROM attached"
+RELATIVE_DEVIATION_SQL = f"WITH {_DEVIATION}\nSELECT * FROM deviation"
+SHIFT_DISPLAY_TIME_SQL = f"WITH {_DEVIATION}\nSELECT *, start - INTERVAL 5 HOUR AS display_time FROM deviation"
+
+MEAN_DEVIATION_SQL = f"""WITH {_DEVIATION}
+SELECT base, quote, ref, exchange, count(*) AS minutes, avg(deviation) AS mean_deviation,
+       min(deviation) AS min_deviation, max(deviation) AS max_deviation
+FROM deviation WHERE deviation IS NOT NULL GROUP BY ALL"""
+
+TOP_SPREADS_SQL = f"""WITH {_DEVIATION}
+SELECT (row_number() OVER (ORDER BY abs(deviation) DESC, base, quote, start, ref, exchange))::INT AS rank,
+       base, quote, start, ref, exchange, deviation
+FROM deviation WHERE deviation IS NOT NULL AND ref < exchange
+ORDER BY rank LIMIT 100"""
+
+LABEL_VENUES_SQL = f"""WITH {DECODED_AVERAGES_CTE}
+SELECT DISTINCT exchange, CASE exchange
+  WHEN 'binance' THEN 'Binance' WHEN 'binance_jersey' THEN 'Binance Jersey' WHEN 'binance_us' THEN 'Binance US'
+  WHEN 'bitfinex' THEN 'Bitfinex' WHEN 'coinbase' THEN 'Coinbase' WHEN 'hitbtc' THEN 'HitBTC'
+  WHEN 'kraken' THEN 'Kraken' END AS label
+FROM decoded_averages WHERE exchange IS NOT NULL"""
+
+AVERAGE_HISTORY_SQL = f"""WITH {STORED_AVERAGES_CTE}
+SELECT (row_number() OVER (ORDER BY start DESC))::INT AS position, start, price
+FROM stored_averages WHERE base = 'XBT' AND quote = 'USD' AND exchange = 'coinbase'"""
+
+SPREAD_HISTORY_SQL = f"""WITH {_SPREADS}
+SELECT (row_number() OVER (ORDER BY start DESC, exchanges DESC))::INT AS position, start, exchanges, diff
+FROM spreads WHERE base = 'XBT' AND quote = 'USD'"""
+
+REFERENCE_DEVIATION_FROM_TRADES_SQL = f"""WITH {DECODED_TRADES_CTE},
+v AS (
+  SELECT make_timestamp(epoch_us(time) - (epoch_us(time) % 60000000)) AS start, exchange,
+         CASE WHEN sum(quantity) IS NULL OR sum(quantity) = 0 THEN NULL
+              ELSE sum(price * quantity) / sum(quantity) END AS price
+  FROM decoded_trades
+  WHERE time IS NOT NULL AND exchange IS NOT NULL AND base = 'XBT' AND quote = 'USD'
+  GROUP BY ALL),
+u AS (SELECT * FROM v WHERE price IS NOT NULL AND NOT isnan(price))
+SELECT o.start, o.exchange, CASE WHEN r.price = 0 THEN NULL ELSE (o.price - r.price) / r.price END AS deviation
+FROM u o JOIN u r ON o.start = r.start AND r.exchange = 'coinbase' AND o.exchange <> 'coinbase'
+WHERE abs(o.price) <> abs(r.price)"""

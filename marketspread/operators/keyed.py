@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspread.schemas import AVERAGE_KEY
+from marketspread.sources.topics import DECODED_AVERAGES_CTE, DECODED_TRADES_CTE
 
 
 def write_order(prefix: str = "") -> Column:
@@ -113,3 +114,56 @@ def average_conflicts(decoded_averages: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select(*AVERAGE_KEY, F.col("copies").cast("bigint"), F.col("distinct_prices").cast("bigint"), "last_price")
     )
+
+
+# --- DuckDB formulations --------------------------------------------------------
+
+STORED_AVERAGES_CTE = f"""{DECODED_AVERAGES_CTE},
+stored_averages AS (
+  SELECT start, base, quote, exchange, price FROM (
+    SELECT *, row_number() OVER (PARTITION BY start, base, quote, exchange
+                                 ORDER BY broker_time DESC, partition DESC, "offset" DESC) AS rn
+    FROM decoded_averages
+    WHERE start IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL)
+  WHERE rn = 1)"""
+
+UPSERT_AVERAGES_SQL = f"WITH {STORED_AVERAGES_CTE}\nSELECT * FROM stored_averages"
+
+_KEYED_TRADES = f"""{DECODED_TRADES_CTE},
+keyed AS (
+  SELECT *, make_timestamp(epoch_us(time) - (epoch_us(time) % 1000)) AS key_time,
+         row_number() OVER (PARTITION BY make_timestamp(epoch_us(time) - (epoch_us(time) % 1000)), base, quote, exchange
+                            ORDER BY broker_time DESC, partition DESC, "offset" DESC) AS rn,
+         first_value(partition) OVER w AS kept_partition, first_value("offset") OVER w AS kept_offset
+  FROM decoded_trades
+  WHERE time IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL
+  WINDOW w AS (PARTITION BY make_timestamp(epoch_us(time) - (epoch_us(time) % 1000)), base, quote, exchange
+               ORDER BY broker_time DESC, partition DESC, "offset" DESC))"""
+
+UPSERT_TRADES_SQL = f"""WITH {_KEYED_TRADES}
+SELECT key_time AS time, base, quote, exchange, price, quantity FROM keyed WHERE rn = 1"""
+
+OVERWRITTEN_FILLS_SQL = f"""WITH {_KEYED_TRADES}
+SELECT partition, "offset", time, base, quote, exchange, price, quantity, kept_partition, kept_offset
+FROM keyed WHERE rn > 1"""
+
+RETRIED_TRADE_RECORDS_SQL = """SELECT partition, "offset", first_partition, first_offset FROM (
+  SELECT partition, "offset",
+         row_number() OVER w AS rn,
+         first_value(partition) OVER w AS first_partition, first_value("offset") OVER w AS first_offset
+  FROM trade_records
+  WINDOW w AS (PARTITION BY key, value ORDER BY timestamp, partition, "offset"))
+WHERE rn > 1"""
+
+AVERAGE_CONFLICTS_SQL = f"""WITH {DECODED_AVERAGES_CTE},
+ranked AS (
+  SELECT *, count(*) OVER k AS copies,
+         first_value(price) OVER (k ORDER BY broker_time DESC, partition DESC, "offset" DESC) AS last_price
+  FROM decoded_averages
+  WHERE start IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL
+  WINDOW k AS (PARTITION BY start, base, quote, exchange))
+SELECT start, base, quote, exchange, any_value(copies) AS copies,
+       count(DISTINCT price) + max(CASE WHEN price IS NULL THEN 1 ELSE 0 END) AS distinct_prices,
+       any_value(last_price) AS last_price
+FROM ranked WHERE copies >= 2
+GROUP BY start, base, quote, exchange"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspread.functions.timeutil import window_start
+from marketspread.sources.topics import DECODED_TRADES_CTE
 
 TRADE_GROUP = ["start", "base", "quote", "exchange"]
 
@@ -80,3 +81,43 @@ def consensus_deviation(trades: DataFrame) -> DataFrame:
             F.try_divide(F.col("venue_price") - F.col("consensus"), F.col("consensus")).alias("deviation"),
         )
     )
+
+
+# --- DuckDB formulations --------------------------------------------------------
+
+def _vwap_sql(seconds: int) -> str:
+    from marketspread.functions.sqltext import bucket
+    return f"""WITH {DECODED_TRADES_CTE}
+SELECT {bucket('time', seconds)} AS start, base, quote, exchange,
+       CASE WHEN sum(quantity) IS NULL OR sum(quantity) = 0 THEN NULL
+            ELSE sum(price * quantity) / sum(quantity) END AS price
+FROM decoded_trades
+WHERE time IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL
+GROUP BY ALL"""
+
+
+MINUTE_VWAP_SQL = _vwap_sql(60)
+HOURLY_VWAP_SQL = _vwap_sql(3600)
+
+MINUTE_VOLUME_SQL = f"""WITH {DECODED_TRADES_CTE}
+SELECT make_timestamp(epoch_us(time) - (epoch_us(time) % 60000000)) AS start, base, quote, exchange,
+       count(*) AS trades, sum(quantity) AS volume, sum(price * quantity) AS notional
+FROM decoded_trades
+WHERE time IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL
+GROUP BY ALL"""
+
+CONSENSUS_DEVIATION_SQL = f"""WITH {DECODED_TRADES_CTE},
+t AS (SELECT *, make_timestamp(epoch_us(time) - (epoch_us(time) % 60000000)) AS start FROM decoded_trades
+      WHERE time IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL),
+venue AS (SELECT start, base, quote, exchange,
+                 CASE WHEN sum(quantity) IS NULL OR sum(quantity) = 0 THEN NULL
+                      ELSE sum(price * quantity) / sum(quantity) END AS venue_price
+          FROM t GROUP BY ALL),
+market AS (SELECT start, base, quote, count(DISTINCT exchange) AS n,
+                  CASE WHEN sum(quantity) IS NULL OR sum(quantity) = 0 THEN NULL
+                       ELSE sum(price * quantity) / sum(quantity) END AS consensus
+           FROM t GROUP BY ALL)
+SELECT v.start, v.base, v.quote, v.exchange, v.venue_price, m.consensus,
+       CASE WHEN m.consensus = 0 THEN NULL ELSE (v.venue_price - m.consensus) / m.consensus END AS deviation
+FROM venue v JOIN market m USING (start, base, quote)
+WHERE m.n >= 2"""

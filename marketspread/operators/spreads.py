@@ -17,6 +17,7 @@ from marketspread.operators.pairs import (
     usable_prices,
     venue_pairs,
 )
+from marketspread.operators.keyed import STORED_AVERAGES_CTE
 from marketspread.schemas import MARKET_MINUTE
 
 
@@ -116,3 +117,62 @@ def spread_runs(spreads: DataFrame) -> DataFrame:
         .agg(F.min("start").alias("run_start"), F.max("start").alias("run_end"), F.count(F.lit(1)).alias("minutes"))
         .select(*series, "run_start", "run_end", F.col("minutes").cast("int"), F.col("sign").cast("int"))
     )
+
+
+# --- DuckDB formulations: a self-join, where the jobs group once ----------------
+
+_USABLE = f"""{STORED_AVERAGES_CTE},
+usable AS (SELECT * FROM stored_averages WHERE price IS NOT NULL AND NOT isnan(price))"""
+
+PAIRS_CTE = f"""{_USABLE},
+pairs AS (
+  SELECT x.base, x.quote, x.start, x.exchange AS ex_x, y.exchange AS ex_y, x.price AS px, y.price AS py
+  FROM usable x JOIN usable y
+    ON x.base = y.base AND x.quote = y.quote AND x.start = y.start AND x.exchange < y.exchange)"""
+
+PAIRWISE_SPREADS_SQL = f"""WITH {PAIRS_CTE}
+SELECT base, quote, start, ex_x || ' ' || ex_y AS exchanges, py - px AS diff FROM pairs"""
+
+NONZERO_SPREADS_SQL = f"""WITH {PAIRS_CTE}
+SELECT base, quote, start, ex_x || ' ' || ex_y AS exchanges, py - px AS diff FROM pairs
+WHERE abs(px) <> abs(py)"""
+
+VENUE_COVERAGE_SQL = f"""WITH {PAIRS_CTE}
+SELECT u.base, u.quote, u.start, list_sort(list(u.exchange)) AS venues, count(*)::INT AS n_venues,
+       coalesce(any_value(t.tied), 0)::INT AS tied_pairs
+FROM usable u LEFT JOIN (
+  SELECT base, quote, start, count(*) AS tied FROM pairs WHERE abs(px) = abs(py) GROUP BY ALL) t
+  USING (base, quote, start)
+GROUP BY u.base, u.quote, u.start"""
+
+BEST_RATE_PER_MINUTE_SQL = f"""WITH {_USABLE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY base, quote, start ORDER BY price, exchange) AS lo,
+            row_number() OVER (PARTITION BY base, quote, start ORDER BY price DESC, exchange) AS hi,
+            count(*) OVER (PARTITION BY base, quote, start) AS n
+  FROM usable)
+SELECT l.base, l.quote, l.start, l.exchange AS low_exchange, l.price AS low_price,
+       h.exchange AS high_exchange, h.price AS high_price,
+       CASE WHEN l.price = 0 THEN NULL ELSE (h.price - l.price) / l.price END AS range_ratio
+FROM ranked l JOIN ranked h ON l.base = h.base AND l.quote = h.quote AND l.start = h.start
+WHERE l.lo = 1 AND h.hi = 1 AND l.n >= 2"""
+
+CHEAPEST_VENUE_SHARE_SQL = f"""WITH {_USABLE},
+m AS (SELECT *, count(*) OVER w AS n, min(price) OVER w AS low, max(price) OVER w AS high
+      FROM usable WINDOW w AS (PARTITION BY base, quote, start))
+SELECT base, quote, exchange, count(*) AS minutes,
+       count(*) FILTER (WHERE price = low) AS cheapest, count(*) FILTER (WHERE price = high) AS dearest,
+       count(*) FILTER (WHERE price = low) / count(*) AS cheapest_share,
+       count(*) FILTER (WHERE price = high) / count(*) AS dearest_share
+FROM m WHERE n >= 2 GROUP BY base, quote, exchange"""
+
+SPREAD_RUNS_SQL = f"""WITH {PAIRS_CTE},
+s AS (SELECT base, quote, start, ex_x || ' ' || ex_y AS exchanges, sign(py - px) AS sgn FROM pairs
+      WHERE abs(px) <> abs(py) AND py - px <> 0),
+marked AS (
+  SELECT *, CASE WHEN lag(start) OVER w = start - INTERVAL 1 MINUTE AND lag(sgn) OVER w = sgn THEN 0 ELSE 1 END AS fresh
+  FROM s WINDOW w AS (PARTITION BY base, quote, exchanges ORDER BY start)),
+runs AS (SELECT *, sum(fresh) OVER (PARTITION BY base, quote, exchanges ORDER BY start) AS run FROM marked)
+SELECT base, quote, exchanges, min(start) AS run_start, max(start) AS run_end, count(*)::INT AS minutes,
+       any_value(sgn)::INT AS sign
+FROM runs GROUP BY base, quote, exchanges, run"""

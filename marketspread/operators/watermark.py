@@ -25,6 +25,7 @@ from marketspread.operators.pairs import market_minutes, spreads_from_pairs, ven
 from marketspread.operators.prices import TRADE_GROUP, valid_trades, vwap_price, window_sums
 from marketspread.schemas import AVERAGE_KEY
 from marketspread.session import checkpoint_root
+from marketspread.sources.topics import DECODED_AVERAGES_CTE, DECODED_TRADES_CTE
 
 ORDER = ["broker_time", "partition", "offset"]
 
@@ -175,3 +176,87 @@ def stream_spreads(decoded_averages: DataFrame, delay_seconds: int = 60) -> Data
     spreads = spreads_from_pairs(venue_pairs(market_minutes(latest)))
     greatest = latest_instant(marked, "start")
     return _closed(spreads, None if greatest is None else plus_seconds(greatest, -delay_seconds))
+
+
+# --- DuckDB formulations: one running window over the whole write order --------
+
+_MARKED = f"""{DECODED_TRADES_CTE},
+v AS (SELECT * FROM decoded_trades
+      WHERE time IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL),
+marked AS (
+  SELECT *, make_timestamp(epoch_us(time) - (epoch_us(time) % 60000000)) AS start,
+         max(time) OVER (ORDER BY broker_time, partition, "offset"
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM v),
+flagged AS (
+  SELECT *, prior_max - INTERVAL 1 MINUTE AS watermark,
+         coalesce(start + INTERVAL 1 MINUTE <= prior_max - INTERVAL 1 MINUTE, false) AS late
+  FROM marked),
+final AS (SELECT max(time) - INTERVAL 1 MINUTE AS fw FROM v),
+batch AS (
+  SELECT start, base, quote, exchange,
+         CASE WHEN sum(quantity) IS NULL OR sum(quantity) = 0 THEN NULL
+              ELSE sum(price * quantity) / sum(quantity) END AS price
+  FROM marked GROUP BY ALL),
+streamed AS (
+  SELECT start, base, quote, exchange,
+         CASE WHEN sum(quantity) IS NULL OR sum(quantity) = 0 THEN NULL
+              ELSE sum(price * quantity) / sum(quantity) END AS price
+  FROM flagged WHERE NOT late GROUP BY ALL
+  HAVING start + INTERVAL 1 MINUTE <= (SELECT fw FROM final))"""
+
+STREAM_VWAP_SQL = f"WITH {_MARKED}\nSELECT * FROM streamed"
+
+LATE_TRADES_SQL = f"""WITH {_MARKED}
+SELECT partition, "offset", time, base, quote, exchange, start AS window_start, watermark
+FROM flagged WHERE late"""
+
+WATERMARK_LOSS_BY_DELAY_SQL = f"""WITH {_MARKED}
+SELECT d.delay_seconds::INT AS delay_seconds, exchange, count(*) AS records,
+       count(*) FILTER (WHERE start + INTERVAL 1 MINUTE <= prior_max - to_seconds(d.delay_seconds)) AS late,
+       count(*) FILTER (WHERE start + INTERVAL 1 MINUTE <= prior_max - to_seconds(d.delay_seconds)) / count(*) AS late_fraction
+FROM marked, (VALUES (10), (60), (120), (300), (900)) d(delay_seconds)
+GROUP BY d.delay_seconds, exchange"""
+
+STREAM_BATCH_VWAP_GAP_SQL = f"""WITH {_MARKED},
+late_counts AS (SELECT start, base, quote, exchange, count(*) AS n FROM flagged WHERE late GROUP BY ALL)
+SELECT b.start, b.base, b.quote, b.exchange, s.price AS stream_price, b.price AS batch_price,
+       coalesce(l.n, 0) AS late_records
+FROM batch b
+LEFT JOIN streamed s USING (start, base, quote, exchange)
+LEFT JOIN late_counts l USING (start, base, quote, exchange)
+WHERE b.start + INTERVAL 1 MINUTE <= (SELECT fw FROM final)
+  AND NOT ((s.price IS NULL AND b.price IS NULL)
+           OR coalesce(isnan(s.price) AND isnan(b.price), false)
+           OR coalesce(s.price = b.price OR abs(s.price - b.price) <= 1e-9 * greatest(abs(s.price), abs(b.price)), false))"""
+
+REPAIR_LATE_WINDOWS_SQL = f"""WITH {_MARKED},
+touched AS (SELECT DISTINCT start, base, quote, exchange FROM flagged WHERE late)
+SELECT * FROM streamed WHERE (start, base, quote, exchange) NOT IN (SELECT (start, base, quote, exchange) FROM touched)
+UNION ALL
+SELECT b.* FROM batch b JOIN touched USING (start, base, quote, exchange)"""
+
+BACKFILL_PRICES_SQL = f"""WITH {_MARKED},
+u AS (SELECT * FROM batch WHERE price IS NOT NULL AND NOT isnan(price))
+SELECT x.base, x.quote, x.start, x.exchange || ' ' || y.exchange AS exchanges, y.price - x.price AS diff
+FROM u x JOIN u y ON x.base = y.base AND x.quote = y.quote AND x.start = y.start AND x.exchange < y.exchange
+WHERE abs(x.price) <> abs(y.price)"""
+
+STREAM_SPREADS_SQL = f"""WITH {DECODED_AVERAGES_CTE},
+v AS (SELECT * FROM decoded_averages
+      WHERE start IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL),
+marked AS (
+  SELECT *, max(start) OVER (ORDER BY broker_time, partition, "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM v),
+counted AS (SELECT * FROM marked
+            WHERE NOT coalesce(start + INTERVAL 1 MINUTE <= prior_max - INTERVAL 1 MINUTE, false)),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY start, base, quote, exchange
+                                 ORDER BY broker_time DESC, partition DESC, "offset" DESC) AS rn
+    FROM counted) WHERE rn = 1 AND price IS NOT NULL AND NOT isnan(price))
+SELECT x.base, x.quote, x.start, x.exchange || ' ' || y.exchange AS exchanges, y.price - x.price AS diff
+FROM latest x JOIN latest y ON x.base = y.base AND x.quote = y.quote AND x.start = y.start AND x.exchange < y.exchange
+WHERE abs(x.price) <> abs(y.price)
+  AND x.start + INTERVAL 1 MINUTE <= (SELECT max(start) - INTERVAL 1 MINUTE FROM v)"""

@@ -139,3 +139,37 @@ def encode_trade_records(trades: DataFrame, *keep: str) -> DataFrame:
                    F.col("quote"), F.lit(","), F.col("exchange"))
     value = F.concat(double_text(F.col("price")), F.lit(","), double_text(F.col("quantity")))
     return trades.select(*keep, key.alias("key"), value.alias("value"))
+
+
+# --- DuckDB formulations, used to check the decoders ---------------------------
+
+def _decoded_trades_cte() -> str:
+    from marketspread.functions import sqltext as s
+    return f"""decoded_trades AS (
+  SELECT partition, "offset", {s.utc('timestamp')} AS broker_time,
+         {s.record_time("nullif(k[1], '')")} AS time,
+         nullif(k[2], '') AS base, nullif(k[3], '') AS quote, nullif(k[4], '') AS exchange,
+         {s.double_any_case("nullif(v[1], '')")} AS price,
+         {s.double_any_case("nullif(v[2], '')")} AS quantity
+  FROM (SELECT *, string_split(decode(key), ',') AS k, string_split(decode(value), ',') AS v
+        FROM trade_records))"""
+
+
+def _decoded_averages_cte() -> str:
+    from marketspread.functions import sqltext as s
+    return f"""decoded_averages AS (
+  SELECT partition, "offset", {s.utc('timestamp')} AS broker_time,
+         {s.average_time("nullif(k[1], '')")} AS start,
+         nullif(k[2], '') AS base, nullif(k[3], '') AS quote, nullif(k[4], '') AS exchange,
+         {s.double_java('decode(value)')} AS price
+  FROM (SELECT *, string_split(decode(key), ',') AS k FROM average_records))"""
+
+
+DECODED_TRADES_CTE = _decoded_trades_cte()
+DECODED_AVERAGES_CTE = _decoded_averages_cte()
+
+READ_TRADE_RECORDS_SQL = f"""WITH {DECODED_TRADES_CTE}
+SELECT partition, "offset", time, base, quote, exchange, price, quantity FROM decoded_trades"""
+
+READ_AVERAGE_RECORDS_SQL = f"""WITH {DECODED_AVERAGES_CTE}
+SELECT partition, "offset", start, base, quote, exchange, price FROM decoded_averages"""
