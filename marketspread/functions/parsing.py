@@ -44,12 +44,13 @@ def field(parts: Column, index: int) -> Column:
     return F.nullif(F.get(parts, index), F.lit(""))
 
 
-def parse_double(text: Column, specials: str = ANY_CASE_SPECIAL_PATTERN) -> Column:
+def parse_double(text: Column, specials: str = ANY_CASE_SPECIAL_PATTERN, trimmed: bool = False) -> Column:
     """Decimal or exponent text as a double; special spellings by ``specials``.
 
-    Anything else, including null, gives null.
+    Anything else, including null, gives null.  ``trimmed`` says the text
+    has no surrounding white space already.
     """
-    s = strip_ws(text)
+    s = text if trimmed else strip_ws(text)
     ok = s.rlike(DECIMAL_PATTERN) | s.rlike(specials)
     return F.when(ok, s.try_cast("double"))
 
@@ -62,15 +63,15 @@ def _with_utc_offset(s: Column) -> Column:
     return F.when(s.rlike(OFFSET_PATTERN), s).otherwise(F.concat(s, F.lit("+00:00")))
 
 
-def parse_record_time(text: Column) -> Column:
+def parse_record_time(text: Column, trimmed: bool = False) -> Column:
     """``YYYY-MM-DD HH:MM:SS[.fraction][+HH:MM]``; no offset means UTC."""
-    s = strip_ws(text)
+    s = text if trimmed else strip_ws(text)
     return F.when(s.rlike(RECORD_TIME_PATTERN), _with_utc_offset(s).try_cast("timestamp"))
 
 
-def parse_average_time(text: Column) -> Column:
+def parse_average_time(text: Column, trimmed: bool = False) -> Column:
     """``YYYY-MM-DD HH:MM:SS[.fraction]`` read in UTC."""
-    s = strip_ws(text)
+    s = text if trimmed else strip_ws(text)
     return F.when(s.rlike(AVERAGE_TIME_PATTERN), F.concat(s, F.lit("+00:00")).try_cast("timestamp"))
 
 

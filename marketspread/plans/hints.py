@@ -17,3 +17,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Keep later filters from being pushed below an expensive projection.
+
+    Spark pushes a filter on a derived column through the projection that
+    derives it by inlining the expression, so a decode would run twice per
+    row (once in the filter, once in the projection) and the inlined
+    condition can outgrow whole-stage code generation.  Filters do not cross
+    a generator's output, so the rows pass through a one-element ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large table arrives as many splits and is left alone; a table stored
+    as one file would otherwise be decoded by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -25,7 +25,7 @@ def decoded_trades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decoded_averages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.decode_average_records(read_table(spark, base_dir, "average_records"))
+    return topics.decode_average_records(read_table(spark, base_dir, "average_records", spread=True))
 
 
 def stored_averages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decoded_feed(spark: SparkSession, base_dir: str, venues=feeds.KNOWN_VENUES) -> DataFrame:
-    return feeds.decode_feed(read_table(spark, base_dir, "feed_messages"), catalog(spark, base_dir), venues)
+    return feeds.decode_feed(read_table(spark, base_dir, "feed_messages", spread=True), catalog(spark, base_dir), venues)
 
 
 def all_deviation(spark: SparkSession, base_dir: str, refs: list[str] | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ from marketspread.functions.tickers import (
     split_by_rule,
     standardize,
 )
-from marketspread.plans.hints import broadcast_if_small
+from marketspread.plans.hints import broadcast_if_small, fence
 
 ITEM = "struct<item:int,time:timestamp,price:double,quantity:double>"
 TRADE_COLUMNS = ["msg_id", "item", "exchange", "symbol", "time", "base", "quote", "price", "quantity"]
@@ -142,12 +142,12 @@ def parse_messages(feed: DataFrame, venues: tuple[str, ...] = KNOWN_VENUES) -> D
     kind = (F.when(empty, F.lit(None).cast("string"))
             .when(~valid, F.lit("unparsable"))
             .when(is_trade, F.lit("trade")))
-    return msgs.select(
-        "msg_id", "received_at", "exchange", "payload",
-        kind.alias("kind"),
-        F.when(kind == "trade", _venue_case(exchange, payload, 1)).alias("symbol"),
-        F.when(kind == "trade", _venue_case(exchange, payload, 2)).alias("items"),
-    )
+    kinds = fence(msgs.select("msg_id", "received_at", "exchange", "payload", kind.alias("kind")))
+    return fence(kinds.select(
+        "msg_id", "received_at", "exchange", "payload", "kind",
+        F.when(F.col("kind") == "trade", _venue_case(exchange, payload, 1)).alias("symbol"),
+        F.when(F.col("kind") == "trade", _venue_case(exchange, payload, 2)).alias("items"),
+    ))
 
 
 def resolve_items(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -182,7 +182,7 @@ def resolve_items(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("base").isNull() | F.col("quote").isNull(), F.lit("unknown_symbol"))
         .when(F.col("time").isNull() | F.col("price").isNull() | F.col("quantity").isNull(), F.lit("bad_field"))
     )
-    return out.withColumn("reason", reason).drop("kind")
+    return fence(out.withColumn("reason", reason).drop("kind"))
 
 
 def decode_feed(feed: DataFrame, catalog: DataFrame, venues: tuple[str, ...] = KNOWN_VENUES) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketspread.plans.hints import spread_small_scan
 from marketspread.schemas import RAW_TABLES
 
 
@@ -13,6 +14,13 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One raw table (``trade_records``, ``feed_messages``, ...) from a folder of Parquet files."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One raw table (``trade_records``, ``feed_messages``, ...) from a folder of Parquet files.
+
+    ``spread`` spreads a table stored in fewer splits than there are cores.
+    It reorders rows, so it is only for tables whose results do not depend
+    on the order of floating-point sums: the trade sums behind the averages
+    decide exact ties between venues, and keep the order of the scan.
+    """
+    df = spark.read.schema(RAW_TABLES[name]).parquet(table_path(base_dir, name))
+    return spread_small_scan(df) if spread else df

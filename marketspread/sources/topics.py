@@ -20,8 +20,10 @@ from marketspread.functions.parsing import (
     parse_average_time,
     parse_double,
     parse_record_time,
+    strip_ws,
 )
 from marketspread.functions.timeutil import record_time_text, utc_text
+from marketspread.plans.hints import fence
 
 RECORD_IDS = ["partition", "offset"]
 
@@ -30,24 +32,44 @@ def _parts(binary_col: str) -> F.Column:
     return F.split(F.col(binary_col).cast("string"), ",")
 
 
+def _split_fields(records: DataFrame, keep: list, key_fields: int, value_fields: int) -> DataFrame:
+    """Split key and value once, then name their fields.
+
+    Each step is its own projection: Spark keeps an expensive expression that
+    later steps use several times in a projection of its own, so the texts
+    are split once per record, not once per field.
+    """
+    parts = records.select(*keep, _parts("key").alias("_k"), _parts("value").alias("_v"),
+                           F.col("value").cast("string").alias("_value"))
+    fields = parts.select(
+        *[F.col(name) for name in parts.columns if name not in ("_k", "_v")],
+        *[field(F.col("_k"), i).alias(f"_k{i}") for i in range(key_fields)],
+        *[field(F.col("_v"), i).alias(f"_v{i}") for i in range(value_fields)],
+    )
+    # Trimmed copies of the texts read as times and numbers.
+    numeric = ["_k0", "_value"] + [f"_v{i}" for i in range(value_fields)]
+    return fields.select("*", *[strip_ws(F.col(c)).alias(f"{c}_t") for c in numeric])
+
+
 def decode_trade_records(records: DataFrame) -> DataFrame:
     """Typed trades of the trade topic, one row per record, with the broker time.
 
     Columns: partition, offset, broker_time, time, base, quote, exchange,
     price, quantity.
     """
-    key, value = _parts("key"), _parts("value")
-    return records.select(
+    keep = ["partition", "offset", F.col("timestamp").alias("broker_time")]
+    fields = _split_fields(records, keep, 4, 2)
+    return fence(fields.select(
         "partition",
         "offset",
-        F.col("timestamp").alias("broker_time"),
-        parse_record_time(field(key, 0)).alias("time"),
-        field(key, 1).alias("base"),
-        field(key, 2).alias("quote"),
-        field(key, 3).alias("exchange"),
-        parse_double(field(value, 0), ANY_CASE_SPECIAL_PATTERN).alias("price"),
-        parse_double(field(value, 1), ANY_CASE_SPECIAL_PATTERN).alias("quantity"),
-    )
+        "broker_time",
+        parse_record_time(F.col("_k0_t"), trimmed=True).alias("time"),
+        F.col("_k1").alias("base"),
+        F.col("_k2").alias("quote"),
+        F.col("_k3").alias("exchange"),
+        parse_double(F.col("_v0_t"), ANY_CASE_SPECIAL_PATTERN, trimmed=True).alias("price"),
+        parse_double(F.col("_v1_t"), ANY_CASE_SPECIAL_PATTERN, trimmed=True).alias("quantity"),
+    ))
 
 
 def read_trade_records(records: DataFrame) -> DataFrame:
@@ -57,17 +79,18 @@ def read_trade_records(records: DataFrame) -> DataFrame:
 
 def decode_average_records(records: DataFrame) -> DataFrame:
     """Typed averages of the averages topic, one row per record, with the broker time."""
-    key = _parts("key")
-    return records.select(
+    keep = ["partition", "offset", F.col("timestamp").alias("broker_time")]
+    fields = _split_fields(records, keep, 4, 0)
+    return fence(fields.select(
         "partition",
         "offset",
-        F.col("timestamp").alias("broker_time"),
-        parse_average_time(field(key, 0)).alias("start"),
-        field(key, 1).alias("base"),
-        field(key, 2).alias("quote"),
-        field(key, 3).alias("exchange"),
-        parse_double(F.col("value").cast("string"), JAVA_SPECIAL_PATTERN).alias("price"),
-    )
+        "broker_time",
+        parse_average_time(F.col("_k0_t"), trimmed=True).alias("start"),
+        F.col("_k1").alias("base"),
+        F.col("_k2").alias("quote"),
+        F.col("_k3").alias("exchange"),
+        parse_double(F.col("_value_t"), JAVA_SPECIAL_PATTERN, trimmed=True).alias("price"),
+    ))
 
 
 def read_average_records(records: DataFrame) -> DataFrame:
