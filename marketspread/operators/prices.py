@@ -51,6 +51,30 @@ def vwap(trades: DataFrame, seconds: int = 60) -> DataFrame:
     return sums.select(*TRADE_GROUP, vwap_price(F.col("notional"), F.col("volume")).alias("price"))
 
 
+def ordered_vwap(trades: DataFrame) -> DataFrame:
+    """Minute averages that sum each window's trades in (partition, offset) order.
+
+    ``trades`` has start, base, quote, exchange, partition, offset, price and
+    quantity.  Floating-point sums depend on their order, and an exact tie
+    between two venues' averages can hinge on the last bit; summing in the
+    capture's own order gives the same averages however the trades were
+    split into micro-batches or partitions.  The array of one window holds
+    one venue's trades of one market-minute.
+    """
+    rows = F.array_sort(F.collect_list(F.struct("partition", "offset", "price", "quantity")))
+    zero = F.struct(F.lit(None).cast("double").alias("n"), F.lit(None).cast("double").alias("v"))
+
+    def add(acc, t):
+        pq = t.getField("price") * t.getField("quantity")
+        q = t.getField("quantity")
+        n = F.when(pq.isNull(), acc.getField("n")).otherwise(F.coalesce(acc.getField("n"), F.lit(0.0)) + pq)
+        v = F.when(q.isNull(), acc.getField("v")).otherwise(F.coalesce(acc.getField("v"), F.lit(0.0)) + q)
+        return F.struct(n.alias("n"), v.alias("v"))
+
+    sums = trades.groupBy(*TRADE_GROUP).agg(F.aggregate(rows, zero, add).alias("s"))
+    return sums.select(*TRADE_GROUP, vwap_price(F.col("s.n"), F.col("s.v")).alias("price"))
+
+
 def minute_volume(trades: DataFrame) -> DataFrame:
     """Trade count, traded quantity and notional per minute, market and venue."""
     sums = window_sums(trades, 60)

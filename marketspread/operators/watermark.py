@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketspread.functions.timeutil import minute_start, plus_seconds
 from marketspread.operators.keyed import last_write
 from marketspread.operators.pairs import market_minutes, spreads_from_pairs, venue_pairs
-from marketspread.operators.prices import TRADE_GROUP, valid_trades, vwap_price, window_sums
+from marketspread.operators.prices import ordered_vwap, valid_trades
 from marketspread.schemas import AVERAGE_KEY
 from marketspread.session import checkpoint_root
 from marketspread.sources.topics import DECODED_AVERAGES_CTE, DECODED_TRADES_CTE
@@ -88,9 +88,7 @@ def stream_vwap(decoded_trades: DataFrame, delay_seconds: int = 60, marked: Data
     """Minute averages of the records a stream counts, for the windows it has closed."""
     marked = marked if marked is not None else watermarked_trades(decoded_trades, delay_seconds)
     counted = marked.where(~F.col("late"))
-    sums = window_sums(counted.drop("start", "end"), 60)
-    averages = sums.select(*TRADE_GROUP, vwap_price(F.col("notional"), F.col("volume")).alias("price"))
-    return _closed(averages, final_watermark(marked, delay_seconds))
+    return _closed(ordered_vwap(counted), final_watermark(marked, delay_seconds))
 
 
 def late_trades(marked: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketspread.functions.timeutil import minute_start, plus_seconds
 from marketspread.operators.keyed import upsert_trades
 from marketspread.operators.pairs import market_minutes, spreads_from_pairs, venue_pairs
-from marketspread.operators.prices import TRADE_GROUP, valid_trades, vwap_price, window_sums
+from marketspread.operators.prices import ordered_vwap, valid_trades
 from marketspread.operators.watermark import prefix_max_before
 from marketspread.schemas import AVERAGE_KEY, AVERAGES, NORMALIZED_TRADES, SPREAD_KEY, SPREADS
 from marketspread.sources import feeds, topics
@@ -47,14 +47,15 @@ ARCHIVE = T.StructType([
     T.StructField("price", T.DoubleType()),
     T.StructField("quantity", T.DoubleType()),
 ])
-OPEN_WINDOWS = T.StructType([
+OPEN_TRADES = T.StructType([
     T.StructField("start", T.TimestampType()),
     T.StructField("base", T.StringType()),
     T.StructField("quote", T.StringType()),
     T.StructField("exchange", T.StringType()),
-    T.StructField("notional", T.DoubleType()),
-    T.StructField("volume", T.DoubleType()),
-    T.StructField("trades", T.LongType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("quantity", T.DoubleType()),
 ])
 PENDING_AVERAGES = T.StructType([
     T.StructField("start", T.TimestampType()),
@@ -148,7 +149,7 @@ class AggregationService(_Service):
         "averages": AVERAGES,
         "average_records": RECORDS,
         "spreads": SPREADS,
-        "open_windows": OPEN_WINDOWS,
+        "open_trades": OPEN_TRADES,
         "clock": CLOCK,
         "progress": PROGRESS,
     }
@@ -169,13 +170,12 @@ class AggregationService(_Service):
         marked = _watermarked(valid, "time", carried, self.delay_seconds)
         window_end = plus_seconds(minute_start(F.col("time")), 60)
         marked = marked.withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
-        counted = marked.where(~F.col("late")).drop("late", "watermark", "prior_max")
-        sums = window_sums(counted, 60)
+        counted = marked.where(~F.col("late")).select(
+            minute_start(F.col("time")).alias("start"), "base", "quote", "exchange",
+            "partition", "offset", "price", "quantity")
         if prev is not None:
-            sums = sums.unionByName(self.log.rows("open_windows", prev).drop("_batch"))
-        merged = sums.groupBy(*TRADE_GROUP).agg(
-            F.sum("notional").alias("notional"), F.sum("volume").alias("volume"), F.sum("trades").alias("trades")
-        ).persist()
+            counted = counted.unionByName(self.log.rows("open_trades", prev).drop("_batch"))
+        counted = counted.persist()
 
         clock = _new_clock(valid, "time", carried)
         if clock is None:
@@ -184,21 +184,20 @@ class AggregationService(_Service):
         else:
             watermark = F.timestamp_micros(F.lit(clock - self.delay_seconds * 1_000_000))
             closed_flag = plus_seconds(F.col("start"), 60) <= watermark
-        closed = merged.where(closed_flag)
-        averages = closed.select(*TRADE_GROUP, vwap_price(F.col("notional"), F.col("volume")).alias("price"))
+        averages = ordered_vwap(counted.where(closed_flag))
 
         self._written(attempt, "averages", averages)
         self._written(attempt, "average_records", topics.encode_average_records(averages))
         if self.with_spreads:
             spreads = spreads_from_pairs(venue_pairs(market_minutes(averages)))
             self._written(attempt, "spreads", spreads)
-        self._written(attempt, "open_windows", merged.where(~closed_flag))
+        self._written(attempt, "open_trades", counted.where(~closed_flag))
         self._written(attempt, "clock", self.spark.createDataFrame([(clock,)], CLOCK))
         stats = marked.agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("late"), 1)).alias("late"))
         stats = stats.withColumn("watermark", watermark if watermark is not None else F.lit(None).cast("timestamp"))
         self._written(attempt, "progress", stats)
         attempt.commit()
-        merged.unpersist()
+        counted.unpersist()
         row = stats.first()
         log.info("batch %d: %d records, %d dropped by the watermark", batch_id, row["records"], row["late"])
 
