@@ -61,7 +61,8 @@ def read_average_records(spark, base_dir):
 
 def topic_record_rejects(spark, base_dir):
     rejects = topics.topic_record_rejects(
-        read_table(spark, base_dir, "trade_records"), read_table(spark, base_dir, "average_records"))
+        read_table(spark, base_dir, "trade_records", spread=True),
+        read_table(spark, base_dir, "average_records", spread=True))
     return rejects.select("topic", "partition", "offset", "reason")
 
 

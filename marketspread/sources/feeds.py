@@ -47,75 +47,82 @@ def _item(index: Column, time: Column, price: Column, quantity: Column) -> Colum
                     price.alias("price"), quantity.alias("quantity"))
 
 
-def _binance(payload: Column) -> tuple[Column, Column, Column]:
-    data = F.from_json(payload, "struct<data:string>").getField("data")
-    is_object = strip_ws(data).startswith("{")
-    d = F.from_json(data, "struct<s:string,T:string,p:string,q:string>")
+def _shape(is_trade: Column, symbol: Column, items: Column) -> Column:
+    """What every venue parser returns: one struct per message."""
+    return F.struct(F.coalesce(is_trade, F.lit(False)).alias("is_trade"), symbol.alias("symbol"),
+                    items.cast(f"array<{ITEM}>").alias("items"))
+
+
+# Raw parses, one per message and venue.  Each is materialized in its own
+# projection before any field is read: Spark rewrites a field read straight
+# off ``from_json`` into a separate parse per field.
+RAW_PARSES = {
+    "bn": (BINANCE_VENUES, "struct<data:struct<s:string,T:string,p:string,q:string>>"),
+    "bf": (("bitfinex",), "struct<mts:string,price:string,amount:string,symbol:string>"),
+    "cb": (("coinbase",), "struct<type:string,time:string,price:string,size:string,product_id:string>"),
+    "arr": (("hitbtc", "kraken"), "array<string>"),
+}
+HITBTC_DATA = "struct<data:array<struct<timestamp:string,price:string,quantity:string>>>"
+
+
+def _binance() -> Column:
+    d = F.col("bn.data")
     item = _item(F.lit(1), parse_epoch_millis(d.getField("T")),
                  parse_double(d.getField("p")), parse_double(d.getField("q")))
-    return F.coalesce(is_object, F.lit(False)), d.getField("s"), F.array(item)
+    return _shape(d.isNotNull(), d.getField("s"), F.array(item))
 
 
-def _bitfinex(payload: Column) -> tuple[Column, Column, Column]:
-    is_trade = F.coalesce(F.array_contains(F.json_object_keys(payload), "mts"), F.lit(False))
-    m = F.from_json(payload, "struct<mts:string,price:string,amount:string,symbol:string>")
+def _bitfinex() -> Column:
+    m = F.col("bf")
     item = _item(F.lit(1), parse_epoch_millis(m.getField("mts")),
                  parse_double(m.getField("price")), F.abs(parse_double(m.getField("amount"))))
     symbol = m.getField("symbol")
-    return is_trade, symbol.substr(F.lit(2), F.length(symbol)), F.array(item)
+    return _shape(F.col("bf_trade"), symbol.substr(F.lit(2), F.length(symbol)), F.array(item))
 
 
-def _coinbase(payload: Column) -> tuple[Column, Column, Column]:
-    m = F.from_json(payload, "struct<type:string,time:string,price:string,size:string,product_id:string>")
-    is_trade = F.coalesce(m.getField("type") == "match", F.lit(False))
+def _coinbase() -> Column:
+    m = F.col("cb")
     item = _item(F.lit(1), parse_iso_time(m.getField("time")),
                  parse_double(m.getField("price")), parse_double(m.getField("size")))
-    return is_trade, m.getField("product_id"), F.array(item)
+    return _shape(m.getField("type") == "match", m.getField("product_id"), F.array(item))
 
 
-def _hitbtc(payload: Column) -> tuple[Column, Column, Column]:
-    arr = F.from_json(payload, "array<string>")
-    is_trade = F.coalesce(F.get(arr, 0) == "updateTrades", F.lit(False))
-    data = F.from_json(F.get(arr, 2), "struct<data:array<string>>").getField("data")
-    schema = "struct<timestamp:string,price:string,quantity:string>"
+def _hitbtc() -> Column:
+    arr = F.col("arr")
+    data = F.col("ht.data")
     items = F.transform(
-        F.coalesce(data, F.array().cast("array<string>")),
-        lambda e, i: (lambda t: _item(i + 1, parse_iso_time(t.getField("timestamp")),
-                                      parse_double(t.getField("price")),
-                                      parse_double(t.getField("quantity"))))(F.from_json(e, schema)),
+        F.coalesce(data, F.array().cast("array<struct<timestamp:string,price:string,quantity:string>>")),
+        lambda t, i: _item(i + 1, parse_iso_time(t.getField("timestamp")),
+                           parse_double(t.getField("price")), parse_double(t.getField("quantity"))),
     )
-    return is_trade, F.get(arr, 1), items
+    return _shape(F.get(arr, 0) == "updateTrades", F.get(arr, 1), items)
 
 
-def _kraken(payload: Column) -> tuple[Column, Column, Column]:
-    arr = F.from_json(payload, "array<string>")
+def _kraken() -> Column:
+    arr = F.col("arr")
     n = F.size(arr)
-    is_trade = F.coalesce((n >= 2) & (F.get(arr, n - 2) == "trade"), F.lit(False))
-    trades = F.from_json(F.get(arr, 1), "array<array<string>>")
     items = F.transform(
-        F.coalesce(trades, F.array().cast("array<array<string>>")),
+        F.coalesce(F.col("kr"), F.array().cast("array<array<string>>")),
         lambda t, i: _item(i + 1, parse_epoch_seconds(F.get(t, 2)),
                            parse_double(F.get(t, 0)), parse_double(F.get(t, 1))),
     )
-    return is_trade, F.get(arr, n - 1), items
+    return _shape((n >= 2) & (F.get(arr, n - 2) == "trade"), F.get(arr, n - 1), items)
 
 
 PARSERS = {
-    "binance": _binance,
-    "bitfinex": _bitfinex,
-    "coinbase": _coinbase,
-    "hitbtc": _hitbtc,
-    "kraken": _kraken,
+    BINANCE_VENUES: _binance,
+    ("bitfinex",): _bitfinex,
+    ("coinbase",): _coinbase,
+    ("hitbtc",): _hitbtc,
+    ("kraken",): _kraken,
 }
 
 
-def _venue_case(exchange: Column, payload: Column, pick: int) -> Column:
+def _venue_case(exchange: Column) -> Column:
     out = None
-    for family, parser in PARSERS.items():
-        venues = BINANCE_VENUES if family == "binance" else (family,)
+    for venues, parser in PARSERS.items():
         cond = exchange.isin(*venues)
-        value = parser(payload)[pick]
-        out = F.when(cond, value) if out is None else out.when(cond, value)
+        out = F.when(cond, parser()) if out is None else out.when(cond, parser())
     return out
 
 
@@ -138,16 +145,30 @@ def parse_messages(feed: DataFrame, venues: tuple[str, ...] = KNOWN_VENUES) -> D
     payload, exchange = F.col("payload"), F.col("exchange")
     empty = payload.isNull() | (strip_ws(payload) == "")
     valid = F.json_object_keys(payload).isNotNull() | F.json_array_length(payload).isNotNull()
-    is_trade = _venue_case(exchange, payload, 0)
-    kind = (F.when(empty, F.lit(None).cast("string"))
-            .when(~valid, F.lit("unparsable"))
-            .when(is_trade, F.lit("trade")))
-    kinds = fence(msgs.select("msg_id", "received_at", "exchange", "payload", kind.alias("kind")))
-    return fence(kinds.select(
-        "msg_id", "received_at", "exchange", "payload", "kind",
-        F.when(F.col("kind") == "trade", _venue_case(exchange, payload, 1)).alias("symbol"),
-        F.when(F.col("kind") == "trade", _venue_case(exchange, payload, 2)).alias("items"),
+    base = ["msg_id", "received_at", "exchange", "payload"]
+    checked = fence(msgs.select(
+        *base, F.when(empty, F.lit("empty")).when(~valid, F.lit("unparsable")).alias("state")))
+    readable = F.col("state").isNull()
+    raw = fence(checked.select(
+        *base, "state",
+        *[F.when(readable & exchange.isin(*venues), F.from_json(payload, schema)).alias(name)
+          for name, (venues, schema) in RAW_PARSES.items()],
+        F.when(readable & (exchange == "bitfinex"),
+               F.array_contains(F.json_object_keys(payload), "mts")).alias("bf_trade"),
     ))
+    nested = fence(raw.select(
+        "*",
+        F.when(exchange == "hitbtc", F.from_json(F.get(F.col("arr"), 2), HITBTC_DATA)).alias("ht"),
+        F.when(exchange == "kraken", F.from_json(F.get(F.col("arr"), 1), "array<array<string>>")).alias("kr"),
+    ))
+    shaped = fence(nested.select(*base, "state", _venue_case(exchange).alias("m")))
+    kind = (F.when(F.col("state") == "unparsable", F.lit("unparsable"))
+            .when(F.col("m.is_trade"), F.lit("trade")))
+    return shaped.select(
+        *base, kind.alias("kind"),
+        F.when(kind == "trade", F.col("m.symbol")).alias("symbol"),
+        F.when(kind == "trade", F.col("m.items")).alias("items"),
+    )
 
 
 def resolve_items(parsed: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -98,26 +98,40 @@ def read_average_records(records: DataFrame) -> DataFrame:
     return decode_average_records(records).drop("broker_time")
 
 
-def _bad_key(record_time_parser) -> F.Column:
-    key = F.col("key")
-    parts = _parts("key")
-    fields_ok = (F.size(parts) == 4) & record_time_parser(F.get(parts, 0)).isNotNull()
+def _key_fields(records: DataFrame) -> DataFrame:
+    """Records with the key split once: ``_kn`` fields, ``_k0_t`` trimmed, ``_k1``.. ``_k3``."""
+    parts = records.select("*", _parts("key").alias("_k"), _parts("value").alias("_v"))
+    return fence(parts.select(
+        "*",
+        F.size("_k").alias("_kn"), F.size("_v").alias("_vn"),
+        strip_ws(F.get(F.col("_k"), 0)).alias("_k0_t"),
+        *[F.get(F.col("_k"), i).alias(f"_k{i}") for i in (1, 2, 3)],
+        *[strip_ws(F.get(F.col("_v"), i)).alias(f"_v{i}_t") for i in (0, 1)],
+        strip_ws(F.col("value").cast("string")).alias("_value_t"),
+    ))
+
+
+def _bad_key(time_parser) -> F.Column:
+    fields_ok = (F.col("_kn") == 4) & time_parser(F.col("_k0_t"), trimmed=True).isNotNull()
     for i in (1, 2, 3):
-        fields_ok = fields_ok & (F.length(F.get(parts, i)) > 0)
-    return key.isNull() | ~F.coalesce(fields_ok, F.lit(False))
+        fields_ok = fields_ok & (F.length(F.col(f"_k{i}")) > 0)
+    return F.col("key").isNull() | ~F.coalesce(fields_ok, F.lit(False))
+
+
+def _reasons(records: DataFrame, bad_key: F.Column, bad_value: F.Column) -> DataFrame:
+    reason = F.when(bad_key, "bad_key").when(bad_value, "bad_value")
+    return _key_fields(records).select(*records.columns, reason.alias("reason"))
 
 
 def trade_record_reasons(records: DataFrame) -> DataFrame:
     """Trade records with ``reason`` 'bad_key', 'bad_value' or null when valid."""
-    value = _parts("value")
     value_ok = (
-        (F.size(value) == 2)
-        & is_finite(parse_double(F.get(value, 0)))
-        & is_finite(parse_double(F.get(value, 1)))
+        (F.col("_vn") == 2)
+        & is_finite(parse_double(F.col("_v0_t"), trimmed=True))
+        & is_finite(parse_double(F.col("_v1_t"), trimmed=True))
     )
     bad_value = F.col("value").isNull() | ~F.coalesce(value_ok, F.lit(False))
-    reason = F.when(_bad_key(parse_record_time), "bad_key").when(bad_value, "bad_value")
-    return records.withColumn("reason", reason)
+    return _reasons(records, _bad_key(parse_record_time), bad_value)
 
 
 def average_record_reasons(records: DataFrame) -> DataFrame:
@@ -125,10 +139,9 @@ def average_record_reasons(records: DataFrame) -> DataFrame:
 
     A null value is valid: it marks an average that was undefined.
     """
-    price = parse_double(F.col("value").cast("string"), JAVA_SPECIAL_PATTERN)
+    price = parse_double(F.col("_value_t"), JAVA_SPECIAL_PATTERN, trimmed=True)
     bad_value = F.col("value").isNotNull() & price.isNull()
-    reason = F.when(_bad_key(parse_average_time), "bad_key").when(bad_value, "bad_value")
-    return records.withColumn("reason", reason)
+    return _reasons(records, _bad_key(parse_average_time), bad_value)
 
 
 def topic_record_rejects(trade_records: DataFrame, average_records: DataFrame) -> DataFrame:
