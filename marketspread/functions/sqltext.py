@@ -55,3 +55,27 @@ def bucket(x: str, seconds: int) -> str:
 
 def plus_seconds(x: str, seconds: float) -> str:
     return f"make_timestamp(epoch_us({x}) + {int(seconds * 1_000_000)})"
+
+
+def two_parts(symbol: str, delimiter: str, part: int) -> str:
+    """Part 1 or 2 of a symbol that splits into exactly two non-empty parts, else NULL."""
+    parts = f"string_split({symbol}, '{delimiter}')"
+    ok = f"len({parts}) = 2 AND {parts}[1] <> '' AND {parts}[2] <> ''"
+    return f"CASE WHEN {ok} THEN {parts}[{part}] END"
+
+
+def rule_split(exchange: str, symbol: str, part: int) -> str:
+    """Base (1) or quote (2) of a delimited symbol by its venue's rule."""
+    six = f"substr({symbol}, 1, 3)" if part == 1 else f"substr({symbol}, 4, 3)"
+    return (f"CASE WHEN {exchange} = 'bitfinex' THEN "
+            f"(CASE WHEN length({symbol}) = 6 THEN {six} ELSE {two_parts(symbol, ':', part)} END) "
+            f"WHEN {exchange} = 'coinbase' THEN {two_parts(symbol, '-', part)} "
+            f"WHEN {exchange} = 'kraken' THEN {two_parts(symbol, '/', part)} END")
+
+
+def standardize(x: str) -> str:
+    return f"CASE {x} WHEN 'BTC' THEN 'XBT' WHEN 'DOGE' THEN 'XDG' ELSE {x} END"
+
+
+def venue_alias(exchange: str, x: str) -> str:
+    return f"CASE WHEN {exchange} = 'hitbtc' AND {x} = 'USD' THEN 'USDT' ELSE {x} END"

@@ -53,12 +53,18 @@ def upsert_trades(decoded_trades: DataFrame) -> DataFrame:
 
 
 def upsert_averages(decoded_averages: DataFrame) -> DataFrame:
-    """The keyed averages table: the last-written price per (start, base, quote, exchange)."""
+    """The keyed averages table: the last-written price per (start, base, quote, exchange).
+
+    Rows are clustered by market-minute, a subset of the key: the last-write
+    aggregation is satisfied by it, and so is every later grouping by
+    (base, quote, start), so pairing venues needs no second shuffle.  A
+    market-minute holds at most one record per venue and its replays.
+    """
     keyed = decoded_averages.where(
         F.col("start").isNotNull() & F.col("base").isNotNull()
         & F.col("quote").isNotNull() & F.col("exchange").isNotNull()
     )
-    return last_write(keyed, AVERAGE_KEY, ["price"])
+    return last_write(keyed.repartition("base", "quote", "start"), AVERAGE_KEY, ["price"])
 
 
 def overwritten_fills(decoded_trades: DataFrame) -> DataFrame:

@@ -89,3 +89,115 @@ def load_symbol_catalog(symbol_files: DataFrame) -> DataFrame:
         canonical(F.col("exchange"), F.col("listing.listed_base")).alias("base"),
         canonical(F.col("exchange"), F.col("listing.listed_quote")).alias("quote"),
     )
+
+
+# --- DuckDB formulations --------------------------------------------------------
+
+def _symbol_sql() -> dict[str, str]:
+    from marketspread.functions import sqltext as s
+    lines = r"""lines AS (
+  SELECT regexp_extract(file_name, '^(.*)\.([^.]*)$', 1) AS exchange,
+         regexp_extract(file_name, '^(.*)\.([^.]*)$', 2) AS kind,
+         unnest(generate_series(1, len(parts))) AS n, unnest(parts) AS text
+  FROM (SELECT file_name,
+               string_split(CASE WHEN suffix(body, chr(10)) THEN body[1:length(body) - 1] ELSE body END,
+                            chr(10)) AS parts
+        FROM symbol_files)),
+counts AS (
+  SELECT exchange, max(n) FILTER (WHERE kind = 'pair') AS n_pair, max(n) FILTER (WHERE kind = 'base') AS n_base,
+         max(n) FILTER (WHERE kind = 'quote') AS n_quote,
+         bool_or(kind = 'base') AND bool_or(kind = 'quote') AS is_dict,
+         bool_or(kind = 'pair') AND bool_or(kind = 'base') AND bool_or(kind = 'quote') AS has_all
+  FROM lines GROUP BY exchange),
+aligned AS (
+  SELECT exchange, n, max(text) FILTER (WHERE kind = 'pair') AS pair,
+         max(text) FILTER (WHERE kind = 'base') AS base, max(text) FILTER (WHERE kind = 'quote') AS quote
+  FROM lines GROUP BY exchange, n)"""
+    listed = f"""{lines},
+listed AS (
+  SELECT a.exchange, a.n, a.pair AS symbol,
+         CASE WHEN c.is_dict THEN a.base ELSE {s.rule_split('a.exchange', 'a.pair', 1)} END AS listed_base,
+         CASE WHEN c.is_dict THEN a.quote ELSE {s.rule_split('a.exchange', 'a.pair', 2)} END AS listed_quote
+  FROM aligned a JOIN counts c USING (exchange)
+  WHERE a.pair IS NOT NULL),
+catalog AS (
+  SELECT exchange, symbol, listed_base, listed_quote,
+         {s.standardize(s.venue_alias('exchange', 'listed_base'))} AS base,
+         {s.standardize(s.venue_alias('exchange', 'listed_quote'))} AS quote
+  FROM (SELECT *, row_number() OVER (PARTITION BY exchange, symbol ORDER BY n DESC) AS rn
+        FROM listed WHERE listed_base IS NOT NULL AND listed_quote IS NOT NULL)
+  WHERE rn = 1)"""
+    markets = f"""{lines},
+market_lines AS (
+  SELECT a.exchange,
+         CASE WHEN c.is_dict THEN a.base ELSE {s.rule_split('a.exchange', 'a.pair', 1)} END AS b,
+         CASE WHEN c.is_dict THEN a.quote ELSE {s.rule_split('a.exchange', 'a.pair', 2)} END AS q
+  FROM aligned a JOIN counts c USING (exchange))"""
+    return {
+        "LOAD_SYMBOL_CATALOG_SQL": f"WITH {listed}\nSELECT * FROM catalog",
+        "STANDARDIZE_TICKERS_SQL": f"""WITH {listed}
+SELECT exchange, symbol, {s.standardize('listed_base')} AS base, {s.standardize('listed_quote')} AS quote
+FROM catalog""",
+        "APPLY_VENUE_ALIASES_SQL": f"""WITH {listed}
+SELECT exchange, symbol, {s.venue_alias('exchange', 'listed_base')} AS base,
+       {s.venue_alias('exchange', 'listed_quote')} AS quote
+FROM catalog""",
+        "SHARED_MARKETS_SQL": f"""WITH {listed}
+SELECT base, quote, list_sort(list(DISTINCT exchange)) AS venues, count(DISTINCT exchange)::INT AS n_venues
+FROM catalog GROUP BY base, quote HAVING count(DISTINCT exchange) >= 2""",
+        "SPREAD_SERIES_INVENTORY_SQL": f"""WITH {listed},
+mv AS (SELECT DISTINCT base, quote, exchange FROM catalog),
+shared AS (SELECT base, quote FROM mv GROUP BY base, quote HAVING count(*) >= 2)
+SELECT x.base, x.quote, x.exchange || ' ' || y.exchange AS exchanges
+FROM mv x JOIN mv y ON x.base = y.base AND x.quote = y.quote AND x.exchange < y.exchange
+JOIN shared s ON s.base = x.base AND s.quote = x.quote""",
+        "INVERSE_MARKETS_SQL": f"""WITH {listed},
+v AS (SELECT base, quote, list_sort(list(DISTINCT exchange)) AS venues FROM catalog GROUP BY base, quote)
+SELECT d.base, d.quote, d.venues AS direct_venues, i.venues AS inverse_venues
+FROM v d JOIN v i ON d.base = i.quote AND d.quote = i.base
+WHERE d.base < d.quote""",
+        "LIST_MARKETS_SQL": f"""WITH {markets},
+p AS (SELECT exchange, {s.standardize(s.venue_alias('exchange', 'b'))} || '/' ||
+                       {s.standardize(s.venue_alias('exchange', 'q'))} AS pair
+      FROM market_lines WHERE b IS NOT NULL AND q IS NOT NULL)
+SELECT exchange, (row_number() OVER (PARTITION BY exchange ORDER BY pair COLLATE C))::INT AS position, pair
+FROM p""",
+        "CATALOG_AUDIT_SQL": f"""WITH {lines},
+dict AS (SELECT exchange, n_pair, n_base, n_quote, least(n_pair, n_base, n_quote) AS shortest
+         FROM counts WHERE has_all)
+SELECT exchange, 'length_mismatch' AS kind, NULL::VARCHAR AS symbol,
+       [n_pair::INT, n_base::INT, n_quote::INT] AS lines
+FROM dict WHERE n_pair <> n_base OR n_pair <> n_quote
+UNION ALL
+SELECT l.exchange, 'duplicate_symbol', l.text, list_sort(list(l.n::INT))
+FROM lines l JOIN dict USING (exchange) WHERE l.kind = 'pair'
+GROUP BY l.exchange, l.text HAVING count(*) >= 2
+UNION ALL
+SELECT a.exchange, 'not_base_plus_quote', a.pair, list_sort(list(a.n::INT))
+FROM aligned a JOIN dict d USING (exchange)
+WHERE a.n <= d.shortest AND a.pair <> a.base || a.quote
+GROUP BY a.exchange, a.pair""",
+        "RESOLVE_WATCHLIST_SQL": f"""WITH {listed},
+w AS (SELECT exchange, CASE WHEN exchange = 'kraken' THEN upper(symbol) ELSE symbol END AS symbol, count(*) AS entries
+      FROM watchlist GROUP BY ALL)
+SELECT w.exchange, w.symbol, w.entries, c.symbol IS NOT NULL AS known,
+       CASE WHEN c.symbol IS NOT NULL THEN c.base
+            WHEN w.exchange IN ('bitfinex', 'coinbase', 'kraken')
+            THEN {s.standardize(s.rule_split('w.exchange', 'w.symbol', 1))} END AS base,
+       CASE WHEN c.symbol IS NOT NULL THEN c.quote
+            WHEN w.exchange IN ('bitfinex', 'coinbase', 'kraken')
+            THEN {s.standardize(s.rule_split('w.exchange', 'w.symbol', 2))} END AS quote
+FROM w LEFT JOIN catalog c ON c.exchange = w.exchange AND c.symbol = w.symbol""",
+    }
+
+
+_SQL = _symbol_sql()
+LOAD_SYMBOL_CATALOG_SQL = _SQL["LOAD_SYMBOL_CATALOG_SQL"]
+STANDARDIZE_TICKERS_SQL = _SQL["STANDARDIZE_TICKERS_SQL"]
+APPLY_VENUE_ALIASES_SQL = _SQL["APPLY_VENUE_ALIASES_SQL"]
+SHARED_MARKETS_SQL = _SQL["SHARED_MARKETS_SQL"]
+SPREAD_SERIES_INVENTORY_SQL = _SQL["SPREAD_SERIES_INVENTORY_SQL"]
+INVERSE_MARKETS_SQL = _SQL["INVERSE_MARKETS_SQL"]
+LIST_MARKETS_SQL = _SQL["LIST_MARKETS_SQL"]
+CATALOG_AUDIT_SQL = _SQL["CATALOG_AUDIT_SQL"]
+RESOLVE_WATCHLIST_SQL = _SQL["RESOLVE_WATCHLIST_SQL"]

@@ -6,7 +6,7 @@ import pytest
 
 from marketspread.operators import deviation, keyed, prices, spreads, watermark
 from marketspread.plans import queries as q
-from marketspread.sources import topics
+from marketspread.sources import symbols, topics
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 CASES = [
@@ -52,6 +52,16 @@ CASES = [
      ["start", "base", "quote", "exchange"]),
     ("backfill_prices", q.backfill_prices, watermark.BACKFILL_PRICES_SQL, ["base", "quote", "start", "exchanges"]),
     ("stream_spreads", q.stream_spreads, watermark.STREAM_SPREADS_SQL, ["base", "quote", "start", "exchanges"]),
+    ("load_symbol_catalog", q.load_symbol_catalog, symbols.LOAD_SYMBOL_CATALOG_SQL, ["exchange", "symbol"]),
+    ("standardize_tickers", q.standardize_tickers, symbols.STANDARDIZE_TICKERS_SQL, ["exchange", "symbol"]),
+    ("apply_venue_aliases", q.apply_venue_aliases, symbols.APPLY_VENUE_ALIASES_SQL, ["exchange", "symbol"]),
+    ("shared_markets", q.shared_markets, symbols.SHARED_MARKETS_SQL, ["base", "quote"]),
+    ("spread_series_inventory", q.spread_series_inventory, symbols.SPREAD_SERIES_INVENTORY_SQL,
+     ["base", "quote", "exchanges"]),
+    ("inverse_markets", q.inverse_markets, symbols.INVERSE_MARKETS_SQL, ["base", "quote"]),
+    ("list_markets", q.list_markets, symbols.LIST_MARKETS_SQL, ["exchange", "position"]),
+    ("catalog_audit", q.catalog_audit, symbols.CATALOG_AUDIT_SQL, ["exchange", "kind", "symbol"]),
+    ("resolve_watchlist", q.resolve_watchlist, symbols.RESOLVE_WATCHLIST_SQL, ["exchange", "symbol"]),
 ]
 
 
