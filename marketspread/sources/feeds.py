@@ -260,3 +260,133 @@ def subscribed_trades(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     wanted = broadcast_if_small(norm(watchlist).select("exchange", "match_symbol").distinct())
     return norm(trades).join(wanted, ["exchange", "match_symbol"], "left_semi").select(*TRADE_COLUMNS)
+
+
+# --- DuckDB formulations: JSON paths over the payload text --------------------
+
+def _feed_sql() -> dict[str, str]:
+    from marketspread.functions import sqltext as s
+    from marketspread.sources.symbols import CATALOG_CTE
+
+    iso = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})"
+
+    def iso_time(x):
+        return f"CASE WHEN regexp_full_match({x}, '{iso}') THEN timezone('UTC', TRY_CAST({x} AS TIMESTAMPTZ)) END"
+
+    def millis(x):
+        t = s.trim_ws(x)
+        return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]{{1,18}}') THEN make_timestamp(TRY_CAST({t} AS BIGINT) * 1000) END"
+
+    def seconds(x):
+        t = s.trim_ws(x)
+        return (f"CASE WHEN regexp_full_match({t}, '{s.DECIMAL}') "
+                f"THEN make_timestamp(TRY_CAST(TRY_CAST({t} AS DECIMAL(24,6)) * 1000000 AS BIGINT)) END")
+
+    decoded = f"""{CATALOG_CTE},
+msgs AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msg_id) AS rn FROM feed_messages
+                 WHERE exchange IN ('binance', 'binance_jersey', 'binance_us', 'bitfinex', 'coinbase', 'hitbtc', 'kraken'))
+  WHERE rn = 1),
+m AS (
+  SELECT msg_id, exchange, payload, received_at,
+         payload IS NULL OR {s.trim_ws('payload')} = '' AS empty,
+         coalesce(json_valid(payload), false) AS valid
+  FROM msgs),
+j AS (SELECT *, CASE WHEN valid THEN json_type(payload) END AS jtype FROM m WHERE NOT empty),
+items AS (
+  SELECT msg_id, exchange, received_at, payload, 1 AS item, payload->'$.data'->>'s' AS symbol,
+         {millis("payload->'$.data'->>'T'")} AS time,
+         {s.double_any_case("payload->'$.data'->>'p'")} AS price,
+         {s.double_any_case("payload->'$.data'->>'q'")} AS quantity
+  FROM j WHERE exchange IN ('binance', 'binance_jersey', 'binance_us') AND jtype = 'OBJECT'
+    AND json_type(payload, '$.data') = 'OBJECT'
+  UNION ALL
+  SELECT msg_id, exchange, received_at, payload, 1, substr(payload->>'$.symbol', 2),
+         {millis("payload->>'$.mts'")}, {s.double_any_case("payload->>'$.price'")},
+         abs({s.double_any_case("payload->>'$.amount'")})
+  FROM j WHERE exchange = 'bitfinex' AND jtype = 'OBJECT' AND list_contains(json_keys(payload), 'mts')
+  UNION ALL
+  SELECT msg_id, exchange, received_at, payload, 1, payload->>'$.product_id',
+         {iso_time("payload->>'$.time'")}, {s.double_any_case("payload->>'$.price'")},
+         {s.double_any_case("payload->>'$.size'")}
+  FROM j WHERE exchange = 'coinbase' AND jtype = 'OBJECT' AND payload->>'$.type' = 'match'
+  UNION ALL
+  SELECT msg_id, exchange, received_at, payload, i + 1, symbol,
+         {iso_time("e->>'$.timestamp'")}, {s.double_any_case("e->>'$.price'")},
+         {s.double_any_case("e->>'$.quantity'")}
+  FROM (SELECT *, json_extract(data, '$[' || i || ']') AS e FROM (
+          SELECT msg_id, exchange, received_at, payload, payload->>'$[1]' AS symbol, payload->'$[2].data' AS data,
+                 unnest(range(coalesce(json_array_length(payload->'$[2].data'), 0)::BIGINT)) AS i
+          FROM j WHERE exchange = 'hitbtc' AND jtype = 'ARRAY' AND payload->>'$[0]' = 'updateTrades'))
+  UNION ALL
+  SELECT msg_id, exchange, received_at, payload, i + 1, symbol,
+         {seconds("t->>'$[2]'")}, {s.double_any_case("t->>'$[0]'")}, {s.double_any_case("t->>'$[1]'")}
+  FROM (SELECT *, json_extract(trades, '$[' || i || ']') AS t FROM (
+          SELECT msg_id, exchange, received_at, payload, payload->>'$[#-1]' AS symbol, payload->'$[1]' AS trades,
+                 unnest(range(coalesce(json_array_length(payload->'$[1]'), 0)::BIGINT)) AS i
+          FROM j WHERE exchange = 'kraken' AND jtype = 'ARRAY' AND json_array_length(payload) >= 2
+            AND payload->>'$[#-2]' = 'trade'))),
+resolved AS (
+  SELECT i.msg_id, i.item, i.exchange, i.symbol, i.time,
+         CASE WHEN i.exchange IN ('binance', 'binance_jersey', 'binance_us', 'hitbtc') THEN c.base
+              ELSE {s.standardize(s.rule_split('i.exchange', 'i.symbol', 1))} END AS base,
+         CASE WHEN i.exchange IN ('binance', 'binance_jersey', 'binance_us', 'hitbtc') THEN c.quote
+              ELSE {s.standardize(s.rule_split('i.exchange', 'i.symbol', 2))} END AS quote,
+         i.price, i.quantity, i.received_at
+  FROM items i LEFT JOIN catalog c ON c.exchange = i.exchange AND c.symbol = i.symbol),
+decoded AS (
+  SELECT *, CASE WHEN base IS NULL OR quote IS NULL THEN 'unknown_symbol'
+                 WHEN time IS NULL OR price IS NULL OR quantity IS NULL THEN 'bad_field' END AS reason
+  FROM resolved),
+trades AS (SELECT msg_id, item, exchange, symbol, time, base, quote, price, quantity FROM decoded WHERE reason IS NULL)"""
+
+    def venues(*names):
+        listed = ", ".join(f"'{n}'" for n in names)
+        return f"WITH {decoded}\nSELECT * FROM trades WHERE exchange IN ({listed})"
+
+    return {
+        "NORMALIZE_FEED_MESSAGES_SQL": f"WITH {decoded}\nSELECT * FROM trades",
+        "DECODE_BINANCE_SQL": venues("binance", "binance_jersey", "binance_us"),
+        "DECODE_BITFINEX_SQL": venues("bitfinex"),
+        "DECODE_COINBASE_SQL": venues("coinbase"),
+        "DECODE_HITBTC_SQL": venues("hitbtc"),
+        "DECODE_KRAKEN_SQL": venues("kraken"),
+        "FEED_REJECTS_SQL": f"""WITH {decoded}
+SELECT msg_id, item, exchange, reason FROM decoded WHERE reason IS NOT NULL
+UNION ALL
+SELECT msg_id, NULL::INT, exchange, 'unparsable' FROM m WHERE NOT empty AND NOT valid""",
+        "RESOLVE_SYMBOLS_SQL": f"""WITH {decoded},
+seen AS (SELECT DISTINCT exchange, symbol FROM items
+         WHERE exchange IN ('binance', 'binance_jersey', 'binance_us', 'hitbtc') AND symbol IS NOT NULL)
+SELECT s.exchange, s.symbol, c.symbol IS NOT NULL AS known, c.base, c.quote
+FROM seen s LEFT JOIN catalog c ON c.exchange = s.exchange AND c.symbol = s.symbol""",
+        "SPLIT_SYMBOLS_SQL": f"""WITH {decoded},
+seen AS (SELECT DISTINCT exchange, symbol FROM items
+         WHERE exchange IN ('bitfinex', 'coinbase', 'kraken') AND symbol IS NOT NULL)
+SELECT exchange, symbol, {s.standardize(s.rule_split('exchange', 'symbol', 1))} AS base,
+       {s.standardize(s.rule_split('exchange', 'symbol', 2))} AS quote
+FROM seen""",
+        "SUBSCRIBED_TRADES_SQL": f"""WITH {decoded}
+SELECT t.* FROM trades t
+WHERE EXISTS (SELECT 1 FROM watchlist w WHERE w.exchange = t.exchange AND
+              CASE WHEN t.exchange = 'kraken' THEN upper(w.symbol) = upper(t.symbol) ELSE w.symbol = t.symbol END)""",
+        "FEED_GAPS_SQL": f"""WITH {decoded},
+d AS (SELECT DISTINCT exchange, time FROM trades),
+g AS (SELECT exchange, lag(time) OVER (PARTITION BY exchange ORDER BY time) AS gap_start, time AS gap_end FROM d)
+SELECT exchange, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS seconds
+FROM g WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 300000000""",
+    }
+
+
+_SQL = _feed_sql()
+NORMALIZE_FEED_MESSAGES_SQL = _SQL["NORMALIZE_FEED_MESSAGES_SQL"]
+DECODE_BINANCE_SQL = _SQL["DECODE_BINANCE_SQL"]
+DECODE_BITFINEX_SQL = _SQL["DECODE_BITFINEX_SQL"]
+DECODE_COINBASE_SQL = _SQL["DECODE_COINBASE_SQL"]
+DECODE_HITBTC_SQL = _SQL["DECODE_HITBTC_SQL"]
+DECODE_KRAKEN_SQL = _SQL["DECODE_KRAKEN_SQL"]
+FEED_REJECTS_SQL = _SQL["FEED_REJECTS_SQL"]
+RESOLVE_SYMBOLS_SQL = _SQL["RESOLVE_SYMBOLS_SQL"]
+SPLIT_SYMBOLS_SQL = _SQL["SPLIT_SYMBOLS_SQL"]
+SUBSCRIBED_TRADES_SQL = _SQL["SUBSCRIBED_TRADES_SQL"]
+FEED_GAPS_SQL = _SQL["FEED_GAPS_SQL"]

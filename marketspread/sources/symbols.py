@@ -134,6 +134,7 @@ market_lines AS (
          CASE WHEN c.is_dict THEN a.quote ELSE {s.rule_split('a.exchange', 'a.pair', 2)} END AS q
   FROM aligned a JOIN counts c USING (exchange))"""
     return {
+        "CATALOG_CTE": listed,
         "LOAD_SYMBOL_CATALOG_SQL": f"WITH {listed}\nSELECT * FROM catalog",
         "STANDARDIZE_TICKERS_SQL": f"""WITH {listed}
 SELECT exchange, symbol, {s.standardize('listed_base')} AS base, {s.standardize('listed_quote')} AS quote
@@ -192,6 +193,7 @@ FROM w LEFT JOIN catalog c ON c.exchange = w.exchange AND c.symbol = w.symbol"""
 
 
 _SQL = _symbol_sql()
+CATALOG_CTE = _SQL["CATALOG_CTE"]
 LOAD_SYMBOL_CATALOG_SQL = _SQL["LOAD_SYMBOL_CATALOG_SQL"]
 STANDARDIZE_TICKERS_SQL = _SQL["STANDARDIZE_TICKERS_SQL"]
 APPLY_VENUE_ALIASES_SQL = _SQL["APPLY_VENUE_ALIASES_SQL"]

@@ -6,7 +6,7 @@ import pytest
 
 from marketspread.operators import deviation, keyed, prices, spreads, watermark
 from marketspread.plans import queries as q
-from marketspread.sources import symbols, topics
+from marketspread.sources import feeds, symbols, topics
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 CASES = [
@@ -62,6 +62,17 @@ CASES = [
     ("list_markets", q.list_markets, symbols.LIST_MARKETS_SQL, ["exchange", "position"]),
     ("catalog_audit", q.catalog_audit, symbols.CATALOG_AUDIT_SQL, ["exchange", "kind", "symbol"]),
     ("resolve_watchlist", q.resolve_watchlist, symbols.RESOLVE_WATCHLIST_SQL, ["exchange", "symbol"]),
+    ("normalize_feed_messages", q.normalize_feed_messages, feeds.NORMALIZE_FEED_MESSAGES_SQL, ["msg_id", "item"]),
+    ("decode_binance", q.decode_binance, feeds.DECODE_BINANCE_SQL, ["msg_id", "item"]),
+    ("decode_bitfinex", q.decode_bitfinex, feeds.DECODE_BITFINEX_SQL, ["msg_id", "item"]),
+    ("decode_coinbase", q.decode_coinbase, feeds.DECODE_COINBASE_SQL, ["msg_id", "item"]),
+    ("decode_hitbtc", q.decode_hitbtc, feeds.DECODE_HITBTC_SQL, ["msg_id", "item"]),
+    ("decode_kraken", q.decode_kraken, feeds.DECODE_KRAKEN_SQL, ["msg_id", "item"]),
+    ("feed_rejects", q.feed_rejects, feeds.FEED_REJECTS_SQL, ["msg_id", "item"]),
+    ("resolve_symbols", q.resolve_symbols, feeds.RESOLVE_SYMBOLS_SQL, ["exchange", "symbol"]),
+    ("split_symbols", q.split_symbols, feeds.SPLIT_SYMBOLS_SQL, ["exchange", "symbol"]),
+    ("subscribed_trades", q.subscribed_trades, feeds.SUBSCRIBED_TRADES_SQL, ["msg_id", "item"]),
+    ("feed_gaps", q.feed_gaps, feeds.FEED_GAPS_SQL, ["exchange", "gap_start"]),
 ]
 
 
