@@ -258,3 +258,9 @@ SELECT x.base, x.quote, x.start, x.exchange || ' ' || y.exchange AS exchanges, y
 FROM latest x JOIN latest y ON x.base = y.base AND x.quote = y.quote AND x.start = y.start AND x.exchange < y.exchange
 WHERE abs(x.price) <> abs(y.price)
   AND x.start + INTERVAL 1 MINUTE <= (SELECT max(start) - INTERVAL 1 MINUTE FROM v)"""
+
+TRADE_TO_SPREAD_STREAM_SQL = f"""WITH {_MARKED},
+u AS (SELECT * FROM streamed WHERE price IS NOT NULL AND NOT isnan(price))
+SELECT x.base, x.quote, x.start, x.exchange || ' ' || y.exchange AS exchanges, y.price - x.price AS diff
+FROM u x JOIN u y ON x.base = y.base AND x.quote = y.quote AND x.start = y.start AND x.exchange < y.exchange
+WHERE abs(x.price) <> abs(y.price)"""

@@ -209,3 +209,28 @@ SELECT partition, "offset", time, base, quote, exchange, price, quantity FROM de
 
 READ_AVERAGE_RECORDS_SQL = f"""WITH {DECODED_AVERAGES_CTE}
 SELECT partition, "offset", start, base, quote, exchange, price FROM decoded_averages"""
+
+
+def _reject_sql() -> str:
+    from marketspread.functions import sqltext as s
+
+    def bad_key(time_parser):
+        k = "string_split(decode(key), ',')"
+        ok = (f"len({k}) = 4 AND {time_parser(f'{k}[1]')} IS NOT NULL "
+              f"AND {k}[2] <> '' AND {k}[3] <> '' AND {k}[4] <> ''")
+        return f"(key IS NULL OR NOT coalesce({ok}, false))"
+
+    v = "string_split(decode(value), ',')"
+    finite = "(x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))"
+    p0 = finite.replace("x", s.double_any_case(f"{v}[1]"))
+    p1 = finite.replace("x", s.double_any_case(f"{v}[2]"))
+    bad_trade_value = f"(value IS NULL OR NOT coalesce(len({v}) = 2 AND {p0} AND {p1}, false))"
+    bad_average_value = f"(value IS NOT NULL AND {s.double_java('decode(value)')} IS NULL)"
+    return f"""SELECT topic, partition, "offset", CASE WHEN {bad_key(s.record_time)} THEN 'bad_key' ELSE 'bad_value' END AS reason
+FROM trade_records WHERE {bad_key(s.record_time)} OR {bad_trade_value}
+UNION ALL
+SELECT topic, partition, "offset", CASE WHEN {bad_key(s.average_time)} THEN 'bad_key' ELSE 'bad_value' END
+FROM average_records WHERE {bad_key(s.average_time)} OR {bad_average_value}"""
+
+
+TOPIC_RECORD_REJECTS_SQL = _reject_sql()

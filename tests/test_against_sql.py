@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketspread.operators import deviation, keyed, prices, spreads, watermark
+from marketspread.operators import deviation, keyed, prices, quality, spreads, watermark
 from marketspread.plans import queries as q
 from marketspread.sources import feeds, symbols, topics
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
@@ -73,6 +73,8 @@ CASES = [
     ("split_symbols", q.split_symbols, feeds.SPLIT_SYMBOLS_SQL, ["exchange", "symbol"]),
     ("subscribed_trades", q.subscribed_trades, feeds.SUBSCRIBED_TRADES_SQL, ["msg_id", "item"]),
     ("feed_gaps", q.feed_gaps, feeds.FEED_GAPS_SQL, ["exchange", "gap_start"]),
+    ("topic_record_rejects", q.topic_record_rejects, topics.TOPIC_RECORD_REJECTS_SQL, ["topic", "partition", "offset"]),
+    ("future_trades", q.future_trades, quality.FUTURE_TRADES_SQL, ["partition", "offset"]),
 ]
 
 
