@@ -221,6 +221,18 @@ def feed_rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("msg_id", "item", "exchange", "reason", "payload")
 
 
+def consolidate_trades(*trades: DataFrame) -> DataFrame:
+    """All venues' trade tables as one, with no deduplication or order.
+
+    Venues decoded separately (or added later) keep their own rows; the
+    union is by column name, so their column order does not matter.
+    """
+    out = trades[0].select(*TRADE_COLUMNS)
+    for more in trades[1:]:
+        out = out.unionByName(more.select(*TRADE_COLUMNS))
+    return out
+
+
 def normalize_feed_messages(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """One canonical trades table for all seven venues."""
     return normalized_trades(decode_feed(feed, catalog))

@@ -75,6 +75,12 @@ PROGRESS = T.StructType([
     T.StructField("watermark", T.TimestampType()),
 ])
 RECORDS = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+TRADE_TOPIC_RECORDS = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("item", T.IntegerType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
 REJECTS = T.StructType([
     T.StructField("msg_id", T.LongType()),
     T.StructField("item", T.IntegerType()),
@@ -286,7 +292,7 @@ class FeedNormalizeService(_Service):
     That state holds every id seen; use the RocksDB state store for long runs.
     """
 
-    tables = {"trades": NORMALIZED_TRADES, "rejects": REJECTS}
+    tables = {"trades": NORMALIZED_TRADES, "rejects": REJECTS, "trade_records": TRADE_TOPIC_RECORDS}
 
     def __init__(self, spark: SparkSession, output_root: str, catalog: DataFrame,
                  after_output: OutputHook | None = None):
@@ -296,8 +302,10 @@ class FeedNormalizeService(_Service):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         attempt = self.log.new_attempt(batch_id)
         decoded = feeds.decode_feed(batch, self.catalog).persist()
-        self._written(attempt, "trades", feeds.normalized_trades(decoded))
+        trades = feeds.normalized_trades(decoded)
+        self._written(attempt, "trades", trades)
         self._written(attempt, "rejects", feeds.feed_rejects(decoded))
+        self._written(attempt, "trade_records", topics.encode_trade_records(trades, "msg_id", "item"))
         attempt.commit()
         decoded.unpersist()
 
@@ -311,6 +319,27 @@ class FeedNormalizeService(_Service):
     def rejects(self) -> DataFrame:
         return self.log.rows("rejects").drop("_batch")
 
+    def trade_records(self) -> DataFrame:
+        """The trade topic records published for the normalized trades, once each."""
+        return self.log.rows("trade_records").drop("_batch")
+
+
+def run_pipeline(spark: SparkSession, starts: list[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start several services and wait; the first query to fail stops the others and fails the job."""
+    queries = [start() for start in starts]
+    try:
+        while any(q.isActive for q in queries):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    return queries
+
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query; any failed output fails the job here."""

@@ -134,3 +134,43 @@ def test_spread_service_from_the_averages_topic(spark):
     run_to_end(service.start(_stream(spark, folder), os.path.join(root, "ckpt")))
     got = {(r["start"].strftime("%H:%M"), r["exchanges"]): r["diff"] for r in service.spreads().collect()}
     assert got == {("12:00", "coinbase kraken"): 3.0}
+
+
+def test_feed_service_decodes_each_message_once_and_publishes_records(spark):
+    from marketspread.schemas import FEED_MESSAGES, SYMBOL_FILES
+    from marketspread.sources import symbols, topics
+    from marketspread.streaming.services import FeedNormalizeService, run_pipeline
+
+    root = tempfile.mkdtemp(prefix="marketspread-feed-")
+    folder = os.path.join(root, "input")
+    received = datetime(2020, 1, 20, 12, 1, tzinfo=timezone.utc)
+    # Venue messages made up for the test; msg 2 arrives again in the second batch.
+    batches = [
+        [(1, received, "kraken", '[42,[["8653.5","0.2","1579521610.123456","b"]],"trade","XBT/USD"]'),
+         (2, received, "coinbase", '{"type":"match","time":"2020-01-20T12:00:08Z","price":"8652","size":"0.1",'
+                                   '"product_id":"BTC-USD"}')],
+        [(2, received, "coinbase", '{"type":"match","time":"2020-01-20T12:00:08Z","price":"8652","size":"0.1",'
+                                   '"product_id":"BTC-USD"}'),
+         (3, received, "kraken", '{"event":"heartbeat"}'),
+         (4, received, "kraken", '[42,[["1e-08","5","1579521612","s"]],"trade","XDG/XBT"]')],
+    ]
+    for i, rows in enumerate(batches):
+        path = os.path.join(folder, f"batch-{i:03d}")
+        spark.createDataFrame(rows, FEED_MESSAGES).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_600_000_000 + i, 1_600_000_000 + i))
+    catalog = symbols.load_symbol_catalog(spark.createDataFrame([("kraken.pair", "XBT/USD\n")], SYMBOL_FILES))
+    service = FeedNormalizeService(spark, os.path.join(root, "out"), catalog)
+    stream = (spark.readStream.schema(FEED_MESSAGES).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(folder))
+    run_pipeline(spark, [lambda: service.start(stream, os.path.join(root, "ckpt"))])
+    trades = service.trades()
+    assert sorted((r.msg_id, r.item) for r in trades.collect()) == [(1, 1), (2, 1), (4, 1)]
+    records = service.trade_records().select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit("all").alias("topic"), F.lit(0).alias("partition"), F.col("msg_id").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
+    read_back = topics.read_trade_records(records).select(
+        F.col("offset").alias("msg_id"), "time", "base", "quote", "exchange", "price", "quantity")
+    expected = trades.select("msg_id", "time", "base", "quote", "exchange", "price", "quantity")
+    assert read_back.exceptAll(expected).count() == 0 and expected.exceptAll(read_back).count() == 0
