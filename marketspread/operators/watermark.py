@@ -25,24 +25,33 @@ from marketspread.operators.pairs import market_minutes, spreads_from_pairs, ven
 from marketspread.operators.prices import ordered_vwap, valid_trades
 from marketspread.schemas import AVERAGE_KEY
 from marketspread.session import checkpoint_root
-from marketspread.sources.topics import DECODED_AVERAGES_CTE, DECODED_TRADES_CTE
+from marketspread.sources.topics import (
+    DECODED_AVERAGES_CTE,
+    DECODED_TRADES_CTE,
+    decode_average_records,
+    decode_trade_records,
+)
 
 ORDER = ["broker_time", "partition", "offset"]
 
 
-def prefix_max_before(df: DataFrame, value: str, order: list[str] = ORDER, chunks: int | None = None) -> DataFrame:
+def prefix_max_before(df: DataFrame, value: str, order: list[str] = ORDER, chunks: int | None = None,
+                      prepare=None, order_after: list[str] | None = None) -> DataFrame:
     """Adds ``prior_max``: the greatest ``value`` of all rows before each row in ``order``.
 
-    ``order`` must be unique per row.  The first row gets null.
+    ``order`` must be unique per row.  The first row gets null.  When
+    ``prepare`` is given, ``df`` is range-partitioned first and ``prepare``
+    (a decode, say) runs inside the chunks, so sampling the range bounds
+    reads only the order columns; ``order_after`` names them afterwards.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .withColumn("_chunk", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = df.repartitionByRange(n, *order)
+    if prepare is not None:
+        ranged = prepare(ranged)
+    order = order_after or order
+    ranged = ranged.withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)
     chunk_max = ranged.groupBy("_chunk").agg(F.max(value).alias("_cmax"))
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before_chunk = chunk_max.select("_chunk", F.max("_cmax").over(earlier).alias("_before"))
@@ -53,16 +62,27 @@ def prefix_max_before(df: DataFrame, value: str, order: list[str] = ORDER, chunk
     return with_before.withColumn("prior_max", prior).drop("_chunk", "_before")
 
 
+RECORD_ORDER = ["timestamp", "partition", "offset"]
+
+
+def _valid_decoded_trades(records: DataFrame) -> DataFrame:
+    return valid_trades(decode_trade_records(records))
+
+
+def marked_trade_records(records: DataFrame) -> DataFrame:
+    """Valid decoded trades of raw topic records with ``prior_max`` in write order."""
+    return prefix_max_before(records, "time", RECORD_ORDER, prepare=_valid_decoded_trades, order_after=ORDER)
+
+
 def latest_instant(df: DataFrame, column: str):
     """The greatest instant of one column as a literal (one value reaches the driver), or None."""
     micros = df.agg(F.max(F.unix_micros(column))).first()[0]
     return None if micros is None else F.timestamp_micros(F.lit(micros))
 
 
-def watermarked_trades(decoded_trades: DataFrame, delay_seconds: int = 60) -> DataFrame:
-    """Valid trades with start, end, watermark (null for the first) and late."""
-    trades = valid_trades(decoded_trades)
-    marked = prefix_max_before(trades, "time")
+def watermarked_trades(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """Valid trades of raw topic records with start, end, watermark (null for the first) and late."""
+    marked = marked_trade_records(records)
     start = minute_start(F.col("time"))
     return (
         marked.withColumn("start", start)
@@ -84,9 +104,9 @@ def _closed(df: DataFrame, final_wm) -> DataFrame:
     return df.where(plus_seconds(F.col("start"), 60) <= final_wm)
 
 
-def stream_vwap(decoded_trades: DataFrame, delay_seconds: int = 60, marked: DataFrame | None = None) -> DataFrame:
+def stream_vwap(records: DataFrame, delay_seconds: int = 60, marked: DataFrame | None = None) -> DataFrame:
     """Minute averages of the records a stream counts, for the windows it has closed."""
-    marked = marked if marked is not None else watermarked_trades(decoded_trades, delay_seconds)
+    marked = marked if marked is not None else watermarked_trades(records, delay_seconds)
     counted = marked.where(~F.col("late"))
     return _closed(ordered_vwap(counted), final_watermark(marked, delay_seconds))
 
@@ -99,12 +119,12 @@ def late_trades(marked: DataFrame) -> DataFrame:
     )
 
 
-def watermark_loss_by_delay(decoded_trades: DataFrame, delays: list[int] = (10, 60, 120, 300, 900)) -> DataFrame:
+def watermark_loss_by_delay(records: DataFrame, delays: list[int] = (10, 60, 120, 300, 900)) -> DataFrame:
     """Per delay and venue: records, late records and the late fraction.
 
     One running maximum serves every delay, and one aggregation counts them all.
     """
-    marked = prefix_max_before(valid_trades(decoded_trades), "time")
+    marked = marked_trade_records(records)
     end = plus_seconds(minute_start(F.col("time")), 60)
     counts = [
         F.count(F.when(end <= plus_seconds(F.col("prior_max"), -d), 1)).alias(f"late_{i}")
@@ -131,10 +151,10 @@ def _same_price(a: F.Column, b: F.Column, rel: float = 1e-9) -> F.Column:
     return both_null | F.coalesce(both_nan, F.lit(False)) | F.coalesce((a == b) | close, F.lit(False))
 
 
-def stream_batch_vwap_gap(decoded_trades: DataFrame, batch_averages: DataFrame, delay_seconds: int = 60) -> DataFrame:
+def stream_batch_vwap_gap(records: DataFrame, batch_averages: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """Closed windows whose streamed average differs from the batch one, with their late records."""
-    marked = watermarked_trades(decoded_trades, delay_seconds)
-    streamed = stream_vwap(decoded_trades, delay_seconds, marked).withColumnRenamed("price", "stream_price")
+    marked = watermarked_trades(records, delay_seconds)
+    streamed = stream_vwap(records, delay_seconds, marked).withColumnRenamed("price", "stream_price")
     late = late_trades(marked).groupBy(
         F.col("window_start").alias("start"), "base", "quote", "exchange").agg(F.count(F.lit(1)).alias("late_records"))
     batch = _closed(batch_averages, final_watermark(marked, delay_seconds)).withColumnRenamed("price", "batch_price")
@@ -156,18 +176,21 @@ def repair_late_windows(streamed: DataFrame, late: DataFrame, batch_averages: Da
     return untouched.unionByName(repaired.select(*AVERAGE_KEY, "price"))
 
 
-def stream_spreads(decoded_averages: DataFrame, delay_seconds: int = 60) -> DataFrame:
+def _valid_decoded_averages(records: DataFrame) -> DataFrame:
+    return decode_average_records(records).where(
+        F.col("start").isNotNull() & F.col("base").isNotNull()
+        & F.col("quote").isNotNull() & F.col("exchange").isNotNull()
+    )
+
+
+def stream_spreads(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """Spreads a stream of average records emits under a watermark on ``start``.
 
     Late records are ignored, the last counted record per key wins, null and
     NaN prices are dropped, ties are left out, and only closed minutes are
     emitted.
     """
-    valid = decoded_averages.where(
-        F.col("start").isNotNull() & F.col("base").isNotNull()
-        & F.col("quote").isNotNull() & F.col("exchange").isNotNull()
-    )
-    marked = prefix_max_before(valid, "start")
+    marked = prefix_max_before(records, "start", RECORD_ORDER, prepare=_valid_decoded_averages, order_after=ORDER)
     watermark = plus_seconds(F.col("prior_max"), -delay_seconds)
     counted = marked.where(~F.coalesce(plus_seconds(F.col("start"), 60) <= watermark, F.lit(False)))
     latest = last_write(counted, AVERAGE_KEY, ["price"])

@@ -232,31 +232,31 @@ def spread_history(spark, base_dir, base: str = "XBT", quote: str = "USD"):
 # --- stream-order watermarks ---------------------------------------------------
 
 def stream_vwap(spark, base_dir, delay_seconds: int = 60):
-    return watermark.stream_vwap(decoded_trades(spark, base_dir), delay_seconds)
+    return watermark.stream_vwap(read_table(spark, base_dir, "trade_records"), delay_seconds)
 
 
 def late_trades(spark, base_dir, delay_seconds: int = 60):
-    return watermark.late_trades(watermark.watermarked_trades(decoded_trades(spark, base_dir), delay_seconds))
+    return watermark.late_trades(watermark.watermarked_trades(read_table(spark, base_dir, "trade_records"), delay_seconds))
 
 
 def watermark_loss_by_delay(spark, base_dir, delays=(10, 60, 120, 300, 900)):
-    return watermark.watermark_loss_by_delay(decoded_trades(spark, base_dir), list(delays))
+    return watermark.watermark_loss_by_delay(read_table(spark, base_dir, "trade_records"), list(delays))
 
 
 def stream_batch_vwap_gap(spark, base_dir, delay_seconds: int = 60):
-    trades = decoded_trades(spark, base_dir)
-    return watermark.stream_batch_vwap_gap(trades, prices.vwap(trades, 60), delay_seconds)
+    records = read_table(spark, base_dir, "trade_records")
+    return watermark.stream_batch_vwap_gap(records, minute_vwap(spark, base_dir), delay_seconds)
 
 
 def repair_late_windows(spark, base_dir, delay_seconds: int = 60):
-    trades = decoded_trades(spark, base_dir)
-    marked = watermark.watermarked_trades(trades, delay_seconds)
-    streamed = watermark.stream_vwap(trades, delay_seconds, marked)
-    return watermark.repair_late_windows(streamed, watermark.late_trades(marked), prices.vwap(trades, 60))
+    records = read_table(spark, base_dir, "trade_records")
+    marked = watermark.watermarked_trades(records, delay_seconds)
+    streamed = watermark.stream_vwap(records, delay_seconds, marked)
+    return watermark.repair_late_windows(streamed, watermark.late_trades(marked), minute_vwap(spark, base_dir))
 
 
 def stream_spreads(spark, base_dir, delay_seconds: int = 60):
-    return watermark.stream_spreads(decoded_averages(spark, base_dir), delay_seconds)
+    return watermark.stream_spreads(read_table(spark, base_dir, "average_records"), delay_seconds)
 
 
 # --- symbols -----------------------------------------------------------------
