@@ -94,3 +94,32 @@ def latest_by_batch(rows: DataFrame, key: list[str], order: list[str]) -> DataFr
                       F.struct("_batch", *order)).alias("v")
     out = rows.groupBy(*key).agg(latest)
     return out.select(*key, "v.*")
+
+
+class KeyedTable:
+    """A table keyed by ``key`` where a later write to a key replaces its row.
+
+    Each write is one committed batch of a :class:`BatchLog`; reading takes,
+    per key, the row of the latest batch (then the greatest ``order``).
+    Writing the same rows again therefore leaves the table as it was.
+    """
+
+    TABLE = "rows"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str],
+                 order: list[str] | None = None):
+        self.log = BatchLog(spark, root, {self.TABLE: schema})
+        self.key = key
+        self.order = order or []
+
+    def write(self, df: DataFrame) -> int:
+        """Append ``df`` as the next batch and commit it; returns the batch id."""
+        last = self.log.last_committed_before(2 ** 62)
+        batch_id = 0 if last is None else last + 1
+        attempt = self.log.new_attempt(batch_id)
+        attempt.write(self.TABLE, df)
+        attempt.commit()
+        return batch_id
+
+    def read(self) -> DataFrame:
+        return latest_by_batch(self.log.rows(self.TABLE), self.key, self.order)
