@@ -176,3 +176,45 @@ runs AS (SELECT *, sum(fresh) OVER (PARTITION BY base, quote, exchanges ORDER BY
 SELECT base, quote, exchanges, min(start) AS run_start, max(start) AS run_end, count(*)::INT AS minutes,
        any_value(sgn)::INT AS sign
 FROM runs GROUP BY base, quote, exchanges, run"""
+
+
+def spread_persistence_summary(spreads: DataFrame) -> DataFrame:
+    """Per market and venue pair: how often, how far and how persistently two venues' prices differ.
+
+    minutes counts the minutes with a stored spread; positive_share is the
+    share in which the second venue of the pair is dearer; mean_abs_diff is
+    the mean absolute spread; runs and longest_run come from
+    :func:`spread_runs`.  Both inputs group by the pair alone, whose rows
+    number one per minute.
+    """
+    series = ["base", "quote", "exchanges"]
+    level = spreads.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("minutes"),
+        F.avg(F.when(F.col("diff") > 0, 1.0).otherwise(0.0)).alias("positive_share"),
+        F.avg(F.abs("diff")).alias("mean_abs_diff"),
+    )
+    runs = spread_runs(spreads).groupBy(*series).agg(
+        F.count(F.lit(1)).alias("runs"), F.max("minutes").alias("longest_run"))
+    return level.join(runs, series, "left").select(
+        *series, F.col("minutes").cast("bigint"), "positive_share", "mean_abs_diff",
+        F.coalesce(F.col("runs"), F.lit(0)).cast("bigint").alias("runs"),
+        F.coalesce(F.col("longest_run"), F.lit(0)).cast("int").alias("longest_run"),
+    )
+
+
+SPREAD_PERSISTENCE_SUMMARY_SQL = f"""WITH {PAIRS_CTE},
+s AS (SELECT base, quote, start, ex_x || ' ' || ex_y AS exchanges, py - px AS diff FROM pairs
+      WHERE abs(px) <> abs(py)),
+marked AS (
+  SELECT *, CASE WHEN lag(start) OVER w = start - INTERVAL 1 MINUTE AND lag(sign(diff)) OVER w = sign(diff)
+                 THEN 0 ELSE 1 END AS fresh
+  FROM s WHERE diff <> 0 WINDOW w AS (PARTITION BY base, quote, exchanges ORDER BY start)),
+runs AS (SELECT base, quote, exchanges, sum(fresh) OVER (PARTITION BY base, quote, exchanges ORDER BY start) AS run
+         FROM marked),
+run_lengths AS (SELECT base, quote, exchanges, run, count(*) AS n FROM runs GROUP BY ALL),
+run_stats AS (SELECT base, quote, exchanges, count(*) AS runs, max(n)::INT AS longest_run FROM run_lengths GROUP BY ALL)
+SELECT s.base, s.quote, s.exchanges, count(*) AS minutes,
+       avg(CASE WHEN s.diff > 0 THEN 1.0 ELSE 0.0 END) AS positive_share, avg(abs(s.diff)) AS mean_abs_diff,
+       coalesce(any_value(r.runs), 0) AS runs, coalesce(any_value(r.longest_run), 0)::INT AS longest_run
+FROM s LEFT JOIN run_stats r USING (base, quote, exchanges)
+GROUP BY s.base, s.quote, s.exchanges"""

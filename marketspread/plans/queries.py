@@ -152,6 +152,11 @@ def spread_runs(spark, base_dir):
     return spreads.spread_runs(stored_spreads(spark, base_dir))
 
 
+def spread_persistence_summary(spark, base_dir):
+    """Per market and venue pair: share of minutes with a spread, its direction, size and run lengths."""
+    return spreads.spread_persistence_summary(stored_spreads(spark, base_dir))
+
+
 def backfill_prices(spark, base_dir):
     """Spreads recomputed from every captured trade, late ones included."""
     averages = minute_vwap(spark, base_dir)

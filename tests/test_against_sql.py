@@ -75,6 +75,8 @@ CASES = [
     ("feed_gaps", q.feed_gaps, feeds.FEED_GAPS_SQL, ["exchange", "gap_start"]),
     ("topic_record_rejects", q.topic_record_rejects, topics.TOPIC_RECORD_REJECTS_SQL, ["topic", "partition", "offset"]),
     ("future_trades", q.future_trades, quality.FUTURE_TRADES_SQL, ["partition", "offset"]),
+    ("spread_persistence_summary", q.spread_persistence_summary, spreads.SPREAD_PERSISTENCE_SUMMARY_SQL,
+     ["base", "quote", "exchanges"]),
 ]
 
 
