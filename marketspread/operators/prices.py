@@ -73,16 +73,17 @@ def vwap(trades: DataFrame, seconds: int = 60) -> DataFrame:
 
 
 def ordered_vwap(trades: DataFrame) -> DataFrame:
-    """Minute averages that sum each window's trades in (partition, offset) order.
+    """Minute averages that sum each window's trades in stream order.
 
-    ``trades`` has start, base, quote, exchange, partition, offset, price and
-    quantity.  Floating-point sums depend on their order, and an exact tie
-    between two venues' averages can hinge on the last bit; summing in the
-    capture's own order gives the same averages however the trades were
+    ``trades`` has start, base, quote, exchange, broker_time, partition,
+    offset, price and quantity.  Floating-point sums depend on their order,
+    and an exact tie between two venues' averages can hinge on the last bit;
+    summing in the order the stream delivers records (broker time, then
+    partition, then offset) gives the same averages however the trades were
     split into micro-batches or partitions.  The array of one window holds
     one venue's trades of one market-minute.
     """
-    rows = F.array_sort(F.collect_list(F.struct("partition", "offset", "price", "quantity")))
+    rows = F.array_sort(F.collect_list(F.struct("broker_time", "partition", "offset", "price", "quantity")))
     zero = F.struct(F.lit(None).cast("double").alias("n"), F.lit(None).cast("double").alias("v"))
 
     def add(acc, t):

@@ -52,6 +52,7 @@ OPEN_TRADES = T.StructType([
     T.StructField("base", T.StringType()),
     T.StructField("quote", T.StringType()),
     T.StructField("exchange", T.StringType()),
+    T.StructField("broker_time", T.TimestampType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
     T.StructField("price", T.DoubleType()),
@@ -178,7 +179,7 @@ class AggregationService(_Service):
         marked = marked.withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
         counted = marked.where(~F.col("late")).select(
             minute_start(F.col("time")).alias("start"), "base", "quote", "exchange",
-            "partition", "offset", "price", "quantity")
+            "broker_time", "partition", "offset", "price", "quantity")
         if prev is not None:
             counted = counted.unionByName(self.log.rows("open_trades", prev).drop("_batch"))
         counted = counted.persist()
@@ -326,6 +327,8 @@ class FeedNormalizeService(_Service):
 
 def run_pipeline(spark: SparkSession, starts: list[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
     """Start several services and wait; the first query to fail stops the others and fails the job."""
+    # Forget queries that ended before this pipeline, so only its own can stop the wait.
+    spark.streams.resetTerminated()
     queries = [start() for start in starts]
     try:
         while any(q.isActive for q in queries):
