@@ -211,8 +211,15 @@ def top_spreads(spark, base_dir, k: int = 100):
 
 
 def reference_deviation_from_trades(spark, base_dir, base: str = "XBT", quote: str = "USD", ref: str = "coinbase"):
-    """Minute by minute, each venue's deviation from ``ref`` for one market, from the raw trades."""
-    trades = decoded_trades(spark, base_dir).where((F.col("base") == base) & (F.col("quote") == quote))
+    """Minute by minute, each venue's deviation from ``ref`` for one market, from the raw trades.
+
+    A record of the market with a known venue holds ``,BASE,QUOTE,`` in its
+    key text (fields are kept exactly as written), so that substring test
+    runs on the raw key and only the market's records are decoded.
+    """
+    records = read_table(spark, base_dir, "trade_records")
+    records = records.where(F.col("key").cast("string").contains(f",{base},{quote},"))
+    trades = topics.decode_trade_records(records).where((F.col("base") == base) & (F.col("quote") == quote))
     return dev.reference_deviation(prices.vwap(trades, 60), base, quote, ref)
 
 
