@@ -34,7 +34,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and sample documents so that the sources meet their target weights."""
-    return repeat_copies(queries.mix(docs, spark.read.parquet(f"{folder}/labels.parquet"))).select(docs.columns)
+    return repeat_copies(queries.mix(docs)).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

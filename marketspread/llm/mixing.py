@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents whose running totals one task computes.
-SLICE_ROWS = 20_000
+SLICE_ROWS = 5_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -16,6 +16,12 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def plain_quality() -> Column:
+    """1 for texts that look like prose, 0.5 for others: 20 words or more, of 3 to 12 characters on average."""
+    prose = (F.col("size") >= 20) & (F.length("text") / F.col("size")).between(4, 13)
+    return F.when(prose, 1.0).otherwise(0.5)
+
+
 def cyclic_weight(weights: list[float]) -> Column:
     """Weights dealt to sources in order of their names, over and over."""
     return F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("position") - 1, F.lit(len(weights))) + 1).cast("int")).cast("double")
@@ -65,6 +71,10 @@ def mix_sources(
     a document.  A source is cut into slices of about `SLICE_ROWS` keys, with
     a total for each, so that no task sorts a whole source.
 
+    `weight` is as in `source_targets`; `quality` may use the columns of
+    `docs` and `size`.  Only small columns take part in the sums, and texts
+    move once, if the caller needs them.
+
     Returns all columns and rows, with `size`, `source_size`, `target` and
     `copies` added (columns of these names are replaced).  A null text has
     size 0, a null source is a source of its own, and a null or non-positive
@@ -72,7 +82,8 @@ def mix_sources(
     Reruns agree for the same rows and seed.
     """
     rows = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count("text"))
-    u = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), "text"), F.lit(1 << 40)) + 0.5) / (1 << 40)
+    rows = rows.withColumn("_mark", F.xxhash64(F.lit(seed), F.col(id_column), "text"))
+    u = (F.pmod("_mark", F.lit(1 << 40)) + 0.5) / (1 << 40)
     good = F.lit(1.0) if quality is None else F.when(quality > 0, quality).otherwise(1.0)
     rows = rows.withColumn("_key", -F.log(u) / good).withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     # exp(-key) falls evenly from 1 to 0 over the keys; a slice is a range of it, the same for every source.
@@ -86,14 +97,14 @@ def mix_sources(
     starts = totals.withColumn("_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
     starts = starts.select("_source", "_slice", "_start").join(targets.drop("source"), "_source")
 
-    in_order = Window.partitionBy("_source", "_slice").orderBy("_key", id_column, F.xxhash64("text"))
+    in_order = Window.partitionBy("_source", "_slice").orderBy("_key", id_column, "_mark")
     end = F.col("_start") + F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - epochs * F.col("source_size")
     mixed = rows.join(starts, ["_source", "_slice"]).withColumn("_end", end)
     once_more = (rest > 0) & (F.col("_end") - F.col("size") / 2 <= rest)
     mixed = mixed.withColumn("copies", (epochs + once_more.cast("int")).cast("int"))
-    return mixed.drop("_source", "_slice", "_start", "_key", "_end")
+    return mixed.drop("_source", "_slice", "_start", "_key", "_mark", "_end")
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

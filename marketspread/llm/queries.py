@@ -68,22 +68,15 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `quality`: 1 for documents labelled good, 0.5 for those labelled poor, 0.75 for the others."""
-    known = labels.groupBy("doc_id").agg((0.5 + F.avg("quality") / 2).alias("quality"))
-    return docs.join(known, "doc_id", "left").withColumn("quality", F.coalesce("quality", F.lit(0.75)))
-
-
-def mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def mix(docs: DataFrame) -> DataFrame:
     """All documents with the times each goes into the mix."""
-    weight = mixing.cyclic_weight(SOURCE_WEIGHTS)
-    return mixing.mix_sources(with_quality(docs, labels), weight, MIX_SHARE, MOST_EPOCHS, F.col("quality")).drop("quality")
+    return mixing.mix_sources(docs, mixing.cyclic_weight(SOURCE_WEIGHTS), MIX_SHARE, MOST_EPOCHS, mixing.plain_quality())
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes."""
-    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    return mix(docs, labels).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    mixed = mix(spark.read.parquet(f"{folder}/documents.parquet"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
