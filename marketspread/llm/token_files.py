@@ -5,6 +5,7 @@ Layout of a folder:
 `blocks/`      Parquet rows of about `BLOCK_IDS` ids: `part` and `block` (their
                order), `doc_ids`, `n_tokens`, `offsets` (where each document's
                frame begins in `payload`, and its end), `n_ids` (of the block),
+               `before` (ids of the part's earlier blocks),
                `payload` (one zstandard frame per document) and `dictionary`
                (SHA-256 of the dictionary, empty without one).
 `dictionary/`  one row: the shared zstandard dictionary, its hash, and `width`,
@@ -19,6 +20,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,12 +39,16 @@ REMEMBERED = 800_000
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 10_000, 64 << 10
 
 BLOCKS = (
-    "part int, block int, doc_ids array<long>, n_tokens array<long>, offsets array<long>, n_ids long, "
+    "part int, block int, doc_ids array<long>, n_tokens array<long>, offsets array<long>, n_ids long, before long, "
     "payload binary, dictionary string"
 )
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
+# Byte-level models write a byte as the character of its number where that is printable,
+# and the other bytes, in order, as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _SPACE_RUN_OR_NUL = re.compile(r" \s|\0")
 
 
@@ -60,6 +66,8 @@ class Encoder:
         # What looks like a control token inside a text is text.
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self._code = "H" if self.width == 2 else "I"
+        self._marks = {mark: self._packed(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ",."}
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -67,12 +75,33 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         parts = [self._parts(text) for text in texts]
-        new = list(set().union(*parts).difference(self.known))
-        whole = [part[1:] if part[:1] == "\0" else " " + part for part in new]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoded.ids, dtype=f"<u{self.width}").tobytes()
+        self._learn(set().union(*parts).difference(self.known))
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode parts not seen before; a plain word goes straight to the model, without its comma or full stop."""
+        ends = {part: part[-1:] for part in new if part[-1:] in (",", ".") and self._is_word(part[:-1])}
+        rest = []
+        for part in {part[:-1] if part in ends else part for part in new}.difference(self.known):
+            if self._is_word(part):
+                letters = (" " + part).encode().decode("latin-1").translate(_BYTE_LETTERS)
+                self.known[part] = self._packed([token.id for token in self.tokenizer.model.tokenize(letters)])
+            else:
+                rest.append(part)
+        whole = [part[1:] if part[:1] == "\0" else " " + part for part in rest]
+        for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
+            self.known[part] = self._packed(encoded.ids)
+        for part, end in ends.items():
+            self.known[part] = self.known[part[:-1]] + self._marks[end]
+
+    @staticmethod
+    def _is_word(part: str) -> bool:
+        """Letters of the Latin alphabets only, which every version of Unicode agrees on."""
+        return part.isalpha() and max(part) < "\u0250"
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._code}", *ids)
+
     @staticmethod
     def _parts(text: str) -> list[str]:
         """The parts of a text: as they are after a NUL, or without their first space."""
@@ -89,7 +118,9 @@ def _encoder(tokenizer_json: str) -> Encoder:
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int) -> tuple[bytes, int]:
     """(dictionary, width of an id) from the ids of a fixed sample of short documents; empty if there are too few."""
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("id", "text")).limit(SAMPLE_DOCS)
+    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).withColumn("mark", F.xxhash64("id", "text"))
+    marks = short.select("mark").distinct().orderBy("mark").limit(SAMPLE_DOCS)
+    short = short.join(F.broadcast(marks), "mark").dropDuplicates(["mark"])  # at most SAMPLE_DOCS marks
     encoder = Encoder(tokenizer_json)
     end = end_id.to_bytes(encoder.width, "little")
     samples = [ids + end for ids in encoder.encode([r.text for r in short.select("text").collect()])]
@@ -108,20 +139,20 @@ def _dictionary(dictionary: bytes) -> dict:
 
 
 def _writer(tokenizer_json: str, dictionary: bytes, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def block(part: int, number: int, rows: list[tuple[int | None, int, bytes]]) -> pa.RecordBatch:
+    def block(part: int, number: int, before: int, rows: list[tuple[int | None, int, bytes]]) -> pa.RecordBatch:
         sizes = [n for _, n, _ in rows]
         offsets = np.append(0, np.cumsum([len(frame) for *_, frame in rows]))
-        values = [part, number, [i for i, *_ in rows], sizes, offsets, sum(sizes), b"".join(f for *_, f in rows), _hash(dictionary)]
+        values = [part, number, [i for i, *_ in rows], sizes, offsets, sum(sizes), before, b"".join(f for *_, f in rows), _hash(dictionary)]
         longs = pa.list_(pa.int64())
-        types = [pa.int32(), pa.int32(), longs, longs, longs, pa.int64(), pa.binary(), pa.string()]
-        names = ["part", "block", "doc_ids", "n_tokens", "offsets", "n_ids", "payload", "dictionary"]
+        types = [pa.int32(), pa.int32(), longs, longs, longs, pa.int64(), pa.int64(), pa.binary(), pa.string()]
+        names = ["part", "block", "doc_ids", "n_tokens", "offsets", "n_ids", "before", "payload", "dictionary"]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
         compressor = zstandard.ZstdCompressor(level=3, **_dictionary(dictionary))
         end = end_id.to_bytes(encoder.width, "little")
-        part, number, rows, held = TaskContext.get().partitionId(), 0, [], 0
+        part, number, before, rows, held = TaskContext.get().partitionId(), 0, 0, [], 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
@@ -131,10 +162,10 @@ def _writer(tokenizer_json: str, dictionary: bytes, end_id: int) -> Callable[[It
                     rows.append((doc, len(ids) // encoder.width, compressor.compress(ids)))
                     held += rows[-1][1]
                     if held >= BLOCK_IDS:
-                        yield block(part, number, rows)
-                        number, rows, held = number + 1, [], 0
+                        yield block(part, number, before, rows)
+                        number, before, rows, held = number + 1, before + held, [], 0
         if rows:
-            yield block(part, number, rows)
+            yield block(part, number, before, rows)
 
     return write
 
@@ -187,8 +218,8 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     blocks = spark.read.parquet(f"{path}/blocks")
     if doc_ids is not None:
         blocks = blocks.where(F.arrays_overlap("doc_ids", F.array(*[F.lit(i).cast("long") for i in doc_ids])))
-    in_part = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    index = spark.read.parquet(f"{path}/blocks").select("part", "block", F.coalesce(F.sum("n_ids").over(in_part), F.lit(0)).alias("within"))
-    index = index.join(spark.read.parquet(f"{path}/parts"), "part").select("part", "block", (F.col("within") + F.col("start")).alias("start"))
-    found = blocks.join(index, ["part", "block"]).select("start", "doc_ids", "n_tokens", "offsets", "payload", "dictionary")
+    # One small row for each partition of the writing job.
+    parts = F.broadcast(spark.read.parquet(f"{path}/parts"))
+    found = blocks.join(parts, "part").withColumn("start", F.col("start") + F.col("before"))
+    found = found.select("start", "doc_ids", "n_tokens", "offsets", "payload", "dictionary")
     return found.mapInArrow(_opener(bytes(stored.dictionary), stored.width, set(doc_ids) if doc_ids is not None else None), DOCUMENTS)
