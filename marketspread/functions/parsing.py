@@ -17,6 +17,8 @@ _WS = " \t\n\r\f\u000b"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # nan, inf and infinity in any case, with an optional sign on the infinities.
 ANY_CASE_SPECIAL_PATTERN = r"^(?i)(nan|[+-]?inf|[+-]?infinity)$"
+# For fields where only a number will do.
+NO_SPECIAL_PATTERN = r"(?!)"
 # The averages topic prints Java's spelling only.
 JAVA_SPECIAL_PATTERN = r"^(NaN|[+-]?Infinity)$"
 
@@ -80,14 +82,25 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp"))
 
 
+# First and last second of the years 1 to 9999, the range of a timestamp.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def parse_epoch_millis(text: Column) -> Column:
-    """Whole epoch milliseconds, as text or a JSON number."""
+    """Whole epoch milliseconds, as text or a JSON number; null outside the range of a timestamp."""
     s = strip_ws(text)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), F.timestamp_millis(s.try_cast("bigint")))
+    millis = F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.try_cast("bigint"))
+    return F.when(millis.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999), F.timestamp_millis(millis))
 
 
 def parse_epoch_seconds(text: Column) -> Column:
-    """Decimal epoch seconds, exact to the microsecond."""
+    """Decimal epoch seconds, exact to the microsecond; null outside the range of a timestamp."""
     s = strip_ws(text)
     seconds = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("decimal(24,6)"))
-    return F.timestamp_seconds(seconds)
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value, scalars included, by the standard's own quoting."""
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.try_parse_json(listed).isNotNull() & F.coalesce(F.json_array_length(listed) == 1, F.lit(False))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ def plus_seconds(ts: Column, seconds: float) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """The instant as a UTC wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(18,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

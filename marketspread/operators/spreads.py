@@ -102,16 +102,16 @@ def cheapest_venue_share(averages: DataFrame) -> DataFrame:
 def spread_runs(spreads: DataFrame) -> DataFrame:
     """Runs of consecutive minutes in which a venue pair's spread keeps its sign.
 
-    Gaps and islands: within one series and sign, consecutive minutes keep
-    ``minute index - row number`` constant, so one row number and one
-    aggregation find every run.
+    Within one series and sign, a run begins wherever the start before it is
+    not exactly one minute earlier; counting these places numbers the runs.
     """
     sign = F.when(F.col("diff") > 0, 1).when(F.col("diff") < 0, -1)
     series = ["base", "quote", "exchanges"]
-    minute_index = F.floor(F.unix_seconds("start") / 60)
     signed = spreads.select(*series, "start", sign.alias("sign")).where(F.col("sign").isNotNull())
     w = Window.partitionBy(*series, "sign").orderBy("start")
-    islands = signed.withColumn("island", minute_index - F.row_number().over(w))
+    step = F.unix_micros("start") - F.lag(F.unix_micros("start")).over(w)
+    begins = signed.withColumn("begins", F.when(step == 60_000_000, 0).otherwise(1))
+    islands = begins.withColumn("island", F.sum("begins").over(w))
     return (
         islands.groupBy(*series, "sign", "island")
         .agg(F.min("start").alias("run_start"), F.max("start").alias("run_end"), F.count(F.lit(1)).alias("minutes"))

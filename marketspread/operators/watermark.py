@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspread.functions.parsing import is_finite
 from marketspread.functions.timeutil import minute_start, plus_seconds
 from marketspread.operators.keyed import last_write
 from marketspread.operators.pairs import market_minutes, spreads_from_pairs, venue_pairs
@@ -147,7 +148,8 @@ def watermark_loss_by_delay(records: DataFrame, delays: list[int] = (10, 60, 120
 def _same_price(a: F.Column, b: F.Column, rel: float = 1e-9) -> F.Column:
     both_null = a.isNull() & b.isNull()
     both_nan = F.isnan(a) & F.isnan(b)
-    close = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
+    # NaN is the greatest number to Spark, so only finite prices are compared by distance.
+    close = is_finite(a) & is_finite(b) & (F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b)))
     return both_null | F.coalesce(both_nan, F.lit(False)) | F.coalesce((a == b) | close, F.lit(False))
 
 
@@ -249,7 +251,7 @@ LEFT JOIN late_counts l USING (start, base, quote, exchange)
 WHERE b.start + INTERVAL 1 MINUTE <= (SELECT fw FROM final)
   AND NOT ((s.price IS NULL AND b.price IS NULL)
            OR coalesce(isnan(s.price) AND isnan(b.price), false)
-           OR coalesce(s.price = b.price OR abs(s.price - b.price) <= 1e-9 * greatest(abs(s.price), abs(b.price)), false))"""
+           OR coalesce(s.price = b.price OR isfinite(s.price) AND isfinite(b.price) AND abs(s.price - b.price) <= 1e-9 * greatest(abs(s.price), abs(b.price)), false))"""
 
 REPAIR_LATE_WINDOWS_SQL = f"""WITH {_MARKED},
 touched AS (SELECT DISTINCT start, base, quote, exchange FROM flagged WHERE late)

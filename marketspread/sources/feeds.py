@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspread.functions.parsing import (
+    NO_SPECIAL_PATTERN,
+    is_json,
     parse_double,
     parse_epoch_millis,
     parse_epoch_seconds,
@@ -65,17 +67,22 @@ RAW_PARSES = {
 HITBTC_DATA = "struct<data:array<struct<timestamp:string,price:string,quantity:string>>>"
 
 
+def _number(text: Column) -> Column:
+    """A price or quantity: decimal or exponent text, never NaN or infinity by name."""
+    return parse_double(text, NO_SPECIAL_PATTERN)
+
+
 def _binance() -> Column:
     d = F.col("bn.data")
     item = _item(F.lit(1), parse_epoch_millis(d.getField("T")),
-                 parse_double(d.getField("p")), parse_double(d.getField("q")))
+                 _number(d.getField("p")), _number(d.getField("q")))
     return _shape(d.isNotNull(), d.getField("s"), F.array(item))
 
 
 def _bitfinex() -> Column:
     m = F.col("bf")
     item = _item(F.lit(1), parse_epoch_millis(m.getField("mts")),
-                 parse_double(m.getField("price")), F.abs(parse_double(m.getField("amount"))))
+                 _number(m.getField("price")), F.abs(_number(m.getField("amount"))))
     symbol = m.getField("symbol")
     return _shape(F.col("bf_trade"), symbol.substr(F.lit(2), F.length(symbol)), F.array(item))
 
@@ -83,7 +90,7 @@ def _bitfinex() -> Column:
 def _coinbase() -> Column:
     m = F.col("cb")
     item = _item(F.lit(1), parse_iso_time(m.getField("time")),
-                 parse_double(m.getField("price")), parse_double(m.getField("size")))
+                 _number(m.getField("price")), _number(m.getField("size")))
     return _shape(m.getField("type") == "match", m.getField("product_id"), F.array(item))
 
 
@@ -93,7 +100,7 @@ def _hitbtc() -> Column:
     items = F.transform(
         F.coalesce(data, F.array().cast("array<struct<timestamp:string,price:string,quantity:string>>")),
         lambda t, i: _item(i + 1, parse_iso_time(t.getField("timestamp")),
-                           parse_double(t.getField("price")), parse_double(t.getField("quantity"))),
+                           _number(t.getField("price")), _number(t.getField("quantity"))),
     )
     return _shape(F.get(arr, 0) == "updateTrades", F.get(arr, 1), items)
 
@@ -104,7 +111,7 @@ def _kraken() -> Column:
     items = F.transform(
         F.coalesce(F.col("kr"), F.array().cast("array<array<string>>")),
         lambda t, i: _item(i + 1, parse_epoch_seconds(F.get(t, 2)),
-                           parse_double(F.get(t, 0)), parse_double(F.get(t, 1))),
+                           _number(F.get(t, 0)), _number(F.get(t, 1))),
     )
     return _shape((n >= 2) & (F.get(arr, n - 2) == "trade"), F.get(arr, n - 1), items)
 
@@ -144,7 +151,7 @@ def parse_messages(feed: DataFrame, venues: tuple[str, ...] = KNOWN_VENUES) -> D
     msgs = messages_once(feed.where(F.col("exchange").isin(*venues)))
     payload, exchange = F.col("payload"), F.col("exchange")
     empty = payload.isNull() | (strip_ws(payload) == "")
-    valid = F.json_object_keys(payload).isNotNull() | F.json_array_length(payload).isNotNull()
+    valid = is_json(payload)
     base = ["msg_id", "received_at", "exchange", "payload"]
     checked = fence(msgs.select(
         *base, F.when(empty, F.lit("empty")).when(~valid, F.lit("unparsable")).alias("state")))
