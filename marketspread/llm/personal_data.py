@@ -47,7 +47,7 @@ def _mod97(iban: Column) -> Column:
     """Whether an account number passes ISO 7064: first four characters last, A = 10, remainder 1."""
     plain = F.regexp_replace(iban, " ", "")
     moved = F.concat(F.substring(plain, 5, 34), F.substring(plain, 1, 4))
-    value = lambda c: F.when(c >= "A", F.ascii(c) - 55).otherwise(F.ascii(c) - 48)
+    value = lambda c: F.when(c >= "A", F.ascii(c) - 55).otherwise(F.ascii(c) - 48)
     rest = F.aggregate(
         F.split(moved, ""), F.lit(0), lambda r, c: (r * F.when(c >= "A", 100).otherwise(10) + value(c)) % 97
     )
@@ -128,7 +128,7 @@ def redact(docs: DataFrame, text_column: str = "text", min_score: float = 0.7) -
         )
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text)))
+    rest = lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text)))
     clean = F.when(F.size("personal_data") > 0, F.aggregate("personal_data", begin, replace, rest)).otherwise(text)
     return found.withColumn(text_column, clean).drop("personal_data")
 
@@ -136,8 +136,8 @@ def redact(docs: DataFrame, text_column: str = "text", min_score: float = 0.7) -
 def span_digests(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Counts by kind, all spans as text, and a digest of those that are certain, for comparing runs."""
     certain = F.filter("personal_data", lambda s: s["kind"].isin(*CERTAIN))
-    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long")
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         id_column,
         *[count(kind).alias(f"n_{kind}") for kind in CERTAIN],

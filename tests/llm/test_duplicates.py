@@ -84,7 +84,7 @@ def test_exact_duplicates(spark, documents):
     index = new_index(spark, "test_digests")
     first = documents([(3, "a  b"), (1, "a\nb"), (2, "a b "), (5, None), (4, ""), (None, "c"), (7, "A b"), (1, "a b")])
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in deduplicate(first, index).collect()}
-    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
     assert got == {
         (3, 1, 3, False, sha("a b")),
         (1, 1, 3, True, sha("a b")),

@@ -41,7 +41,7 @@ def brute_spans(text):
 def test_personal_data_matches_brute_force(documents):
     # Made-up addresses and numbers, whole and mutilated.
     parts = ["a.b@c-d.example", "x@y", "@z.example", "q@a.b_c@d.e", "10.0.0.255", "1.2.3.4.5.6.7.8", "256.1.1.1", "4111 1111 1111 1111",
-             "4111-1111-1111-1112", "00000000000000", "+1 (555) 010-9999", "+12", "+1 2.3.4.5 678901", "é𝄞", " ", ". ", "-", "7", "ab"]
+             "4111-1111-1111-1112", "00000000000000", "+1 (555) 010-9999", "+12", "+1 2.3.4.5 678901", "é𝄞", " ", ". ", "-", "7", "ab"]
     rng = random.Random(0)
     rows = [(k, "".join(rng.choice(parts) for _ in range(rng.randint(0, 25)))) for k in range(400)]
     rows += [(1000, "a" * 200_000 + "@x"), (1001, "7" * 100_000), (1002, "1." * 50_000), (1003, None), (1003, "x@y.z")]
@@ -62,7 +62,7 @@ def test_account_numbers_and_redaction(documents):
 
 
 def brute_hits(text, items, width=10):
-    find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m.group().lower(), t or ""))
+    find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m.group().lower(), t or ""))
     text, hit, names = find(text), set(), set()
     for item, body in items:
         body = find(body)
