@@ -36,7 +36,7 @@ def test_feeds_survive_bad_fields(spark):
     )
     trade = '{"data":{"s":"BTCUSDT","T":%s,"p":"%s","q":"1"}}'
     texts = [trade % (1583107200000, "5"), trade % (15831072000000000, "5"), trade % (1583107200000, "NaN"), trade % (1583107200000, "inf"),
-             '"pong"', "42", (trade % (1583107200000, "5")) + " tail", (trade % (1583107200000, "5")).replace('"', "'")]
+             '"pong"', "42", (trade % (1583107200000, "5")) + " tail", (trade % (1583107200000, "5")).replace('"', "'")]
     feed = spark.createDataFrame([(k, AT, "binance", t) for k, t in enumerate(texts)], FEED_MESSAGES)
     assert [r.msg_id for r in feeds.normalize_feed_messages(feed, catalog).collect()] == [0]
     rejects = {r.msg_id: r.reason for r in feeds.feed_rejects(feeds.decode_feed(feed, catalog)).collect()}
