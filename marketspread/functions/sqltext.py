@@ -79,3 +79,9 @@ def standardize(x: str) -> str:
 
 def venue_alias(exchange: str, x: str) -> str:
     return f"CASE WHEN {exchange} = 'hitbtc' AND {x} = 'USD' THEN 'USDT' ELSE {x} END"
+
+
+def prices_tie(x: str, y: str) -> str:
+    """Prices equal in magnitude, or finite and within 1e-9 of the larger."""
+    return (f"(abs({x}) = abs({y}) OR isfinite({x}) AND isfinite({y}) "
+            f"AND abs(abs({x}) - abs({y})) <= 1e-9 * greatest(abs({x}), abs({y})))")

@@ -141,7 +141,7 @@ def resolve_watchlist(watchlist: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     known = catalog.select("exchange", "symbol", F.lit(True).alias("known"),
                            F.col("base").alias("cat_base"), F.col("quote").alias("cat_quote"))
-    joined = entries.join(F.broadcast(known), ["exchange", "symbol"], "left")
+    joined = entries.join(known, ["exchange", "symbol"], "left")
     split = split_by_rule(ex, F.col("symbol"))
     is_rule = ex.isin(*RULE_VENUES)
     return joined.select(

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspread.functions.sqltext import prices_tie
 from marketspread.functions.tickers import venue_label
-from marketspread.operators.pairs import market_minutes, tied, venue_pairs
+from marketspread.operators.pairs import COMPUTED_TIE, market_minutes, tied, venue_pairs
 from marketspread.operators.keyed import STORED_AVERAGES_CTE
 from marketspread.operators.spreads import PAIRS_CTE
 from marketspread.schemas import MARKET_MINUTE
@@ -67,14 +68,14 @@ def relative_deviation(attached: DataFrame) -> DataFrame:
     )
 
 
-def deviation_from_averages(averages: DataFrame, refs: list[str] | None = None) -> DataFrame:
+def deviation_from_averages(averages: DataFrame, refs: list[str] | None = None, tolerance: float = 0.0) -> DataFrame:
     """The same rows as spreads -> counterparty -> attach -> relative, in one grouped pass.
 
     The stored spreads are derived from the same keyed averages, so the
     reference's price is already in the market-minute group; no join is
     needed.
     """
-    pairs = venue_pairs(market_minutes(averages)).where(~tied(F.col("px"), F.col("py")))
+    pairs = venue_pairs(market_minutes(averages)).where(~tied(F.col("px"), F.col("py"), tolerance))
     diff = F.col("py") - F.col("px")
     sides = F.array(
         F.struct(F.col("x").alias("ref"), F.col("y").alias("exchange"), F.col("px").alias("ref_price")),
@@ -162,11 +163,11 @@ def top_spreads(deviation: DataFrame, k: int = 100) -> DataFrame:
 def reference_deviation(averages: DataFrame, base: str, quote: str, ref: str) -> DataFrame:
     """Per minute, each other venue's deviation from ``ref`` for one market.
 
-    Minutes where ``ref`` has no usable price, and venues whose price ties
+    ``averages`` were summed from trades, so prices within ``COMPUTED_TIE`` tie.  Minutes where ``ref`` has no usable price, and venues whose price ties
     ``ref``'s in magnitude, give no rows.
     """
     market = averages.where((F.col("base") == base) & (F.col("quote") == quote))
-    dev = deviation_from_averages(market, refs=[ref])
+    dev = deviation_from_averages(market, [ref], COMPUTED_TIE)
     return dev.select("start", "exchange", "deviation")
 
 
@@ -239,4 +240,4 @@ v AS (
 u AS (SELECT * FROM v WHERE price IS NOT NULL AND NOT isnan(price))
 SELECT o.start, o.exchange, CASE WHEN r.price = 0 THEN NULL ELSE (o.price - r.price) / r.price END AS deviation
 FROM u o JOIN u r ON o.start = r.start AND r.exchange = 'coinbase' AND o.exchange <> 'coinbase'
-WHERE abs(o.price) <> abs(r.price)"""
+WHERE NOT {prices_tie('o.price', 'r.price')}"""

@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketspread.functions.parsing import is_finite
 from marketspread.schemas import MARKET_MINUTE
 
+# Averages summed from trades in another order differ by far less than this.
+COMPUTED_TIE = 1e-9
+
 
 def pair_labels(venues: Column) -> Column:
     """All labels 'x y' for x < y of a sorted, distinct array of venue ids."""
@@ -63,15 +67,22 @@ def venue_pairs(minutes: DataFrame) -> DataFrame:
     )
 
 
-def tied(px: Column, py: Column) -> Column:
-    """Two prices equal in magnitude: the pair the stored spreads leave out."""
-    return F.abs(px) == F.abs(py)
+def tied(px: Column, py: Column, tolerance: float = 0.0) -> Column:
+    """Two prices equal in magnitude: the pair the stored spreads leave out.
+
+    With a ``tolerance``, finite prices also tie when they differ by at most
+    that fraction of the larger one.
+    """
+    a, b = F.abs(px), F.abs(py)
+    if not tolerance:
+        return a == b
+    return (a == b) | (is_finite(a) & is_finite(b) & (F.abs(a - b) <= F.lit(tolerance) * F.greatest(a, b)))
 
 
-def spreads_from_pairs(pairs: DataFrame, keep_ties: bool = False) -> DataFrame:
+def spreads_from_pairs(pairs: DataFrame, keep_ties: bool = False, tolerance: float = 0.0) -> DataFrame:
     """base, quote, start, exchanges 'x y', diff = py - px."""
     if not keep_ties:
-        pairs = pairs.where(~tied(F.col("px"), F.col("py")))
+        pairs = pairs.where(~tied(F.col("px"), F.col("py"), tolerance))
     return pairs.select(
         *MARKET_MINUTE,
         F.concat_ws(" ", "x", "y").alias("exchanges"),

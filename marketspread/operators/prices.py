@@ -30,36 +30,20 @@ def valid_trades(trades: DataFrame) -> DataFrame:
 def window_sums(trades: DataFrame, seconds: int = 60) -> DataFrame:
     """Per window, market and venue: notional, volume and the trade count.
 
-    Floating-point sums depend on their order, and an exact tie between two
-    venues' averages can hinge on the last bit.  So each input split sums
-    its own rows in scan order (combined map-side, however hot the market),
-    and the partial sums of a window are then added in split order: a rerun
-    over the same files gives the same bits, whatever order the shuffle
-    delivers the partials in.
+    One aggregation, combined map-side.  The last bits of its sums depend on
+    the order in which partial sums meet, so spreads between the resulting
+    averages treat prices within ``COMPUTED_TIE`` as equal.
     """
-    per_split = (
+    return (
         valid_trades(trades)
         .withColumn("start", window_start(F.col("time"), seconds))
-        .groupBy(*TRADE_GROUP, F.spark_partition_id().alias("split"))
+        .groupBy(*TRADE_GROUP)
         .agg(
-            F.sum(F.col("price") * F.col("quantity")).alias("n"),
-            F.sum("quantity").alias("v"),
-            F.count(F.lit(1)).alias("c"),
+            F.sum(F.col("price") * F.col("quantity")).alias("notional"),
+            F.sum("quantity").alias("volume"),
+            F.count(F.lit(1)).alias("trades"),
         )
     )
-    parts = F.array_sort(F.collect_list(F.struct("split", "n", "v")))
-    zero = F.struct(F.lit(None).cast("double").alias("n"), F.lit(None).cast("double").alias("v"))
-    sums = per_split.groupBy(*TRADE_GROUP).agg(
-        F.aggregate(parts, zero, _add_sums).alias("s"), F.sum("c").alias("trades"))
-    return sums.select(*TRADE_GROUP, F.col("s.n").alias("notional"), F.col("s.v").alias("volume"), "trades")
-
-
-def _add_sums(acc, part):
-    """SQL sum semantics over partial sums: nulls are skipped, NaN propagates."""
-    def plus(a, b):
-        return F.when(b.isNull(), a).otherwise(F.coalesce(a, F.lit(0.0)) + b)
-    return F.struct(plus(acc.getField("n"), part.getField("n")).alias("n"),
-                    plus(acc.getField("v"), part.getField("v")).alias("v"))
 
 
 def vwap_price(notional: F.Column, volume: F.Column) -> F.Column:
@@ -72,28 +56,6 @@ def vwap(trades: DataFrame, seconds: int = 60) -> DataFrame:
     return sums.select(*TRADE_GROUP, vwap_price(F.col("notional"), F.col("volume")).alias("price"))
 
 
-def ordered_vwap(trades: DataFrame) -> DataFrame:
-    """Minute averages that sum each window's trades in stream order.
-
-    ``trades`` has start, base, quote, exchange, broker_time, partition,
-    offset, price and quantity.  Floating-point sums depend on their order,
-    and an exact tie between two venues' averages can hinge on the last bit;
-    summing in the order the stream delivers records (broker time, then
-    partition, then offset) gives the same averages however the trades were
-    split into micro-batches or partitions.  The array of one window holds
-    one venue's trades of one market-minute.
-    """
-    rows = F.array_sort(F.collect_list(F.struct("broker_time", "partition", "offset", "price", "quantity")))
-    zero = F.struct(F.lit(None).cast("double").alias("n"), F.lit(None).cast("double").alias("v"))
-
-    def add(acc, t):
-        term = F.struct((t.getField("price") * t.getField("quantity")).alias("n"), t.getField("quantity").alias("v"))
-        return _add_sums(acc, term)
-
-    sums = trades.groupBy(*TRADE_GROUP).agg(F.aggregate(rows, zero, add).alias("s"))
-    return sums.select(*TRADE_GROUP, vwap_price(F.col("s.n"), F.col("s.v")).alias("price"))
-
-
 def minute_volume(trades: DataFrame) -> DataFrame:
     """Trade count, traded quantity and notional per minute, market and venue."""
     sums = window_sums(trades, 60)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspread.operators.pairs import (
+    COMPUTED_TIE,
     market_minutes,
     spreads_from_pairs,
     tied,
@@ -26,9 +27,14 @@ def pairwise_spreads(averages: DataFrame, venues: list[str] | None = None) -> Da
     return spreads_from_pairs(venue_pairs(market_minutes(averages, venues)), keep_ties=True)
 
 
-def nonzero_spreads(averages: DataFrame, venues: list[str] | None = None) -> DataFrame:
+def nonzero_spreads(averages: DataFrame, venues: list[str] | None = None, tolerance: float = 0.0) -> DataFrame:
     """The stored spreads: pairwise spreads whose two prices differ in magnitude."""
-    return spreads_from_pairs(venue_pairs(market_minutes(averages, venues)), keep_ties=False)
+    return spreads_from_pairs(venue_pairs(market_minutes(averages, venues)), tolerance=tolerance)
+
+
+def computed_spreads(averages: DataFrame) -> DataFrame:
+    """Spreads between averages summed from trades: the order of a sum decides no tie."""
+    return nonzero_spreads(averages, tolerance=COMPUTED_TIE)
 
 
 def venue_coverage(averages: DataFrame) -> DataFrame:

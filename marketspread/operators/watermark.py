@@ -7,25 +7,23 @@ the watermark a one-record-per-micro-batch stream would see, so the batch
 results here are independent of how a live stream happens to batch.
 
 The running maximum over a global order is computed without gathering the
-order in one task: the records are range-partitioned on the write order into
-balanced chunks (the order key is unique, so even a burst splits evenly),
-the chunk ids are fixed with a checkpoint, the maximum of every earlier
-chunk comes from a table with one row per chunk, and the maximum within a
-chunk is a window over that chunk alone.
+order in one task: the greatest time of every broker second, a running
+maximum over the seconds of an hour and over the hours, and an ordered
+window over the records of one second.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspread.functions.parsing import is_finite
+from marketspread.functions.sqltext import prices_tie
 from marketspread.functions.timeutil import minute_start, plus_seconds
 from marketspread.operators.keyed import last_write
 from marketspread.operators.pairs import market_minutes, spreads_from_pairs, venue_pairs
-from marketspread.operators.prices import ordered_vwap, valid_trades
+from marketspread.operators.prices import valid_trades, vwap, vwap_price
 from marketspread.schemas import AVERAGE_KEY
-from marketspread.session import checkpoint_root
 from marketspread.sources.topics import (
     DECODED_AVERAGES_CTE,
     DECODED_TRADES_CTE,
@@ -34,82 +32,59 @@ from marketspread.sources.topics import (
 )
 
 ORDER = ["broker_time", "partition", "offset"]
+EARLIER = (Window.unboundedPreceding, -1)
 
 
-def prefix_max_before(df: DataFrame, value: str, order: list[str] = ORDER, chunks: int | None = None,
-                      prepare=None, order_after: list[str] | None = None) -> DataFrame:
-    """Adds ``prior_max``: the greatest ``value`` of all rows before each row in ``order``.
+def prefix_max_before(df: DataFrame, value: str, order: list[str] = ORDER) -> DataFrame:
+    """Adds ``prior_max``, the greatest ``value`` of all rows before each row, and ``final_max``, that of all rows.
 
-    ``order`` must be unique per row.  The first row gets null.  When
-    ``prepare`` is given, ``df`` is range-partitioned first and ``prepare``
-    (a decode, say) runs inside the chunks, so sampling the range bounds
-    reads only the order columns; ``order_after`` names them afterwards.
+    ``order`` starts with the broker time and is unique per row; rows without
+    a broker time come first.  The first row gets null.  A task holds the
+    records of one second, the seconds of one hour, or one row per hour.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order)
-    if prepare is not None:
-        ranged = prepare(ranged)
-    order = order_after or order
-    ranged = ranged.withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)
-    chunk_max = ranged.groupBy("_chunk").agg(F.max(value).alias("_cmax"))
-    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before_chunk = chunk_max.select("_chunk", F.max("_cmax").over(earlier).alias("_before"))
-    # One row per chunk, a number we chose: safe to broadcast.
-    with_before = ranged.join(F.broadcast(before_chunk), "_chunk")
-    within = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.greatest(F.col("_before"), F.max(value).over(within))
-    return with_before.withColumn("prior_max", prior).drop("_chunk", "_before")
-
-
-RECORD_ORDER = ["timestamp", "partition", "offset"]
-
-
-def _valid_decoded_trades(records: DataFrame) -> DataFrame:
-    return valid_trades(decode_trade_records(records))
+    unknown = F.lit(-(2 ** 62))
+    rows = df.withColumn("_second", F.coalesce(F.unix_seconds(order[0]), unknown))
+    hour = F.floor(F.col("_second") / 3600).alias("_hour")
+    seconds = rows.groupBy("_second").agg(F.max(value).alias("_max")).select("_second", "_max", hour)
+    hours = seconds.groupBy("_hour").agg(F.max("_max").alias("_hour_max")).select(
+        "_hour",
+        F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(*EARLIER)).alias("_before_hour"),
+        F.max("_hour_max").over(Window.partitionBy()).alias("final_max"),
+    )
+    in_hour = F.max("_max").over(Window.partitionBy("_hour").orderBy("_second").rowsBetween(*EARLIER))
+    before = seconds.join(hours, "_hour").select(
+        "_second", "final_max", F.greatest("_before_hour", in_hour).alias("_before"))
+    in_second = F.max(value).over(Window.partitionBy("_second").orderBy(*order).rowsBetween(*EARLIER))
+    return (rows.join(before, "_second")
+            .withColumn("prior_max", F.greatest("_before", in_second)).drop("_second", "_before"))
 
 
 def marked_trade_records(records: DataFrame) -> DataFrame:
-    """Valid decoded trades of raw topic records with ``prior_max`` in write order."""
-    return prefix_max_before(records, "time", RECORD_ORDER, prepare=_valid_decoded_trades, order_after=ORDER)
+    """Valid decoded trades of raw topic records with ``prior_max`` and ``final_max`` in write order."""
+    return prefix_max_before(valid_trades(decode_trade_records(records)), "time")
 
 
-def latest_instant(df: DataFrame, column: str):
-    """The greatest instant of one column as a literal (one value reaches the driver), or None."""
-    micros = df.agg(F.max(F.unix_micros(column))).first()[0]
-    return None if micros is None else F.timestamp_micros(F.lit(micros))
+def is_late(start: Column, watermark: Column) -> Column:
+    """Whether a minute ended at or before the watermark a record met."""
+    return F.coalesce(plus_seconds(start, 60) <= watermark, F.lit(False))
 
 
 def watermarked_trades(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
-    """Valid trades of raw topic records with start, end, watermark (null for the first) and late."""
-    marked = marked_trade_records(records)
-    start = minute_start(F.col("time"))
+    """Valid trades of raw topic records with start, watermark (null for the first), late and closed.
+
+    ``closed`` tells whether the whole stream's final watermark passes the window.
+    """
+    marked = marked_trade_records(records).withColumn("start", minute_start(F.col("time")))
     return (
-        marked.withColumn("start", start)
-        .withColumn("end", plus_seconds(F.col("start"), 60))
-        .withColumn("watermark", plus_seconds(F.col("prior_max"), -delay_seconds))
-        .withColumn("late", F.coalesce(F.col("end") <= F.col("watermark"), F.lit(False)))
+        marked.withColumn("watermark", plus_seconds(F.col("prior_max"), -delay_seconds))
+        .withColumn("late", is_late(F.col("start"), F.col("watermark")))
+        .withColumn("closed", is_late(F.col("start"), plus_seconds(F.col("final_max"), -delay_seconds)))
     )
 
 
-def final_watermark(marked: DataFrame, delay_seconds: int = 60):
-    """The watermark after the last record: the greatest time minus the delay."""
-    latest = latest_instant(marked, "time")
-    return None if latest is None else plus_seconds(latest, -delay_seconds)
-
-
-def _closed(df: DataFrame, final_wm) -> DataFrame:
-    if final_wm is None:
-        return df.where(F.lit(False))
-    return df.where(plus_seconds(F.col("start"), 60) <= final_wm)
-
-
-def stream_vwap(records: DataFrame, delay_seconds: int = 60, marked: DataFrame | None = None) -> DataFrame:
+def stream_vwap(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """Minute averages of the records a stream counts, for the windows it has closed."""
-    marked = marked if marked is not None else watermarked_trades(records, delay_seconds)
-    counted = marked.where(~F.col("late"))
-    return _closed(ordered_vwap(counted), final_watermark(marked, delay_seconds))
+    return vwap(watermarked_trades(records, delay_seconds).where(~F.col("late") & F.col("closed")))
 
 
 def late_trades(marked: DataFrame) -> DataFrame:
@@ -153,36 +128,39 @@ def _same_price(a: F.Column, b: F.Column, rel: float = 1e-9) -> F.Column:
     return both_null | F.coalesce(both_nan, F.lit(False)) | F.coalesce((a == b) | close, F.lit(False))
 
 
-def stream_batch_vwap_gap(records: DataFrame, batch_averages: DataFrame, delay_seconds: int = 60) -> DataFrame:
-    """Closed windows whose streamed average differs from the batch one, with their late records."""
-    marked = watermarked_trades(records, delay_seconds)
-    streamed = stream_vwap(records, delay_seconds, marked).withColumnRenamed("price", "stream_price")
-    late = late_trades(marked).groupBy(
-        F.col("window_start").alias("start"), "base", "quote", "exchange").agg(F.count(F.lit(1)).alias("late_records"))
-    batch = _closed(batch_averages, final_watermark(marked, delay_seconds)).withColumnRenamed("price", "batch_price")
-    joined = batch.join(streamed, AVERAGE_KEY, "left").join(late, AVERAGE_KEY, "left")
-    return joined.where(~_same_price(F.col("stream_price"), F.col("batch_price"))).select(
-        *AVERAGE_KEY, "stream_price", "batch_price",
-        F.coalesce("late_records", F.lit(0)).cast("bigint").alias("late_records"),
+def compared_windows(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """Per closed window: stream_price over the counted records, batch_price over all, and late_records.
+
+    One aggregation serves both averages; a window of late records alone has
+    no stream_price.
+    """
+    trades = watermarked_trades(records, delay_seconds).where(F.col("closed"))
+    notional, quantity, counted = F.col("price") * F.col("quantity"), F.col("quantity"), ~F.col("late")
+    sums = trades.groupBy(*AVERAGE_KEY).agg(
+        F.sum(F.when(counted, notional)).alias("n"), F.sum(F.when(counted, quantity)).alias("v"),
+        F.sum(notional).alias("all_n"), F.sum(quantity).alias("all_v"),
+        F.count(F.when(F.col("late"), 1)).alias("late_records"),
     )
+    return sums.select(
+        *AVERAGE_KEY, vwap_price(F.col("n"), F.col("v")).alias("stream_price"),
+        vwap_price(F.col("all_n"), F.col("all_v")).alias("batch_price"), "late_records")
 
 
-def repair_late_windows(streamed: DataFrame, late: DataFrame, batch_averages: DataFrame) -> DataFrame:
-    """The streamed averages with every window that held a late record recomputed.
+def stream_batch_vwap_gap(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """Closed windows whose streamed average differs from the batch one, with their late records."""
+    windows = compared_windows(records, delay_seconds)
+    return windows.where(~_same_price(F.col("stream_price"), F.col("batch_price")))
 
-    Only the touched windows are replaced or added; the rest stay as streamed.
-    """
-    touched = late.select(F.col("window_start").alias("start"), "base", "quote", "exchange").distinct()
-    untouched = streamed.join(touched, AVERAGE_KEY, "left_anti")
-    repaired = batch_averages.join(touched, AVERAGE_KEY, "left_semi")
-    return untouched.unionByName(repaired.select(*AVERAGE_KEY, "price"))
 
+def late_window_repairs(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """The recomputed average of every window that held a late record, and no other."""
+    windows = compared_windows(records, delay_seconds)
+    return windows.where(F.col("late_records") > 0).select(*AVERAGE_KEY, F.col("batch_price").alias("price"))
 
-def _valid_decoded_averages(records: DataFrame) -> DataFrame:
-    return decode_average_records(records).where(
-        F.col("start").isNotNull() & F.col("base").isNotNull()
-        & F.col("quote").isNotNull() & F.col("exchange").isNotNull()
-    )
+
+def valid_averages(averages: DataFrame) -> DataFrame:
+    """Averages whose start, base, quote and exchange are all known."""
+    return averages.dropna(subset=AVERAGE_KEY)
 
 
 def stream_spreads(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
@@ -192,13 +170,11 @@ def stream_spreads(records: DataFrame, delay_seconds: int = 60) -> DataFrame:
     NaN prices are dropped, ties are left out, and only closed minutes are
     emitted.
     """
-    marked = prefix_max_before(records, "start", RECORD_ORDER, prepare=_valid_decoded_averages, order_after=ORDER)
-    watermark = plus_seconds(F.col("prior_max"), -delay_seconds)
-    counted = marked.where(~F.coalesce(plus_seconds(F.col("start"), 60) <= watermark, F.lit(False)))
-    latest = last_write(counted, AVERAGE_KEY, ["price"])
-    spreads = spreads_from_pairs(venue_pairs(market_minutes(latest)))
-    greatest = latest_instant(marked, "start")
-    return _closed(spreads, None if greatest is None else plus_seconds(greatest, -delay_seconds))
+    marked = prefix_max_before(valid_averages(decode_average_records(records)), "start")
+    late = is_late(F.col("start"), plus_seconds(F.col("prior_max"), -delay_seconds))
+    closed = is_late(F.col("start"), plus_seconds(F.col("final_max"), -delay_seconds))
+    latest = last_write(marked.where(~late & closed), AVERAGE_KEY, ["price"])
+    return spreads_from_pairs(venue_pairs(market_minutes(latest)))
 
 
 # --- DuckDB formulations: one running window over the whole write order --------
@@ -263,7 +239,7 @@ BACKFILL_PRICES_SQL = f"""WITH {_MARKED},
 u AS (SELECT * FROM batch WHERE price IS NOT NULL AND NOT isnan(price))
 SELECT x.base, x.quote, x.start, x.exchange || ' ' || y.exchange AS exchanges, y.price - x.price AS diff
 FROM u x JOIN u y ON x.base = y.base AND x.quote = y.quote AND x.start = y.start AND x.exchange < y.exchange
-WHERE abs(x.price) <> abs(y.price)"""
+WHERE NOT {prices_tie('x.price', 'y.price')}"""
 
 STREAM_SPREADS_SQL = f"""WITH {DECODED_AVERAGES_CTE},
 v AS (SELECT * FROM decoded_averages
@@ -288,4 +264,7 @@ TRADE_TO_SPREAD_STREAM_SQL = f"""WITH {_MARKED},
 u AS (SELECT * FROM streamed WHERE price IS NOT NULL AND NOT isnan(price))
 SELECT x.base, x.quote, x.start, x.exchange || ' ' || y.exchange AS exchanges, y.price - x.price AS diff
 FROM u x JOIN u y ON x.base = y.base AND x.quote = y.quote AND x.start = y.start AND x.exchange < y.exchange
-WHERE abs(x.price) <> abs(y.price)"""
+WHERE NOT {prices_tie('x.price', 'y.price')}"""
+
+TWO_STAGE_SPREADS_SQL = f"""{TRADE_TO_SPREAD_STREAM_SQL}
+  AND x.start + INTERVAL 2 MINUTE <= (SELECT max(start) FROM streamed)"""

@@ -1,24 +1,10 @@
-"""Plan hints that are safe at any scale."""
+"""Plan hints that hold at any scale."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we broadcast by hint; larger ones fall back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking its row count; otherwise leave the join to Spark.
-
-    Meant for dimensions such as the symbol catalog or the watchlist, whose
-    size is fixed by configuration rather than by the data volume.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def fence(df: DataFrame) -> DataFrame:
     """Keep later filters from being pushed below an expensive projection.
 
@@ -29,13 +15,3 @@ def fence(df: DataFrame) -> DataFrame:
     a generator's output, so the rows pass through a one-element ``inline``.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A large table arrives as many splits and is left alone; a table stored
-    as one file would otherwise be decoded by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

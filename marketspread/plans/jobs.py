@@ -1,24 +1,30 @@
-"""Batch jobs that write their results: keyed tables, quarantines and backfills.
-
-The query functions in :mod:`marketspread.plans.queries` return DataFrames;
-these jobs persist them under an output folder (a shared path on a
-cluster) in replay-safe form, so rerunning a job changes nothing and a later
-write to an existing key replaces its row.
+"""Batch jobs that write what they compute, and return the table as read back.
+
+``root`` is the folder of the written tables, shared by all executors; by
+default each run takes a new one below ``spark.checkpoint.dir``.  Running a
+job again on the same ``root`` leaves its tables as they were.  Keyed
+archives take later writes into their rows.  Spreads, backfills and
+normalized feeds are recomputed whole, so they replace the old content: a
+spread that became a tie, or a reject that can now be read, does not linger.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketspread.operators.spreads import computed_spreads
 from marketspread.plans import queries as q
 from marketspread.schemas import AVERAGE_KEY, AVERAGES, NORMALIZED_TRADES, SPREAD_KEY, SPREADS, TRADES
+from marketspread.session import checkpoint_root
 from marketspread.sources import feeds, topics
-from marketspread.sources.batch_tables import BatchLog, KeyedTable, latest_by_batch
+from marketspread.sources.batch_tables import KeyedTable
+from marketspread.sources.tables import read_table
 
 TRADE_KEY = ["time", "base", "quote", "exchange"]
+MESSAGE_KEY = ["msg_id", "item"]
 
 QUARANTINE = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -35,73 +41,110 @@ RECORD_QUARANTINE = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
 ])
+TRADE_TOPIC = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("item", T.IntegerType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+AVERAGE_TOPIC = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+
+TABLES = {
+    "trades": (TRADES, TRADE_KEY),
+    "averages": (AVERAGES, AVERAGE_KEY),
+    "spreads": (SPREADS, SPREAD_KEY),
+    "feed_trades": (NORMALIZED_TRADES, MESSAGE_KEY),
+    "feed_quarantine": (QUARANTINE, MESSAGE_KEY),
+    "record_quarantine": (RECORD_QUARANTINE, ["topic", "partition", "offset"]),
+    "trade_topic": (TRADE_TOPIC, MESSAGE_KEY),
+    "average_topic": (AVERAGE_TOPIC, ["key"]),
+}
+
+
+def new_root(spark: SparkSession) -> str:
+    """A folder name for one run's tables, below the cluster's shared folder."""
+    return f"{checkpoint_root(spark)}/tables-{uuid.uuid4().hex}"
+
 
+def table(spark: SparkSession, root: str, name: str) -> KeyedTable:
+    """One of ``TABLES`` below ``root``."""
+    return KeyedTable(spark, f"{root}/{name}", *TABLES[name])
 
-def trades_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, os.path.join(root, "trades"), TRADES, TRADE_KEY)
 
+def _upserted(spark: SparkSession, root: str | None, name: str, rows: DataFrame) -> DataFrame:
+    target = table(spark, root or new_root(spark), name)
+    target.write(rows)
+    return target.read()
 
-def averages_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, os.path.join(root, "averages"), AVERAGES, AVERAGE_KEY)
 
+def _replaced(spark: SparkSession, root: str | None, name: str, rows: DataFrame) -> DataFrame:
+    target = table(spark, root or new_root(spark), name)
+    target.replace(rows)
+    return target.read()
 
-def spreads_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, os.path.join(root, "spreads"), SPREADS, SPREAD_KEY)
 
+def upsert_trades(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The keyed trade archive: one row per millisecond, market and venue, the last write winning."""
+    return _upserted(spark, root, "trades", q.upsert_trades(spark, base_dir))
 
-def write_keyed_trades(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """Upsert the trade archive from the trade topic; returns the table as read back."""
-    table = trades_table(spark, root)
-    table.write(q.upsert_trades(spark, base_dir))
-    return table.read()
 
+def upsert_averages(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The keyed averages table as the averages topic leaves it."""
+    return _upserted(spark, root, "averages", q.upsert_averages(spark, base_dir))
 
-def write_keyed_averages(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    table = averages_table(spark, root)
-    table.write(q.upsert_averages(spark, base_dir))
-    return table.read()
 
+def upsert_spreads(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The spreads table of all venue pairs: exactly the spreads of the stored averages."""
+    return _replaced(spark, root, "spreads", q.nonzero_spreads(spark, base_dir))
 
-def write_keyed_spreads(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    table = spreads_table(spark, root)
-    table.write(q.upsert_spreads(spark, base_dir))
-    return table.read()
 
+def backfill_prices(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Rewrite averages and spreads from every captured trade, late ones included; returns the spreads."""
+    root = root or new_root(spark)
+    averages = _replaced(spark, root, "averages", q.minute_vwap(spark, base_dir))
+    return _replaced(spark, root, "spreads", computed_spreads(averages))
 
-def write_backfill(spark: SparkSession, base_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Rewrite averages and spreads from every captured trade, late ones included."""
-    averages, spreads = averages_table(spark, root), spreads_table(spark, root)
-    averages.write(q.minute_vwap(spark, base_dir))
-    spreads.write(q.backfill_prices(spark, base_dir))
-    return averages.read(), spreads.read()
 
+def repair_late_windows(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write the streamed averages, then upsert only the windows that late records touched."""
+    root = root or new_root(spark)
+    _upserted(spark, root, "averages", q.stream_vwap(spark, base_dir))
+    return _upserted(spark, root, "averages", q.late_window_repairs(spark, base_dir))
 
-def write_normalized_feed(spark: SparkSession, base_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Normalize the feed capture into a trades table and a quarantine, in one committed batch."""
-    log = BatchLog(spark, os.path.join(root, "feed"), {"trades": NORMALIZED_TRADES, "quarantine": QUARANTINE})
+
+def write_feed(spark: SparkSession, base_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decode the feed capture once into a trades table and a quarantine with the raw payloads."""
+    root = root or new_root(spark)
     decoded = q.decoded_feed(spark, base_dir).persist()
     try:
-        last = log.last_committed_before(2 ** 62)
-        attempt = log.new_attempt(0 if last is None else last + 1)
-        attempt.write("trades", feeds.normalized_trades(decoded))
-        attempt.write("quarantine", feeds.feed_rejects(decoded))
-        attempt.commit()
+        return (_replaced(spark, root, "feed_trades", feeds.normalized_trades(decoded)),
+                _replaced(spark, root, "feed_quarantine", feeds.feed_rejects(decoded)))
     finally:
         decoded.unpersist()
-    return (latest_rows(log, "trades", ["msg_id", "item"]), latest_rows(log, "quarantine", ["msg_id", "item"]))
 
 
-def write_record_quarantine(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """Quarantine invalid records of both topics, with their raw key and value."""
-    table = KeyedTable(spark, os.path.join(root, "record_quarantine"), RECORD_QUARANTINE,
-                       ["topic", "partition", "offset"])
+def normalize_feed_messages(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """One canonical trades table from the messages of all venues; unreadable ones go to the quarantine."""
+    return write_feed(spark, base_dir, root)[0]
+
+
+def feed_rejects(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The messages and trades that could not be normalized, with the reason."""
+    return write_feed(spark, base_dir, root)[1].select("msg_id", "item", "exchange", "reason")
+
+
+def topic_record_rejects(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantine the undecodable records of both topics with their raw key and value."""
     rejects = topics.topic_record_rejects(
-        q.read_table(spark, base_dir, "trade_records", spread=True),
-        q.read_table(spark, base_dir, "average_records", spread=True))
-    table.write(rejects)
-    return table.read()
+        read_table(spark, base_dir, "trade_records"), read_table(spark, base_dir, "average_records"))
+    return _upserted(spark, root, "record_quarantine", rejects).select("topic", "partition", "offset", "reason")
+
+
+def publish_trade_records(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every normalized trade as a record of the trade topic; publishing again adds none."""
+    return _upserted(spark, root, "trade_topic", q.publish_trade_records(spark, base_dir))
 
 
-def latest_rows(log: BatchLog, table: str, key: list[str]) -> DataFrame:
-    """The committed rows of one table of ``log``, the latest batch winning per key."""
-    return latest_by_batch(log.rows(table), key, [])
+def encode_average_records(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every minute average as a record of the averages topic; publishing again adds none."""
+    return _upserted(spark, root, "average_topic", q.encode_average_records(spark, base_dir))

@@ -25,7 +25,7 @@ def decoded_trades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decoded_averages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.decode_average_records(read_table(spark, base_dir, "average_records", spread=True))
+    return topics.decode_average_records(read_table(spark, base_dir, "average_records"))
 
 
 def stored_averages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decoded_feed(spark: SparkSession, base_dir: str, venues=feeds.KNOWN_VENUES) -> DataFrame:
-    return feeds.decode_feed(read_table(spark, base_dir, "feed_messages", spread=True), catalog(spark, base_dir), venues)
+    return feeds.decode_feed(read_table(spark, base_dir, "feed_messages"), catalog(spark, base_dir), venues)
 
 
 def all_deviation(spark: SparkSession, base_dir: str, refs: list[str] | None = None) -> DataFrame:
@@ -59,13 +59,6 @@ def read_average_records(spark, base_dir):
     return topics.read_average_records(read_table(spark, base_dir, "average_records"))
 
 
-def topic_record_rejects(spark, base_dir):
-    rejects = topics.topic_record_rejects(
-        read_table(spark, base_dir, "trade_records", spread=True),
-        read_table(spark, base_dir, "average_records", spread=True))
-    return rejects.select("topic", "partition", "offset", "reason")
-
-
 def encode_average_records(spark, base_dir):
     return topics.encode_average_records(minute_vwap(spark, base_dir))
 
@@ -132,10 +125,6 @@ def nonzero_spreads(spark, base_dir, venues: list[str] | None = None):
     return spreads.nonzero_spreads(stored_averages(spark, base_dir), venues)
 
 
-def upsert_spreads(spark, base_dir):
-    return stored_spreads(spark, base_dir)
-
-
 def venue_coverage(spark, base_dir):
     return spreads.venue_coverage(stored_averages(spark, base_dir))
 
@@ -157,12 +146,6 @@ def spread_persistence_summary(spark, base_dir):
     return spreads.spread_persistence_summary(stored_spreads(spark, base_dir))
 
 
-def backfill_prices(spark, base_dir):
-    """Spreads recomputed from every captured trade, late ones included."""
-    averages = minute_vwap(spark, base_dir)
-    return spreads.nonzero_spreads(averages)
-
-
 # --- deviation ---------------------------------------------------------------
 
 def counterparty_spreads(spark, base_dir, refs: list[str] | None = None):
@@ -256,15 +239,12 @@ def watermark_loss_by_delay(spark, base_dir, delays=(10, 60, 120, 300, 900)):
 
 
 def stream_batch_vwap_gap(spark, base_dir, delay_seconds: int = 60):
-    records = read_table(spark, base_dir, "trade_records")
-    return watermark.stream_batch_vwap_gap(records, minute_vwap(spark, base_dir), delay_seconds)
+    return watermark.stream_batch_vwap_gap(read_table(spark, base_dir, "trade_records"), delay_seconds)
 
 
-def repair_late_windows(spark, base_dir, delay_seconds: int = 60):
-    records = read_table(spark, base_dir, "trade_records")
-    marked = watermark.watermarked_trades(records, delay_seconds)
-    streamed = watermark.stream_vwap(records, delay_seconds, marked)
-    return watermark.repair_late_windows(streamed, watermark.late_trades(marked), minute_vwap(spark, base_dir))
+def late_window_repairs(spark, base_dir, delay_seconds: int = 60):
+    """The recomputed averages of the windows that late records touched."""
+    return watermark.late_window_repairs(read_table(spark, base_dir, "trade_records"), delay_seconds)
 
 
 def stream_spreads(spark, base_dir, delay_seconds: int = 60):
@@ -339,10 +319,6 @@ def normalize_feed_messages(spark, base_dir):
     return feeds.normalized_trades(decoded_feed(spark, base_dir))
 
 
-def feed_rejects(spark, base_dir):
-    return feeds.feed_rejects(decoded_feed(spark, base_dir)).select("msg_id", "item", "exchange", "reason")
-
-
 def resolve_symbols(spark, base_dir):
     return feeds.resolve_symbols(read_table(spark, base_dir, "feed_messages"), catalog(spark, base_dir))
 

@@ -1,125 +1,71 @@
-"""Replay-safe tables written one micro-batch at a time.
+"""Keyed tables stored as numbered batches of Parquet files.
 
-A streaming job may run a micro-batch more than once: after a crash Spark
-replays the last batch it had not committed, with the same input.  Every
-attempt writes its outputs under its own folder, ``<batch>-<attempt>``, and
-records one commit marker once all outputs of the batch are written.
-Readers see exactly one committed attempt per batch, so a replay, or a
-batch that was only partly written, never duplicates or loses rows, and no
-file is ever overwritten or removed.
+A write adds files and never changes or removes any.  Per key, readers take
+the row of the greatest batch, so a later write replaces a row, and a
+micro-batch that Spark replays after a crash adds the same rows under the
+same number and changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
-
-BATCH_COLUMNS = [
-    T.StructField("_batch", T.LongType()),
-    T.StructField("_attempt", T.StringType()),
-]
-COMMIT_SCHEMA = T.StructType(BATCH_COLUMNS)
 
 
-def _read(spark: SparkSession, schema: T.StructType, pattern: str) -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet files below ``path``, or no rows before the first write."""
     try:
-        return spark.read.schema(schema).parquet(pattern)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-class BatchLog:
-    """The outputs of one streaming job under ``root``, with one commit log."""
+class KeyedTable:
+    """A table below ``root`` with one row per ``key``: the one written last."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tables = tables
-
-    def new_attempt(self, batch_id: int) -> "BatchAttempt":
-        return BatchAttempt(self, batch_id, uuid.uuid4().hex)
-
-    def commits(self) -> DataFrame:
-        """One row per committed batch: _batch and the attempt readers use."""
-        log = _read(self.spark, COMMIT_SCHEMA, f"{self.root}/_commits/*")
-        return log.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
-
-    def last_committed_before(self, batch_id: int) -> int | None:
-        row = self.commits().where(F.col("_batch") < batch_id).agg(F.max("_batch")).first()
-        return row[0]
-
-    def rows(self, table: str, batch_id: int | None = None) -> DataFrame:
-        """The committed rows of ``table``, with their ``_batch``; one batch if given."""
-        schema = T.StructType(BATCH_COLUMNS + list(self.tables[table].fields))
-        pattern = f"{self.root}/{table}/*" if batch_id is None else f"{self.root}/{table}/{batch_id:012d}-*"
-        data = _read(self.spark, schema, pattern)
-        commits = self.commits()
-        if batch_id is not None:
-            commits = commits.where(F.col("_batch") == batch_id)
-        return data.join(F.broadcast(commits), ["_batch", "_attempt"], "left_semi").drop("_attempt")
-
-
-class BatchAttempt:
-    """The outputs of one attempt at one micro-batch."""
-
-    def __init__(self, log: BatchLog, batch_id: int, attempt: str):
-        self.log = log
-        self.batch_id = batch_id
-        self.attempt = attempt
-        self.folder = f"{batch_id:012d}-{attempt}"
-
-    def write(self, table: str, df: DataFrame) -> None:
-        schema = self.log.tables[table]
-        out = df.select(
-            F.lit(self.batch_id).cast("long").alias("_batch"),
-            F.lit(self.attempt).alias("_attempt"),
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
-        )
-        out.write.parquet(f"{self.log.root}/{table}/{self.folder}")
-
-    def commit(self) -> None:
-        marker = self.log.spark.createDataFrame([(self.batch_id, self.attempt)], COMMIT_SCHEMA)
-        marker.coalesce(1).write.parquet(f"{self.log.root}/_commits/{self.folder}")
-
-
-def latest_by_batch(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Merge on read: the row of the latest batch (then ``order``) per key."""
-    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in key and c != "_batch"]),
-                      F.struct("_batch", *order)).alias("v")
-    out = rows.groupBy(*key).agg(latest)
-    return out.select(*key, "v.*")
-
-
-class KeyedTable:
-    """A table keyed by ``key`` where a later write to a key replaces its row.
-
-    Each write is one committed batch of a :class:`BatchLog`; reading takes,
-    per key, the row of the latest batch (then the greatest ``order``).
-    Writing the same rows again therefore leaves the table as it was.
-    """
-
-    TABLE = "rows"
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str],
-                 order: list[str] | None = None):
-        self.log = BatchLog(spark, root, {self.TABLE: schema})
+        self.schema = schema
         self.key = key
-        self.order = order or []
 
-    def write(self, df: DataFrame) -> int:
-        """Append ``df`` as the next batch and commit it; returns the batch id."""
-        last = self.log.last_committed_before(2 ** 62)
-        batch_id = 0 if last is None else last + 1
-        attempt = self.log.new_attempt(batch_id)
-        attempt.write(self.TABLE, df)
-        attempt.commit()
-        return batch_id
+    def write(self, df: DataFrame, batch: int | None = None) -> int:
+        """Upsert ``df``, which holds one row per key, or copies of it; returns the batch number.
+
+        A stream passes the number of its micro-batch and may repeat it.
+        Other writers get the clock in microseconds; should two of them meet
+        in one number, the second fails.
+        """
+        mode = "errorifexists" if batch is None else "append"
+        batch = time.time_ns() // 1000 if batch is None else batch
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        df.select(*columns).write.mode(mode).parquet(f"{self.root}/rows/batch={batch}")
+        return batch
+
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df`` the whole content: readers skip all batches before it."""
+        since = self.spark.createDataFrame([(self.write(df),)], "since long")
+        since.write.mode("append").parquet(f"{self.root}/replaced")
+
+    def rows(self) -> DataFrame:
+        """Every row written since the last replacement, with its ``batch``."""
+        replaced = read_if_written(self.spark, f"{self.root}/replaced", T.StructType().add("since", "long"))
+        since = replaced.agg(F.max("since")).first()[0]
+        schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        rows = read_if_written(self.spark, f"{self.root}/rows", schema)
+        return rows if since is None else rows.where(F.col("batch") >= since)
+
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one batch, read from its own folder alone."""
+        return read_if_written(self.spark, f"{self.root}/rows/batch={number}", self.schema).dropDuplicates(self.key)
 
     def read(self) -> DataFrame:
-        return latest_by_batch(self.log.rows(self.TABLE), self.key, self.order)
+        values = [f.name for f in self.schema.fields if f.name not in self.key]
+        latest = self.rows().groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+        return latest.select(*self.key, "latest.*").select(*self.schema.names)

@@ -38,7 +38,7 @@ from marketspread.functions.tickers import (
     split_by_rule,
     standardize,
 )
-from marketspread.plans.hints import broadcast_if_small, fence
+from marketspread.plans.hints import fence
 
 ITEM = "struct<item:int,time:timestamp,price:double,quantity:double>"
 TRADE_COLUMNS = ["msg_id", "item", "exchange", "symbol", "time", "base", "quote", "price", "quantity"]
@@ -191,8 +191,8 @@ def resolve_items(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
         "msg_id", "received_at", "exchange", "payload", "kind", "symbol",
         F.explode(F.when(F.col("kind") == "unparsable", unparsable).otherwise(F.col("items"))).alias("it"),
     )
-    lookup = broadcast_if_small(catalog.select(
-        "exchange", "symbol", F.col("base").alias("cat_base"), F.col("quote").alias("cat_quote")))
+    lookup = catalog.select(
+        "exchange", "symbol", F.col("base").alias("cat_base"), F.col("quote").alias("cat_quote"))
     joined = rows.join(lookup, ["exchange", "symbol"], "left")
     ex = F.col("exchange")
     split = split_by_rule(ex, F.col("symbol"))
@@ -255,7 +255,7 @@ def seen_symbols(feed: DataFrame, venues: tuple[str, ...]) -> DataFrame:
 def resolve_symbols(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Undelimited symbols seen in Binance-family and HitBTC trades, looked up per venue."""
     seen = seen_symbols(feed, LOOKUP_VENUES)
-    known = broadcast_if_small(catalog.select("exchange", "symbol", "base", "quote", F.lit(True).alias("known")))
+    known = catalog.select("exchange", "symbol", "base", "quote", F.lit(True).alias("known"))
     return seen.join(known, ["exchange", "symbol"], "left").select(
         "exchange", "symbol", F.coalesce("known", F.lit(False)).alias("known"), "base", "quote")
 
@@ -277,7 +277,7 @@ def subscribed_trades(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
         ex = F.col("exchange")
         return df.withColumn("match_symbol", F.when(ex == "kraken", F.upper("symbol")).otherwise(F.col("symbol")))
 
-    wanted = broadcast_if_small(norm(watchlist).select("exchange", "match_symbol").distinct())
+    wanted = norm(watchlist).select("exchange", "match_symbol").distinct()
     return norm(trades).join(wanted, ["exchange", "match_symbol"], "left_semi").select(*TRADE_COLUMNS)
 
 

@@ -9,7 +9,9 @@ says why a record is invalid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspread.functions.parsing import (
@@ -22,8 +24,9 @@ from marketspread.functions.parsing import (
     parse_record_time,
     strip_ws,
 )
-from marketspread.functions.timeutil import record_time_text, utc_text
+from marketspread.functions.timeutil import plus_seconds, record_time_text, utc_text
 from marketspread.plans.hints import fence
+from marketspread.schemas import TOPIC_RECORDS
 
 RECORD_IDS = ["partition", "offset"]
 
@@ -155,15 +158,53 @@ def topic_record_rejects(trade_records: DataFrame, average_records: DataFrame) -
     return trades.select(*cols).unionByName(averages.select(*cols))
 
 
+@dataclass(frozen=True)
+class Topic:
+    """Where a topic lives: a Spark format (``kafka``, ``parquet``, ...) and its options.
+
+    One set of options may hold those for reading and for writing.
+    """
+
+    format: str
+    options: dict[str, str]
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The topic's records as a stream."""
+        reader = spark.readStream.format(self.format).options(**self.options)
+        return (reader if self.format == "kafka" else reader.schema(TOPIC_RECORDS)).load()
+
+    def append(self, records: DataFrame) -> None:
+        """Append records (key, value, and in a folder also the columns a broker would add)."""
+        if self.format == "kafka":
+            records = records.select("key", "value")
+        records.write.format(self.format).options(**self.options).mode("append").save()
+
+
+def average_topic_records(averages: DataFrame, batch: int) -> DataFrame:
+    """One micro-batch of averages in the layout of the averages topic, oldest minute first.
+
+    A minute has one average per listing, so they are written as one file: a
+    reader then never meets a minute after a later one.  The end of the
+    minute stands for the broker's time.
+    """
+    ordered = averages.coalesce(1).sortWithinPartitions("start", "base", "quote", "exchange")
+    row = F.monotonically_increasing_id()
+    return encode_average_records(ordered, "start").select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit("agg").alias("topic"), F.lit(0).alias("partition"),
+        (F.lit(batch).cast("long") * F.lit(2 ** 33) + row).alias("offset"),
+        plus_seconds(F.col("start"), 60).alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
 def double_text(x: F.Column) -> F.Column:
     """Shortest text that reads back as the same double ('NaN', 'Infinity' included)."""
     return x.cast("string")
 
 
-def encode_average_records(averages: DataFrame) -> DataFrame:
+def encode_average_records(averages: DataFrame, *keep: str) -> DataFrame:
     """Averages as topic records: key ``start,base,quote,exchange``, value the price text."""
     key = F.concat_ws(",", utc_text(F.col("start")), "base", "quote", "exchange")
-    return averages.select(key.alias("key"), double_text(F.col("price")).alias("value"))
+    return averages.select(*keep, key.alias("key"), double_text(F.col("price")).alias("value"))
 
 
 def encode_trade_records(trades: DataFrame, *keep: str) -> DataFrame:

@@ -1,18 +1,16 @@
 """Long-running streaming jobs over the topics and the feed capture.
 
 Each service is one Structured Streaming query whose ``foreachBatch``
-computes every output of a micro-batch from one plan, writes them through a
-:class:`~marketspread.sources.batch_tables.BatchLog`, and commits once.  The
+decodes a micro-batch once and upserts its results into keyed tables.  The
 watermark follows the records in stream order, so a window closes exactly
-when a one-record-per-batch stream would close it; the results do not
-depend on batch sizes, and a restart from the checkpoint replays the
-interrupted batch without changing any output.
-
-Carried between batches, as committed rows of the same log: the greatest
-event time seen (the clock) and the state still open (partial window sums,
-or pending averages).  The state is bounded by the windows within one
-watermark delay of the clock, plus those opened by trades stamped ahead of
-it.
+when a one-record-per-batch stream would close it, whatever the size of the
+micro-batches.
+
+Carried from one micro-batch to the next: the greatest event time seen, and
+the sums or averages of the minutes still open.  Both are read from the
+previous batch's own folder, so a long-running service does not slow down.
+A replayed micro-batch computes the same rows again and upserts them under
+the same number.
 """
 
 from __future__ import annotations
@@ -27,12 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketspread.functions.timeutil import minute_start, plus_seconds
 from marketspread.operators.keyed import upsert_trades
-from marketspread.operators.pairs import market_minutes, spreads_from_pairs, venue_pairs
-from marketspread.operators.prices import ordered_vwap, valid_trades
-from marketspread.operators.watermark import prefix_max_before
+from marketspread.operators.prices import valid_trades, vwap_price
+from marketspread.operators.spreads import computed_spreads, nonzero_spreads
+from marketspread.operators.watermark import is_late, prefix_max_before, valid_averages
+from marketspread.plans.jobs import MESSAGE_KEY, QUARANTINE, TRADE_TOPIC
 from marketspread.schemas import AVERAGE_KEY, AVERAGES, NORMALIZED_TRADES, SPREAD_KEY, SPREADS
 from marketspread.sources import feeds, topics
-from marketspread.sources.batch_tables import BatchLog, latest_by_batch
+from marketspread.sources.batch_tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -47,88 +46,45 @@ ARCHIVE = T.StructType([
     T.StructField("price", T.DoubleType()),
     T.StructField("quantity", T.DoubleType()),
 ])
-OPEN_TRADES = T.StructType([
-    T.StructField("start", T.TimestampType()),
-    T.StructField("base", T.StringType()),
-    T.StructField("quote", T.StringType()),
-    T.StructField("exchange", T.StringType()),
-    T.StructField("broker_time", T.TimestampType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("quantity", T.DoubleType()),
+_KEY_FIELDS = [AVERAGES[name] for name in AVERAGE_KEY]
+OPEN_SUMS = T.StructType([
+    *_KEY_FIELDS,
+    T.StructField("notional", T.DoubleType()),
+    T.StructField("volume", T.DoubleType()),
 ])
 PENDING_AVERAGES = T.StructType([
-    T.StructField("start", T.TimestampType()),
-    T.StructField("base", T.StringType()),
-    T.StructField("quote", T.StringType()),
-    T.StructField("exchange", T.StringType()),
+    *_KEY_FIELDS,
     T.StructField("price", T.DoubleType()),
     T.StructField("read_batch", T.LongType()),
     T.StructField("broker_time", T.TimestampType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
 ])
-CLOCK = T.StructType([T.StructField("max_micros", T.LongType())])
 PROGRESS = T.StructType([
+    T.StructField("micro_batch", T.LongType()),
     T.StructField("records", T.LongType()),
     T.StructField("late", T.LongType()),
-    T.StructField("watermark", T.TimestampType()),
-])
-RECORDS = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-TRADE_TOPIC_RECORDS = T.StructType([
-    T.StructField("msg_id", T.LongType()),
-    T.StructField("item", T.IntegerType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
-REJECTS = T.StructType([
-    T.StructField("msg_id", T.LongType()),
-    T.StructField("item", T.IntegerType()),
-    T.StructField("exchange", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("payload", T.StringType()),
+    T.StructField("max_micros", T.LongType()),
 ])
 
 OutputHook = Callable[[str, int], None]
 
 
-def _clock(logbook: BatchLog, batch_id: int) -> tuple[int | None, int | None]:
-    """(last committed batch before this one, its clock in epoch micros)."""
-    prev = logbook.last_committed_before(batch_id)
-    if prev is None:
-        return None, None
-    row = logbook.rows("clock", prev).first()
-    return prev, (row["max_micros"] if row else None)
-
-
-def _watermarked(valid: DataFrame, value: str, carried_micros: int | None, delay_seconds: int) -> DataFrame:
-    """Rows with ``watermark``: greatest earlier ``value`` in stream order, minus the delay."""
-    marked = prefix_max_before(valid, value)
-    prior = marked["prior_max"]
-    if carried_micros is not None:
-        prior = F.greatest(prior, F.timestamp_micros(F.lit(carried_micros)))
-    return marked.withColumn("watermark", plus_seconds(prior, -delay_seconds))
-
-
-def _new_clock(valid: DataFrame, value: str, carried_micros: int | None) -> int | None:
-    latest = valid.agg(F.max(F.unix_micros(value))).first()[0]
-    values = [v for v in (latest, carried_micros) if v is not None]
-    return max(values) if values else None
-
-
 class _Service:
-    tables: dict[str, T.StructType] = {}
+    """Keyed output tables below one folder, fed by one streaming query."""
+
+    outputs: dict[str, tuple[T.StructType, list[str]]] = {}
 
     def __init__(self, spark: SparkSession, output_root: str, after_output: OutputHook | None = None):
         self.spark = spark
-        self.log = BatchLog(spark, output_root, self.tables)
+        self.tables = {name: KeyedTable(spark, f"{output_root.rstrip('/')}/{name}", schema, key)
+                       for name, (schema, key) in self.outputs.items()}
         self.after_output = after_output
 
-    def _written(self, attempt, table: str, df: DataFrame) -> None:
-        attempt.write(table, df)
+    def _write(self, name: str, df: DataFrame, batch_id: int) -> None:
+        self.tables[name].write(df, batch_id)
         if self.after_output:
-            self.after_output(table, attempt.batch_id)
+            self.after_output(name, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -144,145 +100,130 @@ class _Service:
         return writer.start()
 
 
-class AggregationService(_Service):
+class _WatermarkService(_Service):
+    """A service that drops late records under a watermark carried between micro-batches."""
+
+    def __init__(self, spark: SparkSession, output_root: str, delay_seconds: int = 60,
+                 after_output: OutputHook | None = None):
+        super().__init__(spark, output_root, after_output)
+        self.delay_seconds = delay_seconds
+
+    def _flag_late(self, rows: DataFrame, time: str, batch_id: int) -> tuple[DataFrame, F.Column]:
+        """Rows (with start) plus ``late``, and the test whether a minute is closed after this batch."""
+        previous = self.tables["progress"].batch(batch_id - 1).first() if batch_id else None
+        carried = F.lit(previous.max_micros if previous else None).cast("long")
+        marked = prefix_max_before(rows, time)
+        prior = F.greatest("prior_max", F.timestamp_micros(carried))
+        marked = marked.withColumn("late", is_late(F.col("start"), plus_seconds(prior, -self.delay_seconds))).persist()
+        progress = marked.agg(
+            F.lit(batch_id).alias("micro_batch"), F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("late"), 1)).alias("late"),
+            F.greatest(F.max(F.unix_micros(time)), carried).alias("max_micros")).first()
+        log.info("batch %d: %d records, %d dropped by the watermark", batch_id, progress.records, progress.late)
+        self._write("progress", self.spark.createDataFrame([progress], PROGRESS), batch_id)
+        clock = F.timestamp_micros(F.lit(progress.max_micros).cast("long"))
+        return marked, is_late(F.col("start"), plus_seconds(clock, -self.delay_seconds))
+
+    def dropped_by_watermark(self) -> DataFrame:
+        """Per micro-batch: records read, records dropped as late, and the greatest event time so far."""
+        return self.tables["progress"].read()
+
+
+class AggregationService(_WatermarkService):
     """Trade topic -> keyed trade archive, one-minute averages table and averages topic.
 
     Optionally also the spreads of every emitted minute, in the same
-    micro-batch as its averages, with no second watermark.
+    micro-batch as its averages, with no second watermark.  The topic comes
+    last in a micro-batch; like any topic it may get a record twice when the
+    service stops between writing it and the end of the batch.
     """
 
-    tables = {
-        "archive": ARCHIVE,
-        "averages": AVERAGES,
-        "average_records": RECORDS,
-        "spreads": SPREADS,
-        "open_trades": OPEN_TRADES,
-        "clock": CLOCK,
-        "progress": PROGRESS,
+    outputs = {
+        "archive": (ARCHIVE, ["partition", "offset"]),
+        "averages": (AVERAGES, AVERAGE_KEY),
+        "spreads": (SPREADS, SPREAD_KEY),
+        "open": (OPEN_SUMS, AVERAGE_KEY),
+        "progress": (PROGRESS, ["micro_batch"]),
     }
 
-    def __init__(self, spark: SparkSession, output_root: str, delay_seconds: int = 60,
-                 with_spreads: bool = False, after_output: OutputHook | None = None):
-        super().__init__(spark, output_root, after_output)
-        self.delay_seconds = delay_seconds
+    def __init__(self, spark: SparkSession, output_root: str, delay_seconds: int = 60, with_spreads: bool = False,
+                 averages_topic: topics.Topic | None = None, after_output: OutputHook | None = None):
+        super().__init__(spark, output_root, delay_seconds, after_output)
         self.with_spreads = with_spreads
+        self.averages_topic = averages_topic
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = self.log.new_attempt(batch_id)
-        prev, carried = _clock(self.log, batch_id)
-        decoded = topics.decode_trade_records(batch)
-        self._written(attempt, "archive", decoded)
-
-        valid = valid_trades(decoded)
-        marked = _watermarked(valid, "time", carried, self.delay_seconds)
-        window_end = plus_seconds(minute_start(F.col("time")), 60)
-        marked = marked.withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
-        counted = marked.where(~F.col("late")).select(
-            minute_start(F.col("time")).alias("start"), "base", "quote", "exchange",
-            "broker_time", "partition", "offset", "price", "quantity")
-        if prev is not None:
-            counted = counted.unionByName(self.log.rows("open_trades", prev).drop("_batch"))
-        counted = counted.persist()
-
-        clock = _new_clock(valid, "time", carried)
-        if clock is None:
-            closed_flag = F.lit(False)
-            watermark = None
-        else:
-            watermark = F.timestamp_micros(F.lit(clock - self.delay_seconds * 1_000_000))
-            closed_flag = plus_seconds(F.col("start"), 60) <= watermark
-        averages = ordered_vwap(counted.where(closed_flag))
-
-        self._written(attempt, "averages", averages)
-        self._written(attempt, "average_records", topics.encode_average_records(averages))
+        decoded = topics.decode_trade_records(batch).persist()
+        self._write("archive", decoded, batch_id)
+        trades = valid_trades(decoded).withColumn("start", minute_start(F.col("time")))
+        marked, closed = self._flag_late(trades, "time", batch_id)
+        sums = marked.where(~F.col("late")).select(
+            *AVERAGE_KEY, (F.col("price") * F.col("quantity")).alias("notional"), F.col("quantity").alias("volume"))
+        if batch_id:
+            sums = sums.unionByName(self.tables["open"].batch(batch_id - 1))
+        sums = sums.groupBy(*AVERAGE_KEY).agg(
+            F.sum("notional").alias("notional"), F.sum("volume").alias("volume")).persist()
+        averages = sums.where(closed).select(
+            *AVERAGE_KEY, vwap_price(F.col("notional"), F.col("volume")).alias("price"))
+        self._write("open", sums.where(~closed), batch_id)
+        self._write("averages", averages, batch_id)
         if self.with_spreads:
-            spreads = spreads_from_pairs(venue_pairs(market_minutes(averages)))
-            self._written(attempt, "spreads", spreads)
-        self._written(attempt, "open_trades", counted.where(~closed_flag))
-        self._written(attempt, "clock", self.spark.createDataFrame([(clock,)], CLOCK))
-        stats = marked.agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("late"), 1)).alias("late"))
-        stats = stats.withColumn("watermark", watermark if watermark is not None else F.lit(None).cast("timestamp"))
-        self._written(attempt, "progress", stats)
-        attempt.commit()
-        counted.unpersist()
-        row = stats.first()
-        log.info("batch %d: %d records, %d dropped by the watermark", batch_id, row["records"], row["late"])
-
-    # Readers of the committed outputs.
+            self._write("spreads", computed_spreads(averages), batch_id)
+        if self.averages_topic:
+            self.averages_topic.append(topics.average_topic_records(averages, batch_id))
+        for cached in (decoded, marked, sums):
+            cached.unpersist()
+
     def averages(self) -> DataFrame:
-        return self.log.rows("averages").drop("_batch")
+        return self.tables["averages"].read()
 
     def archive(self) -> DataFrame:
         """The keyed trade archive: last write per millisecond key, late records included."""
-        rows = self.log.rows("archive").drop("_batch")
-        return upsert_trades(rows)
-
-    def average_records(self) -> DataFrame:
-        return self.log.rows("average_records").drop("_batch")
+        return upsert_trades(self.tables["archive"].rows())
 
     def spreads(self) -> DataFrame:
-        return latest_by_batch(self.log.rows("spreads"), SPREAD_KEY, [])
-
-    def dropped_by_watermark(self) -> DataFrame:
-        """Per micro-batch: records read, records dropped as late, watermark after the batch."""
-        return self.log.rows("progress")
+        return self.tables["spreads"].read()
 
 
-class SpreadService(_Service):
+class SpreadService(_WatermarkService):
     """Averages topic -> one keyed spreads table for every venue pair.
 
     Records are ignored when their minute has closed under the watermark on
     ``start``; among the counted records of a key the last read wins; a
     minute's spreads are emitted once the watermark passes its end.
+    ``tolerance`` is the relative difference up to which prices tie.
     """
 
-    tables = {"spreads": SPREADS, "pending": PENDING_AVERAGES, "clock": CLOCK, "progress": PROGRESS}
+    outputs = {
+        "spreads": (SPREADS, SPREAD_KEY),
+        "pending": (PENDING_AVERAGES, AVERAGE_KEY),
+        "progress": (PROGRESS, ["micro_batch"]),
+    }
 
-    def __init__(self, spark: SparkSession, output_root: str, delay_seconds: int = 60,
+    def __init__(self, spark: SparkSession, output_root: str, delay_seconds: int = 60, tolerance: float = 0.0,
                  after_output: OutputHook | None = None):
-        super().__init__(spark, output_root, after_output)
-        self.delay_seconds = delay_seconds
+        super().__init__(spark, output_root, delay_seconds, after_output)
+        self.tolerance = tolerance
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = self.log.new_attempt(batch_id)
-        prev, carried = _clock(self.log, batch_id)
-        decoded = topics.decode_average_records(batch)
-        valid = decoded.where(
-            F.col("start").isNotNull() & F.col("base").isNotNull()
-            & F.col("quote").isNotNull() & F.col("exchange").isNotNull()
-        )
-        marked = _watermarked(valid, "start", carried, self.delay_seconds)
-        late = F.coalesce(plus_seconds(F.col("start"), 60) <= F.col("watermark"), F.lit(False))
-        marked = marked.withColumn("late", late)
-        counted = marked.where(~F.col("late")).select(
-            *AVERAGE_KEY, "price", F.lit(batch_id).cast("long").alias("read_batch"),
-            "broker_time", "partition", "offset")
-        if prev is not None:
-            counted = counted.unionByName(self.log.rows("pending", prev).drop("_batch"))
+        decoded = valid_averages(topics.decode_average_records(batch)).persist()
+        marked, closed = self._flag_late(decoded, "start", batch_id)
+        counted = marked.where(~F.col("late")).withColumn("read_batch", F.lit(batch_id).cast("long"))
+        pending = counted.select(*PENDING_AVERAGES.names)
+        if batch_id:
+            pending = pending.unionByName(self.tables["pending"].batch(batch_id - 1))
+        values = [c for c in PENDING_AVERAGES.names if c not in AVERAGE_KEY]
         order = F.struct("read_batch", "broker_time", "partition", "offset")
-        pending = counted.groupBy(*AVERAGE_KEY).agg(
-            F.max_by(F.struct("price", "read_batch", "broker_time", "partition", "offset"), order).alias("v")
-        ).select(*AVERAGE_KEY, "v.*").persist()
-
-        clock = _new_clock(valid, "start", carried)
-        if clock is None:
-            closed_flag, watermark = F.lit(False), None
-        else:
-            watermark = F.timestamp_micros(F.lit(clock - self.delay_seconds * 1_000_000))
-            closed_flag = plus_seconds(F.col("start"), 60) <= watermark
-        spreads = spreads_from_pairs(venue_pairs(market_minutes(pending.where(closed_flag))))
-        self._written(attempt, "spreads", spreads)
-        self._written(attempt, "pending", pending.where(~closed_flag))
-        self._written(attempt, "clock", self.spark.createDataFrame([(clock,)], CLOCK))
-        stats = marked.agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("late"), 1)).alias("late"))
-        stats = stats.withColumn("watermark", watermark if watermark is not None else F.lit(None).cast("timestamp"))
-        self._written(attempt, "progress", stats)
-        attempt.commit()
-        pending.unpersist()
+        pending = pending.groupBy(*AVERAGE_KEY).agg(F.max_by(F.struct(*values), order).alias("last")).select(
+            *AVERAGE_KEY, "last.*").persist()
+        self._write("pending", pending.where(~closed), batch_id)
+        self._write("spreads", nonzero_spreads(pending.where(closed), tolerance=self.tolerance), batch_id)
+        for cached in (decoded, marked, pending):
+            cached.unpersist()
 
     def spreads(self) -> DataFrame:
         """The keyed spreads table: one row per key, the latest write winning."""
-        return latest_by_batch(self.log.rows("spreads"), SPREAD_KEY, [])
+        return self.tables["spreads"].read()
 
 
 class FeedNormalizeService(_Service):
@@ -293,7 +234,11 @@ class FeedNormalizeService(_Service):
     That state holds every id seen; use the RocksDB state store for long runs.
     """
 
-    tables = {"trades": NORMALIZED_TRADES, "rejects": REJECTS, "trade_records": TRADE_TOPIC_RECORDS}
+    outputs = {
+        "trades": (NORMALIZED_TRADES, MESSAGE_KEY),
+        "rejects": (QUARANTINE, MESSAGE_KEY),
+        "trade_records": (TRADE_TOPIC, MESSAGE_KEY),
+    }
 
     def __init__(self, spark: SparkSession, output_root: str, catalog: DataFrame,
                  after_output: OutputHook | None = None):
@@ -301,13 +246,11 @@ class FeedNormalizeService(_Service):
         self.catalog = catalog
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = self.log.new_attempt(batch_id)
         decoded = feeds.decode_feed(batch, self.catalog).persist()
         trades = feeds.normalized_trades(decoded)
-        self._written(attempt, "trades", trades)
-        self._written(attempt, "rejects", feeds.feed_rejects(decoded))
-        self._written(attempt, "trade_records", topics.encode_trade_records(trades, "msg_id", "item"))
-        attempt.commit()
+        self._write("trades", trades, batch_id)
+        self._write("rejects", feeds.feed_rejects(decoded), batch_id)
+        self._write("trade_records", topics.encode_trade_records(trades, *MESSAGE_KEY), batch_id)
         decoded.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
@@ -315,14 +258,14 @@ class FeedNormalizeService(_Service):
         return super().start(stream.dropDuplicates(["msg_id"]), checkpoint, available_now, query_name)
 
     def trades(self) -> DataFrame:
-        return self.log.rows("trades").drop("_batch")
+        return self.tables["trades"].read()
 
     def rejects(self) -> DataFrame:
-        return self.log.rows("rejects").drop("_batch")
+        return self.tables["rejects"].read()
 
     def trade_records(self) -> DataFrame:
         """The trade topic records published for the normalized trades, once each."""
-        return self.log.rows("trade_records").drop("_batch")
+        return self.tables["trade_records"].read()
 
 
 def run_pipeline(spark: SparkSession, starts: list[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:

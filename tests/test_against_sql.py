@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marketspread.operators import deviation, keyed, prices, quality, spreads, watermark
+from marketspread.plans import jobs, streams
 from marketspread.plans import queries as q
 from marketspread.sources import feeds, symbols, topics
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
@@ -12,8 +13,8 @@ from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_ro
 CASES = [
     ("read_trade_records", q.read_trade_records, topics.READ_TRADE_RECORDS_SQL, ["partition", "offset"]),
     ("read_average_records", q.read_average_records, topics.READ_AVERAGE_RECORDS_SQL, ["partition", "offset"]),
-    ("upsert_averages", q.upsert_averages, keyed.UPSERT_AVERAGES_SQL, ["start", "base", "quote", "exchange"]),
-    ("upsert_trades", q.upsert_trades, keyed.UPSERT_TRADES_SQL, ["time", "base", "quote", "exchange"]),
+    ("upsert_averages", jobs.upsert_averages, keyed.UPSERT_AVERAGES_SQL, ["start", "base", "quote", "exchange"]),
+    ("upsert_trades", jobs.upsert_trades, keyed.UPSERT_TRADES_SQL, ["time", "base", "quote", "exchange"]),
     ("overwritten_fills", q.overwritten_fills, keyed.OVERWRITTEN_FILLS_SQL, ["partition", "offset"]),
     ("retried_trade_records", q.retried_trade_records, keyed.RETRIED_TRADE_RECORDS_SQL, ["partition", "offset"]),
     ("average_conflicts", q.average_conflicts, keyed.AVERAGE_CONFLICTS_SQL, ["start", "base", "quote", "exchange"]),
@@ -48,9 +49,18 @@ CASES = [
      ["delay_seconds", "exchange"]),
     ("stream_batch_vwap_gap", q.stream_batch_vwap_gap, watermark.STREAM_BATCH_VWAP_GAP_SQL,
      ["start", "base", "quote", "exchange"]),
-    ("repair_late_windows", q.repair_late_windows, watermark.REPAIR_LATE_WINDOWS_SQL,
+    ("repair_late_windows", jobs.repair_late_windows, watermark.REPAIR_LATE_WINDOWS_SQL,
      ["start", "base", "quote", "exchange"]),
-    ("backfill_prices", q.backfill_prices, watermark.BACKFILL_PRICES_SQL, ["base", "quote", "start", "exchanges"]),
+    ("backfill_prices", jobs.backfill_prices, watermark.BACKFILL_PRICES_SQL, ["base", "quote", "start", "exchanges"]),
+    ("trade_to_spread_stream", streams.trade_to_spread_stream, watermark.TRADE_TO_SPREAD_STREAM_SQL,
+     ["base", "quote", "start", "exchanges"]),
+    ("two_stage_spreads", streams.two_stage_spreads, watermark.TWO_STAGE_SPREADS_SQL,
+     ["base", "quote", "start", "exchanges"]),
+    ("restart_trade_stream", streams.restart_trade_stream, watermark.STREAM_VWAP_SQL,
+     ["start", "base", "quote", "exchange"]),
+    ("subtract_average_stream", streams.subtract_average_stream, watermark.STREAM_SPREADS_SQL,
+     ["base", "quote", "start", "exchanges"]),
+    ("stream_feed_normalize", streams.stream_feed_normalize, feeds.NORMALIZE_FEED_MESSAGES_SQL, ["msg_id", "item"]),
     ("stream_spreads", q.stream_spreads, watermark.STREAM_SPREADS_SQL, ["base", "quote", "start", "exchanges"]),
     ("load_symbol_catalog", q.load_symbol_catalog, symbols.LOAD_SYMBOL_CATALOG_SQL, ["exchange", "symbol"]),
     ("standardize_tickers", q.standardize_tickers, symbols.STANDARDIZE_TICKERS_SQL, ["exchange", "symbol"]),
@@ -62,18 +72,18 @@ CASES = [
     ("list_markets", q.list_markets, symbols.LIST_MARKETS_SQL, ["exchange", "position"]),
     ("catalog_audit", q.catalog_audit, symbols.CATALOG_AUDIT_SQL, ["exchange", "kind", "symbol"]),
     ("resolve_watchlist", q.resolve_watchlist, symbols.RESOLVE_WATCHLIST_SQL, ["exchange", "symbol"]),
-    ("normalize_feed_messages", q.normalize_feed_messages, feeds.NORMALIZE_FEED_MESSAGES_SQL, ["msg_id", "item"]),
+    ("normalize_feed_messages", jobs.normalize_feed_messages, feeds.NORMALIZE_FEED_MESSAGES_SQL, ["msg_id", "item"]),
     ("decode_binance", q.decode_binance, feeds.DECODE_BINANCE_SQL, ["msg_id", "item"]),
     ("decode_bitfinex", q.decode_bitfinex, feeds.DECODE_BITFINEX_SQL, ["msg_id", "item"]),
     ("decode_coinbase", q.decode_coinbase, feeds.DECODE_COINBASE_SQL, ["msg_id", "item"]),
     ("decode_hitbtc", q.decode_hitbtc, feeds.DECODE_HITBTC_SQL, ["msg_id", "item"]),
     ("decode_kraken", q.decode_kraken, feeds.DECODE_KRAKEN_SQL, ["msg_id", "item"]),
-    ("feed_rejects", q.feed_rejects, feeds.FEED_REJECTS_SQL, ["msg_id", "item"]),
+    ("feed_rejects", jobs.feed_rejects, feeds.FEED_REJECTS_SQL, ["msg_id", "item"]),
     ("resolve_symbols", q.resolve_symbols, feeds.RESOLVE_SYMBOLS_SQL, ["exchange", "symbol"]),
     ("split_symbols", q.split_symbols, feeds.SPLIT_SYMBOLS_SQL, ["exchange", "symbol"]),
     ("subscribed_trades", q.subscribed_trades, feeds.SUBSCRIBED_TRADES_SQL, ["msg_id", "item"]),
     ("feed_gaps", q.feed_gaps, feeds.FEED_GAPS_SQL, ["exchange", "gap_start"]),
-    ("topic_record_rejects", q.topic_record_rejects, topics.TOPIC_RECORD_REJECTS_SQL, ["topic", "partition", "offset"]),
+    ("topic_record_rejects", jobs.topic_record_rejects, topics.TOPIC_RECORD_REJECTS_SQL, ["topic", "partition", "offset"]),
     ("future_trades", q.future_trades, quality.FUTURE_TRADES_SQL, ["partition", "offset"]),
     ("spread_persistence_summary", q.spread_persistence_summary, spreads.SPREAD_PERSISTENCE_SUMMARY_SQL,
      ["base", "quote", "exchanges"]),

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketspread.schemas import TOPIC_RECORDS
-from marketspread.streaming.services import AggregationService, SpreadService, run_to_end
+from marketspread.sources.topics import Topic
+from marketspread.streaming.services import AggregationService, SpreadService, run_pipeline, run_to_end
 
 # One market, XBT/USD, on 2020-01-20; one file per micro-batch.
 # (batch, time, venue, price, quantity)
@@ -87,7 +88,8 @@ EXPECTED_SPREADS = {
 
 def test_windows_close_once_and_late_trades_are_dropped(spark, staged):
     root, folder = staged
-    service = AggregationService(spark, os.path.join(root, "out"), with_spreads=True)
+    topic = Topic("parquet", {"path": os.path.join(root, "agg")})
+    service = AggregationService(spark, os.path.join(root, "out"), with_spreads=True, averages_topic=topic)
     run_to_end(service.start(_stream(spark, folder), os.path.join(root, "ckpt")))
     assert _averages(service.averages()) == EXPECTED_AVERAGES
     spreads = {r["exchanges"]: r["diff"] for r in service.spreads().collect()}
@@ -97,7 +99,7 @@ def test_windows_close_once_and_late_trades_are_dropped(spark, staged):
     assert archived == 1
     assert service.dropped_by_watermark().agg(F.sum("late")).first()[0] == 1
     # The topic carries each emitted average exactly once.
-    assert service.average_records().count() == len(EXPECTED_AVERAGES)
+    assert spark.read.parquet(topic.options["path"]).count() == len(EXPECTED_AVERAGES)
 
 
 def test_restart_after_partly_written_batch_changes_nothing(spark, staged):
@@ -107,16 +109,29 @@ def test_restart_after_partly_written_batch_changes_nothing(spark, staged):
         if batch_id == 3 and table == "averages":
             raise RuntimeError("stopped for the test")
 
-    first = AggregationService(spark, os.path.join(root, "out"), with_spreads=True, after_output=crash)
+    topic = Topic("parquet", {"path": os.path.join(root, "agg")})
+    first = AggregationService(spark, os.path.join(root, "out"), with_spreads=True, averages_topic=topic,
+                               after_output=crash)
     with pytest.raises(Exception):
         run_to_end(first.start(_stream(spark, folder), os.path.join(root, "ckpt")))
-    again = AggregationService(spark, os.path.join(root, "out"), with_spreads=True)
+    again = AggregationService(spark, os.path.join(root, "out"), with_spreads=True, averages_topic=topic)
     run_to_end(again.start(_stream(spark, folder), os.path.join(root, "ckpt")))
     assert _averages(again.averages()) == EXPECTED_AVERAGES
-    assert again.average_records().count() == len(EXPECTED_AVERAGES)
+    assert spark.read.parquet(topic.options["path"]).count() == len(EXPECTED_AVERAGES)
     assert {r["exchanges"]: r["diff"] for r in again.spreads().collect()} == EXPECTED_SPREADS
 
 
+def test_spreads_follow_from_the_published_averages(spark, staged):
+    root, folder = staged
+    topic = Topic("parquet", {"path": os.path.join(root, "agg")})
+    first = AggregationService(spark, os.path.join(root, "out"), averages_topic=topic)
+    run_pipeline(spark, [lambda: first.start(_stream(spark, folder), os.path.join(root, "ckpt"))])
+    second = SpreadService(spark, os.path.join(root, "spreads"))
+    run_pipeline(spark, [lambda: second.start(topic.stream(spark), os.path.join(root, "ckpt-spreads"))])
+    # 12:02 was the last minute published, so only 12:00 is closed for the second service.
+    assert {r["exchanges"]: r["diff"] for r in second.spreads().collect()} == EXPECTED_SPREADS
+
+
 def test_spread_service_from_the_averages_topic(spark):
     root = tempfile.mkdtemp(prefix="marketspread-spread-")
     folder = os.path.join(root, "input")
