@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspread.functions.parsing import is_finite
+from marketspread.functions.timeutil import utc_wall_clock
 from marketspread.operators.pairs import (
     COMPUTED_TIE,
     market_minutes,
@@ -37,6 +39,28 @@ def computed_spreads(averages: DataFrame) -> DataFrame:
     return nonzero_spreads(averages, tolerance=COMPUTED_TIE)
 
 
+def venue_pair_correlation(averages: DataFrame) -> DataFrame:
+    """Per UTC day, market and venue pair, how closely the venues' price changes move together.
+
+    A change compares a price with the pair's previous common minute, so a
+    lasting proportional gap between two venues does not lower their
+    correlation.  It is null with fewer than two changes, or when one venue's
+    changes are all the same.  A day bounds the rows of each ordered group.
+    """
+    pairs = venue_pairs(market_minutes(averages.where(is_finite(F.col("price")) & (F.col("price") > 0))))
+    pairs = pairs.select("*", F.to_date(utc_wall_clock(F.col("start"))).alias("day"),
+                         F.concat_ws(" ", "x", "y").alias("exchanges"))
+    group = ["day", "base", "quote", "exchanges"]
+    in_order = Window.partitionBy(*group).orderBy("start")
+    changes = pairs.select(*group, *[(F.col(p) / F.lag(p).over(in_order) - 1).alias(p) for p in ("px", "py")])
+    varies = F.lit(True)
+    for p in ("px", "py"):
+        varies = varies & (F.max(p) - F.min(p) > 1e-12)
+    return changes.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("minutes"),
+        F.when((F.count("px") >= 2) & varies, F.corr("px", "py")).alias("correlation"))
+
+
 def venue_coverage(averages: DataFrame) -> DataFrame:
     """Venues with a usable average per market-minute, and how many pairs tie."""
     minutes = market_minutes(averages)
@@ -224,3 +248,17 @@ SELECT s.base, s.quote, s.exchanges, count(*) AS minutes,
        coalesce(any_value(r.runs), 0) AS runs, coalesce(any_value(r.longest_run), 0)::INT AS longest_run
 FROM s LEFT JOIN run_stats r USING (base, quote, exchanges)
 GROUP BY s.base, s.quote, s.exchanges"""
+
+VENUE_PAIR_CORRELATION_SQL = f"""WITH {STORED_AVERAGES_CTE},
+u AS (SELECT * FROM stored_averages WHERE isfinite(price) AND price > 0),
+pairs AS (
+  SELECT x.start::DATE AS day, x.base, x.quote, x.exchange || ' ' || y.exchange AS exchanges, x.start,
+         x.price AS px, y.price AS py
+  FROM u x JOIN u y ON x.base = y.base AND x.quote = y.quote AND x.start = y.start AND x.exchange < y.exchange),
+changes AS (
+  SELECT *, px / lag(px) OVER w - 1 AS cx, py / lag(py) OVER w - 1 AS cy FROM pairs
+  WINDOW w AS (PARTITION BY day, base, quote, exchanges ORDER BY start))
+SELECT day, base, quote, exchanges, count(*) AS minutes,
+       CASE WHEN count(cx) >= 2 AND max(cx) - min(cx) > 1e-12 AND max(cy) - min(cy) > 1e-12
+            THEN corr(cx, cy) END AS correlation
+FROM changes GROUP BY ALL"""

@@ -111,6 +111,10 @@ def minute_volume(spark, base_dir):
     return prices.minute_volume(decoded_trades(spark, base_dir))
 
 
+def price_candles(spark, base_dir, seconds: int = 60):
+    return prices.price_candles(read_table(spark, base_dir, "trade_records"), seconds)
+
+
 def consensus_deviation(spark, base_dir):
     return prices.consensus_deviation(decoded_trades(spark, base_dir))
 
@@ -125,6 +129,10 @@ def nonzero_spreads(spark, base_dir, venues: list[str] | None = None):
     return spreads.nonzero_spreads(stored_averages(spark, base_dir), venues)
 
 
+def venue_pair_correlation(spark, base_dir):
+    return spreads.venue_pair_correlation(stored_averages(spark, base_dir))
+
+
 def venue_coverage(spark, base_dir):
     return spreads.venue_coverage(stored_averages(spark, base_dir))
 

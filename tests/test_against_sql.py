@@ -22,6 +22,9 @@ CASES = [
     ("hourly_vwap", q.hourly_vwap, prices.HOURLY_VWAP_SQL, ["start", "base", "quote", "exchange"]),
     ("minute_volume", q.minute_volume, prices.MINUTE_VOLUME_SQL, ["start", "base", "quote", "exchange"]),
     ("consensus_deviation", q.consensus_deviation, prices.CONSENSUS_DEVIATION_SQL, ["start", "base", "quote", "exchange"]),
+    ("price_candles", q.price_candles, prices.PRICE_CANDLES_SQL, ["start", "base", "quote", "exchange"]),
+    ("venue_pair_correlation", q.venue_pair_correlation, spreads.VENUE_PAIR_CORRELATION_SQL,
+     ["day", "base", "quote", "exchanges"]),
     ("pairwise_spreads", q.pairwise_spreads, spreads.PAIRWISE_SPREADS_SQL, ["base", "quote", "start", "exchanges"]),
     ("nonzero_spreads", q.nonzero_spreads, spreads.NONZERO_SPREADS_SQL, ["base", "quote", "start", "exchanges"]),
     ("venue_coverage", q.venue_coverage, spreads.VENUE_COVERAGE_SQL, ["base", "quote", "start"]),
