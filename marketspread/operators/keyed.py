@@ -3,13 +3,13 @@
 The write order of a record is its broker timestamp, then partition, then
 offset.  "Last write wins" is a single aggregation with ``max_by`` over that
 order, so it is combined map-side and a hot key never gathers its rows in
-one task.  Where the losing rows themselves are wanted, the winner per key
-is joined back; adaptive execution splits a skewed key on that join.
+one task.  Repeated records are found by joining the first of each back, so
+adaptive execution can split a skewed key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspread.schemas import AVERAGE_KEY
@@ -68,17 +68,15 @@ def upsert_averages(decoded_averages: DataFrame) -> DataFrame:
 
 
 def overwritten_fills(decoded_trades: DataFrame) -> DataFrame:
-    """Trade records that a later record with the same millisecond key overwrites."""
-    keyed = trade_key(decoded_trades)
-    key = ["key_time", "base", "quote", "exchange"]
-    winners = keyed.groupBy(*key).agg(F.max(write_order()).alias("kept"))
-    return (
-        keyed.join(winners, key)
-        .where(write_order() != F.col("kept"))
-        .select(
-            "partition", "offset", "time", "base", "quote", "exchange", "price", "quantity",
-            F.col("kept.p").alias("kept_partition"), F.col("kept.o").alias("kept_offset"),
-        )
+    """Trade records that a later record with the same millisecond key overwrites.
+
+    A group holds one venue's fills of one market within a millisecond.
+    """
+    key = Window.partitionBy("key_time", "base", "quote", "exchange")
+    keyed = trade_key(decoded_trades).withColumn("kept", F.max(write_order()).over(key))
+    return keyed.where(write_order() != F.col("kept")).select(
+        "partition", "offset", "time", "base", "quote", "exchange", "price", "quantity",
+        F.col("kept.p").alias("kept_partition"), F.col("kept.o").alias("kept_offset"),
     )
 
 
