@@ -49,6 +49,7 @@ _BEFORE_WORD = re.compile(r"(?= \S)")
 # and the other bytes, in order, as the characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_LETTERS[32])
 _SPACE_RUN_OR_NUL = re.compile(r" \s|\0")
 
 
@@ -67,6 +68,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._code = "H" if self.width == 2 else "I"
+        self._codes = [self._packed([k]) for k in range(self.tokenizer.get_vocab_size())]
         self._marks = {mark: self._packed(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ",."}
         self.known: dict[str, bytes] = {}
 
@@ -80,24 +82,34 @@ class Encoder:
 
     def _learn(self, new: set[str]) -> None:
         """Encode parts not seen before; a plain word goes straight to the model, without its comma or full stop."""
-        ends = {part: part[-1:] for part in new if part[-1:] in (",", ".") and self._is_word(part[:-1])}
+        known, codes, tokenize = self.known, self._codes, self.tokenizer.model.tokenize
         rest = []
-        for part in {part[:-1] if part in ends else part for part in new}.difference(self.known):
-            if self._is_word(part):
-                letters = (" " + part).encode().decode("latin-1").translate(_BYTE_LETTERS)
-                self.known[part] = self._packed([token.id for token in self.tokenizer.model.tokenize(letters)])
-            else:
-                rest.append(part)
+        for part in new:
+            end = self._marks.get(part[-1:])
+            word = part[:-1] if end else part
+            ids = known.get(word) if end else None
+            if ids is None:
+                if not self._is_word(word):
+                    rest.append(part)
+                    continue
+                ids = known[word] = b"".join([codes[token.id] for token in tokenize(self._letters(word))])
+            if end:
+                known[part] = ids + end
         whole = [part[1:] if part[:1] == "\0" else " " + part for part in rest]
         for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
-            self.known[part] = self._packed(encoded.ids)
-        for part, end in ends.items():
-            self.known[part] = self.known[part[:-1]] + self._marks[end]
+            known[part] = self._packed(encoded.ids)
+
+    @staticmethod
+    def _letters(word: str) -> str:
+        """A word and the space before it as a byte-level model spells them; ASCII letters stand for themselves."""
+        if word.isascii():
+            return _SPACE + word
+        return _SPACE + word.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
     @staticmethod
     def _is_word(part: str) -> bool:
         """Letters of the Latin alphabets only, which every version of Unicode agrees on."""
-        return part.isalpha() and max(part) < "\u0250"
+        return part.isalpha() and (part.isascii() or max(part) < "\u0250")
 
     def _packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self._code}", *ids)
