@@ -59,6 +59,7 @@ def mix_sources(
     quality: Column | None = None,
     id_column: str = "doc_id",
     seed: int = 0,
+    least_quality: float = 0.5,
 ) -> DataFrame:
     """Decide how often each document goes into a mix of `share` times all words.
 
@@ -69,7 +70,8 @@ def mix_sources(
     sizes in this order are compared with the rest; the last document is taken
     if the more part of it fits, so a source misses its target by at most half
     a document.  A source is cut into slices of about `SLICE_ROWS` keys, with
-    a total for each, so that no task sorts a whole source.
+    a total for each, so that no task sorts a whole source.  The slices are even
+    for qualities from `least_quality` to 1; others change no result.
 
     `weight` is as in `source_targets`; `quality` may use the columns of
     `docs` and `size`.  Only small columns take part in the sums, and texts
@@ -86,9 +88,10 @@ def mix_sources(
     u = (F.pmod("_mark", F.lit(1 << 40)) + 0.5) / (1 << 40)
     good = F.lit(1.0) if quality is None else F.when(quality > 0, quality).otherwise(1.0)
     rows = rows.withColumn("_key", -F.log(u) / good).withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    # exp(-key) falls evenly from 1 to 0 over the keys; a slice is a range of it, the same for every source.
+    # exp(-key * quality) falls evenly from 1 to 0 over the keys of one quality.  With the least quality no
+    # slice of this range is overfull at the end, and at the start it holds at most 1 / least_quality times as many.
     slices = docs.count() // SLICE_ROWS + 1
-    rows = rows.withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * slices))
+    rows = rows.withColumn("_slice", F.floor((1 - F.exp(-F.col("_key") * least_quality)) * slices))
 
     totals = rows.groupBy("_source", "source", "_slice").agg(F.sum("size").alias("slice_size"))
     sources = totals.groupBy("_source", "source").agg(F.sum("slice_size").alias("source_size"))
