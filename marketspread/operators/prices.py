@@ -104,6 +104,37 @@ def consensus_deviation(trades: DataFrame) -> DataFrame:
     )
 
 
+def usd_price_comparison(trades: DataFrame) -> DataFrame:
+    """Minute averages of all venues in US dollars, and how far each is above the cheapest.
+
+    A currency's rate is the average over all venues' trades of its market
+    against USD; a minute without one keeps the latest earlier rate.  Prices
+    and rates that are not finite and above 0 are left out.  The rates are
+    carried on over one row per currency and minute, not over the trades.
+    """
+    def usable(price: F.Column) -> F.Column:
+        return (price > 0) & (price < float("inf"))
+
+    sums = window_sums(trades)
+    rates = sums.where((F.col("quote") == "USD") & (F.col("base") != "USD")).groupBy("start", F.col("base").alias("quote")).agg(
+        vwap_price(F.sum("notional"), F.sum("volume")).alias("rate")).where(usable(F.col("rate")))
+    priced = sums.select(*TRADE_GROUP, vwap_price(F.col("notional"), F.col("volume")).alias("price")).where(usable(F.col("price")))
+    so_far = Window.partitionBy("quote").orderBy("start")
+    known = F.when(F.col("rate").isNotNull(), F.struct("rate", F.col("start").alias("rate_start")))
+    carried = (
+        priced.select("start", "quote").distinct().join(rates, ["start", "quote"], "full")
+        .select("start", "quote", F.last(known, ignorenulls=True).over(so_far).alias("known"))
+    )
+    is_usd = F.col("quote") == "USD"
+    in_usd = priced.join(carried, ["start", "quote"]).where(is_usd | F.col("known").isNotNull()).select(
+        *TRADE_GROUP,
+        F.when(is_usd, F.col("price")).otherwise(F.col("price") * F.col("known.rate")).alias("usd_price"),
+        F.when(is_usd, F.col("start")).otherwise(F.col("known.rate_start")).alias("rate_start"),
+    )
+    cheapest = F.min("usd_price").over(Window.partitionBy("start", "base"))
+    return in_usd.withColumn("over_cheapest", F.try_divide("usd_price", cheapest))
+
+
 # --- DuckDB formulations --------------------------------------------------------
 
 def _vwap_sql(seconds: int) -> str:
@@ -153,3 +184,16 @@ SELECT v.start, v.base, v.quote, v.exchange, v.venue_price, m.consensus,
        CASE WHEN m.consensus = 0 THEN NULL ELSE (v.venue_price - m.consensus) / m.consensus END AS deviation
 FROM venue v JOIN market m USING (start, base, quote)
 WHERE m.n >= 2"""
+
+USD_PRICE_COMPARISON_SQL = f"""WITH sums AS ({MINUTE_VOLUME_SQL}),
+rates AS (SELECT start AS rate_start, base AS quote, sum(notional) / sum(volume) AS rate FROM sums
+          WHERE quote = 'USD' AND base <> 'USD' GROUP BY ALL
+          HAVING sum(volume) <> 0 AND isfinite(sum(notional) / sum(volume)) AND sum(notional) / sum(volume) > 0),
+priced AS (SELECT start, base, quote, exchange, notional / volume AS price FROM sums
+           WHERE volume <> 0 AND isfinite(notional / volume) AND notional / volume > 0),
+in_usd AS (
+  SELECT start, base, quote, exchange, price AS usd_price, start AS rate_start FROM priced WHERE quote = 'USD'
+  UNION ALL
+  SELECT p.start, p.base, p.quote, p.exchange, p.price * r.rate, r.rate_start
+  FROM priced p ASOF JOIN rates r ON p.quote = r.quote AND p.start >= r.rate_start)
+SELECT *, usd_price / min(usd_price) OVER (PARTITION BY start, base) AS over_cheapest FROM in_usd"""

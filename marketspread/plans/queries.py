@@ -103,6 +103,10 @@ def minute_vwap(spark, base_dir):
     return prices.vwap(decoded_trades(spark, base_dir), 60)
 
 
+def usd_price_comparison(spark, base_dir):
+    return prices.usd_price_comparison(decoded_trades(spark, base_dir))
+
+
 def hourly_vwap(spark, base_dir):
     return prices.vwap(decoded_trades(spark, base_dir), 3600)
 
@@ -331,6 +335,10 @@ def resolve_symbols(spark, base_dir):
     return feeds.resolve_symbols(read_table(spark, base_dir, "feed_messages"), catalog(spark, base_dir))
 
 
+def symbol_list_drift(spark, base_dir):
+    return feeds.symbol_list_drift(read_table(spark, base_dir, "feed_messages"), catalog(spark, base_dir))
+
+
 def split_symbols(spark, base_dir):
     return feeds.split_symbols(read_table(spark, base_dir, "feed_messages"))
 

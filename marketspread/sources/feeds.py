@@ -271,6 +271,22 @@ def split_symbols(feed: DataFrame) -> DataFrame:
     )
 
 
+def symbol_list_drift(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Listed symbols and symbols named by trades, with the number of trades and the last one's time.
+
+    A listed symbol with 0 trades has gone quiet; a traded one that is not
+    listed is missing from the catalog.  Trades count whether or not their
+    other fields can be read.
+    """
+    traded = parse_messages(feed).where((F.col("kind") == "trade") & (F.col("symbol") != "") & (F.size("items") > 0))
+    last = F.array_max(F.transform("items", lambda item: item["time"]))
+    traded = traded.groupBy("exchange", "symbol").agg(F.sum(F.size("items")).alias("n"), F.max(last).alias("last_trade"))
+    listed = catalog.select("exchange", "symbol", F.lit(True).alias("listed"))
+    return traded.join(listed, ["exchange", "symbol"], "full").select(
+        "exchange", "symbol", F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("trades"), "last_trade")
+
+
 def subscribed_trades(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Trades of the markets each venue asked for; Kraken symbols compare upper-cased."""
     def norm(df: DataFrame) -> DataFrame:
@@ -385,6 +401,10 @@ seen AS (SELECT DISTINCT exchange, symbol FROM items
 SELECT exchange, symbol, {s.standardize(s.rule_split('exchange', 'symbol', 1))} AS base,
        {s.standardize(s.rule_split('exchange', 'symbol', 2))} AS quote
 FROM seen""",
+        "SYMBOL_LIST_DRIFT_SQL": f"""WITH {decoded},
+traded AS (SELECT exchange, symbol, count(*) AS trades, max(time) AS last_trade FROM items WHERE symbol <> '' GROUP BY ALL)
+SELECT exchange, symbol, c.base IS NOT NULL AS listed, coalesce(trades, 0) AS trades, last_trade
+FROM traded FULL JOIN catalog c USING (exchange, symbol)""",
         "SUBSCRIBED_TRADES_SQL": f"""WITH {decoded}
 SELECT t.* FROM trades t
 WHERE EXISTS (SELECT 1 FROM watchlist w WHERE w.exchange = t.exchange AND
@@ -407,5 +427,6 @@ DECODE_KRAKEN_SQL = _SQL["DECODE_KRAKEN_SQL"]
 FEED_REJECTS_SQL = _SQL["FEED_REJECTS_SQL"]
 RESOLVE_SYMBOLS_SQL = _SQL["RESOLVE_SYMBOLS_SQL"]
 SPLIT_SYMBOLS_SQL = _SQL["SPLIT_SYMBOLS_SQL"]
+SYMBOL_LIST_DRIFT_SQL = _SQL["SYMBOL_LIST_DRIFT_SQL"]
 SUBSCRIBED_TRADES_SQL = _SQL["SUBSCRIBED_TRADES_SQL"]
 FEED_GAPS_SQL = _SQL["FEED_GAPS_SQL"]

@@ -22,6 +22,8 @@ CASES = [
     ("hourly_vwap", q.hourly_vwap, prices.HOURLY_VWAP_SQL, ["start", "base", "quote", "exchange"]),
     ("minute_volume", q.minute_volume, prices.MINUTE_VOLUME_SQL, ["start", "base", "quote", "exchange"]),
     ("consensus_deviation", q.consensus_deviation, prices.CONSENSUS_DEVIATION_SQL, ["start", "base", "quote", "exchange"]),
+    ("usd_price_comparison", q.usd_price_comparison, prices.USD_PRICE_COMPARISON_SQL,
+     ["start", "base", "quote", "exchange"]),
     ("price_candles", q.price_candles, prices.PRICE_CANDLES_SQL, ["start", "base", "quote", "exchange"]),
     ("venue_pair_correlation", q.venue_pair_correlation, spreads.VENUE_PAIR_CORRELATION_SQL,
      ["day", "base", "quote", "exchanges"]),
@@ -84,6 +86,7 @@ CASES = [
     ("feed_rejects", jobs.feed_rejects, feeds.FEED_REJECTS_SQL, ["msg_id", "item"]),
     ("resolve_symbols", q.resolve_symbols, feeds.RESOLVE_SYMBOLS_SQL, ["exchange", "symbol"]),
     ("split_symbols", q.split_symbols, feeds.SPLIT_SYMBOLS_SQL, ["exchange", "symbol"]),
+    ("symbol_list_drift", q.symbol_list_drift, feeds.SYMBOL_LIST_DRIFT_SQL, ["exchange", "symbol"]),
     ("subscribed_trades", q.subscribed_trades, feeds.SUBSCRIBED_TRADES_SQL, ["msg_id", "item"]),
     ("feed_gaps", q.feed_gaps, feeds.FEED_GAPS_SQL, ["exchange", "gap_start"]),
     ("topic_record_rejects", jobs.topic_record_rejects, topics.TOPIC_RECORD_REJECTS_SQL, ["topic", "partition", "offset"]),
