@@ -335,6 +335,10 @@ def resolve_symbols(spark, base_dir):
     return feeds.resolve_symbols(read_table(spark, base_dir, "feed_messages"), catalog(spark, base_dir))
 
 
+def buy_sell_pressure(spark, base_dir):
+    return feeds.buy_sell_pressure(decoded_feed(spark, base_dir))
+
+
 def symbol_list_drift(spark, base_dir):
     return feeds.symbol_list_drift(read_table(spark, base_dir, "feed_messages"), catalog(spark, base_dir))
 

@@ -38,15 +38,21 @@ from marketspread.functions.tickers import (
     split_by_rule,
     standardize,
 )
+from marketspread.functions.timeutil import minute_start
 from marketspread.plans.hints import fence
 
-ITEM = "struct<item:int,time:timestamp,price:double,quantity:double>"
+ITEM = "struct<item:int,time:timestamp,price:double,quantity:double,side:string>"
 TRADE_COLUMNS = ["msg_id", "item", "exchange", "symbol", "time", "base", "quote", "price", "quantity"]
 
 
-def _item(index: Column, time: Column, price: Column, quantity: Column) -> Column:
+def _item(index: Column, time: Column, price: Column, quantity: Column, side: Column) -> Column:
+    """One trade; ``side`` is what the taker did: buy, sell or null."""
     return F.struct(index.cast("int").alias("item"), time.alias("time"),
-                    price.alias("price"), quantity.alias("quantity"))
+                    price.alias("price"), quantity.alias("quantity"), side.alias("side"))
+
+
+def _side(value: Column, buy: str, sell: str) -> Column:
+    return F.when(value == buy, F.lit("buy")).when(value == sell, F.lit("sell"))
 
 
 def _shape(is_trade: Column, symbol: Column, items: Column) -> Column:
@@ -59,12 +65,12 @@ def _shape(is_trade: Column, symbol: Column, items: Column) -> Column:
 # projection before any field is read: Spark rewrites a field read straight
 # off ``from_json`` into a separate parse per field.
 RAW_PARSES = {
-    "bn": (BINANCE_VENUES, "struct<data:struct<s:string,T:string,p:string,q:string>>"),
+    "bn": (BINANCE_VENUES, "struct<data:struct<s:string,T:string,p:string,q:string,m:string>>"),
     "bf": (("bitfinex",), "struct<mts:string,price:string,amount:string,symbol:string>"),
-    "cb": (("coinbase",), "struct<type:string,time:string,price:string,size:string,product_id:string>"),
+    "cb": (("coinbase",), "struct<type:string,time:string,price:string,size:string,product_id:string,side:string>"),
     "arr": (("hitbtc", "kraken"), "array<string>"),
 }
-HITBTC_DATA = "struct<data:array<struct<timestamp:string,price:string,quantity:string>>>"
+HITBTC_DATA = "struct<data:array<struct<timestamp:string,price:string,quantity:string,side:string>>>"
 
 
 def _number(text: Column) -> Column:
@@ -75,14 +81,16 @@ def _number(text: Column) -> Column:
 def _binance() -> Column:
     d = F.col("bn.data")
     item = _item(F.lit(1), parse_epoch_millis(d.getField("T")),
-                 _number(d.getField("p")), _number(d.getField("q")))
+                 _number(d.getField("p")), _number(d.getField("q")),
+                 _side(d.getField("m"), "false", "true"))
     return _shape(d.isNotNull(), d.getField("s"), F.array(item))
 
 
 def _bitfinex() -> Column:
     m = F.col("bf")
-    item = _item(F.lit(1), parse_epoch_millis(m.getField("mts")),
-                 _number(m.getField("price")), F.abs(_number(m.getField("amount"))))
+    amount = _number(m.getField("amount"))
+    item = _item(F.lit(1), parse_epoch_millis(m.getField("mts")), _number(m.getField("price")), F.abs(amount),
+                 F.when(amount > 0, F.lit("buy")).when(amount < 0, F.lit("sell")))
     symbol = m.getField("symbol")
     return _shape(F.col("bf_trade"), symbol.substr(F.lit(2), F.length(symbol)), F.array(item))
 
@@ -90,7 +98,8 @@ def _bitfinex() -> Column:
 def _coinbase() -> Column:
     m = F.col("cb")
     item = _item(F.lit(1), parse_iso_time(m.getField("time")),
-                 _number(m.getField("price")), _number(m.getField("size")))
+                 _number(m.getField("price")), _number(m.getField("size")),
+                 _side(m.getField("side"), "sell", "buy"))  # the message names the maker's side
     return _shape(m.getField("type") == "match", m.getField("product_id"), F.array(item))
 
 
@@ -98,9 +107,10 @@ def _hitbtc() -> Column:
     arr = F.col("arr")
     data = F.col("ht.data")
     items = F.transform(
-        F.coalesce(data, F.array().cast("array<struct<timestamp:string,price:string,quantity:string>>")),
+        F.coalesce(data, F.array().cast("array<struct<timestamp:string,price:string,quantity:string,side:string>>")),
         lambda t, i: _item(i + 1, parse_iso_time(t.getField("timestamp")),
-                           _number(t.getField("price")), _number(t.getField("quantity"))),
+                           _number(t.getField("price")), _number(t.getField("quantity")),
+                           _side(t.getField("side"), "buy", "sell")),
     )
     return _shape(F.get(arr, 0) == "updateTrades", F.get(arr, 1), items)
 
@@ -111,7 +121,8 @@ def _kraken() -> Column:
     items = F.transform(
         F.coalesce(F.col("kr"), F.array().cast("array<array<string>>")),
         lambda t, i: _item(i + 1, parse_epoch_seconds(F.get(t, 2)),
-                           _number(F.get(t, 0)), _number(F.get(t, 1))),
+                           _number(F.get(t, 0)), _number(F.get(t, 1)),
+                           _side(F.get(t, 3), "b", "s")),
     )
     return _shape((n >= 2) & (F.get(arr, n - 2) == "trade"), F.get(arr, n - 1), items)
 
@@ -202,7 +213,7 @@ def resolve_items(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     out = joined.select(
         "msg_id", F.col("it.item").alias("item"), "exchange", "symbol",
         F.col("it.time").alias("time"), base.alias("base"), quote.alias("quote"),
-        F.col("it.price").alias("price"), F.col("it.quantity").alias("quantity"),
+        F.col("it.price").alias("price"), F.col("it.quantity").alias("quantity"), F.col("it.side").alias("side"),
         "received_at", "payload", "kind",
     )
     reason = (
@@ -223,6 +234,18 @@ def normalized_trades(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
 
 
+def buy_sell_pressure(decoded: DataFrame) -> DataFrame:
+    """Bought and sold volume per minute, market and venue, by the side of the trader who took the offer."""
+    def volume(chosen: Column) -> Column:
+        return F.coalesce(F.sum(F.when(chosen, F.col("quantity"))), F.lit(0.0))
+
+    side = F.col("side")
+    sums = decoded.where(F.col("reason").isNull()).groupBy(minute_start(F.col("time")).alias("start"), "base", "quote", "exchange").agg(
+        volume(side == "buy").alias("buy_volume"), volume(side == "sell").alias("sell_volume"),
+        volume(side.isNull()).alias("unknown_volume"))
+    return sums.withColumn("buy_share", F.try_divide("buy_volume", F.col("buy_volume") + F.col("sell_volume")))
+
+
 def feed_rejects(decoded: DataFrame) -> DataFrame:
     """Rejected messages and items: msg_id, item, exchange, reason, payload."""
     return decoded.where(F.col("reason").isNotNull()).select("msg_id", "item", "exchange", "reason", "payload")
@@ -317,6 +340,9 @@ def _feed_sql() -> dict[str, str]:
         return (f"CASE WHEN regexp_full_match({t}, '{s.DECIMAL}') "
                 f"THEN make_timestamp(TRY_CAST(TRY_CAST({t} AS DECIMAL(24,6)) * 1000000 AS BIGINT)) END")
 
+    def side(x, buy, sell):
+        return f"CASE {x} WHEN '{buy}' THEN 'buy' WHEN '{sell}' THEN 'sell' END"
+
     decoded = f"""{CATALOG_CTE},
 msgs AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msg_id) AS rn FROM feed_messages
@@ -332,30 +358,33 @@ items AS (
   SELECT msg_id, exchange, received_at, payload, 1 AS item, payload->'$.data'->>'s' AS symbol,
          {millis("payload->'$.data'->>'T'")} AS time,
          {s.double_any_case("payload->'$.data'->>'p'")} AS price,
-         {s.double_any_case("payload->'$.data'->>'q'")} AS quantity
+         {s.double_any_case("payload->'$.data'->>'q'")} AS quantity,
+         {side("payload->'$.data'->>'m'", "false", "true")} AS side
   FROM j WHERE exchange IN ('binance', 'binance_jersey', 'binance_us') AND jtype = 'OBJECT'
     AND json_type(payload, '$.data') = 'OBJECT'
   UNION ALL
   SELECT msg_id, exchange, received_at, payload, 1, substr(payload->>'$.symbol', 2),
          {millis("payload->>'$.mts'")}, {s.double_any_case("payload->>'$.price'")},
-         abs({s.double_any_case("payload->>'$.amount'")})
+         abs({s.double_any_case("payload->>'$.amount'")}),
+         CASE sign({s.double_any_case("payload->>'$.amount'")}) WHEN 1 THEN 'buy' WHEN -1 THEN 'sell' END
   FROM j WHERE exchange = 'bitfinex' AND jtype = 'OBJECT' AND list_contains(json_keys(payload), 'mts')
   UNION ALL
   SELECT msg_id, exchange, received_at, payload, 1, payload->>'$.product_id',
          {iso_time("payload->>'$.time'")}, {s.double_any_case("payload->>'$.price'")},
-         {s.double_any_case("payload->>'$.size'")}
+         {s.double_any_case("payload->>'$.size'")}, {side("payload->>'$.side'", "sell", "buy")}
   FROM j WHERE exchange = 'coinbase' AND jtype = 'OBJECT' AND payload->>'$.type' = 'match'
   UNION ALL
   SELECT msg_id, exchange, received_at, payload, i + 1, symbol,
          {iso_time("e->>'$.timestamp'")}, {s.double_any_case("e->>'$.price'")},
-         {s.double_any_case("e->>'$.quantity'")}
+         {s.double_any_case("e->>'$.quantity'")}, {side("e->>'$.side'", "buy", "sell")}
   FROM (SELECT *, json_extract(data, '$[' || i || ']') AS e FROM (
           SELECT msg_id, exchange, received_at, payload, payload->>'$[1]' AS symbol, payload->'$[2].data' AS data,
                  unnest(range(coalesce(json_array_length(payload->'$[2].data'), 0)::BIGINT)) AS i
           FROM j WHERE exchange = 'hitbtc' AND jtype = 'ARRAY' AND payload->>'$[0]' = 'updateTrades'))
   UNION ALL
   SELECT msg_id, exchange, received_at, payload, i + 1, symbol,
-         {seconds("t->>'$[2]'")}, {s.double_any_case("t->>'$[0]'")}, {s.double_any_case("t->>'$[1]'")}
+         {seconds("t->>'$[2]'")}, {s.double_any_case("t->>'$[0]'")}, {s.double_any_case("t->>'$[1]'")},
+         {side("t->>'$[3]'", "b", "s")}
   FROM (SELECT *, json_extract(trades, '$[' || i || ']') AS t FROM (
           SELECT msg_id, exchange, received_at, payload, payload->>'$[#-1]' AS symbol, payload->'$[1]' AS trades,
                  unnest(range(coalesce(json_array_length(payload->'$[1]'), 0)::BIGINT)) AS i
@@ -367,7 +396,7 @@ resolved AS (
               ELSE {s.standardize(s.rule_split('i.exchange', 'i.symbol', 1))} END AS base,
          CASE WHEN i.exchange IN ('binance', 'binance_jersey', 'binance_us', 'hitbtc') THEN c.quote
               ELSE {s.standardize(s.rule_split('i.exchange', 'i.symbol', 2))} END AS quote,
-         i.price, i.quantity, i.received_at
+         i.price, i.quantity, i.side, i.received_at
   FROM items i LEFT JOIN catalog c ON c.exchange = i.exchange AND c.symbol = i.symbol),
 decoded AS (
   SELECT *, CASE WHEN base IS NULL OR quote IS NULL THEN 'unknown_symbol'
@@ -401,6 +430,14 @@ seen AS (SELECT DISTINCT exchange, symbol FROM items
 SELECT exchange, symbol, {s.standardize(s.rule_split('exchange', 'symbol', 1))} AS base,
        {s.standardize(s.rule_split('exchange', 'symbol', 2))} AS quote
 FROM seen""",
+        "BUY_SELL_PRESSURE_SQL": f"""WITH {decoded},
+sums AS (
+  SELECT make_timestamp(epoch_us(time) - (epoch_us(time) % 60000000)) AS start, base, quote, exchange,
+         coalesce(sum(quantity) FILTER (side = 'buy'), 0) AS buy_volume,
+         coalesce(sum(quantity) FILTER (side = 'sell'), 0) AS sell_volume,
+         coalesce(sum(quantity) FILTER (side IS NULL), 0) AS unknown_volume
+  FROM decoded WHERE reason IS NULL GROUP BY ALL)
+SELECT *, CASE WHEN buy_volume + sell_volume <> 0 THEN buy_volume / (buy_volume + sell_volume) END AS buy_share FROM sums""",
         "SYMBOL_LIST_DRIFT_SQL": f"""WITH {decoded},
 traded AS (SELECT exchange, symbol, count(*) AS trades, max(time) AS last_trade FROM items WHERE symbol <> '' GROUP BY ALL)
 SELECT exchange, symbol, c.base IS NOT NULL AS listed, coalesce(trades, 0) AS trades, last_trade
@@ -427,6 +464,7 @@ DECODE_KRAKEN_SQL = _SQL["DECODE_KRAKEN_SQL"]
 FEED_REJECTS_SQL = _SQL["FEED_REJECTS_SQL"]
 RESOLVE_SYMBOLS_SQL = _SQL["RESOLVE_SYMBOLS_SQL"]
 SPLIT_SYMBOLS_SQL = _SQL["SPLIT_SYMBOLS_SQL"]
+BUY_SELL_PRESSURE_SQL = _SQL["BUY_SELL_PRESSURE_SQL"]
 SYMBOL_LIST_DRIFT_SQL = _SQL["SYMBOL_LIST_DRIFT_SQL"]
 SUBSCRIBED_TRADES_SQL = _SQL["SUBSCRIBED_TRADES_SQL"]
 FEED_GAPS_SQL = _SQL["FEED_GAPS_SQL"]

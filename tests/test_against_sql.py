@@ -86,6 +86,7 @@ CASES = [
     ("feed_rejects", jobs.feed_rejects, feeds.FEED_REJECTS_SQL, ["msg_id", "item"]),
     ("resolve_symbols", q.resolve_symbols, feeds.RESOLVE_SYMBOLS_SQL, ["exchange", "symbol"]),
     ("split_symbols", q.split_symbols, feeds.SPLIT_SYMBOLS_SQL, ["exchange", "symbol"]),
+    ("buy_sell_pressure", q.buy_sell_pressure, feeds.BUY_SELL_PRESSURE_SQL, ["start", "base", "quote", "exchange"]),
     ("symbol_list_drift", q.symbol_list_drift, feeds.SYMBOL_LIST_DRIFT_SQL, ["exchange", "symbol"]),
     ("subscribed_trades", q.subscribed_trades, feeds.SUBSCRIBED_TRADES_SQL, ["msg_id", "item"]),
     ("feed_gaps", q.feed_gaps, feeds.FEED_GAPS_SQL, ["exchange", "gap_start"]),
