@@ -1,84 +1,153 @@
-"""Passages of whole lines that repeat across documents, found by winnowing."""
+"""Passages that repeat across documents, found by fingerprints of short runs of words."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marketspread.llm.staging import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = "\x20\t\n\x0b\f\r"
+# Words in a fingerprint, and how many places there are for each one that is a mark.
+GRAM, EVERY = 8, 10
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once, not again for each element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(SPACE)), r"[\x20\x09-\x0D]+")
+
+
+def _marks(words: Column, min_words: int) -> Column:
+    """Places chosen by the words that stand there."""
+    gram = min(GRAM, min_words)
+    is_mark = lambda k: F.pmod(F.xxhash64(*[F.get(words, k + i) for i in range(min(2, gram))]), F.lit(EVERY)) == 0
+    return F.filter(F.sequence(F.lit(0), F.size(words) - gram), is_mark)
+
+
+def _places(words: Column, min_words: int) -> Column:
+    """Where fingerprints are taken, so that a shared run of `min_words` words has one at the same place in both texts.
+
+    These are all marks, and the places without a mark in the `min_words` less
+    one fingerprint before them.
+    """
+    gram = min(GRAM, min_words)
+    last = F.size(words) - gram
+
+    def fill(marks: Column) -> Column:
+        after = lambda k: F.coalesce(F.get(marks, k - 1), F.lit(-1)) + (min_words - gram + 1)
+        runs = F.transform(F.concat(marks, F.array(last + 1)), lambda mark, k: F.sequence(F.least(after(k), mark), mark))
+        return F.filter(F.flatten(runs), lambda k: k <= last)
+
+    return _let(_marks(words, min_words), fill)
+
+
+def _fingerprints(words: Column, min_words: int) -> Column:
+    gram = min(GRAM, min_words)
+    return F.transform(_places(words, min_words), lambda k: F.struct(k.alias("at"), F.xxhash64(F.slice(words, k + 1, gram)).alias("hash")))
+
+
+def _windows(words: Column, shared: Column, min_words: int) -> Column:
+    """The runs of `min_words` words whose marks all have shared fingerprints: place and hash of the content."""
+    gram = min(GRAM, min_words)
+
+    def between(ends: Column) -> Column:
+        begin = lambda k: F.coalesce(F.get(ends, k - 1), F.lit(-1)) + 1
+        starts = F.flatten(F.transform(ends, lambda end, k: _span(begin(k), end - (min_words - gram + 1))))
+        return F.transform(starts, lambda k: F.struct(k.alias("at"), F.xxhash64(F.slice(words, k + 1, min_words)).alias("content")))
+
+    return _let(F.concat(F.array_except(_marks(words, min_words), shared), F.array(F.size(words) - gram + 1)), between)
+
+
+def _cut(text: Column, starts: Column, min_words: int) -> Column:
+    """The text, each line with a line feed before it, without the `min_words` words from each of the sorted starts.
+
+    Lines left without words go; what is left of a line remains a line.
+    """
+    tail = F.substring(text, F.length(F.rtrim(text, F.lit(SPACE))) + 1, F.length(text))
+    # Each word with the white space before it.
+    parts = F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), F.lit(0))
+
+    def passages(s: Column) -> Column:
+        """First word of each passage, and the word after it."""
+        begins = F.filter(s, lambda x, k: F.coalesce(x > F.get(s, k - 1) + min_words, F.lit(True)))
+        ends = F.filter(s, lambda x, k: F.coalesce(F.get(s, k + 1) > x + min_words, F.lit(True)))
+        return F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("a"), (b + min_words).alias("b")))
+
+    def join(p: Column, first: Column, end: Column) -> Column:
+        return F.array_join(F.slice(p, first + 1, F.greatest(end - first, F.lit(0))), "")
+
+    def build(p: Column, gone: Column) -> Column:
+        def rest(passage: Column, k: Column) -> Column:
+            a, b = passage["a"], passage["b"]
+            until = F.coalesce(F.get(gone, k + 1)["a"], F.size(p))
+            following = F.get(p, b)
+            head = (
+                F.when(following.contains("\n"), F.regexp_replace(following, r"\A[^\n]*\n", "\n"))
+                .when(join(p, a, b).contains("\n"), F.concat(F.lit("\n"), F.ltrim(following, F.lit(SPACE))))
+                .otherwise(following)
+            )
+            last = F.when(until == F.size(p), F.when(b < F.size(p), tail).otherwise(F.regexp_replace(tail, r"\A[^\n]+", ""))).otherwise("")
+            blank = F.regexp_extract(F.get(p, a), r"(?s)\A(.*)\n", 1)
+            return F.concat(blank, F.coalesce(head, F.lit("")), join(p, b + 1, until), last)
+
+        return F.concat(join(p, F.lit(0), gone[0]["a"]), F.array_join(F.transform(gone, rest), ""))
+
+    return _let(parts, lambda p: _let(_let(starts, passages), lambda gone: build(p, gone)))
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50) -> DataFrame:
-    """Delete runs of lines, of `min_words` words or more, that occurred earlier.
+    """Delete runs of words, of `min_words` words or more, that occurred earlier.
 
-    Lines are compared without regard to the amount of white space.  A window
-    is a line and as many next lines as it takes to reach `min_words` words;
-    its least line hash is a fingerprint.  Two places that share a run of
-    `min_words` words share a whole window, and so a fingerprint.  From the
-    shared fingerprints, matches are extended both ways: every window over
-    such a line, forwards and backwards, is compared by its whole content
-    with its first occurrence, and all lines of later occurrences go.
+    Words are compared without regard to the white space between them, so a
+    passage may begin and end within a line and be wrapped differently.
+    Fingerprints of a few words are taken at places that the words themselves
+    decide, at least one in any `min_words` words.  Runs of that length whose
+    fingerprints are shared are compared by their whole content with its first
+    occurrence, and all words of later occurrences go.
 
     Returns one row per input row: the id, the remaining text, `n_lines`,
-    `n_removed` and `n_removed_words`.  Earlier means a smaller id, then an
-    earlier line; null ids come last.  Blank lines never count as repeated.  A
-    null text stays null, with no lines.  Other columns are ignored.
+    `n_removed` (lines) and `n_removed_words`.  Earlier means a smaller id,
+    then an earlier word; null ids come last.  Lines left without words go with
+    them.  A null text stays null, with no lines.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
-    lines = rows.select("id", "row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.withColumn("words", F.regexp_count("line", F.lit(WORD))).where("words > 0")
-    lines = lines.select(
+    long = rows.where(F.regexp_count("text", F.lit(WORD)) >= min_words)
+
+    prints = long.select("row", F.explode(_let(_words(F.col("text")), lambda w: _fingerprints(w, min_words))).alias("p"))
+    prints = stage(prints.select("row", "p.at", "p.hash"), "fingerprints")
+    repeated = prints.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    shared = prints.join(repeated, "hash").groupBy("row").agg(F.collect_list("at").alias("shared"))
+
+    windows = long.join(shared.hint("merge"), "row").select(
         F.struct(F.col("id").isNull().alias("unnamed"), "id", "row").alias("doc"),
-        "row",
-        "pos",
-        "words",
-        F.xxhash64(F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]+", " "))).alias("hash"),
+        F.explode(_let(_words(F.col("text")), lambda w: _windows(w, F.col("shared"), min_words))).alias("w"),
     )
-    in_order = Window.partitionBy("row").orderBy("pos")
-    lines = lines.withColumn("end", F.sum("words").over(in_order)).withColumn("begin", F.col("end") - F.col("words"))
-    lines = stage(lines.withColumn("total", F.sum("words").over(Window.partitionBy("row"))), "lines")
-
-    ahead = Window.partitionBy("row").orderBy("begin").rangeBetween(0, min_words - 1)
-    behind = Window.partitionBy("row").orderBy("end").rangeBetween(1 - min_words, 0)
-    full_ahead = F.col("total") - F.col("begin") >= min_words
-    full_behind = F.col("end") >= min_words
-
-    chosen = lines.withColumn("least", F.min(F.struct("hash", "pos")).over(ahead)).where(full_ahead)
-    chosen = chosen.select("row", "least.pos", "least.hash").distinct()
-    shared = chosen.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    anchors = stage(chosen.join(shared, "hash").select("row", "pos", F.lit(1).alias("anchor")), "anchors")
-
-    near = lines.join(anchors.select("row").distinct(), "row", "left_semi").join(anchors, ["row", "pos"], "left")
-
-    def over(frame):
-        return F.struct(
-            F.max("anchor").over(frame).alias("anchor"),
-            F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
-            F.min("pos").over(frame).alias("first"),
-            F.max("pos").over(frame).alias("last"),
-        )
-
-    near = near.withColumn("ahead", F.when(full_ahead, over(ahead))).withColumn("behind", F.when(full_behind, over(behind)))
-    windows = near.select("doc", F.explode(F.array_distinct(F.array("ahead", "behind"))).alias("w")).where("w.anchor = 1")
-    windows = stage(windows.select("w.content", F.struct("doc", "w.first").alias("place"), "w.last"), "windows")
-    firsts = windows.groupBy("content").agg(F.min("place").alias("earliest"))
+    windows = stage(windows.select("w.content", F.struct("doc", "w.at").alias("place")), "windows")
+    firsts = windows.groupBy("content").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(firsts, "content").where("place <> earliest")
-    gone = later.select(F.col("place.doc.row").alias("row"), F.explode(F.sequence("place.first", "last")).alias("pos"))
-    gone = gone.groupBy("row").agg(F.collect_set("pos").alias("gone"))
+    gone = later.groupBy(F.col("place.doc.row").alias("row")).agg(F.array_sort(F.collect_list("place.at")).alias("gone"))
 
     found = rows.join(gone.hint("merge"), "row", "left")
-    parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda _, k: ~F.array_contains("gone", k))
-    found = found.withColumn("left", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    lost = F.regexp_count("text", F.lit(WORD)) - F.regexp_count("left", F.lit(WORD))
+    found = found.withColumn("cut", F.when(F.col("gone").isNotNull(), _cut(F.col("text"), F.col("gone"), min_words)))
+    left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.substring("cut", 2, 2**31 - 1))
+    breaks = lambda c: F.regexp_count(c, F.lit("\n"))
+    lost = F.regexp_count("text", F.lit(WORD)) - F.regexp_count("cut", F.lit(WORD))
     return found.select(
         F.col("id").alias(id_column),
-        F.col("left").alias(text_column),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
-        F.when(F.col("gone").isNull(), F.lit(0)).otherwise(lost).cast("long").alias("n_removed_words"),
+        left.alias(text_column),
+        F.coalesce(breaks("text") + 1, F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(breaks("text") + 1 - breaks("cut"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(lost, F.lit(0)).cast("long").alias("n_removed_words"),
     )

@@ -133,6 +133,35 @@ def test_repeated_passages_match_brute_force(documents):
     assert got == brute_passages(rows, 20)
 
 
+def test_repeated_passages_within_lines(documents):
+    """Every run of words that was there before goes, wherever lines begin and end."""
+    least, rng = 20, random.Random(5)
+    passages = [words(k, rng.choice([12, 19, 20, 21, 35, 90])) for k in range(12)] + [["la"] * 45]
+    rows = []
+    for doc in range(60):
+        body = words(1000 + doc, 7)
+        for _ in range(3):
+            body += rng.choice(passages) + words(rng.randrange(10**6), rng.randrange(4))
+        rows.append((doc, "".join(w + rng.choice([" "] * 6 + ["\n", "  ", " \n\n"]) for w in body)))
+    seen, want = set(), {}
+    for doc, text in rows:
+        body, gone = text.split(), set()
+        for k in range(len(body) - least + 1):
+            part = tuple(body[k : k + least])
+            gone.update(range(k, k + least) if part in seen else ())
+            seen.add(part)
+        want[doc] = [w for k, w in enumerate(body) if k not in gone], len(gone)
+    got = drop_repeated_passages(documents(rows), min_words=least).collect()
+    assert {r.doc_id: (r.text.split(), r.n_removed_words) for r in got} == want
+
+
+def test_lines_around_a_repeated_passage(documents):
+    long = sentence(1, 50)
+    rows = [(1, long), (2, f"a b {long} c\nd"), (3, f"e\n{long.replace(' ', chr(10))} f"), (4, f"g\n\n{long}  \nh\n"), (5, f"{long}\n")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_passages(documents(rows)).collect()}
+    assert got == {1: (long, 0), 2: ("a b c\nd", 0), 3: ("e\nf", 49), 4: ("g\n\nh\n", 1), 5: ("", 1)}
+
+
 def test_repeated_passages_of_odd_rows(documents):
     long = sentence(1, 60)
     rows = [(2, long), (1, f"x\n{long}"), (3, None), (4, ""), (None, long), (5, "short line"), (6, "short line")]
