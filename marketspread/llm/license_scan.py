@@ -4,15 +4,34 @@ from __future__ import annotations
 
 import difflib
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The Creative Commons variants by their short names.
+_VARIANTS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 # Licence: notices by which works are put under it.
 TEMPLATES = {
+    f"CC-{short}-4.0": (
+        f"Licensed under CC {short} 4.0.",
+        f"Licensed under CC-{short}-4.0.",
+        f"This work is licensed under the Creative Commons {long} License, version 4.0.",
+        f"This work is licensed under a Creative Commons {long} 4.0 International License.",
+    )
+    for short, long in _VARIANTS.items()
+} | {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -26,11 +45,6 @@ TEMPLATES = {
         "Released under the BSD 3-Clause License.",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     ),
-    "CC-BY-4.0": (
-        "This work is licensed under the Creative Commons Attribution License, version 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
@@ -50,15 +64,17 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
 }
-# A line without any of these is no notice.
-SIGNS = r"(?i)licen[cs]e|redistribut|permission is hereby|copyright holder|free software"
-# Licences whose wording is compared with a candidate, best compressors first.
-COMPARED = 4
+# Of the lines of a notice, at least one has one of these.
+SIGNS = r"(?i)licen[cs]e|redistribut|hereby|copyright|software"
 # Share of a notice's words that must stand in the candidate, in order.
 MIN_SHARE = 0.85
+# Characters that the first two BSD conditions take, at most.
+CONDITIONS = 1000
 
 RESULT = "id long, license string, start long, end long, saved double, same double, missing array<string>, added array<string>"
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
+_NOTICES = [(name, words, Counter(words)) for name, notices in TEMPLATES.items() for words in (_WORD.findall(n.lower()) for n in notices)]
+_LONGEST = max(len(words) for _, words, _ in _NOTICES)
 
 
 def _size(text: bytes, dictionary: bytes | None) -> int:
@@ -66,60 +82,103 @@ def _size(text: bytes, dictionary: bytes | None) -> int:
     return len(zstandard.ZstdCompressor(level=19, write_content_size=False, **data).compress(text))
 
 
-def identify(block: str) -> dict | None:
-    """The licence of a candidate block, how much its wording saves in compression, and what differs; None if it has none.
+def _saved(name: str, block: str) -> float:
+    text = block.lower().encode()
+    return 1 - _size(text, " ".join(TEMPLATES[name]).lower().encode()) / _size(text, None)
+
+
+def identify(lines: list[str], at: int = 0) -> dict | None:
+    """The licence of the notice that line `at` is part of, the lines of the notice, how much the licence's wording saves in compression, and what differs; None if there is none.
 
     Words are compared without regard to case.  Numbers in the notice must all
-    be there, so that versions are not confused.
+    be there, so that versions are not confused.  In several lines, no more
+    other words may stand within a notice than it has itself.
     """
-    text = block.lower().encode()
-    alone = _size(text, None)
-    saved = {name: 1 - _size(text, " ".join(notices).lower().encode()) / alone for name, notices in TEMPLATES.items()}
-    words, best = _WORD.findall(block.lower()), None
-    for name in sorted(saved, key=lambda n: (-saved[n], n))[:COMPARED]:
-        for notice in TEMPLATES[name]:
-            wanted = _WORD.findall(notice.lower())
-            parts = difflib.SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks()
-            there = {k for p in parts for k in range(p.a, p.a + p.size)}
-            missing = [w for k, w in enumerate(wanted) if k not in there]
-            same = len(there) / len(wanted)
-            if same < MIN_SHARE or any(w[0].isdigit() for w in missing):
-                continue
-            used = {k for p in parts for k in range(p.b, p.b + p.size)}
-            added = [words[k] for k in range(min(used), max(used)) if k not in used]
-            rank = (same, len(wanted) - len(added), saved[name])
-            if best is None or rank > best[0]:
-                best = rank, {"license": name, "saved": saved[name], "same": same, "missing": missing, "added": added}
+    found = [(w, k) for k, line in enumerate(lines) for w in _WORD.findall(line.lower())]
+    words, best = [w for w, _ in found], None
+    there = Counter(words)
+    for name, wanted, counts in _NOTICES:
+        if sum(min(n, there[w]) for w, n in counts.items()) < MIN_SHARE * len(wanted):
+            continue
+        parts = [p for p in difflib.SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if p.size]
+        extra = lambda: parts[-1].b + parts[-1].size - parts[0].b - sum(p.size for p in parts)
+        while len(lines) > 1 and len(parts) > 1 and extra() > len(wanted):
+            # A word of the text around the notice, taken for its first or last one.
+            parts.pop(0 if parts[0].size < parts[-1].size else -1)
+        same = sum(p.size for p in parts) / len(wanted)
+        matched = {k for p in parts for k in range(p.a, p.a + p.size)}
+        missing = [w for k, w in enumerate(wanted) if k not in matched]
+        if same < MIN_SHARE or any(w[0].isdigit() for w in missing):
+            continue
+        used = {k for p in parts for k in range(p.b, p.b + p.size)}
+        added = [words[k] for k in range(min(used), max(used)) if k not in used]
+        first, last = found[min(used)][1], found[max(used)][1]
+        if not first <= at <= last:
+            continue
+        saved = _saved(name, "\n".join(lines[first : last + 1]))
+        rank = (same, len(wanted) - len(added), saved)
+        if best is None or rank > best[0]:
+            best = rank, {"license": name, "first": first, "last": last, "saved": saved, "same": same, "missing": missing, "added": added}
     return best and best[1]
 
 
+def _around(lines: list[str], at: int, least: int) -> tuple[int, int]:
+    """The lines of a paragraph around one of them, from `least` on, as far as the longest notice could reach."""
+    ends = []
+    for step, limit in ((-1, least - 1), (1, len(lines))):
+        k, room = at, _LONGEST
+        while k + step != limit and room > 0 and (n := len(_WORD.findall(lines[k + step]))):
+            k, room = k + step, room - n
+        ends.append(k)
+    return ends[0], ends[1]
+
+
+def _notices(text: str, known: dict[str, dict | None]) -> list[dict]:
+    """All notices of a text, each in one line or wrapped over several."""
+    signs, lines, free, hits = re.compile(SIGNS), text.split("\n"), 0, []
+    starts = [0]
+    for line in lines:
+        starts.append(starts[-1] + len(line) + 1)
+    for at, line in enumerate(lines):
+        if at < free or not signs.search(line):
+            continue
+        if line not in known:
+            if len(known) > 10_000:
+                known.clear()
+            known[line] = identify([line])
+        begin, end = _around(lines, at, free)
+        alone, wrapped = known[line], identify(lines[begin : end + 1], at - begin) if end > begin else None
+        if wrapped and wrapped["first"] < wrapped["last"]:
+            hit, first, last = wrapped, begin + wrapped["first"], begin + wrapped["last"]
+        else:
+            hit, first, last = alone, at, at
+        if hit:
+            free = last + 1
+            hits.append({**hit, "start": starts[first], "end": starts[last + 1] - 1})
+    for hit, after in pairwise(hits):
+        # Both BSD licences begin alike; the third condition tells them apart.
+        begin = text[hit["start"] : hit["end"]]
+        if (hit["license"], after["license"]) == ("BSD-2-Clause", "BSD-3-Clause") and "Redistribution" in begin and after["start"] - hit["end"] < CONDITIONS:
+            hit |= {"license": "BSD-3-Clause", "saved": _saved("BSD-3-Clause", begin)}
+    return hits
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    signs = re.compile(SIGNS)
     known: dict[str, dict | None] = {}
     types = pa.schema(
         [("id", pa.int64()), ("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("saved", pa.float64()), ("same", pa.float64())]
         + [(n, pa.list_(pa.string())) for n in ("missing", "added")]
     )
     for batch in batches:
-        found = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            at = 0
-            for line in text.split("\n"):
-                if signs.search(line):
-                    if len(known) > 10_000:
-                        known.clear()
-                    if line not in known:
-                        known[line] = identify(line)
-                    if known[line]:
-                        found.append({"id": doc, "start": at, "end": at + len(line), **known[line]})
-                at += len(line) + 1
+        rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+        found = [{"id": doc, **{k: v for k, v in hit.items() if k not in ("first", "last")}} for doc, text in rows for hit in _notices(text, known)]
         yield pa.RecordBatch.from_pylist(found, types)
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per line that puts a document under a known licence.
+    """One row per notice that puts a document under a known licence, in one line or wrapped over several.
 
-    Returns the id, `license`, the line's place (`start`, `end`; code points),
+    Returns the id, `license`, the place of its lines (`start`, `end`; code points),
     `saved` (the part of its compressed size that the licence's wording saves),
     `same` (the part of the notice's words found in order), and the words
     `missing` and `added`.  Null and empty texts, and texts without a notice,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 import zlib
 
 from marketspread.llm import license_scan, toxicity
@@ -152,3 +153,31 @@ def test_licenses(documents):
     assert {d: r.license for d, r in found.items()} == {k: n for k, (n, _) in enumerate(notices)} | {103: "GPL-3.0"}
     texts = dict(rows)
     assert all(texts[k][found[k].start : found[k].end] == notice for k, (_, notice) in enumerate(notices))
+
+
+def test_wrapped_and_short_licenses(documents):
+    notices = [(name, notice) for name, group in license_scan.TEMPLATES.items() for notice in group]
+    rows, want = [], {}
+    for k, (name, notice) in enumerate(notices):
+        for width, mark in ((30, "# "), (72, " * ")):
+            doc, block = len(rows), "\n".join(mark + line for line in textwrap.wrap(notice, width, break_on_hyphens=False))
+            rows.append((doc, f"{sentence(k, 20)}\n{block}\n{sentence(-k, 5)}"))
+            want[doc] = [(name, block)]
+    rows.append((1000, "Licensed under CC BY-NC 4.0.\nReleased under the MIT License."))
+    want[1000] = list(zip(["CC-BY-NC-4.0", "MIT"], rows[-1][1].split("\n"), strict=True))
+    # A notice with a word changed, next to an exact one.
+    rows.append((1001, "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and related documentation files, to deal in the Software\nwithout restriction.\nLicensed under CC BY 4.0."))
+    want[1001] = list(zip(["MIT", "CC-BY-4.0"], rows[-1][1].rsplit("\n", 1), strict=True))
+    first, third = license_scan.TEMPLATES["BSD-2-Clause"][1], license_scan.TEMPLATES["BSD-3-Clause"][1]
+    rows.append((1002, f"{first}\n\n1. {sentence(1, 20)}\n\n3. {third}"))
+    want[1002] = [("BSD-3-Clause", first), ("BSD-3-Clause", f"3. {third}")]
+    texts, got = dict(rows), {doc: [] for doc, _ in rows}
+    for r in license_scan.find_licenses(documents(rows)).orderBy("doc_id", "start").collect():
+        got[r.doc_id].append((r.license, texts[r.doc_id][r.start : r.end]))
+    assert got == want
+
+
+def test_short_notice_in_a_long_line():
+    """Wording that compresses well does not keep the right licence from being compared."""
+    other = "this work is licensed under the public license version, free software foundation, redistribute and modify the terms of the license"
+    assert license_scan.identify([f"{other} {other}. Released under the BSD 2-Clause License."])["license"] == "BSD-2-Clause"
