@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from marketspread.llm.components import connected_components
 from marketspread.llm.shingles import WordHasher, shingle_sets, text_chunks
-from marketspread.llm.signatures import band_keys, super_minhash
+from marketspread.llm.signatures import SLOTS, band_keys, super_minhash
 from marketspread.llm.staging import stage
 
-# Slots per band.  With 25 bands of 5 a pair at similarity 0.85 shares no band once in a million.
-BAND_ROWS = 5
+# How often a pair that is just similar enough may share no band.
+MISSED = 1e-6
 # Members compared with each other at once, where a bucket has more than one group left.
 BLOCK = 256
 HUB_ROUNDS = 3
@@ -26,7 +26,12 @@ def _digest(hashes: np.ndarray) -> bytes:
     return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
-def _signer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _band_rows(percent: int) -> int:
+    """Slots per band: as many as `MISSED` allows at this similarity."""
+    return max(r for r in range(1, SLOTS + 1) if r == 1 or (1 - (percent / 100) ** r) ** (SLOTS // r) <= MISSED)
+
+
+def _signer(width: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(id, text) -> (id, number of shingles, digest of the set, band keys)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +40,7 @@ def _signer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             for first, data, offsets in text_chunks(batch.column(1)):
                 hashes, bounds = shingle_sets(hasher, data, offsets, width)
                 sizes = np.diff(bounds)
-                keys = band_keys(super_minhash(hashes, bounds), BAND_ROWS)
+                keys = band_keys(super_minhash(hashes, bounds), rows)
                 digests = [_digest(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 flat = pa.array(keys.reshape(-1).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
@@ -191,7 +196,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     linked row has an id.  Other columns are ignored.
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = stage(source.mapInArrow(_signer(words), "id long, n_shingles long, digest binary, bands array<long>"), "signed")
+    signed = stage(source.mapInArrow(_signer(words, _band_rows(percent)), "id long, n_shingles long, digest binary, bands array<long>"), "signed")
     nodes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
     nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 
+from corpus_pipeline import remove_near_copies
 from marketspread.llm.exact_dedup import deduplicate, new_index
 from marketspread.llm.line_dedup import drop_repeated_passages
 from marketspread.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -53,6 +54,16 @@ def test_near_duplicates_match_brute_force(documents):
     assert got == brute_components(rows)
 
 
+def test_corpus_keeps_no_copies_at_four_fifths(spark, documents):
+    rows = []
+    for k in range(30):
+        # 100 shingles each; 90 in common are 0.82 of all, 86 are 0.75.
+        same = words(k, 104)
+        rows += [(3 * k, " ".join(same)), (3 * k + 1, " ".join(same[:94] + words(1000 + k, 10))), (3 * k + 2, " ".join(words(2000 + k, 14) + same[14:]))]
+    kept = {r.doc_id for r in remove_near_copies(spark, documents(rows), "").collect()}
+    assert kept == {d for d, (_, least) in brute_components(rows, 80).items() if d == least} and not any(d % 3 == 1 for d in kept)
+
+
 def test_near_duplicates_in_a_bucket_without_a_common_hub(documents, monkeypatch):
     # A chain: each text is close to the next one only, so that no hub links them all.
     monkeypatch.setattr("marketspread.llm.near_dedup.BLOCK", 4)
