@@ -161,14 +161,18 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for batch in batches:
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            counts[toxic].update(w for w in set(words_of((text or "").lower())) if len(w) >= min(STEM_LENGTHS))
+            counts[toxic].update(set(words_of((text or "").lower())) - {""})
     words = list(counts[0].keys() | counts[1].keys())
     columns = [pa.array(words, pa.string()), *[pa.array([counts[k][w] for w in words], pa.int64()) for k in (1, 0)]]
     yield pa.RecordBatch.from_arrays(columns, ["word", "toxic", "other"])
 
 
 def _learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Words, and beginnings of many different words, that mark toxic texts."""
+    """Words, and beginnings of many different words, that mark toxic texts.
+
+    The words include the forms that begin with a stem, since only whole words
+    are matched with an edit.
+    """
     counts = sample.mapInArrow(_word_counts, "word string, toxic long, other long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     typical = (F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") >= MIN_SHARE * (F.col("toxic") + F.col("other")))
     stems = counts.select("*", F.explode(F.array(*map(F.lit, STEM_LENGTHS))).alias("length")).where(F.length("word") > F.col("length"))
@@ -180,8 +184,11 @@ def _learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     words = [r.word for r in counts.where(typical).orderBy(*best).limit(MAX_TERMS).collect()]
     covered = set(stems)
     shortest = [s for s in stems if not any(s[:k] in covered for k in range(min(STEM_LENGTHS), len(s)))]
-    covered = set(shortest)
-    return [w for w in words if not any(w[:k] in covered for k in STEM_LENGTHS)], shortest
+    begins = F.lit(False)
+    for length in STEM_LENGTHS:
+        begins |= F.expr(f"left(word, {length})").isin([x for x in shortest if len(x) == length])
+    forms = [r.word for r in counts.where(begins & (F.col("toxic") > 0)).orderBy(*best).limit(MAX_TERMS).collect()]
+    return sorted({*words, *forms}), shortest
 
 
 def _close_words(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -145,6 +145,17 @@ def test_toxicity_on_held_out_rows(spark, documents):
     assert toxicity.score(docs, empty).where("score >= 0.5").isEmpty()
 
 
+def test_misspelt_stems_and_short_words(spark, documents):
+    # Fruit stands for abuse; the texts are made up for the test.
+    forms = ["banana", "bananas", "bananaish", "bananahead", "bananaless", "bananaful"]
+    rows = [(k, f"{sentence(k, 20)} {forms[k % 6] + ' fig' if k % 2 else ''} {forms[k // 2 % 6] if k % 2 else ''}") for k in range(200)]
+    model = toxicity.train(documents(rows), spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int"))
+    match = toxicity.Lexicon(model.words, model.stems).match
+    assert model.stems and match("bananarama") == "exact"
+    assert match("bannana") == match("bnanahead") == "close"
+    assert match("fig") == "exact" and match("fog") is None
+
+
 def test_licenses(documents):
     notices = [(name, notice) for name, group in license_scan.TEMPLATES.items() for notice in group]
     rows = [(k, f"{sentence(k, 20)}\n{notice}\n{sentence(-k, 5)}") for k, (_, notice) in enumerate(notices)]
