@@ -62,6 +62,14 @@ def test_account_numbers_and_redaction(documents):
     assert clean == {1: "Konto <iban>, mail <email>.", 2: rows[1][1], 3: None, 4: "none"}
 
 
+def test_account_numbers_before_capitals_and_numbers(documents):
+    # The account numbers are the standard's published examples.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    rows = [(k, f"IBAN: {n} {after}") for k, n in enumerate(numbers) for after in ("BIC: COBADEFFXXX", "2024 EUR", "")]
+    for r in find_personal_data(documents(rows)).collect():
+        assert [r.text[s.start : s.end] for s in r.personal_data if s.kind == "iban"] == [numbers[r.doc_id]], r.text
+
+
 def brute_hits(text, items, width=10):
     find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m.group().lower(), t or ""))
     text, hit, names = find(text), set(), set()
