@@ -198,5 +198,7 @@ def test_wrapped_and_short_licenses(documents):
 
 def test_short_notice_in_a_long_line():
     """Wording that compresses well does not keep the right licence from being compared."""
-    other = "this work is licensed under the public license version, free software foundation, redistribute and modify the terms of the license"
-    assert license_scan.identify([f"{other} {other}. Released under the BSD 2-Clause License."])["license"] == "BSD-2-Clause"
+    longest = {name: max(notices, key=len).split() for name, notices in license_scan.TEMPLATES.items()}
+    other = " ".join(" ".join(longest[name][: len(longest[name]) * 3 // 4]) for name in ("Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT"))
+    line = f"{other}. This work is licensed under the GNU Lesser General Public License, version 3."
+    assert license_scan.identify([line])["license"] == "LGPL-3.0"
