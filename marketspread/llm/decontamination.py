@@ -8,10 +8,13 @@ from collections.abc import Callable, Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspread.llm.filtering import keep_rows
+
 # Bytes that belong to words, after A-Z became a-z: digits, a-z and all beyond ASCII.
 _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -95,6 +98,14 @@ def _scanner(blocks: list[Broadcast], width: int) -> Callable[[Iterator[pa.Recor
     return scan
 
 
+def _blocks(benchmark: DataFrame) -> list[Broadcast]:
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    count = -(-size // BLOCK_CHARS) or 1
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(count))
+    return [benchmark.sparkSession.sparkContext.broadcast(tuple(map(tuple, items.where(part == k).collect()))) for k in range(count)]
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", width: int = 10) -> DataFrame:
     """Which words of each document lie in a window of `width` consecutive words of a benchmark item.
 
@@ -110,14 +121,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     and empty texts have no words and no hits; an item without words has no
     windows, and one without an id marks words but is not named.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = -(-size // BLOCK_CHARS) or 1
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(count))
-    blocks = [spark.sparkContext.broadcast(tuple(map(tuple, items.where(part == k).collect()))) for k in range(count)]
     source = docs.select(F.col(id_column).cast("long").alias("id"), "text")
-    return source.mapInArrow(_scanner(blocks, width), RESULT).withColumnRenamed("id", id_column)
+    return source.mapInArrow(_scanner(_blocks(benchmark), width), RESULT).withColumnRenamed("id", id_column)
 
 
 def hit_digests(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -133,8 +138,12 @@ def hit_digests(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", width: int = 10) -> DataFrame:
-    """The documents without those that hold a benchmark passage; a row without an id stays."""
-    found = find_benchmark_passages(docs, benchmark, id_column, width)
-    gone = found.where("n_hit > 0").select(F.col(id_column).alias("_gone")).distinct()
-    return docs.join(gone.hint("merge"), docs[id_column] == F.col("_gone"), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+    """The documents without those that hold a benchmark passage, all columns as they were."""
+    blocks = _blocks(benchmark)
+
+    def judge() -> Callable[[pa.Array], pa.Array]:
+        scan = _scanner(blocks, width)
+        return lambda texts: pc.equal(next(scan(iter([pa.RecordBatch.from_arrays([texts, texts], ["id", "text"])]))).column(2), 0)
+
+    return keep_rows(docs, judge)

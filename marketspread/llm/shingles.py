@@ -13,7 +13,7 @@ _FOLD[65:91] += 32
 _FOLD[9:14] = 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 # Powers of the odd base and of its inverse modulo 2**64, long enough for one chunk.
 _MASK = (1 << 64) - 1
 
@@ -62,10 +62,10 @@ class WordHasher:
 
 
 def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a string column into runs of rows of about a megabyte of UTF-8.
+    """Split a string column into runs of rows of about a quarter of a megabyte of UTF-8.
 
     Yields (first row, bytes, offsets of the rows in these bytes); a null text
-    has no bytes.  A text over a megabyte is a run of its own, never cut.
+    has no bytes.  A longer text is a run of its own, never cut.
     """
     column = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]

@@ -12,18 +12,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketspread.llm.filtering import keep_rows
+
 # Labelled rows that the lexicon and the weights are learned from, at most.
 SAMPLE_ROWS = 12_000
 # A lexicon entry is in this many toxic texts and in nearly no others; a stem also begins so many words.
 MIN_TEXTS, MIN_SHARE, STEM_WORDS = 5, 0.9, 4
 STEM_LENGTHS = range(4, 9)
-MAX_TERMS = 5_000
 # Words of at least this length may be one edit away from an entry.
 FUZZY_LENGTH = 5
 # Words before a hit that make it a report of what someone said, and how far back they count.
 REPORTING = {"said", "says", "wrote", "called", "quote", "quoted", "dit", "écrit", "appelé", "sagte", "schrieb", "nannte", "dijo", "escribió", "llamó"}
 REACH = 6
-QUOTES = re.compile("[\"“”«»„]")
+MARKS = "\"“”«»„"
+QUOTES = re.compile(f"[{MARKS}]")
 
 _ASCII_BREAKS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _WORD = re.compile("[0-9a-z\x80-\U0010ffff]+")
@@ -137,6 +139,7 @@ class Scorer:
         if not hits:
             return 0.0, 0.0, 0.0
         found, quoted, before, marks, at = Counter(), 0, [], 0, 0
+        last = max(map(text.rfind, MARKS))
         for word in _WORD.finditer(text):
             kind = hits.get(word.group())
             if kind:
@@ -144,7 +147,7 @@ class Scorer:
                 at = word.start()
                 found[kind] += 1
                 # Within an open quotation mark that is closed later, or after a reporting word.
-                quoted += marks % 2 == 1 and bool(QUOTES.search(text, word.end())) or bool(REPORTING.intersection(before))
+                quoted += marks % 2 == 1 and last >= word.end() or bool(REPORTING.intersection(before))
             before = [*before[1 - REACH :], word.group()]
         return float(np.log1p(found["exact"])), float(np.log1p(found["close"])), quoted / found.total()
 
@@ -171,7 +174,7 @@ def _learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     """Words, and beginnings of many different words, that mark toxic texts.
 
     The words include the forms that begin with a stem, since only whole words
-    are matched with an edit.
+    are matched with an edit.  All stand in the sample, whose size is bounded.
     """
     counts = sample.mapInArrow(_word_counts, "word string, toxic long, other long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     typical = (F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") >= MIN_SHARE * (F.col("toxic") + F.col("other")))
@@ -179,16 +182,15 @@ def _learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     stems = stems.groupBy(F.expr("left(word, length)").alias("word")).agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.sum((F.col("toxic") > 0).cast("int")).alias("words")
     )
-    best = [F.desc("toxic"), F.asc("word")]
-    stems = [r.word for r in stems.where(typical & (F.col("words") >= STEM_WORDS)).orderBy(*best).limit(MAX_TERMS).collect()]
-    words = [r.word for r in counts.where(typical).orderBy(*best).limit(MAX_TERMS).collect()]
+    stems = [r.word for r in stems.where(typical & (F.col("words") >= STEM_WORDS)).collect()]
+    words = [r.word for r in counts.where(typical).collect()]
     covered = set(stems)
     shortest = [s for s in stems if not any(s[:k] in covered for k in range(min(STEM_LENGTHS), len(s)))]
     begins = F.lit(False)
     for length in STEM_LENGTHS:
         begins |= F.expr(f"left(word, {length})").isin([x for x in shortest if len(x) == length])
-    forms = [r.word for r in counts.where(begins & (F.col("toxic") > 0)).orderBy(*best).limit(MAX_TERMS).collect()]
-    return sorted({*words, *forms}), shortest
+    forms = [r.word for r in counts.where(begins & (F.col("toxic") > 0)).collect()]
+    return sorted({*words, *forms}), sorted(shortest)
 
 
 def _close_words(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -265,7 +267,11 @@ def held_out(id_column: str = "doc_id", folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds == 0, F.lit(False))
 
 
-def drop_toxic(docs: DataFrame, model: Model, id_column: str = "doc_id", threshold: float = 0.5) -> DataFrame:
-    """The documents that score below `threshold`; a row without an id stays."""
-    gone = score(docs, model, id_column).where(F.col("score") >= threshold).select(F.col(id_column).alias("_gone")).distinct()
-    return docs.join(gone.hint("merge"), docs[id_column] == F.col("_gone"), "left_anti")
+def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The documents that score below `threshold`, all columns as they were."""
+
+    def judge() -> Callable[[pa.Array], list[bool]]:
+        scorer = Scorer(model)
+        return lambda texts: [scorer.score(t) < threshold for t in texts.to_pylist()]
+
+    return keep_rows(docs, judge)

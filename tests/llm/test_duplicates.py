@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from corpus_pipeline import remove_near_copies
 from marketspread.llm.exact_dedup import deduplicate, new_index
@@ -64,21 +65,34 @@ def test_corpus_keeps_no_copies_at_four_fifths(spark, documents):
     assert kept == {d for d, (_, least) in brute_components(rows, 80).items() if d == least} and not any(d % 3 == 1 for d in kept)
 
 
-def test_near_duplicates_in_a_bucket_without_a_common_hub(documents, monkeypatch):
+@pytest.mark.parametrize("block", [700, 100_000])
+def test_near_duplicates_in_a_bucket_without_a_common_hub(documents, monkeypatch, block):
     # A chain: each text is close to the next one only, so that no hub links them all.
-    monkeypatch.setattr("marketspread.llm.near_dedup.BLOCK", 4)
-    monkeypatch.setattr("marketspread.llm.near_dedup.HUB_ROUNDS", 1)
+    monkeypatch.setattr("marketspread.llm.near_dedup.BLOCK_SHINGLES", block)
     base = words(5, 400)
     rows = [(k, " ".join(base[5 * k : 5 * k + 200])) for k in range(30)]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(rows)).collect()}
     assert got == brute_components(rows)
 
 
+def test_near_duplicates_in_a_large_bucket_of_several_groups(documents):
+    # Copies of one text with up to 12 edits each: some are linked, others too far from all.
+    rng, base = random.Random(7), words(7, 150)
+    edited = lambda text, n: [rng.choice("abc") * 9 + str(rng.random()) if k in places else w for places in [rng.sample(range(len(text)), n)] for k, w in enumerate(text)]
+    second = edited(base, 6)
+    rows = [(k, " ".join(edited(rng.choice([base, base, second]), rng.randrange(12)))) for k in range(300)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(rows)).collect()}
+    want = brute_components(rows)
+    assert got == want and 20 < len({c for _, c in want.values()}) < 280
+
+
 def test_near_duplicates_of_odd_rows(spark, documents):
     odd = documents([(None, None), (None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (5, None), (6, "A b c  d e f")])
     got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(odd).collect()}
     assert got == {(None, None, True), (None, 4, False), (4, 4, True), (5, 5, True), (6, 4, False)}
-    assert drop_near_duplicates(odd).where("doc_id = 6").isEmpty()
+    assert [(r.doc_id, (r.text or "").lower().split()) for r in drop_near_duplicates(odd).orderBy("doc_id").collect()] == [(None, []), (4, list("abcdef")), (5, [])]
+    clashing = odd.selectExpr("*", "1 AS row", "2 AS doc", "3 AS id", "4 AS node")
+    assert drop_near_duplicates(clashing).columns == clashing.columns and drop_near_duplicates(clashing).count() == 3
     assert near_duplicates(odd.limit(0)).count() == 0
 
 
