@@ -148,7 +148,10 @@ def test_toxicity_on_held_out_rows(spark, documents):
     assert scorer.score("you bananna, you cabage") > scorer.score("you person") and scorer.score(None) == scorer.score("") < 0.5
     assert scorer.score('she said "banana" to me') < scorer.score("you are a banana")
     odd = documents([(None, "banana"), (1, None), (1, "")])
-    assert toxicity.score(odd, model).count() == 3 and toxicity.drop_toxic(odd, model).count() == 3
+    assert toxicity.score(odd, model).count() == 3
+    # A toxic row goes even without an id, and takes no harmless row of the same id with it.
+    mixed = documents([(None, "banana"), (1, "turnip"), (1, None), (1, "")])
+    assert [(r.doc_id, r.text or "") for r in toxicity.drop_toxic(mixed, model).collect()] == [(1, ""), (1, "")]
     empty = toxicity.train(docs, labels.limit(0))
     assert toxicity.score(docs, empty).where("score >= 0.5").isEmpty()
 
