@@ -167,7 +167,9 @@ def _groups(members: DataFrame, weights: DataFrame, sets: DataFrame, percent: in
     so that no link between different groups is lost.
     """
     hubs = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
-    pairs = members.join(hubs, "key").where("hub <> node").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+    # Buckets with the same hub are mostly bands of the same texts, and become one.
+    members = stage(members.join(hubs, "key").select(F.col("hub").alias("key"), "node").distinct(), "hubs")
+    pairs = members.where("key <> node").select(F.least("key", "node").alias("a"), F.greatest("key", "node").alias("b")).distinct()
     left, right = (sets.select(F.col("node").alias(end), F.col("hashes").alias(name)) for end, name in (("a", "left"), ("b", "right")))
     links = pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(_verifier(percent), "a long, b long")
     stars = connected_components(links)
