@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspread.llm import mixing, toxicity
+from marketspread.llm import mixing, ranked_search, toxicity, web_archive
 from marketspread.llm.decontamination import find_benchmark_passages, hit_digests
 from marketspread.llm.exact_dedup import deduplicate, new_index
 from marketspread.llm.license_scan import find_licenses
@@ -82,3 +82,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with what differs from the licence's own wording."""
     return find_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for every benchmark item, from a freshly written index of all documents."""
+    path = staged_path(spark, "index")
+    ranked_search.write_index(spark.read.parquet(f"{folder}/documents.parquet"), path)
+    return ranked_search.search(spark, path, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """How every page is stored in freshly written web archives, read back from them."""
+    path = staged_path(spark, "archives")
+    web_archive.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    return web_archive.read_written(spark, path, payloads=False).select(
+        web_archive.page_number(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        web_archive.page_number(F.col("refers_to")).alias("refers_to"),
+        "error",
+    )

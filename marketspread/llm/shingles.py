@@ -38,8 +38,9 @@ class WordHasher:
     equal words have equal hashes wherever they stand.
     """
 
-    def __init__(self) -> None:
-        self.size = 0
+    def __init__(self, fold: np.ndarray = _FOLD) -> None:
+        """`fold` gives each byte the one it counts as; those that count as a space part words."""
+        self.fold, self.size = fold, 0
 
     def _grow(self, n: int) -> None:
         if n > self.size:
@@ -50,7 +51,7 @@ class WordHasher:
     def words(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start of each word, hash of each word)."""
         self._grow(len(data) + 1)
-        folded = _FOLD[data]
+        folded = self.fold[data]
         inside = np.empty(len(data) + 2, dtype=np.int8)
         inside[0] = inside[-1] = 0
         np.not_equal(folded, 32, out=inside[1:-1].view(bool))
@@ -78,6 +79,17 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
+def row_words(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of each word, first word of each row, number of its words)."""
+    rows = len(offsets) - 1
+    # A separator before each row keeps the last word of one row from joining the next row's first.
+    spaced = np.full(len(data) + rows, 32, dtype=np.uint8)
+    spaced[np.arange(len(data)) + np.repeat(np.arange(1, rows + 1), np.diff(offsets))] = data
+    starts, words = hasher.words(spaced)
+    first = np.searchsorted(starts, offsets[:-1] + np.arange(rows))
+    return words, first, np.diff(np.append(first, len(starts)))
+
+
 def shingle_sets(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct `width`-word shingles of each row: (hashes sorted within rows, offsets of the rows).
 
@@ -85,13 +97,7 @@ def shingle_sets(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray, widt
     without words has none.
     """
     rows = len(offsets) - 1
-    # A separator before each row keeps the last word of one row from joining the next row's first.
-    spaced = np.full(len(data) + rows, 32, dtype=np.uint8)
-    lengths = np.diff(offsets)
-    spaced[np.arange(len(data)) + np.repeat(np.arange(1, rows + 1), lengths)] = data
-    starts, words = hasher.words(spaced)
-    first = np.searchsorted(starts, offsets[:-1] + np.arange(rows))
-    counts = np.diff(np.append(first, len(starts)))
+    words, first, counts = row_words(hasher, data, offsets)
     shingles = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     row = np.repeat(np.arange(rows), shingles)
     at = np.arange(len(row)) - np.repeat(np.cumsum(shingles) - shingles, shingles) + first[row]
