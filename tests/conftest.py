@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import tempfile
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marketspread.session import build_session
 
-RAW = ["trade_records", "average_records", "feed_messages", "symbol_files", "watchlist"]
 
 
 def data_dir(name: str) -> str:
@@ -34,10 +34,9 @@ def spark():
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(glob.glob(os.path.join(base_dir, "*.parquet"))):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
