@@ -70,8 +70,9 @@ def _record(page: int | None, url: str | None, payload: bytes, original: int | N
 
 def _dictionary(pages: DataFrame, date: str) -> bytes:
     """Trained on records of a fixed sample of pages; empty if there are too few."""
-    short = pages.where(F.length("html").between(1, SAMPLE_CHARS)).select("page", "url", "html")
-    sample = short.orderBy(F.xxhash64("html", "url", "page")).limit(SAMPLE_PAGES).collect()
+    short = pages.where(F.length("html").between(1, SAMPLE_CHARS)).withColumn("mark", F.xxhash64("html", "url", "page"))
+    marks = short.select("mark").distinct().orderBy("mark").limit(SAMPLE_PAGES)
+    sample = short.join(F.broadcast(marks), "mark").dropDuplicates(["mark"]).collect()  # at most SAMPLE_PAGES marks
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [_record(r.page, r.url, r.html.encode(), None, date) for r in sample]).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few or too small samples for a dictionary
