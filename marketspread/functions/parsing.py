@@ -24,10 +24,10 @@ JAVA_SPECIAL_PATTERN = r"^(NaN|[+-]?Infinity)$"
 
 RECORD_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?([+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2})?$"
 )
 AVERAGE_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 )
 ISO_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"

@@ -11,13 +11,16 @@ spread that became a tie, or a reject that can now be read, does not linger.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketspread.operators.spreads import computed_spreads
 from marketspread.plans import queries as q
-from marketspread.schemas import AVERAGE_KEY, AVERAGES, NORMALIZED_TRADES, SPREAD_KEY, SPREADS, TRADES
+from marketspread.schemas import AVERAGE_KEY, AVERAGES, NORMALIZED_TRADES, SPREAD_KEY, SPREADS, TOPIC_RECORDS, TRADES
 from marketspread.session import checkpoint_root
 from marketspread.sources import feeds, topics
 from marketspread.sources.batch_tables import KeyedTable
@@ -41,13 +44,7 @@ RECORD_QUARANTINE = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
 ])
-TRADE_TOPIC = T.StructType([
-    T.StructField("msg_id", T.LongType()),
-    T.StructField("item", T.IntegerType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
-AVERAGE_TOPIC = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+RECOVERED_TRADES = T.StructType([*NORMALIZED_TRADES.fields, T.StructField("trade_id", T.LongType())])
 
 TABLES = {
     "trades": (TRADES, TRADE_KEY),
@@ -56,8 +53,7 @@ TABLES = {
     "feed_trades": (NORMALIZED_TRADES, MESSAGE_KEY),
     "feed_quarantine": (QUARANTINE, MESSAGE_KEY),
     "record_quarantine": (RECORD_QUARANTINE, ["topic", "partition", "offset"]),
-    "trade_topic": (TRADE_TOPIC, MESSAGE_KEY),
-    "average_topic": (AVERAGE_TOPIC, ["key"]),
+    "recovered_trades": (RECOVERED_TRADES, ["exchange", "symbol", "trade_id"]),
 }
 
 
@@ -73,7 +69,7 @@ def table(spark: SparkSession, root: str, name: str) -> KeyedTable:
 
 def _upserted(spark: SparkSession, root: str | None, name: str, rows: DataFrame) -> DataFrame:
     target = table(spark, root or new_root(spark), name)
-    target.write(rows)
+    target.upsert(rows)
     return target.read()
 
 
@@ -140,11 +136,52 @@ def topic_record_rejects(spark: SparkSession, base_dir: str, root: str | None =
     return _upserted(spark, root, "record_quarantine", rejects).select("topic", "partition", "offset", "reason")
 
 
+def recover_missed_trades(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Add the trades that only a snapshot holds to the normalized trades; running it again adds none.
+
+    Normalizing the feed anew replaces the trades table, so this job comes after it.
+    """
+    root = root or new_root(spark)
+    found = _upserted(spark, root, "recovered_trades", q.recover_missed_trades(spark, base_dir))
+    table(spark, root, "feed_trades").upsert(found)
+    return found.select("exchange", "symbol", "trade_id", "msg_id", "item", "time", "base", "quote", "price", "quantity")
+
+
+def _published(spark: SparkSession, root: str | None, name: str, records: DataFrame, time: str, order: list[str],
+               identity: list[str]) -> DataFrame:
+    """Publish the encoded records that the topic does not hold yet as its next batch, and return the whole topic.
+
+    ``identity`` names the columns by which a record is known again; those that
+    are not part of the topic's layout are stored beside it.
+    """
+    topic = topics.Topic("parquet", {"path": f"{root or new_root(spark)}/{name}"})
+    extra = [records.schema[c] for c in identity if c not in TOPIC_RECORDS.names]
+    schema = T.StructType([*TOPIC_RECORDS.fields, *extra])
+    known = topic.written(spark, schema)
+    last = known.agg(F.max("offset")).first()[0]
+    batch = 0 if last is None else last // 2 ** 33 + 1
+    if last is not None:
+        known = known.select(*[F.col(c).cast(records.schema[c].dataType).alias(f"known_{c}") for c in identity])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in identity])
+        records = records.join(known, same, "left_anti")
+    records = topics.topic_records(records, name, time, order, batch, *[f.name for f in extra]).persist()
+    if not records.isEmpty():
+        topic.publish(records, batch)
+    records.unpersist()
+    return topic.written(spark, schema)
+
+
 def publish_trade_records(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Publish every normalized trade as a record of the trade topic; publishing again adds none."""
-    return _upserted(spark, root, "trade_topic", q.publish_trade_records(spark, base_dir))
+    """Publish every normalized trade as a record of the trade topic, in the order of the messages; again, it adds none."""
+    trades = feeds.normalized_trades(q.decoded_feed(spark, base_dir), "received_at")
+    records = topics.encode_trade_records(trades, "received_at", *MESSAGE_KEY)
+    return _published(spark, root, "all", records, "received_at", MESSAGE_KEY, MESSAGE_KEY).select(
+        *MESSAGE_KEY, F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def encode_average_records(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Publish every minute average as a record of the averages topic; publishing again adds none."""
-    return _upserted(spark, root, "average_topic", q.encode_average_records(spark, base_dir))
+    """Publish every minute average as a record of the averages topic; again, it adds only averages that changed."""
+    records = topics.encode_average_records(q.minute_vwap(spark, base_dir), "start")
+    published = _published(spark, root, "agg", records, "start", ["key"], ["key", "value"])
+    latest = published.groupBy("key").agg(F.max_by(F.struct("value"), "offset").alias("latest"))
+    return latest.select(F.col("key").cast("string").alias("key"), F.col("latest.value").cast("string").alias("value"))

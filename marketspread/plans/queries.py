@@ -59,14 +59,6 @@ def read_average_records(spark, base_dir):
     return topics.read_average_records(read_table(spark, base_dir, "average_records"))
 
 
-def encode_average_records(spark, base_dir):
-    return topics.encode_average_records(minute_vwap(spark, base_dir))
-
-
-def publish_trade_records(spark, base_dir):
-    return topics.encode_trade_records(normalize_feed_messages(spark, base_dir), "msg_id", "item")
-
-
 # --- keyed tables and repeats ----------------------------------------------
 
 def upsert_trades(spark, base_dir):
@@ -331,6 +323,10 @@ def normalize_feed_messages(spark, base_dir):
     return feeds.normalized_trades(decoded_feed(spark, base_dir))
 
 
+def recover_missed_trades(spark, base_dir):
+    return feeds.recover_missed_trades(read_table(spark, base_dir, "feed_messages"), catalog(spark, base_dir))
+
+
 def resolve_symbols(spark, base_dir):
     return feeds.resolve_symbols(read_table(spark, base_dir, "feed_messages"), catalog(spark, base_dir))
 

@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketspread.functions.timeutil import MICROS_PER_SECOND, window_start
+from marketspread.functions.timeutil import window_start
 from marketspread.operators.pairs import COMPUTED_TIE
 from marketspread.plans.jobs import new_root
 from marketspread.plans.queries import catalog
@@ -33,15 +34,16 @@ SPAN_SECONDS = 3600
 def replay(capture: DataFrame, time: str, folder: str, run: Callable[[], None], seconds: int = SPAN_SECONDS) -> None:
     """Append ``capture`` to ``folder`` one span of ``time`` after the other, calling ``run`` after each.
 
-    Rows without a time come first.  One value per span reaches the driver.
+    Rows without a time come first.  The capture is read once and written by
+    span, so each span reads its own files; one value per span reaches the driver.
     """
-    starts = capture.select(F.unix_micros(window_start(F.col(time), seconds)).alias("start")).distinct().orderBy("start")
-    for (start,) in starts.collect():
-        span = F.col(time).isNull()
-        if start is not None:
-            end = F.timestamp_micros(F.lit(start + seconds * MICROS_PER_SECOND))
-            span = (F.col(time) >= F.timestamp_micros(F.lit(start))) & (F.col(time) < end)
-        capture.where(span).write.mode("append").parquet(folder)
+    spark = capture.sparkSession
+    spans = f"{folder}-spans"
+    place = F.coalesce(F.unix_micros(window_start(F.col(time), seconds)), F.lit(-1))
+    capture.withColumn("span", place).repartition("span").write.partitionBy("span").parquet(spans)
+    by_span = spark.read.schema(T.StructType([*capture.schema.fields, T.StructField("span", T.LongType())])).parquet(spans)
+    for (span,) in by_span.select("span").distinct().orderBy("span").collect():
+        by_span.where(F.col("span") == span).drop("span").write.mode("append").parquet(folder)
         run()
 
 
@@ -135,3 +137,21 @@ def stream_feed_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
     replay(read_table(spark, base_dir, "feed_messages"), "received_at", f"{root}/messages", run)
     return service.trades()
+
+
+def messages_to_spreads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From captured venue messages to stored spreads by three services, joined only by their topics."""
+    root = new_root(spark)
+    trades, averages = (Topic("parquet", {"path": f"{root}/{name}"}) for name in ("all", "agg"))
+    feed = FeedNormalizeService(spark, f"{root}/feed", catalog(spark, base_dir), trades)
+    aggregation = AggregationService(spark, f"{root}/aggregation", averages_topic=averages)
+
+    def run() -> None:
+        messages = spark.readStream.schema(FEED_MESSAGES).parquet(f"{root}/messages")
+        run_to_end(feed.start(messages, f"{root}/feed-checkpoint"))
+        run_to_end(aggregation.start(trades.stream(spark), f"{root}/aggregation-checkpoint"))
+
+    replay(read_table(spark, base_dir, "feed_messages"), "received_at", f"{root}/messages", run)
+    spreads = SpreadService(spark, f"{root}/spreads", tolerance=COMPUTED_TIE)
+    run_to_end(spreads.start(averages.stream(spark), f"{root}/spreads-checkpoint"))
+    return spreads.spreads()

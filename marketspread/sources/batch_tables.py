@@ -9,6 +9,8 @@ same number and changes nothing.
 from __future__ import annotations
 
 import time
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet files below ``path``, or no rows before the first write."""
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType, format_: str = "parquet", **options) -> DataFrame:
+    """The files below ``path``, or no rows before the first write."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(format_).options(**options).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -48,6 +50,16 @@ class KeyedTable:
         df.select(*columns).write.mode(mode).parquet(f"{self.root}/rows/batch={batch}")
         return batch
 
+    def upsert(self, df: DataFrame) -> None:
+        """Write the rows of ``df`` that the table does not hold as they are; none, if a job is only run again."""
+        stored = self.read().select(*[F.col(c).alias(f"stored_{c}") for c in self.schema.names])
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in self.schema.names])
+        changed = df.select(*columns).join(stored, same, "left_anti").persist()
+        if not changed.isEmpty():
+            self.write(changed)
+        changed.unpersist()
+
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the whole content: readers skip all batches before it."""
         since = self.spark.createDataFrame([(self.write(df),)], "since long")

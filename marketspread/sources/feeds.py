@@ -41,24 +41,31 @@ from marketspread.functions.tickers import (
 from marketspread.functions.timeutil import minute_start
 from marketspread.plans.hints import fence
 
-ITEM = "struct<item:int,time:timestamp,price:double,quantity:double,side:string>"
+ITEM = "struct<item:int,time:timestamp,price:double,quantity:double,side:string,trade_id:long>"
 TRADE_COLUMNS = ["msg_id", "item", "exchange", "symbol", "time", "base", "quote", "price", "quantity"]
 
 
-def _item(index: Column, time: Column, price: Column, quantity: Column, side: Column) -> Column:
-    """One trade; ``side`` is what the taker did: buy, sell or null."""
-    return F.struct(index.cast("int").alias("item"), time.alias("time"),
-                    price.alias("price"), quantity.alias("quantity"), side.alias("side"))
+def _item(index: Column, time: Column, price: Column, quantity: Column, side: Column,
+          trade_id: Column | None = None) -> Column:
+    """One trade; ``side`` is what the taker did: buy, sell or null; ``trade_id`` the venue's number of it."""
+    number = F.lit(None) if trade_id is None else F.when(trade_id.rlike("^-?[0-9]+$"), trade_id.try_cast("long"))
+    return F.struct(index.cast("int").alias("item"), time.alias("time"), price.alias("price"),
+                    quantity.alias("quantity"), side.alias("side"), number.cast("long").alias("trade_id"))
 
 
 def _side(value: Column, buy: str, sell: str) -> Column:
     return F.when(value == buy, F.lit("buy")).when(value == sell, F.lit("sell"))
 
 
-def _shape(is_trade: Column, symbol: Column, items: Column) -> Column:
-    """What every venue parser returns: one struct per message."""
-    return F.struct(F.coalesce(is_trade, F.lit(False)).alias("is_trade"), symbol.alias("symbol"),
-                    items.cast(f"array<{ITEM}>").alias("items"))
+def _shape(is_trade: Column, symbol: Column, items: Column, is_snapshot: Column | None = None) -> Column:
+    """What every venue parser returns: one struct per message.
+
+    A snapshot repeats trades that were sent before, or should have been.
+    """
+    kind = F.when(is_trade, F.lit("trade"))
+    if is_snapshot is not None:
+        kind = kind.when(is_snapshot, F.lit("snapshot"))
+    return F.struct(kind.alias("kind"), symbol.alias("symbol"), items.cast(f"array<{ITEM}>").alias("items"))
 
 
 # Raw parses, one per message and venue.  Each is materialized in its own
@@ -67,10 +74,14 @@ def _shape(is_trade: Column, symbol: Column, items: Column) -> Column:
 RAW_PARSES = {
     "bn": (BINANCE_VENUES, "struct<data:struct<s:string,T:string,p:string,q:string,m:string>>"),
     "bf": (("bitfinex",), "struct<mts:string,price:string,amount:string,symbol:string>"),
-    "cb": (("coinbase",), "struct<type:string,time:string,price:string,size:string,product_id:string,side:string>"),
+    "cb": (("coinbase",), "struct<type:string,time:string,price:string,size:string,product_id:string,side:string,"
+                        "trade_id:string>"),
     "arr": (("hitbtc", "kraken"), "array<string>"),
 }
-HITBTC_DATA = "struct<data:array<struct<timestamp:string,price:string,quantity:string,side:string>>>"
+# HitBTC and Kraken send many trades at once.  Each is parsed by itself, so one
+# that cannot be read takes none of the others with it.
+HITBTC_ITEM = "struct<id:string,timestamp:string,price:string,quantity:string,side:string>"
+KRAKEN_ITEM = "array<string>"
 
 
 def _number(text: Column) -> Column:
@@ -99,31 +110,25 @@ def _coinbase() -> Column:
     m = F.col("cb")
     item = _item(F.lit(1), parse_iso_time(m.getField("time")),
                  _number(m.getField("price")), _number(m.getField("size")),
-                 _side(m.getField("side"), "sell", "buy"))  # the message names the maker's side
-    return _shape(m.getField("type") == "match", m.getField("product_id"), F.array(item))
+                 _side(m.getField("side"), "sell", "buy"),  # the message names the maker's side
+                 m.getField("trade_id"))
+    kind = m.getField("type")
+    return _shape(kind == "match", m.getField("product_id"), F.array(item), kind == "last_match")
 
 
 def _hitbtc() -> Column:
     arr = F.col("arr")
-    data = F.col("ht.data")
-    items = F.transform(
-        F.coalesce(data, F.array().cast("array<struct<timestamp:string,price:string,quantity:string,side:string>>")),
-        lambda t, i: _item(i + 1, parse_iso_time(t.getField("timestamp")),
-                           _number(t.getField("price")), _number(t.getField("quantity")),
-                           _side(t.getField("side"), "buy", "sell")),
-    )
-    return _shape(F.get(arr, 0) == "updateTrades", F.get(arr, 1), items)
+    items = F.transform("ht", lambda t, i: _item(
+        i + 1, parse_iso_time(t.getField("timestamp")), _number(t.getField("price")), _number(t.getField("quantity")),
+        _side(t.getField("side"), "buy", "sell"), t.getField("id")))
+    return _shape(F.get(arr, 0) == "updateTrades", F.get(arr, 1), items, F.get(arr, 0) == "snapshotTrades")
 
 
 def _kraken() -> Column:
     arr = F.col("arr")
     n = F.size(arr)
-    items = F.transform(
-        F.coalesce(F.col("kr"), F.array().cast("array<array<string>>")),
-        lambda t, i: _item(i + 1, parse_epoch_seconds(F.get(t, 2)),
-                           _number(F.get(t, 0)), _number(F.get(t, 1)),
-                           _side(F.get(t, 3), "b", "s")),
-    )
+    items = F.transform("kr", lambda t, i: _item(
+        i + 1, parse_epoch_seconds(F.get(t, 2)), _number(F.get(t, 0)), _number(F.get(t, 1)), _side(F.get(t, 3), "b", "s")))
     return _shape((n >= 2) & (F.get(arr, n - 2) == "trade"), F.get(arr, n - 1), items)
 
 
@@ -157,7 +162,7 @@ def parse_messages(feed: DataFrame, venues: tuple[str, ...] = KNOWN_VENUES) -> D
     """One row per message of ``venues``, with its shape recognized.
 
     Columns: msg_id, received_at, exchange, payload, kind ('trade',
-    'unparsable' or null for other messages), symbol, items.
+    'snapshot', 'unparsable' or null for other messages), symbol, items.
     """
     msgs = messages_once(feed.where(F.col("exchange").isin(*venues)))
     payload, exchange = F.col("payload"), F.col("exchange")
@@ -174,22 +179,27 @@ def parse_messages(feed: DataFrame, venues: tuple[str, ...] = KNOWN_VENUES) -> D
         F.when(readable & (exchange == "bitfinex"),
                F.array_contains(F.json_object_keys(payload), "mts")).alias("bf_trade"),
     ))
-    nested = fence(raw.select(
+    texts = fence(raw.select(
         "*",
-        F.when(exchange == "hitbtc", F.from_json(F.get(F.col("arr"), 2), HITBTC_DATA)).alias("ht"),
-        F.when(exchange == "kraken", F.from_json(F.get(F.col("arr"), 1), "array<array<string>>")).alias("kr"),
+        F.when(exchange == "hitbtc", F.from_json(F.get(F.col("arr"), 2), "struct<data:array<string>>").getField("data"))
+        .when(exchange == "kraken", F.from_json(F.get(F.col("arr"), 1), "array<string>")).alias("texts"),
     ))
+    parsed = lambda schema: F.coalesce(F.transform("texts", lambda t: F.from_json(t, schema)), F.array().cast(f"array<{schema}>"))
+    nested = fence(texts.select(
+        "*",
+        F.when(exchange == "hitbtc", parsed(HITBTC_ITEM)).alias("ht"),
+        F.when(exchange == "kraken", parsed(KRAKEN_ITEM)).alias("kr"),
+    ).drop("texts"))
     shaped = fence(nested.select(*base, "state", _venue_case(exchange).alias("m")))
-    kind = (F.when(F.col("state") == "unparsable", F.lit("unparsable"))
-            .when(F.col("m.is_trade"), F.lit("trade")))
+    kind = F.when(F.col("state") == "unparsable", F.lit("unparsable")).otherwise(F.col("m.kind"))
     return shaped.select(
         *base, kind.alias("kind"),
-        F.when(kind == "trade", F.col("m.symbol")).alias("symbol"),
-        F.when(kind == "trade", F.col("m.items")).alias("items"),
+        F.when(F.col("m.kind").isNotNull(), F.col("m.symbol")).alias("symbol"),
+        F.when(F.col("m.kind").isNotNull(), F.col("m.items")).alias("items"),
     )
 
 
-def resolve_items(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+def resolve_items(parsed: DataFrame, catalog: DataFrame, kinds: tuple[str, ...] = ("trade", "unparsable")) -> DataFrame:
     """Trade items and unparsable messages as rows, with base, quote and a reason.
 
     reason is null for a good trade, 'unknown_symbol' when the symbol is not
@@ -198,7 +208,7 @@ def resolve_items(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     'unparsable' for a message that is not valid JSON (item null).
     """
     unparsable = F.array(F.lit(None).cast(ITEM))
-    rows = parsed.where(F.col("kind").isNotNull()).select(
+    rows = parsed.where(F.col("kind").isin(*kinds)).select(
         "msg_id", "received_at", "exchange", "payload", "kind", "symbol",
         F.explode(F.when(F.col("kind") == "unparsable", unparsable).otherwise(F.col("items"))).alias("it"),
     )
@@ -214,14 +224,14 @@ def resolve_items(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
         "msg_id", F.col("it.item").alias("item"), "exchange", "symbol",
         F.col("it.time").alias("time"), base.alias("base"), quote.alias("quote"),
         F.col("it.price").alias("price"), F.col("it.quantity").alias("quantity"), F.col("it.side").alias("side"),
-        "received_at", "payload", "kind",
+        F.col("it.trade_id").alias("trade_id"), "received_at", "payload", "kind",
     )
     reason = (
         F.when(F.col("kind") == "unparsable", F.lit("unparsable"))
         .when(F.col("base").isNull() | F.col("quote").isNull(), F.lit("unknown_symbol"))
         .when(F.col("time").isNull() | F.col("price").isNull() | F.col("quantity").isNull(), F.lit("bad_field"))
     )
-    return fence(out.withColumn("reason", reason).drop("kind"))
+    return fence(out.withColumn("reason", reason))
 
 
 def decode_feed(feed: DataFrame, catalog: DataFrame, venues: tuple[str, ...] = KNOWN_VENUES) -> DataFrame:
@@ -229,9 +239,9 @@ def decode_feed(feed: DataFrame, catalog: DataFrame, venues: tuple[str, ...] = K
     return resolve_items(parse_messages(feed, venues), catalog)
 
 
-def normalized_trades(decoded: DataFrame) -> DataFrame:
-    """The canonical trade rows of decoded messages."""
-    return decoded.where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
+def normalized_trades(decoded: DataFrame, *more: str) -> DataFrame:
+    """The canonical trade rows of decoded messages, with ``more`` of their columns."""
+    return decoded.where(F.col("reason").isNull()).select(*TRADE_COLUMNS, *more)
 
 
 def buy_sell_pressure(decoded: DataFrame) -> DataFrame:
@@ -251,16 +261,18 @@ def feed_rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("msg_id", "item", "exchange", "reason", "payload")
 
 
-def consolidate_trades(*trades: DataFrame) -> DataFrame:
-    """All venues' trade tables as one, with no deduplication or order.
+def recover_missed_trades(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Trades that only a snapshot holds, as HitBTC and Coinbase send them after a connection was lost.
 
-    Venues decoded separately (or added later) keep their own rows; the
-    union is by column name, so their column order does not matter.
+    A trade is known by its venue, symbol and number.  All messages that hold
+    it meet in one aggregation: if a live one is among them there is nothing to
+    recover, else the earliest snapshot counts.
     """
-    out = trades[0].select(*TRADE_COLUMNS)
-    for more in trades[1:]:
-        out = out.unionByName(more.select(*TRADE_COLUMNS))
-    return out
+    items = resolve_items(parse_messages(feed, ("hitbtc", "coinbase")), catalog, ("trade", "snapshot"))
+    told = F.struct("received_at", "msg_id", "item", "time", "base", "quote", "price", "quantity")
+    trades = items.where("reason IS NULL AND trade_id IS NOT NULL").groupBy("exchange", "symbol", "trade_id").agg(
+        F.min(told).alias("first"), F.max(F.col("kind") == "trade").alias("live"))
+    return trades.where("NOT live").select("exchange", "symbol", "trade_id", "first.*").drop("received_at")
 
 
 def normalize_feed_messages(feed: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -343,7 +355,11 @@ def _feed_sql() -> dict[str, str]:
     def side(x, buy, sell):
         return f"CASE {x} WHEN '{buy}' THEN 'buy' WHEN '{sell}' THEN 'sell' END"
 
-    decoded = f"""{CATALOG_CTE},
+    def trade_id(x):
+        return f"CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+    def decode(match="match", updates="updateTrades"):
+        return f"""{CATALOG_CTE},
 msgs AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msg_id) AS rn FROM feed_messages
                  WHERE exchange IN ('binance', 'binance_jersey', 'binance_us', 'bitfinex', 'coinbase', 'hitbtc', 'kraken'))
@@ -359,32 +375,33 @@ items AS (
          {millis("payload->'$.data'->>'T'")} AS time,
          {s.double_any_case("payload->'$.data'->>'p'")} AS price,
          {s.double_any_case("payload->'$.data'->>'q'")} AS quantity,
-         {side("payload->'$.data'->>'m'", "false", "true")} AS side
+         {side("payload->'$.data'->>'m'", "false", "true")} AS side, NULL::BIGINT AS trade_id
   FROM j WHERE exchange IN ('binance', 'binance_jersey', 'binance_us') AND jtype = 'OBJECT'
     AND json_type(payload, '$.data') = 'OBJECT'
   UNION ALL
   SELECT msg_id, exchange, received_at, payload, 1, substr(payload->>'$.symbol', 2),
          {millis("payload->>'$.mts'")}, {s.double_any_case("payload->>'$.price'")},
          abs({s.double_any_case("payload->>'$.amount'")}),
-         CASE sign({s.double_any_case("payload->>'$.amount'")}) WHEN 1 THEN 'buy' WHEN -1 THEN 'sell' END
+         CASE sign({s.double_any_case("payload->>'$.amount'")}) WHEN 1 THEN 'buy' WHEN -1 THEN 'sell' END, NULL
   FROM j WHERE exchange = 'bitfinex' AND jtype = 'OBJECT' AND list_contains(json_keys(payload), 'mts')
   UNION ALL
   SELECT msg_id, exchange, received_at, payload, 1, payload->>'$.product_id',
          {iso_time("payload->>'$.time'")}, {s.double_any_case("payload->>'$.price'")},
-         {s.double_any_case("payload->>'$.size'")}, {side("payload->>'$.side'", "sell", "buy")}
-  FROM j WHERE exchange = 'coinbase' AND jtype = 'OBJECT' AND payload->>'$.type' = 'match'
+         {s.double_any_case("payload->>'$.size'")}, {side("payload->>'$.side'", "sell", "buy")},
+         {trade_id("payload->>'$.trade_id'")}
+  FROM j WHERE exchange = 'coinbase' AND jtype = 'OBJECT' AND payload->>'$.type' = '{match}'
   UNION ALL
   SELECT msg_id, exchange, received_at, payload, i + 1, symbol,
          {iso_time("e->>'$.timestamp'")}, {s.double_any_case("e->>'$.price'")},
-         {s.double_any_case("e->>'$.quantity'")}, {side("e->>'$.side'", "buy", "sell")}
+         {s.double_any_case("e->>'$.quantity'")}, {side("e->>'$.side'", "buy", "sell")}, {trade_id("e->>'$.id'")}
   FROM (SELECT *, json_extract(data, '$[' || i || ']') AS e FROM (
           SELECT msg_id, exchange, received_at, payload, payload->>'$[1]' AS symbol, payload->'$[2].data' AS data,
                  unnest(range(coalesce(json_array_length(payload->'$[2].data'), 0)::BIGINT)) AS i
-          FROM j WHERE exchange = 'hitbtc' AND jtype = 'ARRAY' AND payload->>'$[0]' = 'updateTrades'))
+          FROM j WHERE exchange = 'hitbtc' AND jtype = 'ARRAY' AND payload->>'$[0]' = '{updates}'))
   UNION ALL
   SELECT msg_id, exchange, received_at, payload, i + 1, symbol,
          {seconds("t->>'$[2]'")}, {s.double_any_case("t->>'$[0]'")}, {s.double_any_case("t->>'$[1]'")},
-         {side("t->>'$[3]'", "b", "s")}
+         {side("t->>'$[3]'", "b", "s")}, NULL
   FROM (SELECT *, json_extract(trades, '$[' || i || ']') AS t FROM (
           SELECT msg_id, exchange, received_at, payload, payload->>'$[#-1]' AS symbol, payload->'$[1]' AS trades,
                  unnest(range(coalesce(json_array_length(payload->'$[1]'), 0)::BIGINT)) AS i
@@ -396,7 +413,7 @@ resolved AS (
               ELSE {s.standardize(s.rule_split('i.exchange', 'i.symbol', 1))} END AS base,
          CASE WHEN i.exchange IN ('binance', 'binance_jersey', 'binance_us', 'hitbtc') THEN c.quote
               ELSE {s.standardize(s.rule_split('i.exchange', 'i.symbol', 2))} END AS quote,
-         i.price, i.quantity, i.side, i.received_at
+         i.price, i.quantity, i.side, i.trade_id, i.received_at
   FROM items i LEFT JOIN catalog c ON c.exchange = i.exchange AND c.symbol = i.symbol),
 decoded AS (
   SELECT *, CASE WHEN base IS NULL OR quote IS NULL THEN 'unknown_symbol'
@@ -404,6 +421,8 @@ decoded AS (
   FROM resolved),
 trades AS (SELECT msg_id, item, exchange, symbol, time, base, quote, price, quantity FROM decoded WHERE reason IS NULL)"""
 
+    decoded = decode()
+
     def venues(*names):
         listed = ", ".join(f"'{n}'" for n in names)
         return f"WITH {decoded}\nSELECT * FROM trades WHERE exchange IN ({listed})"
@@ -419,6 +438,12 @@ trades AS (SELECT msg_id, item, exchange, symbol, time, base, quote, price, quan
 SELECT msg_id, item, exchange, reason FROM decoded WHERE reason IS NOT NULL
 UNION ALL
 SELECT msg_id, NULL::INT, exchange, 'unparsable' FROM m WHERE NOT empty AND NOT valid""",
+        "RECOVER_MISSED_TRADES_SQL": f"""WITH live AS (WITH {decoded} SELECT exchange, symbol, trade_id FROM decoded WHERE reason IS NULL),
+old AS (WITH {decode("last_match", "snapshotTrades")}
+        SELECT *, row_number() OVER (PARTITION BY exchange, symbol, trade_id ORDER BY received_at, msg_id, item) AS place
+        FROM decoded WHERE reason IS NULL AND trade_id IS NOT NULL AND exchange IN ('hitbtc', 'coinbase'))
+SELECT exchange, symbol, trade_id, msg_id, item, time, base, quote, price, quantity
+FROM old ANTI JOIN live USING (exchange, symbol, trade_id) WHERE place = 1""",
         "RESOLVE_SYMBOLS_SQL": f"""WITH {decoded},
 seen AS (SELECT DISTINCT exchange, symbol FROM items
          WHERE exchange IN ('binance', 'binance_jersey', 'binance_us', 'hitbtc') AND symbol IS NOT NULL)
@@ -462,6 +487,7 @@ DECODE_COINBASE_SQL = _SQL["DECODE_COINBASE_SQL"]
 DECODE_HITBTC_SQL = _SQL["DECODE_HITBTC_SQL"]
 DECODE_KRAKEN_SQL = _SQL["DECODE_KRAKEN_SQL"]
 FEED_REJECTS_SQL = _SQL["FEED_REJECTS_SQL"]
+RECOVER_MISSED_TRADES_SQL = _SQL["RECOVER_MISSED_TRADES_SQL"]
 RESOLVE_SYMBOLS_SQL = _SQL["RESOLVE_SYMBOLS_SQL"]
 SPLIT_SYMBOLS_SQL = _SQL["SPLIT_SYMBOLS_SQL"]
 BUY_SELL_PRESSURE_SQL = _SQL["BUY_SELL_PRESSURE_SQL"]

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketspread.functions.parsing import (
     ANY_CASE_SPECIAL_PATTERN,
@@ -26,7 +27,8 @@ from marketspread.functions.parsing import (
 )
 from marketspread.functions.timeutil import plus_seconds, record_time_text, utc_text
 from marketspread.plans.hints import fence
-from marketspread.schemas import TOPIC_RECORDS
+from marketspread.schemas import AVERAGE_KEY, TOPIC_RECORDS
+from marketspread.sources.batch_tables import read_if_written
 
 RECORD_IDS = ["partition", "offset"]
 
@@ -162,7 +164,8 @@ def topic_record_rejects(trade_records: DataFrame, average_records: DataFrame) -
 class Topic:
     """Where a topic lives: a Spark format (``kafka``, ``parquet``, ...) and its options.
 
-    One set of options may hold those for reading and for writing.
+    One set of options may hold those for reading and for writing.  In a folder
+    (option ``path``) each published batch has a folder of its own.
     """
 
     format: str
@@ -171,29 +174,54 @@ class Topic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's records as a stream."""
         reader = spark.readStream.format(self.format).options(**self.options)
-        return (reader if self.format == "kafka" else reader.schema(TOPIC_RECORDS)).load()
-
-    def append(self, records: DataFrame) -> None:
-        """Append records (key, value, and in a folder also the columns a broker would add)."""
+        if self.format != "kafka":
+            reader = reader.schema(TOPIC_RECORDS).option("recursiveFileLookup", "true")
+        return reader.load()
+
+    def written(self, spark: SparkSession, schema: T.StructType = TOPIC_RECORDS, batch: int | None = None) -> DataFrame:
+        """The records in the topic's folder, or in that of one batch; none before the first."""
+        path = self.options["path"] if batch is None else f"{self.options['path']}/{batch}"
+        return read_if_written(spark, path, schema, self.format, recursiveFileLookup="true")
+
+    def publish(self, records: DataFrame, batch: int) -> None:
+        """Append one numbered batch of records, with the partitions and offsets they have.
+
+        In a folder each record is there once, however often its batch is
+        repeated: what an earlier attempt has written is left out.  Kafka
+        numbers records itself and may get some twice after a failure.
+        """
         if self.format == "kafka":
-            records = records.select("key", "value")
-        records.write.format(self.format).options(**self.options).mode("append").save()
+            records.select("key", "value").write.format("kafka").options(**self.options).save()
+            return
+        found = self.written(records.sparkSession, batch=batch).select("partition", "offset")
+        if not found.isEmpty():
+            records = records.join(found, ["partition", "offset"], "left_anti")
+        # Files are listed in the order of their records, so no reader meets a late one first.
+        records = records.repartitionByRange("timestamp", "offset").sortWithinPartitions("timestamp", "offset")
+        records.write.format(self.format).mode("append").save(f"{self.options['path']}/{batch}")
+
+
+def topic_records(encoded: DataFrame, topic: str, time: str, order: list[str], batch: int, *keep: str) -> DataFrame:
+    """Encoded records in the layout of a topic, with offsets in the order of ``time`` and then ``order``.
+
+    The offsets depend on the rows and the batch number alone, so a repeated
+    batch gets them again.  Rows are numbered within each second, and the
+    seconds by the rows before them: no task sorts more than one second.
+    """
+    rows = encoded.withColumn("second", F.coalesce(F.date_trunc("second", time), F.timestamp_seconds(F.lit(0))))
+    earlier = Window.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = rows.groupBy("second").count().select("second", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("second").orderBy(time, *order))
+    return rows.withColumn("place", place).join(seconds, "second").select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"), (F.lit(batch).cast("long") * F.lit(2 ** 33) + F.col("before") + F.col("place") - 1).alias("offset"),
+        F.col(time).alias("timestamp"), F.lit(0).alias("timestampType"), *keep)
 
 
 def average_topic_records(averages: DataFrame, batch: int) -> DataFrame:
-    """One micro-batch of averages in the layout of the averages topic, oldest minute first.
-
-    A minute has one average per listing, so they are written as one file: a
-    reader then never meets a minute after a later one.  The end of the
-    minute stands for the broker's time.
-    """
-    ordered = averages.coalesce(1).sortWithinPartitions("start", "base", "quote", "exchange")
-    row = F.monotonically_increasing_id()
-    return encode_average_records(ordered, "start").select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.lit("agg").alias("topic"), F.lit(0).alias("partition"),
-        (F.lit(batch).cast("long") * F.lit(2 ** 33) + row).alias("offset"),
-        plus_seconds(F.col("start"), 60).alias("timestamp"), F.lit(0).alias("timestampType"))
+    """One micro-batch of averages in the layout of the averages topic; a minute's end stands for the broker's time."""
+    rows = averages.withColumn("closed", plus_seconds(F.col("start"), 60))
+    return topic_records(encode_average_records(rows, "closed", *AVERAGE_KEY[1:]), "agg", "closed", AVERAGE_KEY[1:], batch)
 
 
 def double_text(x: F.Column) -> F.Column:

@@ -28,7 +28,7 @@ from marketspread.operators.keyed import upsert_trades
 from marketspread.operators.prices import valid_trades, vwap_price
 from marketspread.operators.spreads import computed_spreads, nonzero_spreads
 from marketspread.operators.watermark import is_late, prefix_max_before, valid_averages
-from marketspread.plans.jobs import MESSAGE_KEY, QUARANTINE, TRADE_TOPIC
+from marketspread.plans.jobs import MESSAGE_KEY, QUARANTINE
 from marketspread.schemas import AVERAGE_KEY, AVERAGES, NORMALIZED_TRADES, SPREAD_KEY, SPREADS
 from marketspread.sources import feeds, topics
 from marketspread.sources.batch_tables import KeyedTable
@@ -134,8 +134,8 @@ class AggregationService(_WatermarkService):
 
     Optionally also the spreads of every emitted minute, in the same
     micro-batch as its averages, with no second watermark.  The topic comes
-    last in a micro-batch; like any topic it may get a record twice when the
-    service stops between writing it and the end of the batch.
+    last in a micro-batch.  In a folder each average is published once, also
+    when the service stopped after writing it and repeats the batch.
     """
 
     outputs = {
@@ -170,7 +170,9 @@ class AggregationService(_WatermarkService):
         if self.with_spreads:
             self._write("spreads", computed_spreads(averages), batch_id)
         if self.averages_topic:
-            self.averages_topic.append(topics.average_topic_records(averages, batch_id))
+            self.averages_topic.publish(topics.average_topic_records(averages, batch_id), batch_id)
+            if self.after_output:
+                self.after_output("topic", batch_id)
         for cached in (decoded, marked, sums):
             cached.unpersist()
 
@@ -227,7 +229,7 @@ class SpreadService(_WatermarkService):
 
 
 class FeedNormalizeService(_Service):
-    """Feed capture -> canonical trades and a quarantine of rejects, each message once.
+    """Feed capture -> canonical trades, a quarantine of rejects, and the trade topic, each message once.
 
     Repeated ``msg_id`` rows are dropped by the stream's own deduplication
     state, so a copy arriving in a later micro-batch is not decoded again.
@@ -237,20 +239,25 @@ class FeedNormalizeService(_Service):
     outputs = {
         "trades": (NORMALIZED_TRADES, MESSAGE_KEY),
         "rejects": (QUARANTINE, MESSAGE_KEY),
-        "trade_records": (TRADE_TOPIC, MESSAGE_KEY),
     }
 
     def __init__(self, spark: SparkSession, output_root: str, catalog: DataFrame,
-                 after_output: OutputHook | None = None):
+                 trades_topic: topics.Topic | None = None, after_output: OutputHook | None = None):
         super().__init__(spark, output_root, after_output)
         self.catalog = catalog
+        self.trades_topic = trades_topic
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         decoded = feeds.decode_feed(batch, self.catalog).persist()
         trades = feeds.normalized_trades(decoded)
         self._write("trades", trades, batch_id)
         self._write("rejects", feeds.feed_rejects(decoded), batch_id)
-        self._write("trade_records", topics.encode_trade_records(trades, *MESSAGE_KEY), batch_id)
+        if self.trades_topic:
+            received = feeds.normalized_trades(decoded, "received_at")
+            records = topics.encode_trade_records(received, "received_at", *MESSAGE_KEY)
+            self.trades_topic.publish(topics.topic_records(records, "all", "received_at", MESSAGE_KEY, batch_id), batch_id)
+            if self.after_output:
+                self.after_output("topic", batch_id)
         decoded.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
@@ -263,10 +270,6 @@ class FeedNormalizeService(_Service):
     def rejects(self) -> DataFrame:
         return self.tables["rejects"].read()
 
-    def trade_records(self) -> DataFrame:
-        """The trade topic records published for the normalized trades, once each."""
-        return self.tables["trade_records"].read()
-
 
 def run_pipeline(spark: SparkSession, starts: list[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
     """Start several services and wait; the first query to fail stops the others and fails the job."""
@@ -274,12 +277,16 @@ def run_pipeline(spark: SparkSession, starts: list[Callable[[], StreamingQuery]]
     spark.streams.resetTerminated()
     queries = [start() for start in starts]
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        running = True
+        while running:
+            # Asked before the errors, so that a query which fails in between is looked at once more.
+            running = any(q.isActive for q in queries)
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
+            if running:
+                spark.streams.awaitAnyTermination()
+                spark.streams.resetTerminated()
     finally:
         for q in queries:
             if q.isActive:

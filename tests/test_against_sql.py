@@ -84,6 +84,7 @@ CASES = [
     ("decode_hitbtc", q.decode_hitbtc, feeds.DECODE_HITBTC_SQL, ["msg_id", "item"]),
     ("decode_kraken", q.decode_kraken, feeds.DECODE_KRAKEN_SQL, ["msg_id", "item"]),
     ("feed_rejects", jobs.feed_rejects, feeds.FEED_REJECTS_SQL, ["msg_id", "item"]),
+    ("recover_missed_trades", jobs.recover_missed_trades, feeds.RECOVER_MISSED_TRADES_SQL, ["exchange", "symbol", "trade_id"]),
     ("resolve_symbols", q.resolve_symbols, feeds.RESOLVE_SYMBOLS_SQL, ["exchange", "symbol"]),
     ("split_symbols", q.split_symbols, feeds.SPLIT_SYMBOLS_SQL, ["exchange", "symbol"]),
     ("buy_sell_pressure", q.buy_sell_pressure, feeds.BUY_SELL_PRESSURE_SQL, ["start", "base", "quote", "exchange"]),

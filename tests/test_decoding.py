@@ -156,6 +156,37 @@ def test_feed_rejects(decoded):
     }
 
 
+def test_malformed_items_leave_the_trades_beside_them(spark, catalog):
+    received = datetime(2020, 1, 20, 12, 1, tzinfo=UTC)
+    # Batches made up for the test, each with one trade and items that are none.
+    good = '{"id":1,"timestamp":"2020-01-20T12:00:09Z","price":"1","quantity":"2"}'
+    messages = [
+        (1, received, "hitbtc", f'["updateTrades","DOGEUSD",{{"data":[7,{good}]}}]'),
+        (2, received, "kraken", '[42,[["1","2","1579521610","b"],"oops",{},null],"trade","XBT/USD"]'),
+        (3, received, "kraken", '[42,"oops","trade","XBT/USD"]'),
+    ]
+    decoded = feeds.decode_feed(spark.createDataFrame(messages, FEED_MESSAGES), catalog)
+    assert {(r.msg_id, r.item): r.reason for r in decoded.collect()} == {
+        (1, 1): "bad_field", (1, 2): None, (2, 1): None, (2, 2): "bad_field", (2, 3): "bad_field", (2, 4): "bad_field"}
+
+
+def test_trades_that_only_a_snapshot_holds(spark, catalog):
+    at = lambda minute: datetime(2020, 1, 20, 12, minute, tzinfo=UTC)
+    trade = lambda n, price=1: f'{{"id":{n},"timestamp":"2020-01-20T12:00:09Z","price":"{price}","quantity":"2"}}'
+    hitbtc = lambda kind, *trades: f'["{kind}","DOGEUSD",{{"data":[{",".join(trades)}]}}]'
+    coinbase = lambda kind, n: f'{{"type":"{kind}","trade_id":{n},"time":"2020-01-20T12:00:08Z","price":"8652","size":"0.1","product_id":"BTC-USD"}}'
+    messages = [
+        (1, at(1), "hitbtc", hitbtc("updateTrades", trade(1))),
+        (2, at(5), "hitbtc", hitbtc("snapshotTrades", trade(1), trade(2, 5), trade(3, '"x"'), trade('null'))),
+        (3, at(4), "hitbtc", hitbtc("snapshotTrades", trade(4), trade(2, 6))),
+        (4, at(4), "coinbase", coinbase("last_match", 2)), (5, at(3), "coinbase", coinbase("last_match", 9)), (6, at(9), "coinbase", coinbase("match", 9)),
+    ]
+    messages = [(m, t, ex, p.replace('""x""', '"x"')) for m, t, ex, p in messages]
+    found = feeds.recover_missed_trades(spark.createDataFrame(messages, FEED_MESSAGES), catalog)
+    assert sorted((r.exchange, r.trade_id, r.msg_id, r.item, r.price) for r in found.collect()) == [
+        ("coinbase", 2, 4, 1, 8652.0), ("hitbtc", 2, 3, 2, 6.0), ("hitbtc", 4, 3, 1, 1.0)]
+
+
 # Topic records as the producers print them; made up for the test.
 TRADE_RECORDS = [
     ("2020-01-20 12:00:05.123000+00:00,XBT,USDT,binance", "8650.10,0.5"),

@@ -127,3 +127,25 @@ def test_late_trades_and_repairs_by_hand(spark):
     gap = {(r.start.minute, r.exchange): (r.stream_price, r.batch_price, r.late_records)
            for r in watermark.stream_batch_vwap_gap(records).collect()}
     assert gap == {(0, "kraken"): (100, 150, 1), (1, "coinbase"): (None, 90, 1)}
+
+
+def test_jobs_run_again_write_nothing(spark, root):
+    base = data_dir("sf0.001")
+    for name, job in [("averages", jobs.upsert_averages), ("recovered_trades", jobs.recover_missed_trades)]:
+        once = job(spark, base, root)
+        size = jobs.table(spark, root, name).rows().count()
+        assert _same(once, job(spark, base, root)) and jobs.table(spark, root, name).rows().count() == size > 0
+    recovered = jobs.table(spark, root, "recovered_trades").read()
+    assert jobs.table(spark, root, "feed_trades").read().count() == recovered.count()
+
+
+def test_published_records_are_in_the_topic_once(spark, root):
+    base = data_dir("sf0.001")
+    for name, job in [("all", jobs.publish_trade_records), ("agg", jobs.encode_average_records)]:
+        once, again = job(spark, base, root), job(spark, base, root)
+        records = topics.Topic("parquet", {"path": f"{root}/{name}"}).written(spark)
+        assert records.count() == records.select("partition", "offset").distinct().count() == once.count() > 0
+        assert _same(once, again)
+    trades = q.normalize_feed_messages(spark, base).select("time", "base", "quote", "exchange", "price", "quantity")
+    stored = topics.read_trade_records(topics.Topic("parquet", {"path": f"{root}/all"}).written(spark))
+    assert _same(trades, stored)

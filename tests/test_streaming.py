@@ -99,7 +99,7 @@ def test_windows_close_once_and_late_trades_are_dropped(spark, staged):
     assert archived == 1
     assert service.dropped_by_watermark().agg(F.sum("late")).first()[0] == 1
     # The topic carries each emitted average exactly once.
-    assert spark.read.parquet(topic.options["path"]).count() == len(EXPECTED_AVERAGES)
+    assert topic.written(spark).count() == len(EXPECTED_AVERAGES)
 
 
 def test_restart_after_partly_written_batch_changes_nothing(spark, staged):
@@ -117,7 +117,7 @@ def test_restart_after_partly_written_batch_changes_nothing(spark, staged):
     again = AggregationService(spark, os.path.join(root, "out"), with_spreads=True, averages_topic=topic)
     run_to_end(again.start(_stream(spark, folder), os.path.join(root, "ckpt")))
     assert _averages(again.averages()) == EXPECTED_AVERAGES
-    assert spark.read.parquet(topic.options["path"]).count() == len(EXPECTED_AVERAGES)
+    assert topic.written(spark).count() == len(EXPECTED_AVERAGES)
     assert {r["exchanges"]: r["diff"] for r in again.spreads().collect()} == EXPECTED_SPREADS
 
 
@@ -175,17 +175,60 @@ def test_feed_service_decodes_each_message_once_and_publishes_records(spark):
         for name in os.listdir(path):
             os.utime(os.path.join(path, name), (1_600_000_000 + i, 1_600_000_000 + i))
     catalog = symbols.load_symbol_catalog(spark.createDataFrame([("kraken.pair", "XBT/USD\n")], SYMBOL_FILES))
-    service = FeedNormalizeService(spark, os.path.join(root, "out"), catalog)
+    topic = Topic("parquet", {"path": os.path.join(root, "all")})
+    service = FeedNormalizeService(spark, os.path.join(root, "out"), catalog, topic)
     stream = (spark.readStream.schema(FEED_MESSAGES).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(folder))
     run_pipeline(spark, [lambda: service.start(stream, os.path.join(root, "ckpt"))])
     trades = service.trades()
     assert sorted((r.msg_id, r.item) for r in trades.collect()) == [(1, 1), (2, 1), (4, 1)]
-    records = service.trade_records().select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.lit("all").alias("topic"), F.lit(0).alias("partition"), F.col("msg_id").alias("offset"),
-        F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
-    read_back = topics.read_trade_records(records).select(
-        F.col("offset").alias("msg_id"), "time", "base", "quote", "exchange", "price", "quantity")
-    expected = trades.select("msg_id", "time", "base", "quote", "exchange", "price", "quantity")
+    read_back = topics.read_trade_records(topic.written(spark)).drop("partition", "offset")
+    expected = trades.select("time", "base", "quote", "exchange", "price", "quantity")
     assert read_back.exceptAll(expected).count() == 0 and expected.exceptAll(read_back).count() == 0
+
+
+@pytest.mark.parametrize("stopped", [None, "feed", "aggregation"])
+def test_messages_become_spreads_once(spark, stopped):
+    """Feed -> trades -> averages -> spreads through topics, also when a service repeats a batch that it has published."""
+    from marketspread.schemas import FEED_MESSAGES, SYMBOL_FILES
+    from marketspread.sources import symbols
+    from marketspread.streaming.services import FeedNormalizeService
+
+    root = tempfile.mkdtemp(prefix="marketspread-chain-")
+    # One trade a minute and venue, made up for the test, with an item beside it that cannot be read.
+    epoch = int(datetime(2020, 1, 20, 12, tzinfo=timezone.utc).timestamp())
+    rows = []
+    for minute in range(6):
+        received = datetime(2020, 1, 20, 12, minute, 30, tzinfo=timezone.utc)
+        rows.append((2 * minute, received, "kraken", f'[42,[["{100 + minute}","1","{epoch + 60 * minute}","b"],7],"trade","XBT/USD"]'))
+        rows.append((2 * minute + 1, received, "coinbase", f'{{"type":"match","time":"2020-01-20T12:0{minute}:01Z","price":"{90 + minute}","size":"1","product_id":"BTC-USD"}}'))
+    catalog = symbols.load_symbol_catalog(spark.createDataFrame([("kraken.pair", "XBT/USD\n")], SYMBOL_FILES))
+    trades, averages = (Topic("parquet", {"path": f"{root}/{name}"}) for name in ("all", "agg"))
+    stops = []
+
+    def stop_after_publishing(name):
+        def hook(table, batch):
+            if stopped == name and table == "topic" and not stops:
+                stops.append(batch)
+                raise RuntimeError("stopped for the test")
+        return hook
+
+    feed = FeedNormalizeService(spark, f"{root}/feed", catalog, trades, after_output=stop_after_publishing("feed"))
+    aggregation = AggregationService(spark, f"{root}/aggregation", averages_topic=averages, after_output=stop_after_publishing("aggregation"))
+    spreads = SpreadService(spark, f"{root}/spreads")
+    for part in (rows[:7], rows[5:]):
+        spark.createDataFrame(part, FEED_MESSAGES).write.mode("append").parquet(f"{root}/messages")
+        messages = spark.readStream.schema(FEED_MESSAGES).parquet(f"{root}/messages")
+        for service, source, name in ((feed, messages, "feed"), (aggregation, trades.stream(spark), "aggregation"), (spreads, averages.stream(spark), "spreads")):
+            try:
+                run_to_end(service.start(source, f"{root}/{name}-checkpoint"))
+            except Exception:
+                assert stops
+                run_to_end(service.start(source, f"{root}/{name}-checkpoint"))
+    assert bool(stops) == bool(stopped)
+    assert trades.written(spark).count() == 12 and feed.rejects().count() == 6
+    # 12:05 is the last minute: the averages of 12:00 to 12:03 are published, the spreads of 12:00 and 12:01 final.
+    published = averages.written(spark)
+    assert published.count() == published.select("key").distinct().count() == 8
+    assert published.select("partition", "offset").distinct().count() == 8
+    assert sorted((r.start.minute, r.exchanges, r.diff) for r in spreads.spreads().collect()) == [(k, "coinbase kraken", 10.0) for k in range(2)]
