@@ -62,17 +62,23 @@ def minute_volume(trades: DataFrame) -> DataFrame:
     return sums.select(*TRADE_GROUP, F.col("trades").cast("bigint"), "volume", "notional")
 
 
-def price_candles(records: DataFrame, seconds: int = 60) -> DataFrame:
-    """Opening, highest, lowest and closing trade price per window, market and venue.
+# The order in which trades happened, and were written.
+TRADE_ORDER = ["time", "broker_time", "partition", "offset"]
+
 
-    Trades are ordered by their time, then as written.  A record that repeats
-    an earlier one byte for byte counts once, at its first place; otherwise a
-    producer's retry could become the closing trade.
+def priced_trades(records: DataFrame) -> DataFrame:
+    """Decoded trades with a price, each once: a record that repeats an earlier one byte for byte has its place.
+
+    Otherwise a producer's retry could become the last trade of a window.
     """
     first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
     once = records.groupBy("key", "value").agg(first).select("key", "value", "first.*")
-    trades = valid_trades(decode_trade_records(once)).where(F.col("price").isNotNull() & ~F.isnan("price"))
-    order = F.struct("time", "broker_time", "partition", "offset")
+    return valid_trades(decode_trade_records(once)).where(F.col("price").isNotNull() & ~F.isnan("price"))
+
+
+def price_candles(records: DataFrame, seconds: int = 60) -> DataFrame:
+    """Opening, highest, lowest and closing trade price per window, market and venue."""
+    trades, order = priced_trades(records), F.struct(*TRADE_ORDER)
     return trades.withColumn("start", window_start(F.col("time"), seconds)).groupBy(*TRADE_GROUP).agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"),
         F.min("price").alias("low"), F.max_by("price", order).alias("close"))
@@ -158,13 +164,15 @@ FROM decoded_trades
 WHERE time IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL
 GROUP BY ALL"""
 
-PRICE_CANDLES_SQL = f"""WITH {DECODED_TRADES_CTE},
+PRICED_TRADES_CTE = f"""{DECODED_TRADES_CTE},
 once AS (SELECT partition, "offset" FROM trade_records
          QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY timestamp, partition, "offset") = 1),
-t AS (SELECT *, make_timestamp(epoch_us(time) - (epoch_us(time) % 60000000)) AS start
-      FROM decoded_trades SEMI JOIN once USING (partition, "offset")
-      WHERE time IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL
-        AND price IS NOT NULL AND NOT isnan(price))
+priced AS (SELECT * FROM decoded_trades SEMI JOIN once USING (partition, "offset")
+           WHERE time IS NOT NULL AND base IS NOT NULL AND quote IS NOT NULL AND exchange IS NOT NULL
+             AND price IS NOT NULL AND NOT isnan(price))"""
+
+PRICE_CANDLES_SQL = f"""WITH {PRICED_TRADES_CTE},
+t AS (SELECT *, make_timestamp(epoch_us(time) - (epoch_us(time) % 60000000)) AS start FROM priced)
 SELECT start, base, quote, exchange, first(price ORDER BY time, broker_time, partition, "offset") AS open,
        max(price) AS high, min(price) AS low, last(price ORDER BY time, broker_time, partition, "offset") AS close
 FROM t GROUP BY ALL"""

@@ -11,6 +11,7 @@ spread that became a tie, or a reject that can now be read, does not linger.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 from functools import reduce
 from operator import and_
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketspread.operators import activity
 from marketspread.operators.spreads import computed_spreads
 from marketspread.plans import queries as q
 from marketspread.schemas import AVERAGE_KEY, AVERAGES, NORMALIZED_TRADES, SPREAD_KEY, SPREADS, TOPIC_RECORDS, TRADES
@@ -44,6 +46,14 @@ RECORD_QUARANTINE = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
 ])
+PRICE_SUMMARIES = T.StructType([
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("base", T.StringType()),
+    T.StructField("quote", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("trades", T.LongType()),
+    T.StructField("sketch", T.BinaryType()),
+])
 RECOVERED_TRADES = T.StructType([*NORMALIZED_TRADES.fields, T.StructField("trade_id", T.LongType())])
 
 TABLES = {
@@ -53,6 +63,7 @@ TABLES = {
     "feed_trades": (NORMALIZED_TRADES, MESSAGE_KEY),
     "feed_quarantine": (QUARANTINE, MESSAGE_KEY),
     "record_quarantine": (RECORD_QUARANTINE, ["topic", "partition", "offset"]),
+    "price_summaries": (PRICE_SUMMARIES, ["hour", "base", "quote", "exchange"]),
     "recovered_trades": (RECOVERED_TRADES, ["exchange", "symbol", "trade_id"]),
 }
 
@@ -108,6 +119,12 @@ def repair_late_windows(spark: SparkSession, base_dir: str, root: str | None = N
     return _upserted(spark, root, "averages", q.late_window_repairs(spark, base_dir))
 
 
+def price_distribution(spark: SparkSession, base_dir: str, root: str | None = None, since: datetime | None = None,
+                       until: datetime | None = None) -> DataFrame:
+    """Write the hourly price summaries, and answer a range of whole hours from them; by default, all."""
+    return activity.price_distribution(_replaced(spark, root, "price_summaries", q.price_summaries(spark, base_dir)), since, until)
+
+
 def write_feed(spark: SparkSession, base_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Decode the feed capture once into a trades table and a quarantine with the raw payloads."""
     root = root or new_root(spark)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketspread.operators import activity, conversion
 from marketspread.operators import catalog as cat
 from marketspread.operators import deviation as dev
 from marketspread.operators import keyed, prices, quality, spreads, watermark
@@ -111,6 +112,30 @@ def price_candles(spark, base_dir, seconds: int = 60):
     return prices.price_candles(read_table(spark, base_dir, "trade_records"), seconds)
 
 
+def _priced_trades(spark, base_dir):
+    return prices.priced_trades(read_table(spark, base_dir, "trade_records"))
+
+
+def trading_bursts(spark, base_dir, gap_seconds: float = 10, min_trades: int = 10):
+    return activity.trading_bursts(_priced_trades(spark, base_dir), gap_seconds, min_trades)
+
+
+def price_leads(spark, base_dir, horizon_seconds: float = 60):
+    return activity.price_leads(_priced_trades(spark, base_dir), horizon_seconds)
+
+
+def price_summaries(spark, base_dir):
+    return activity.price_summaries(_priced_trades(spark, base_dir))
+
+
+def triangle_rates(spark, base_dir):
+    return conversion.triangle_rates(minute_vwap(spark, base_dir))
+
+
+def best_conversion_route(spark, base_dir, target: str = "USD", max_steps: int = 3):
+    return conversion.best_conversion_route(minute_vwap(spark, base_dir), target, max_steps)
+
+
 def consensus_deviation(spark, base_dir):
     return prices.consensus_deviation(decoded_trades(spark, base_dir))
 
@@ -351,6 +376,10 @@ def feed_gaps(spark, base_dir, gap_seconds: int = 300):
     return quality.feed_gaps(normalize_feed_messages(spark, base_dir), gap_seconds)
 
 
+def spreads_during_gaps(spark, base_dir, gap_seconds: int = 300):
+    return quality.spreads_during_gaps(nonzero_spreads(spark, base_dir), feed_gaps(spark, base_dir, gap_seconds))
+
+
 def feed_latency_quantiles(spark, base_dir):
     decoded = decoded_feed(spark, base_dir).where(F.col("reason").isNull())
     return quality.feed_latency_quantiles(decoded)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketspread.operators import deviation, keyed, prices, quality, spreads, watermark
+from marketspread.operators import activity, conversion, deviation, keyed, prices, quality, spreads, watermark
 from marketspread.plans import jobs, streams
 from marketspread.plans import queries as q
 from marketspread.sources import feeds, symbols, topics
@@ -25,6 +25,11 @@ CASES = [
     ("usd_price_comparison", q.usd_price_comparison, prices.USD_PRICE_COMPARISON_SQL,
      ["start", "base", "quote", "exchange"]),
     ("price_candles", q.price_candles, prices.PRICE_CANDLES_SQL, ["start", "base", "quote", "exchange"]),
+    ("trading_bursts", q.trading_bursts, activity.TRADING_BURSTS_SQL, ["base", "quote", "exchange", "burst_start"]),
+    ("price_leads", q.price_leads, activity.PRICE_LEADS_SQL, ["base", "quote", "leader", "follower"]),
+    ("triangle_rates", q.triangle_rates, conversion.TRIANGLE_RATES_SQL, ["start", "exchange", "a", "b", "c"]),
+    ("best_conversion_route", q.best_conversion_route, conversion.BEST_CONVERSION_ROUTE_SQL, ["start", "currency"]),
+    ("spreads_during_gaps", q.spreads_during_gaps, quality.SPREADS_DURING_GAPS_SQL, ["base", "quote", "start", "exchanges"]),
     ("venue_pair_correlation", q.venue_pair_correlation, spreads.VENUE_PAIR_CORRELATION_SQL,
      ["day", "base", "quote", "exchanges"]),
     ("pairwise_spreads", q.pairwise_spreads, spreads.PAIRWISE_SPREADS_SQL, ["base", "quote", "start", "exchanges"]),
