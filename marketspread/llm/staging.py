@@ -17,9 +17,10 @@ def staged_path(spark: SparkSession, name: str) -> str:
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet to the shared folder and return the table read back.
 
-    Later steps restart from these files when an executor is lost.
+    Later steps restart from these files when an executor is lost.  They are
+    read once or twice and then done with, so they are packed tightly.
     """
     spark = df.sparkSession
     path = staged_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

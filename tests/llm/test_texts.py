@@ -170,9 +170,9 @@ def test_misspelt_stems_and_short_words(spark, documents):
 def test_licenses(documents):
     notices = [(name, notice) for name, group in license_scan.TEMPLATES.items() for notice in group]
     rows = [(k, f"{sentence(k, 20)}\n{notice}\n{sentence(-k, 5)}") for k, (_, notice) in enumerate(notices)]
-    rows += [(100, None), (101, ""), (102, "A driving licence is needed."), (103, "this work IS licensed under the gnu general public license, Version 3")]
+    rows += [(1000, None), (1001, ""), (1002, "A driving licence is needed."), (1003, "this work IS licensed under the gnu general public license, Version 3")]
     found = {r.doc_id: r for r in license_scan.find_licenses(documents(rows)).collect()}
-    assert {d: r.license for d, r in found.items()} == {k: n for k, (n, _) in enumerate(notices)} | {103: "GPL-3.0"}
+    assert {d: r.license for d, r in found.items()} == {k: n for k, (n, _) in enumerate(notices)} | {1003: "GPL-3.0"}
     texts = dict(rows)
     assert all(texts[k][found[k].start : found[k].end] == notice for k, (_, notice) in enumerate(notices))
 
@@ -205,3 +205,34 @@ def test_short_notice_in_a_long_line():
     other = " ".join(" ".join(longest[name][: len(longest[name]) * 3 // 4]) for name in ("Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT"))
     line = f"{other}. This work is licensed under the GNU Lesser General Public License, version 3."
     assert license_scan.identify([line])["license"] == "LGPL-3.0"
+
+
+LOOKALIKES = {
+    "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+    "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY-3.0",
+    # Names misspelt or broken, as careless wrapping leaves them; made up for the test.
+    "This work is licensed under a Creative Commons Atribution-NonComercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA-4.0",
+    "This work is licensed under a Creative Commons Attribut\nion-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+    "This work is licensed under a Creative Commons Attribut\nion 4.0 International License.": "CC-BY-4.0",
+    "To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+    "# SPDX-License-Identifier: MIT": "MIT",
+    "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+}
+
+
+def test_compression_tells_licences_apart(monkeypatch):
+    named = lambda: {text: (license_scan.identify(text.split("\n")) or {"license": None})["license"] for text in LOOKALIKES}
+    assert named() == LOOKALIKES
+    # The wording alone does not tell a damaged name from similar ones.
+    monkeypatch.setattr(license_scan, "_saved", lambda notice, block: 0.0)
+    assert named() != LOOKALIKES
+
+
+def test_bsd_conditions_of_any_length(documents):
+    begin, third = license_scan.TEMPLATES["BSD-2-Clause"][1], license_scan.TEMPLATES["BSD-3-Clause"][1]
+    text = "\n\n".join([begin, sentence(1, 900), third])
+    assert {r.license for r in license_scan.find_licenses(documents([(1, text)])).collect()} == {"BSD-3-Clause"}
