@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketspread.schemas import TOPIC_RECORDS
@@ -219,12 +220,14 @@ def test_messages_become_spreads_once(spark, stopped):
     for part in (rows[:7], rows[5:]):
         spark.createDataFrame(part, FEED_MESSAGES).write.mode("append").parquet(f"{root}/messages")
         messages = spark.readStream.schema(FEED_MESSAGES).parquet(f"{root}/messages")
-        for service, source, name in ((feed, messages, "feed"), (aggregation, trades.stream(spark), "aggregation"), (spreads, averages.stream(spark), "spreads")):
+        # A folder can be read as a topic once something was published to it.
+        for service, source, name in ((feed, lambda: messages, "feed"), (aggregation, lambda: trades.stream(spark), "aggregation"),
+                                      (spreads, lambda: averages.stream(spark), "spreads")):
             try:
-                run_to_end(service.start(source, f"{root}/{name}-checkpoint"))
-            except Exception:
+                run_to_end(service.start(source(), f"{root}/{name}-checkpoint"))
+            except StreamingQueryException:
                 assert stops
-                run_to_end(service.start(source, f"{root}/{name}-checkpoint"))
+                run_to_end(service.start(source(), f"{root}/{name}-checkpoint"))
     assert bool(stops) == bool(stopped)
     assert trades.written(spark).count() == 12 and feed.rejects().count() == 6
     # 12:05 is the last minute: the averages of 12:00 to 12:03 are published, the spreads of 12:00 and 12:01 final.
