@@ -1,18 +1,18 @@
-"""Passages that repeat across documents, found by fingerprints of short runs of words."""
+"""Passages that repeat across documents, found by winnowing."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspread.llm.staging import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = "\x20\t\n\x0b\f\r"
-# Words in a fingerprint, and how many places there are for each one that is a mark.
-GRAM, EVERY = 8, 10
+# What tells rows apart: two hashes, so that texts need not be stored under a number.
+ROW = ["row", "check"]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -20,53 +20,56 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _span(first: Column, last: Column) -> Column:
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
-
-
 def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(SPACE)), r"[\x20\x09-\x0D]+")
 
 
-def _marks(words: Column, min_words: int) -> Column:
-    """Places chosen by the words that stand there."""
-    gram = min(GRAM, min_words)
-    is_mark = lambda k: F.pmod(F.xxhash64(*[F.get(words, k + i) for i in range(min(2, gram))]), F.lit(EVERY)) == 0
-    return F.filter(F.sequence(F.lit(0), F.size(words) - gram), is_mark)
+def _hashes(text: Column) -> Column:
+    return F.transform(_words(text), lambda word: F.xxhash64(word))
 
 
-def _places(words: Column, min_words: int) -> Column:
-    """Where fingerprints are taken, so that a shared run of `min_words` words has one at the same place in both texts.
+def _fingerprints(text: Column, min_words: int) -> Column:
+    """Winnowing: for each run of `min_words` words, the least hash of the short runs in it.
 
-    These are all marks, and the places without a mark in the `min_words` less
-    one fingerprint before them.
+    Neighbouring runs mostly share their minimum.  They make one fingerprint:
+    the minimum, the `first` and `last` of them, a hash of all their words, and
+    whether the minimum stands there more than `once`.
     """
-    gram = min(GRAM, min_words)
-    last = F.size(words) - gram
-
-    def fill(marks: Column) -> Column:
-        after = lambda k: F.coalesce(F.get(marks, k - 1), F.lit(-1)) + (min_words - gram + 1)
-        runs = F.transform(F.concat(marks, F.array(last + 1)), lambda mark, k: F.sequence(F.least(after(k), mark), mark))
-        return F.filter(F.flatten(runs), lambda k: k <= last)
+    gram = (min_words + 2) // 3
+    wide = min_words - gram + 1
+
+    def of_minima(words: Column, grams: Column, least: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(least) - 1), lambda k: (k == 0) | (F.get(least, k) != F.get(least, k - 1)))
+
+        def fingerprint(first: Column, last: Column) -> Column:
+            minimum = F.get(least, first)
+            inside = F.filter(F.slice(grams, first + 1, last - first + wide), lambda gram: gram == minimum)
+            return F.struct(
+                minimum.alias("minimum"),
+                first.alias("first"),
+                last.alias("last"),
+                F.xxhash64(F.slice(words, first + 1, last - first + min_words)).alias("content"),
+                (F.size(inside) == 1).alias("once"),
+            )
 
-    return _let(_marks(words, min_words), fill)
+        return _let(starts, lambda s: F.transform(s, lambda first, k: fingerprint(first, F.coalesce(F.get(s, k + 1), F.size(least)) - 1)))
 
+    def of_words(words: Column) -> Column:
+        grams = F.transform(F.sequence(F.lit(0), F.size(words) - gram), lambda k: F.xxhash64(F.slice(words, k + 1, gram)))
+        minima = lambda g: F.transform(F.sequence(F.lit(0), F.size(words) - min_words), lambda k: F.array_min(F.slice(g, k + 1, wide)))
+        return _let(grams, lambda g: _let(minima(g), lambda least: of_minima(words, g, least)))
 
-def _fingerprints(words: Column, min_words: int) -> Column:
-    gram = min(GRAM, min_words)
-    return F.transform(_places(words, min_words), lambda k: F.struct(k.alias("at"), F.xxhash64(F.slice(words, k + 1, gram)).alias("hash")))
+    return _let(_hashes(text), of_words)
 
 
-def _windows(words: Column, shared: Column, min_words: int) -> Column:
-    """The runs of `min_words` words whose marks all have shared fingerprints: place and hash of the content."""
-    gram = min(GRAM, min_words)
+def _runs(text: Column, edges: Column, min_words: int) -> Column:
+    """Every run of `min_words` words that these fingerprints stand for."""
 
-    def between(ends: Column) -> Column:
-        begin = lambda k: F.coalesce(F.get(ends, k - 1), F.lit(-1)) + 1
-        starts = F.flatten(F.transform(ends, lambda end, k: _span(begin(k), end - (min_words - gram + 1))))
-        return F.transform(starts, lambda k: F.struct(k.alias("at"), F.xxhash64(F.slice(words, k + 1, min_words)).alias("content")))
+    def of_words(words: Column) -> Column:
+        run = lambda edge, k: F.struct(edge["minimum"].alias("minimum"), k.alias("at"), F.xxhash64(F.slice(words, k + 1, min_words)).alias("content"))
+        return F.flatten(F.transform(edges, lambda edge: F.transform(F.sequence(edge["first"], edge["last"]), lambda k: run(edge, k))))
 
-    return _let(F.concat(F.array_except(_marks(words, min_words), shared), F.array(F.size(words) - gram + 1)), between)
+    return _let(_hashes(text), of_words)
 
 
 def _cut(text: Column, starts: Column, min_words: int) -> Column:
@@ -111,35 +114,50 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Words are compared without regard to the white space between them, so a
     passage may begin and end within a line and be wrapped differently.
-    Fingerprints of a few words are taken at places that the words themselves
-    decide, at least one in any `min_words` words.  Runs of that length whose
-    fingerprints are shared are compared by their whole content with its first
-    occurrence, and all words of later occurrences go.
+    Winnowing selects fingerprints such that equal runs have equal ones.  Each
+    stands for the words around it, as far as runs with this fingerprint reach
+    to both sides.  Where all of these words were there before, all go.  Where
+    the words around a known fingerprint differ, a passage begins or ends, and
+    its runs are compared one by one.
 
     Returns one row per input row: the id, the remaining text, `n_lines`,
     `n_removed` (lines) and `n_removed_words`.  Earlier means a smaller id,
-    then an earlier word; null ids come last.  Lines left without words go with
-    them.  A null text stays null, with no lines.  Other columns are ignored.
+    then an earlier word; null ids come last.  Of rows equal in id and text one
+    counts as the first.  Lines left without words go with them.  A null text
+    stays null, with no lines.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
-    long = rows.where(F.regexp_count("text", F.lit(WORD)) >= min_words)
-
-    prints = long.select("row", F.explode(_let(_words(F.col("text")), lambda w: _fingerprints(w, min_words))).alias("p"))
-    prints = stage(prints.select("row", "p.at", "p.hash"), "fingerprints")
-    repeated = prints.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    shared = prints.join(repeated, "hash").groupBy("row").agg(F.collect_list("at").alias("shared"))
-
-    windows = long.join(shared.hint("merge"), "row").select(
-        F.struct(F.col("id").isNull().alias("unnamed"), "id", "row").alias("doc"),
-        F.explode(_let(_words(F.col("text")), lambda w: _windows(w, F.col("shared"), min_words))).alias("w"),
-    )
-    windows = stage(windows.select("w.content", F.struct("doc", "w.at").alias("place")), "windows")
-    firsts = windows.groupBy("content").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(firsts, "content").where("place <> earliest")
-    gone = later.groupBy(F.col("place.doc.row").alias("row")).agg(F.array_sort(F.collect_list("place.at")).alias("gone"))
-
-    found = rows.join(gone.hint("merge"), "row", "left")
+    rows = rows.withColumn("row", F.xxhash64("id", "text")).withColumn("check", F.crc32(F.coalesce("text", F.lit(""))))
+    is_long = F.regexp_count("text", F.lit(WORD)) >= min_words
+    doc = F.struct(F.col("id").isNull().alias("unnamed"), "id", *ROW).alias("doc")
+
+    prints = rows.where(is_long).select(doc, F.explode(_fingerprints(F.col("text"), min_words)).alias("p"))
+    prints = stage(prints.select("doc", "p.*"), "fingerprints")
+    known = prints.groupBy("minimum").agg(F.count("*").alias("n"), F.every("once").alias("once")).where("n > 1 or not once")
+    shared = stage(prints.join(known.select("minimum"), "minimum"), "shared")
+
+    place = F.struct("doc", "first", "last")
+    alike = stage(shared.groupBy("minimum", "content").agg(F.min(place).alias("earliest"), F.count("*").alias("n"), F.every("once").alias("once")), "alike")
+    copies = shared.join(alike.where("n > 1").select("minimum", "content", "earliest"), ["minimum", "content"]).where(place != F.col("earliest"))
+
+    # Each different surrounding of a fingerprint once, in its earliest document.
+    differing = alike.groupBy("minimum").agg(F.count("*").alias("n"), F.every("once").alias("once")).where("n > 1 or not once")
+    edges = alike.join(differing.select("minimum"), "minimum").select("minimum", "earliest.*")
+    edges = edges.groupBy(*[F.col(f"doc.{c}").alias(c) for c in ROW]).agg(F.collect_list(F.struct("minimum", "first", "last")).alias("edges"))
+    # The texts are shuffled once: this join and the last one read the same exchange.
+    runs = rows.join(edges.hint("merge"), ROW).select(doc, F.explode(_runs(F.col("text"), F.col("edges"), min_words)).alias("run"))
+    runs = runs.select("run.minimum", "run.content", F.struct("doc", "run.at").alias("place"))
+    firsts = runs.groupBy("minimum", "content").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    later = runs.join(firsts, ["minimum", "content"]).where("place <> earliest")
+
+    gone = copies.select("doc", "first", "last").unionAll(later.select("place.doc", "place.at", "place.at"))
+    gone = gone.groupBy("doc.row", "doc.check").agg(F.collect_set(F.sequence("first", "last")).alias("gone"))
+
+    copy = F.row_number().over(Window.partitionBy(*ROW).orderBy(*ROW))
+    found = rows.join(gone.hint("merge"), ROW, "left").withColumn("copy", copy)
+    whole = F.sequence(F.lit(0), F.regexp_count("text", F.lit(WORD)) - min_words)
+    starts = F.when((F.col("copy") > 1) & is_long, whole).otherwise(F.array_sort(F.array_distinct(F.flatten("gone"))))
+    found = found.withColumn("gone", starts)
     found = found.withColumn("cut", F.when(F.col("gone").isNotNull(), _cut(F.col("text"), F.col("gone"), min_words)))
     left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.substring("cut", 2, 2**31 - 1))
     breaks = lambda c: F.regexp_count(c, F.lit("\n"))
