@@ -21,13 +21,26 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.btrim(text, F.lit(SPACE)), r"[\x20\x09-\x0D]+")
+    # Splitting at a plain space is much faster than at a pattern.
+    for char in SPACE[1:]:
+        text = F.replace(text, F.lit(char), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _hashes(text: Column) -> Column:
     return F.transform(_words(text), lambda word: F.xxhash64(word))
 
 
+def _sliding(values: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """`combine` of every `width` neighbours, by way of short pieces that neighbours have in common."""
+    piece = max(1, round(width**0.5))
+    near = lambda array, k, places: combine(*[F.get(array, k + i if i else k) for i in places])
+    over = lambda array, width, body: F.transform(F.sequence(F.lit(0), F.size(array) - width), body)
+    pieces = over(values, piece, lambda k: near(values, k, range(piece)))
+    places = [*range(0, width - piece, piece), width - piece]
+    return _let(pieces, lambda p: over(p, width - piece + 1, lambda k: near(p, k, places)))
+
+
 def _fingerprints(text: Column, min_words: int) -> Column:
     """Winnowing: for each run of `min_words` words, the least hash of the short runs in it.
 
@@ -55,11 +68,11 @@ def _fingerprints(text: Column, min_words: int) -> Column:
         return _let(starts, lambda s: F.transform(s, lambda first, k: fingerprint(first, F.coalesce(F.get(s, k + 1), F.size(least)) - 1)))
 
     def of_words(words: Column) -> Column:
-        grams = F.transform(F.sequence(F.lit(0), F.size(words) - gram), lambda k: F.xxhash64(F.slice(words, k + 1, gram)))
-        minima = lambda g: F.transform(F.sequence(F.lit(0), F.size(words) - min_words), lambda k: F.array_min(F.slice(g, k + 1, wide)))
+        grams = _sliding(words, gram, F.xxhash64)
+        minima = lambda g: _sliding(g, wide, lambda *near: F.least(*near) if len(near) > 1 else near[0])
         return _let(grams, lambda g: _let(minima(g), lambda least: of_minima(words, g, least)))
 
-    return _let(_hashes(text), of_words)
+    return _let(_hashes(text), lambda words: F.when(F.size(words) >= min_words, of_words(words)))
 
 
 def _runs(text: Column, edges: Column, min_words: int) -> Column:
@@ -128,10 +141,9 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("id", "text")).withColumn("check", F.crc32(F.coalesce("text", F.lit(""))))
-    is_long = F.regexp_count("text", F.lit(WORD)) >= min_words
     doc = F.struct(F.col("id").isNull().alias("unnamed"), "id", *ROW).alias("doc")
 
-    prints = rows.where(is_long).select(doc, F.explode(_fingerprints(F.col("text"), min_words)).alias("p"))
+    prints = rows.select(doc, F.explode(_fingerprints(F.col("text"), min_words)).alias("p"))
     prints = stage(prints.select("doc", "p.*"), "fingerprints")
     known = prints.groupBy("minimum").agg(F.count("*").alias("n"), F.every("once").alias("once")).where("n > 1 or not once")
     shared = stage(prints.join(known.select("minimum"), "minimum"), "shared")
@@ -155,13 +167,14 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     copy = F.row_number().over(Window.partitionBy(*ROW).orderBy(*ROW))
     found = rows.join(gone.hint("merge"), ROW, "left").withColumn("copy", copy)
-    whole = F.sequence(F.lit(0), F.regexp_count("text", F.lit(WORD)) - min_words)
-    starts = F.when((F.col("copy") > 1) & is_long, whole).otherwise(F.array_sort(F.array_distinct(F.flatten("gone"))))
+    n_words = F.regexp_count("text", F.lit(WORD))
+    repeated = (F.col("copy") > 1) & (n_words >= min_words)
+    starts = F.when(repeated, F.sequence(F.lit(0), n_words - min_words)).otherwise(F.array_sort(F.array_distinct(F.flatten("gone"))))
     found = found.withColumn("gone", starts)
     found = found.withColumn("cut", F.when(F.col("gone").isNotNull(), _cut(F.col("text"), F.col("gone"), min_words)))
     left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.substring("cut", 2, 2**31 - 1))
-    breaks = lambda c: F.regexp_count(c, F.lit("\n"))
-    lost = F.regexp_count("text", F.lit(WORD)) - F.regexp_count("cut", F.lit(WORD))
+    breaks = lambda c: F.octet_length(c) - F.octet_length(F.replace(c, F.lit("\n"), F.lit("")))
+    lost = F.when(F.col("cut").isNotNull(), n_words - F.regexp_count("cut", F.lit(WORD)))
     return found.select(
         F.col("id").alias(id_column),
         left.alias(text_column),
