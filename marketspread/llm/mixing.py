@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marketspread.llm.staging import own_prefix
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents whose running totals one task computes.
 SLICE_ROWS = 5_000
@@ -83,31 +85,32 @@ def mix_sources(
     quality counts as 1.  Rows equal in id and text are interchangeable.
     Reruns agree for the same rows and seed.
     """
+    own = own_prefix(docs)
     rows = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count("text"))
-    rows = rows.withColumn("_mark", F.xxhash64(F.lit(seed), F.col(id_column), "text"))
-    u = (F.pmod("_mark", F.lit(1 << 40)) + 0.5) / (1 << 40)
+    rows = rows.withColumn(f"{own}mark", F.xxhash64(F.lit(seed), F.col(id_column), "text"))
+    u = (F.pmod(f"{own}mark", F.lit(1 << 40)) + 0.5) / (1 << 40)
     good = F.lit(1.0) if quality is None else F.when(quality > 0, quality).otherwise(1.0)
-    rows = rows.withColumn("_key", -F.log(u) / good).withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    rows = rows.withColumn(f"{own}key", -F.log(u) / good).withColumn(f"{own}source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     # exp(-key * quality) falls evenly from 1 to 0 over the keys of one quality.  With the least quality no
     # slice of this range is overfull at the end, and at the start it holds at most 1 / least_quality times as many.
     slices = docs.count() // SLICE_ROWS + 1
-    rows = rows.withColumn("_slice", F.floor((1 - F.exp(-F.col("_key") * least_quality)) * slices))
+    rows = rows.withColumn(f"{own}slice", F.floor((1 - F.exp(-F.col(f"{own}key") * least_quality)) * slices))
 
-    totals = rows.groupBy("_source", "source", "_slice").agg(F.sum("size").alias("slice_size"))
-    sources = totals.groupBy("_source", "source").agg(F.sum("slice_size").alias("source_size"))
+    totals = rows.groupBy(f"{own}source", "source", f"{own}slice").agg(F.sum("size").alias("slice_size"))
+    sources = totals.groupBy(f"{own}source", "source").agg(F.sum("slice_size").alias("source_size"))
     targets = source_targets(sources, weight, share, most)
-    earlier = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.withColumn("_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
-    starts = starts.select("_source", "_slice", "_start").join(targets.drop("source"), "_source")
+    earlier = Window.partitionBy(f"{own}source").orderBy(f"{own}slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.withColumn(f"{own}start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
+    starts = starts.select(f"{own}source", f"{own}slice", f"{own}start").join(targets.drop("source"), f"{own}source")
 
-    in_order = Window.partitionBy("_source", "_slice").orderBy("_key", id_column, "_mark")
-    end = F.col("_start") + F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    in_order = Window.partitionBy(f"{own}source", f"{own}slice").orderBy(f"{own}key", id_column, f"{own}mark")
+    end = F.col(f"{own}start") + F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - epochs * F.col("source_size")
-    mixed = rows.join(starts, ["_source", "_slice"]).withColumn("_end", end)
-    once_more = (rest > 0) & (F.col("_end") - F.col("size") / 2 <= rest)
+    mixed = rows.join(starts, [f"{own}source", f"{own}slice"]).withColumn(f"{own}end", end)
+    once_more = (rest > 0) & (F.col(f"{own}end") - F.col("size") / 2 <= rest)
     mixed = mixed.withColumn("copies", (epochs + once_more.cast("int")).cast("int"))
-    return mixed.drop("_source", "_slice", "_start", "_key", "_mark", "_end")
+    return mixed.drop(f"{own}source", f"{own}slice", f"{own}start", f"{own}key", f"{own}mark", f"{own}end")
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -24,3 +24,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = staged_path(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def own_prefix(df: DataFrame) -> str:
+    """Underscores that no column of `df` begins with, for the names of columns added on the way."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in df.columns):
+        prefix += "_"
+    return prefix

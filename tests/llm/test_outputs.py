@@ -114,3 +114,10 @@ def test_events_are_folded_in_order(spark):
     folded = chat_format.fold_events(spark.createDataFrame(events, schema))
     assert {(r.turn, r.role, r.text) for r in folded.collect()} == {(0, "assistant", "today"), (1, "user", "b")}
     assert chat_format.render(folded.limit(0)).count() == 0
+
+
+def test_mix_keeps_columns_of_any_name(documents):
+    docs = documents([(k, sentence(k, 5), "ab"[k % 2]) for k in range(10)]).selectExpr("*", "doc_id AS _source", "1 AS _key", "2 AS __end")
+    mixed = mixing.mix_sources(docs, F.lit(1.0))
+    assert mixed.columns[: len(docs.columns)] == docs.columns
+    assert {(r.doc_id, r._source, r._key, r["__end"], r.copies) for r in mixed.collect()} == {(k, k, 1, 2, 1) for k in range(10)}
