@@ -13,12 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspread.functions.parsing import is_finite
 from marketspread.functions.timeutil import window_start
 from marketspread.sources.topics import DECODED_TRADES_CTE, decode_trade_records
 
 TRADE_GROUP = ["start", "base", "quote", "exchange"]
 
 
+def usable_prices(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Rows with a complete key and a finite price above 0."""
+    return rows.dropna(subset=key).where(is_finite(F.col("price")) & (F.col("price") > 0))
+
+
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Trades whose time, base, quote and exchange are all known."""
     return trades.where(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketspread.operators import activity, conversion
+from marketspread.operators import activity, aliases, conversion
 from marketspread.operators import catalog as cat
 from marketspread.operators import deviation as dev
 from marketspread.operators import keyed, prices, quality, spreads, watermark
@@ -96,6 +96,10 @@ def minute_vwap(spark, base_dir):
     return prices.vwap(decoded_trades(spark, base_dir), 60)
 
 
+def ticker_alias_candidates(spark, base_dir, max_gap: float = 0.01, min_minutes: int = 10):
+    return aliases.ticker_alias_candidates(minute_vwap(spark, base_dir), max_gap, min_minutes)
+
+
 def usd_price_comparison(spark, base_dir):
     return prices.usd_price_comparison(decoded_trades(spark, base_dir))
 

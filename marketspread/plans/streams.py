@@ -7,7 +7,8 @@ checkpoint and reads what is new.  Results are the service's tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import zip_longest
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from marketspread.sources.topics import Topic
 from marketspread.streaming.services import (
     AggregationService,
     FeedNormalizeService,
+    FirstAverageService,
+    PriceAlertService,
+    SilenceService,
     SpreadService,
     run_to_end,
 )
@@ -31,8 +35,8 @@ from marketspread.streaming.services import (
 SPAN_SECONDS = 3600
 
 
-def replay(capture: DataFrame, time: str, folder: str, run: Callable[[], None], seconds: int = SPAN_SECONDS) -> None:
-    """Append ``capture`` to ``folder`` one span of ``time`` after the other, calling ``run`` after each.
+def arrivals(capture: DataFrame, time: str, folder: str, seconds: int = SPAN_SECONDS) -> Iterator[int]:
+    """Append ``capture`` to ``folder`` one span of ``time`` after the other, and yield each span once it is there.
 
     Rows without a time come first.  The capture is read once and written by
     span, so each span reads its own files; one value per span reaches the driver.
@@ -44,6 +48,12 @@ def replay(capture: DataFrame, time: str, folder: str, run: Callable[[], None],
     by_span = spark.read.schema(T.StructType([*capture.schema.fields, T.StructField("span", T.LongType())])).parquet(spans)
     for (span,) in by_span.select("span").distinct().orderBy("span").collect():
         by_span.where(F.col("span") == span).drop("span").write.mode("append").parquet(folder)
+        yield span
+
+
+def replay(capture: DataFrame, time: str, folder: str, run: Callable[[], None], seconds: int = SPAN_SECONDS) -> None:
+    """Let ``capture`` arrive in ``folder``, calling ``run`` after each span."""
+    for _ in arrivals(capture, time, folder, seconds):
         run()
 
 
@@ -155,3 +165,29 @@ def messages_to_spreads(spark: SparkSession, base_dir: str) -> DataFrame:
     spreads = SpreadService(spark, f"{root}/spreads", tolerance=COMPUTED_TIE)
     run_to_end(spreads.start(averages.stream(spark), f"{root}/spreads-checkpoint"))
     return spreads.spreads()
+
+
+def live_feed_silence(spark: SparkSession, base_dir: str, limit_seconds: int = 30) -> DataFrame:
+    """Times in which a venue's feed was silent while others were not, noticed while they last."""
+    root = new_root(spark)
+    service = SilenceService(spark, f"{root}/silence", limit_seconds)
+
+    def run() -> None:
+        stream = spark.readStream.schema(FEED_MESSAGES).parquet(f"{root}/messages")
+        run_to_end(service.start(stream, f"{root}/silence-checkpoint"))
+
+    replay(read_table(spark, base_dir, "feed_messages"), "received_at", f"{root}/messages", run)
+    return service.silences()
+
+
+def live_price_alerts(spark: SparkSession, base_dir: str, limit: float = 0.01) -> DataFrame:
+    """Trades far from another venue's last average of the same market, found while both topics arrive."""
+    root = new_root(spark)
+    trades, averages, first = (Topic("parquet", {"path": f"{root}/{name}"}) for name in ("all", "agg", "agg-first"))
+    chosen, alerts = FirstAverageService(spark, f"{root}/first", first), PriceAlertService(spark, f"{root}/alerts", limit)
+    parts = [arrivals(read_table(spark, base_dir, table), "timestamp", topic.options["path"], 6 * SPAN_SECONDS)
+             for table, topic in (("trade_records", trades), ("average_records", averages))]
+    for _ in zip_longest(*parts):
+        run_to_end(chosen.start(averages.stream(spark), f"{root}/first-checkpoint"))
+        run_to_end(alerts.start(trades.stream(spark), first.stream(spark), f"{root}/alerts-checkpoint"))
+    return alerts.alerts()

@@ -76,6 +76,25 @@ NORMALIZED_TRADES = T.StructType([
     T.StructField("quantity", T.DoubleType()),
 ])
 
+SILENCES = T.StructType([
+    T.StructField("exchange", T.StringType()),
+    T.StructField("silent_since", T.TimestampType()),
+    T.StructField("resumed_at", T.TimestampType()),
+])
+
+PRICE_ALERTS = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("time", T.TimestampType()),
+    T.StructField("base", T.StringType()),
+    T.StructField("quote", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("other_exchange", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("average", T.DoubleType()),
+    T.StructField("deviation", T.DoubleType()),
+])
+
 AVERAGE_KEY = ["start", "base", "quote", "exchange"]
 SPREAD_KEY = ["base", "quote", "start", "exchanges"]
 MARKET_MINUTE = ["base", "quote", "start"]

@@ -23,15 +23,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketspread.functions.timeutil import minute_start, plus_seconds
+from marketspread.functions.timeutil import MICROS_PER_SECOND, minute_start, plus_seconds
+from marketspread.operators.alerts import price_alerts
 from marketspread.operators.keyed import upsert_trades
-from marketspread.operators.prices import valid_trades, vwap_price
+from marketspread.operators.prices import usable_prices, valid_trades, vwap_price
+from marketspread.operators.quality import feed_silences
 from marketspread.operators.spreads import computed_spreads, nonzero_spreads
 from marketspread.operators.watermark import is_late, prefix_max_before, valid_averages
 from marketspread.plans.jobs import MESSAGE_KEY, QUARANTINE
-from marketspread.schemas import AVERAGE_KEY, AVERAGES, NORMALIZED_TRADES, SPREAD_KEY, SPREADS
+from marketspread.schemas import (
+    AVERAGE_KEY,
+    AVERAGES,
+    NORMALIZED_TRADES,
+    PRICE_ALERTS,
+    SILENCES,
+    SPREAD_KEY,
+    SPREADS,
+    TOPIC_RECORDS,
+)
 from marketspread.sources import feeds, topics
-from marketspread.sources.batch_tables import KeyedTable
+from marketspread.sources.batch_tables import KeyedTable, read_if_written
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +78,12 @@ PROGRESS = T.StructType([
     T.StructField("max_micros", T.LongType()),
 ])
 
+LATEST_MESSAGES = T.StructType([
+    T.StructField("exchange", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("msg_id", T.LongType()),
+])
+
 OutputHook = Callable[[str, int], None]
 
 
@@ -271,6 +288,102 @@ class FeedNormalizeService(_Service):
         return self.tables["rejects"].read()
 
 
+class SilenceService(_Service):
+    """Feed capture -> one row per silence of a venue, written while it lasts and completed when it ends.
+
+    Messages come in the order of ``received_at``.  Only each venue's latest
+    message is carried on: it stands for all before it.
+    """
+
+    outputs = {
+        "silences": (SILENCES, ["exchange", "silent_since"]),
+        "latest": (LATEST_MESSAGES, ["exchange"]),
+    }
+
+    def __init__(self, spark: SparkSession, output_root: str, limit_seconds: int = 30,
+                 after_output: OutputHook | None = None):
+        super().__init__(spark, output_root, after_output)
+        self.limit_seconds = limit_seconds
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        messages = batch.select(*LATEST_MESSAGES.names)
+        if batch_id:
+            messages = messages.unionByName(self.tables["latest"].batch(batch_id - 1))
+        messages = messages.persist()
+        latest = messages.groupBy("exchange").agg(F.max(F.struct("received_at", "msg_id")).alias("latest"))
+        self._write("latest", latest.select("exchange", "latest.*"), batch_id)
+        self._write("silences", feed_silences(messages, self.limit_seconds), batch_id)
+        messages.unpersist()
+
+    def silences(self) -> DataFrame:
+        """Every silence so far; ``resumed_at`` is null for the venues that are silent now."""
+        return self.tables["silences"].read()
+
+
+class FirstAverageService(_Service):
+    """Averages topic -> a topic with one record per average: the first that was appended.
+
+    Replayed and recomputed copies are left out, and so are unusable prices.
+    The keys of the last hour are carried on; a record further behind the
+    newest one of the batches before is ignored.
+    """
+
+    outputs = {"known": (T.StructType(_KEY_FIELDS), AVERAGE_KEY)}
+    memory_seconds = 3600
+
+    def __init__(self, spark: SparkSession, output_root: str, topic: topics.Topic, after_output: OutputHook | None = None):
+        super().__init__(spark, output_root, after_output)
+        self.topic = topic
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        records = batch.select(*TOPIC_RECORDS.names).persist()
+        averages = usable_prices(topics.decode_average_records(records), AVERAGE_KEY)
+        first = averages.groupBy(*AVERAGE_KEY).agg(F.min(F.struct("broker_time", "partition", "offset")).alias("place"))
+        known = self.tables["known"].batch(batch_id - 1) if batch_id else self.spark.createDataFrame([], self.outputs["known"][0])
+        first = self._recent(first, known).join(known, AVERAGE_KEY, "left_anti").persist()
+        known = known.union(first.select(*AVERAGE_KEY)).persist()
+        self._write("known", self._recent(known, known), batch_id)
+        chosen = first.select("place.partition", "place.offset")
+        self.topic.publish(records.join(chosen, ["partition", "offset"], "left_semi"), batch_id)
+        if self.after_output:
+            self.after_output("topic", batch_id)
+        for cached in (records, first, known):
+            cached.unpersist()
+
+    def _recent(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+        """Rows that are not too far behind the newest known minute; all, if none is known."""
+        newest = known.agg(F.max(F.unix_micros("start"))).first()[0]
+        if newest is None:
+            return rows
+        return rows.where(F.unix_micros("start") >= newest - self.memory_seconds * MICROS_PER_SECOND)
+
+
+class PriceAlertService:
+    """Trade topic and first averages -> alerts on trades far from another venue's last average.
+
+    A stream-stream join: Spark's state store holds the trades and averages of
+    the last hour, and forgets them by a watermark on the minute in which they
+    would meet.  The folder's log of finished batches keeps each alert single,
+    also after a restart.
+    """
+
+    def __init__(self, spark: SparkSession, output_root: str, limit: float = 0.01):
+        self.spark = spark
+        self.path = f"{output_root.rstrip('/')}/alerts"
+        self.limit = limit
+
+    def start(self, trades: DataFrame, averages: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        """Start the query over the raw records of both topics; each average comes once."""
+        alerts = price_alerts(topics.decode_trade_records(trades), topics.decode_average_records(averages), self.limit)
+        writer = alerts.writeStream.format("parquet").option("path", self.path).option("checkpointLocation", checkpoint)
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+
+    def alerts(self) -> DataFrame:
+        return read_if_written(self.spark, self.path, PRICE_ALERTS)
+
+
 def run_pipeline(spark: SparkSession, starts: list[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
     """Start several services and wait; the first query to fail stops the others and fails the job."""
     # Forget queries that ended before this pipeline, so only its own can stop the wait.

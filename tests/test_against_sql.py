@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketspread.operators import activity, conversion, deviation, keyed, prices, quality, spreads, watermark
+from marketspread.operators import activity, alerts, aliases, conversion, deviation, keyed, prices, quality, spreads, watermark
 from marketspread.plans import jobs, streams
 from marketspread.plans import queries as q
 from marketspread.sources import feeds, symbols, topics
@@ -72,6 +72,10 @@ CASES = [
      ["base", "quote", "start", "exchanges"]),
     ("stream_feed_normalize", streams.stream_feed_normalize, feeds.NORMALIZE_FEED_MESSAGES_SQL, ["msg_id", "item"]),
     ("stream_spreads", q.stream_spreads, watermark.STREAM_SPREADS_SQL, ["base", "quote", "start", "exchanges"]),
+    ("live_feed_silence", streams.live_feed_silence, quality.FEED_SILENCES_SQL, ["exchange", "silent_since"]),
+    ("live_price_alerts", streams.live_price_alerts, alerts.PRICE_ALERTS_SQL, ["partition", "offset", "other_exchange"]),
+    ("ticker_alias_candidates", q.ticker_alias_candidates, aliases.TICKER_ALIAS_CANDIDATES_SQL,
+     ["exchanges", "x_ticker", "y_ticker"]),
     ("load_symbol_catalog", q.load_symbol_catalog, symbols.LOAD_SYMBOL_CATALOG_SQL, ["exchange", "symbol"]),
     ("standardize_tickers", q.standardize_tickers, symbols.STANDARDIZE_TICKERS_SQL, ["exchange", "symbol"]),
     ("apply_venue_aliases", q.apply_venue_aliases, symbols.APPLY_VENUE_ALIASES_SQL, ["exchange", "symbol"]),
