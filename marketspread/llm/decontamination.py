@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -19,33 +20,84 @@ from marketspread.llm.filtering import keep_rows
 _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
-# Characters of benchmark text that one automaton takes.
-BLOCK_CHARS = 4_000_000
+# Characters of benchmark text that one automaton takes; it needs about 35 bytes for each.
+BLOCK_CHARS = 16_000_000
+_UNKNOWN = "\0\0\0"
 
 RESULT = "id long, n_words long, n_hit long, items array<string>, spans array<struct<start:long,end:long>>"
 
 
-def item_windows(items: tuple[tuple[str | None, str | None], ...], width: int) -> dict[bytes, tuple[int, list[str]]]:
-    """Each window of `width` consecutive words: (number of words, items that have it)."""
-    windows: dict[bytes, tuple[int, list[str]]] = {}
-    for item, text in items:
-        words = (text or "").encode().translate(_FOLD).split()
-        for k in range(max(1, len(words) - width + 1) if words else 0):
-            part = words[k : k + width]
-            owners = windows.setdefault(b" " + b" ".join(part) + b" ", (len(part), []))[1]
-            if item is not None and item not in owners:
-                owners.append(item)
-    return windows
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").encode().translate(_FOLD).split()
+
+
+class PassageIndex:
+    """Finds windows of `width` consecutive words of benchmark items in one scan of a text.
+
+    Words become numbers, spelled as three characters from separate ranges.
+    The automaton holds only every item's pieces of half a window, one after
+    the other: each window covers one of them whole.  Where a piece occurs, the
+    words around it decide, so every benchmark word is stored once, not once
+    for each window that holds it.
+    """
+
+    def __init__(self, items: tuple[tuple[str | None, str | None], ...], width: int):
+        self.width, self.names = width, [name for name, _ in items]
+        self.numbers: dict[bytes, int] = {}
+        self.codes: dict[bytes, str] = {}
+        half = (width + 1) // 2
+        # Zeros around the items stand for their ends: no word has the number 0.
+        words, owners, needed = [np.zeros(width, np.int32)], [np.zeros(width, np.int32)], [np.zeros(width, np.int32)]
+        pieces: dict[str, list[int]] = {}
+        at = width
+        for k, (_, text) in enumerate(items):
+            own = _words(text)
+            for word in own:
+                if word not in self.numbers:
+                    n = self.numbers[word] = len(self.numbers) + 1
+                    self.codes[word] = chr(0x100 + (n >> 12)) + chr(0x40 + (n >> 6 & 63)) + chr(0x80 + (n & 63))
+            for first in range(0, max(len(own) - half, 0) + 1 if own else 0, half):
+                pieces.setdefault("".join(self.codes[w] for w in own[first : first + half]), []).append(at + first)
+            size = len(own) + width
+            words.append(np.fromiter((*(self.numbers[w] for w in own), *[0] * width), np.int32, size))
+            owners.append(np.full(size, k, np.int32))
+            needed.append(np.full(size, min(width, len(own)), np.int32))
+            at += size
+        self.words, self.owners, self.needed = np.concatenate(words), np.concatenate(owners), np.concatenate(needed)
+        self.automaton = ahocorasick.Automaton()
+        for piece, places in pieces.items():
+            self.automaton.add_word(piece, (len(piece) // 3, np.array(places, np.int32)))
+        self.automaton.make_automaton()
+
+    def find(self, text: list[bytes]) -> tuple[np.ndarray, set[str]] | None:
+        """Which words are hit, and the names of the items that hit them; None without any hit."""
+        if not len(self.automaton):
+            return None
+        found = list(self.automaton.iter("".join(map(self.codes.get, text, repeat(_UNKNOWN)))))
+        if not found:
+            return None
+        width = self.width
+        # Words that no item has get a number that none has, and so do the places around the text.
+        numbers = np.full(len(text) + 2 * width, -1, np.int32)
+        numbers[width:-width] = np.fromiter(map(self.numbers.get, text, repeat(-1)), np.int32, len(text))
+        hit, items = np.zeros(len(text), np.int8), set()
+        for end, (size, places) in found:
+            first, reach = end // 3 + 1 - size, width - size
+            around = numbers[first + width - reach : first + 2 * width]
+            same = self.words[places[:, None] + np.arange(-reach, width)] == around
+            left = np.logical_and.accumulate(same[:, :reach][:, ::-1], axis=1).sum(axis=1)
+            right = np.logical_and.accumulate(same[:, reach:], axis=1).sum(axis=1)
+            whole = left + right >= self.needed[places]
+            if whole.any():
+                hit[first - left[whole].max() : first + right[whole].max()] = 1
+                items.update(self.names[k] for k in set(self.owners[places[whole]].tolist()) if self.names[k] is not None)
+        return (hit, items) if hit.any() else None
 
 
 @functools.lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str | None, str | None], ...], width: int) -> ahocorasick.Automaton:
+def _index(items: tuple[tuple[str | None, str | None], ...], width: int) -> PassageIndex:
     """Built once for each worker process, as long as there is one block."""
-    automaton = ahocorasick.Automaton()
-    for window, value in item_windows(items, width).items():
-        automaton.add_word(window.decode("latin-1"), value)
-    automaton.make_automaton()
-    return automaton
+    return PassageIndex(items, width)
 
 
 def _original_spans(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
@@ -67,19 +119,15 @@ def _scanner(blocks: list[Broadcast], width: int) -> Callable[[Iterator[pa.Recor
             hits: dict[int, tuple[np.ndarray, set[str]]] = {}
             counts = [0] * len(texts)
             for block in blocks:
-                automaton = _automaton(block.value, width)
+                index = _index(block.value, width)
                 for row, text in enumerate(texts):
                     words = text.translate(_FOLD).split()
                     counts[row] = len(words)
-                    plain = b" " + b" ".join(words) + b" "
-                    found = list(automaton.iter(plain.decode("latin-1"))) if len(automaton) else []
+                    found = index.find(words)
                     if found:
-                        spaces = np.flatnonzero(np.frombuffer(plain, np.uint8) == 32)
                         hit, items = hits.setdefault(row, (np.zeros(len(words), np.int8), set()))
-                        last = np.searchsorted(spaces, [end for end, _ in found])
-                        for end, (_, (size, owners)) in zip(last, found, strict=True):
-                            hit[end - size : end] = 1
-                            items.update(owners)
+                        hit |= found[0]
+                        items.update(found[1])
             none = (np.zeros(0, np.int8), set())
             yield pa.RecordBatch.from_arrays(
                 [

@@ -7,8 +7,11 @@ import re
 import textwrap
 import zlib
 
+import numpy as np
+import pytest
+
 from marketspread.llm import license_scan, toxicity
-from marketspread.llm.decontamination import drop_contaminated, find_benchmark_passages
+from marketspread.llm.decontamination import PassageIndex, drop_contaminated, find_benchmark_passages
 from marketspread.llm.personal_data import find_personal_data, redact
 from tests.llm.conftest import sentence, words
 
@@ -95,7 +98,7 @@ def test_benchmark_passages_match_brute_force(spark, documents, monkeypatch):
         rows.append((doc, rng.choice([" ", ", ", "\n-"]).join(w.upper() if rng.random() < 0.2 and w.isascii() else w for w in text)))
     rows += [(500, None), (501, ""), (502, "  ")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block in (4_000_000, 100):
+    for block in (16_000_000, 100):
         monkeypatch.setattr("marketspread.llm.decontamination.BLOCK_CHARS", block)
         found = find_benchmark_passages(documents(rows), benchmark).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == {d: brute_hits(t, items) for d, t in rows}
@@ -107,6 +110,27 @@ def test_benchmark_passages_match_brute_force(spark, documents, monkeypatch):
     assert find_benchmark_passages(documents(rows), benchmark.limit(0)).where("n_hit > 0").isEmpty()
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 7, 10])
+def test_passages_of_any_width_match_brute_force(width):
+    """Few different words, so that passages overlap, repeat and meet the ends of items and texts."""
+    rng = random.Random(width)
+    draw = lambda most: " ".join(rng.choice("abc") for _ in range(rng.randrange(most)))
+    for _ in range(150):
+        items = tuple((str(k), draw(3 * width)) for k in range(4))
+        text = draw(60).split()
+        hit, names = set(), set()
+        for name, body in items:
+            own = body.split()
+            size = min(width, len(own))
+            for k in range(len(own) - size + 1 if own else 0):
+                for at in range(len(text) - size + 1):
+                    if text[at : at + size] == own[k : k + size]:
+                        hit.update(range(at, at + size))
+                        names.add(name)
+        found = PassageIndex(items, width).find([w.encode() for w in text])
+        assert (set(np.flatnonzero(found[0]).tolist()), found[1]) == (hit, names) if found else not hit
+
+
 def test_lexicon_matches_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
