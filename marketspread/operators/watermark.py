@@ -43,9 +43,13 @@ def prefix_max_before(df: DataFrame, value: str, order: list[str] = ORDER) -> Da
     records of one second, the seconds of one hour, or one row per hour.
     """
     unknown = F.lit(-(2 ** 62))
-    rows = df.withColumn("_second", F.coalesce(F.unix_seconds(order[0]), unknown))
-    hour = F.floor(F.col("_second") / 3600).alias("_hour")
-    seconds = rows.groupBy("_second").agg(F.max(value).alias("_max")).select("_second", "_max", hour)
+    # One shuffle serves the maxima and the rows: all columns pass through the generator in both uses, so Spark
+    # plans the same exchange for them and reads ``df`` once.
+    rows = df.withColumn("_second", F.coalesce(F.unix_seconds(order[0]), unknown)).repartition("_second")
+    rows = rows.select("_second", F.inline(F.array(F.struct(*df.columns))))
+    # The hour is aggregated too: otherwise a filter of its join would be pushed below one of the two uses.
+    hour = F.max(F.floor(F.col("_second") / 3600)).alias("_hour")
+    seconds = rows.groupBy("_second").agg(F.max(value).alias("_max"), hour)
     hours = seconds.groupBy("_hour").agg(F.max("_max").alias("_hour_max")).select(
         "_hour",
         F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(*EARLIER)).alias("_before_hour"),
