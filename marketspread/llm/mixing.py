@@ -20,7 +20,8 @@ def word_count(text: Column | str) -> Column:
 
 def plain_quality() -> Column:
     """1 for texts that look like prose, 0.5 for others: 20 words or more, of 3 to 12 characters on average."""
-    prose = (F.col("size") >= 20) & (F.length("text") / F.col("size")).between(4, 13)
+    # Nothing is divided by the size, which is 0 for texts without words: Spark may work out both sides of `&`.
+    prose = (F.col("size") >= 20) & F.length("text").between(4 * F.col("size"), 13 * F.col("size"))
     return F.when(prose, 1.0).otherwise(0.5)
 
 

@@ -6,10 +6,11 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketspread.llm import chat_format, mixing
+from marketspread.llm import chat_format, mixing, queries
 from marketspread.llm.staging import staged_path
 from marketspread.llm.token_files import read_token_files, write_token_files
 from tests.llm.conftest import sentence
@@ -121,3 +122,9 @@ def test_mix_keeps_columns_of_any_name(documents):
     mixed = mixing.mix_sources(docs, F.lit(1.0))
     assert mixed.columns[: len(docs.columns)] == docs.columns
     assert {(r.doc_id, r._source, r._key, r["__end"], r.copies) for r in mixed.collect()} == {(k, k, 1, 2, 1) for k in range(10)}
+
+
+@pytest.mark.parametrize("spaces", ["", " \n", None])
+def test_texts_without_words_pass_the_production_mix(documents, spaces):
+    mixed = queries.mix(documents([(1, sentence(1, 40)), (2, spaces), (3, spaces, "b")]))
+    assert {(r.doc_id, r.size, r.target, r.size * r.copies) for r in mixed.collect()} == {(1, 40, 60.0, 80), (2, 0, 60.0, 0), (3, 0, 0.0, 0)}
