@@ -151,7 +151,8 @@ def write_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
     totals = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("docs", "terms")])
     totals.write.parquet(f"{path}/totals")
     docs_, terms = docs.sparkSession.read.parquet(f"{path}/totals").first()
-    source.mapInArrow(_indexer(docs_, terms), SEGMENT).write.parquet(f"{path}/segments")
+    # Spark reads thousands of rows of a file at once, so each segment has its own: a task holds one, however large the index.
+    source.mapInArrow(_indexer(docs_, terms), SEGMENT).write.option("maxRecordsPerFile", 1).parquet(f"{path}/segments")
 
 
 class Segment:

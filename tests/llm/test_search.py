@@ -6,6 +6,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from marketspread.llm import ranked_search
 from marketspread.llm.queries import ranked_documents
@@ -55,3 +56,16 @@ def test_registered_search_equals_sql(spark):
     folder = data_dir("sf0.001")
     tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark")]
     assert sorted(map(tuple, ranked_documents(spark, folder).collect()), key=str) == in_sql(*tables)
+
+
+def test_every_segment_has_its_own_file(spark, documents, monkeypatch):
+    monkeypatch.setattr(ranked_search, "SEGMENT_WORDS", 1)
+    path, setting = staged_path(spark, "index"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 10)
+    try:
+        ranked_search.write_index(documents([(k, sentence(k, 5)) for k in range(40)]).coalesce(1), path)
+    finally:
+        spark.conf.set(setting, usual)
+    in_file = spark.read.parquet(f"{path}/segments").groupBy(F.input_file_name()).count().collect()
+    assert len(in_file) > 1 and {r["count"] for r in in_file} == {1}
