@@ -45,7 +45,7 @@ def trading_bursts(trades: DataFrame, gap_seconds: float = 10, min_trades: int =
         *LISTING, "burst_start", "burst_end", "trades", "quantity", change.alias("change"))
 
 
-def price_leads(trades: DataFrame, horizon_seconds: float = 60, part_seconds: int = 3600) -> DataFrame:
+def price_leads(trades: DataFrame, horizon_seconds: float = 60, part_seconds: int = 300) -> DataFrame:
     """How often a venue's price moves are followed by another venue of the same market.
 
     A move is a price that differs from the venue's previous one.  For each
