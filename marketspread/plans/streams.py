@@ -1,21 +1,20 @@
 """The streaming services run over captured tables, from the first record to the last.
 
-A capture is handed to its service span by span, as it would have arrived:
-each span is appended to the input folder, and the service resumes from its
+A capture is handed to its service part by part, as it would have arrived:
+each part is appended to the input folder, and the service resumes from its
 checkpoint and reads what is new.  Results are the service's tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import zip_longest
+from functools import reduce
+from operator import add
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketspread.functions.timeutil import window_start
 from marketspread.operators.pairs import COMPUTED_TIE
 from marketspread.plans.jobs import new_root
 from marketspread.plans.queries import catalog
@@ -32,28 +31,39 @@ from marketspread.streaming.services import (
     run_to_end,
 )
 
-SPAN_SECONDS = 3600
+# A capture arrives in this many parts, or more if they would hold more rows than this.
+PARTS, PART_ROWS = 2, 10_000_000
 
 
-def arrivals(capture: DataFrame, time: str, folder: str, seconds: int = SPAN_SECONDS) -> Iterator[int]:
-    """Append ``capture`` to ``folder`` one span of ``time`` after the other, and yield each span once it is there.
+def part_ends(capture: DataFrame, time: str) -> list[int]:
+    """The last ``time`` (in microseconds) of every part of ``capture``; parts hold about as many rows each.
 
-    Rows without a time come first.  The capture is read once and written by
-    span, so each span reads its own files; one value per span reaches the driver.
+    Each part costs a service the same dozen of small jobs, so their number
+    follows the rows, not the hours that a capture covers.
     """
-    spark = capture.sparkSession
-    spans = f"{folder}-spans"
-    place = F.coalesce(F.unix_micros(window_start(F.col(time), seconds)), F.lit(-1))
-    capture.withColumn("span", place).repartition("span").write.partitionBy("span").parquet(spans)
-    by_span = spark.read.schema(T.StructType([*capture.schema.fields, T.StructField("span", T.LongType())])).parquet(spans)
-    for (span,) in by_span.select("span").distinct().orderBy("span").collect():
-        by_span.where(F.col("span") == span).drop("span").write.mode("append").parquet(folder)
-        yield span
-
-
-def replay(capture: DataFrame, time: str, folder: str, run: Callable[[], None], seconds: int = SPAN_SECONDS) -> None:
-    """Let ``capture`` arrive in ``folder``, calling ``run`` after each span."""
-    for _ in arrivals(capture, time, folder, seconds):
+    parts = max(PARTS, -(-capture.count() // PART_ROWS))
+    shares = [n / parts for n in range(1, parts + 1)]
+    ends = capture.agg(F.percentile_approx(F.unix_micros(time), shares)).first()[0]
+    return sorted(set(ends or []))
+
+
+def arrivals(capture: DataFrame, time: str, folder: str, ends: list[int]) -> Iterator[int]:
+    """Append ``capture`` to ``folder`` up to one of the ``ends`` after the other, and yield each part's number once it is there.
+
+    Rows without a time come with the first part, those after the last end
+    with the last.  A part has a file for every core, so that all cores decode it.
+    """
+    at = F.coalesce(F.unix_micros(time), F.lit(-(2 ** 63)))
+    place = reduce(add, [(at > end).cast("int") for end in ends[:-1]], F.lit(0))
+    files = capture.sparkSession.sparkContext.defaultParallelism
+    for part in range(max(1, len(ends))):
+        capture.where(place == part).repartition(files).write.mode("append").parquet(folder)
+        yield part
+
+
+def replay(capture: DataFrame, time: str, folder: str, run: Callable[[], None]) -> None:
+    """Let ``capture`` arrive in ``folder``, calling ``run`` after each part."""
+    for _ in arrivals(capture, time, folder, part_ends(capture, time)):
         run()
 
 
@@ -185,9 +195,11 @@ def live_price_alerts(spark: SparkSession, base_dir: str, limit: float = 0.01) -
     root = new_root(spark)
     trades, averages, first = (Topic("parquet", {"path": f"{root}/{name}"}) for name in ("all", "agg", "agg-first"))
     chosen, alerts = FirstAverageService(spark, f"{root}/first", first), PriceAlertService(spark, f"{root}/alerts", limit)
-    parts = [arrivals(read_table(spark, base_dir, table), "timestamp", topic.options["path"], 6 * SPAN_SECONDS)
+    # Both topics are cut at the same times, so neither waits for the other for long.
+    ends = part_ends(read_table(spark, base_dir, "trade_records"), "timestamp")
+    parts = [arrivals(read_table(spark, base_dir, table), "timestamp", topic.options["path"], ends)
              for table, topic in (("trade_records", trades), ("average_records", averages))]
-    for _ in zip_longest(*parts):
+    for _ in zip(*parts, strict=True):
         run_to_end(chosen.start(averages.stream(spark), f"{root}/first-checkpoint"))
         run_to_end(alerts.start(trades.stream(spark), first.stream(spark), f"{root}/alerts-checkpoint"))
     return alerts.alerts()
