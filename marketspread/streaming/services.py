@@ -106,10 +106,26 @@ class _Service:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
+    def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        """``process`` under the session's own choice of adaptive execution, which Spark turns off for streams.
+
+        A micro-batch is an ordinary table here.  Without adaptive execution
+        each of its many small steps would run as ``spark.sql.shuffle.partitions``
+        tasks, and write as many files.  The stream's own plan, whose state is
+        bound to its partitions, stays as it is.
+        """
+        conf, adaptive = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+        streamed = conf.get(adaptive)
+        conf.set(adaptive, self.spark.conf.get(adaptive))
+        try:
+            self.process(batch, batch_id)
+        finally:
+            conf.set(adaptive, streamed)
+
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               query_name: str | None = None) -> StreamingQuery:
         """Start the query; with ``available_now`` it stops once the input is exhausted."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = stream.writeStream.foreachBatch(self._process_adaptively).option("checkpointLocation", checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
         if available_now:
