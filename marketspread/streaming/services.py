@@ -16,12 +16,13 @@ the same number.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketspread.functions.timeutil import MICROS_PER_SECOND, minute_start, plus_seconds
 from marketspread.operators.alerts import price_alerts
@@ -87,6 +88,33 @@ LATEST_MESSAGES = T.StructType([
 OutputHook = Callable[[str, int], None]
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Run a block under these settings of the session."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a stream with two partitions of state for every core, if the session has no fewer.
+
+    Every partition writes files of its own in each micro-batch, however few
+    its rows are.  A checkpoint keeps the number it began with.  What can be
+    forgotten goes with the next records, not in a micro-batch without any.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    with _settings(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return writer.start()
+
+
 class _Service:
     """Keyed output tables below one folder, fed by one streaming query."""
 
@@ -106,31 +134,25 @@ class _Service:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
-    def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
-        """``process`` under the session's own choice of adaptive execution, which Spark turns off for streams.
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
+              query_name: str | None = None) -> StreamingQuery:
+        """Start the query; with ``available_now`` it stops once the input is exhausted.
 
-        A micro-batch is an ordinary table here.  Without adaptive execution
-        each of its many small steps would run as ``spark.sql.shuffle.partitions``
-        tasks, and write as many files.  The stream's own plan, whose state is
-        bound to its partitions, stays as it is.
+        A micro-batch is an ordinary table here, so it is processed under the
+        session's own settings and not under those of streams.  Without adaptive
+        execution each of its many small steps would run as
+        ``spark.sql.shuffle.partitions`` tasks, and write as many files.
         """
-        conf, adaptive = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
-        streamed = conf.get(adaptive)
-        conf.set(adaptive, self.spark.conf.get(adaptive))
-        try:
-            self.process(batch, batch_id)
-        finally:
-            conf.set(adaptive, streamed)
+        own = {name: self.spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
 
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
-              query_name: str | None = None) -> StreamingQuery:
-        """Start the query; with ``available_now`` it stops once the input is exhausted."""
-        writer = stream.writeStream.foreachBatch(self._process_adaptively).option("checkpointLocation", checkpoint)
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with _settings(batch.sparkSession, own):
+                self.process(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return _start(self.spark, writer, available_now)
 
 
 class _WatermarkService(_Service):
@@ -392,9 +414,7 @@ class PriceAlertService:
         """Start the query over the raw records of both topics; each average comes once."""
         alerts = price_alerts(topics.decode_trade_records(trades), topics.decode_average_records(averages), self.limit)
         writer = alerts.writeStream.format("parquet").option("path", self.path).option("checkpointLocation", checkpoint)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return _start(self.spark, writer, available_now)
 
     def alerts(self) -> DataFrame:
         return read_if_written(self.spark, self.path, PRICE_ALERTS)

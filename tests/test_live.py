@@ -87,6 +87,23 @@ def test_alerts_come_once_and_compare_with_the_first_average(spark, tmp_path):
     assert stops and first.written(spark).count() == 2
 
 
+def test_state_follows_the_cores_and_expires_with_the_next_records(spark, tmp_path):
+    trades, averages = (Topic("parquet", {"path": f"{tmp_path}/{name}"}) for name in ("all", "agg"))
+    for topic, key, value in ((trades, "2020-01-20 12:01:00+00:00,AAA,USD,z", "110,1"), (averages, "2020-01-20 12:00:00,AAA,USD,x", "100.0")):
+        topic.publish(spark.createDataFrame([(key.encode(), value.encode(), "made up", 0, 0, NOON, 0)], TOPIC_RECORDS), 0)
+    service, cores = PriceAlertService(spark, f"{tmp_path}/alerts"), spark.sparkContext.defaultParallelism
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        query = service.start(trades.stream(spark), averages.stream(spark), f"{tmp_path}/checkpoint")
+        run_to_end(query)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert service.alerts().count() == 1
+    assert [(p.batchId, p.stateOperators[0].numShufflePartitions) for p in query.recentProgress if p.numInputRows or p.batchId] == [(0, 2 * cores)]
+
+
 def test_alias_candidates_need_tickers_that_the_other_venue_lacks(spark):
     rows = []
     for minute in range(12):
