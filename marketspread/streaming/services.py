@@ -141,9 +141,11 @@ class _Service:
         A micro-batch is an ordinary table here, so it is processed under the
         session's own settings and not under those of streams.  Without adaptive
         execution each of its many small steps would run as
-        ``spark.sql.shuffle.partitions`` tasks, and write as many files.
+        ``spark.sql.shuffle.partitions`` tasks, and write as many files; so would
+        every step after a cached table that kept this number.
         """
         own = {name: self.spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+        own["spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"] = "true"
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with _settings(batch.sparkSession, own):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 from datetime import datetime, timezone
@@ -122,6 +123,15 @@ def test_restart_after_partly_written_batch_changes_nothing(spark, staged):
     assert {r["exchanges"]: r["diff"] for r in again.spreads().collect()} == EXPECTED_SPREADS
 
 
+def test_a_small_micro_batch_writes_one_file_a_table(spark, staged):
+    root, folder = staged
+    service = AggregationService(spark, os.path.join(root, "out"))
+    run_to_end(service.start(_stream(spark, folder), os.path.join(root, "ckpt")))
+    for table in ("averages", "open"):
+        files = glob.glob(os.path.join(root, "out", table, "rows", "batch=*", "part-*"))
+        assert files and len(files) == len({os.path.dirname(name) for name in files})
+
+
 def test_spreads_follow_from_the_published_averages(spark, staged):
     root, folder = staged
     topic = Topic("parquet", {"path": os.path.join(root, "agg")})
