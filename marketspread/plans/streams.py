@@ -8,8 +8,6 @@ checkpoint and reads what is new.  Results are the service's tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
-from operator import add
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +51,15 @@ def arrivals(capture: DataFrame, time: str, folder: str, ends: list[int]) -> Ite
     Rows without a time come with the first part, those after the last end
     with the last.  A part has a file for every core, so that all cores decode it.
     """
-    at = F.coalesce(F.unix_micros(time), F.lit(-(2 ** 63)))
-    place = reduce(add, [(at > end).cast("int") for end in ends[:-1]], F.lit(0))
+    # Plain comparisons, so that the reader can skip what belongs to other parts.
+    bounds = [F.timestamp_micros(F.lit(end)) for end in ends[:-1]]
     files = capture.sparkSession.sparkContext.defaultParallelism
-    for part in range(max(1, len(ends))):
-        capture.where(place == part).repartition(files).write.mode("append").parquet(folder)
+    for part in range(len(bounds) + 1):
+        rows = capture.where(F.col(time) > bounds[part - 1]) if part else capture
+        if part < len(bounds):
+            until = F.col(time) <= bounds[part]
+            rows = rows.where(until if part else until | F.col(time).isNull())
+        rows.repartition(files).write.mode("append").parquet(folder)
         yield part
 
 
