@@ -305,7 +305,7 @@ class FeedNormalizeService(_Service):
         self.trades_topic = trades_topic
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = feeds.decode_feed(batch, self.catalog).persist()
+        decoded = feeds.decode_feed(batch, self.catalog, once=True).persist()
         trades = feeds.normalized_trades(decoded)
         self._write("trades", trades, batch_id)
         self._write("rejects", feeds.feed_rejects(decoded), batch_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -224,3 +225,26 @@ def test_record_rejects_and_round_trip(spark):
         F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
     again = topics.read_trade_records(encoded)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, decoded.collect()))
+
+
+def test_decoding_is_compiled(spark, catalog, capsys):
+    # Made up for the test.
+    feed = spark.createDataFrame([(1, "kraken", "{}", datetime(2026, 3, 2, tzinfo=UTC))],
+                                 "msg_id long, exchange string, payload string, received_at timestamp")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        feeds.decode_feed(feed, catalog).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) <= 8000
+
+
+def test_unreadable_messages_are_told_from_empty_ones(spark):
+    payloads = [None, "", " \t\r\n\f\u000b", "  ", "{", '{"a": 1} ']
+    rows = [("kraken", n, p, datetime(2026, 3, 2, tzinfo=UTC)) for n, p in enumerate(payloads)]
+    feed = spark.createDataFrame(rows, "exchange string, msg_id long, payload string, received_at timestamp")
+    for once in (False, True):
+        parsed = _by_key(feeds.parse_messages(feed, once=once), "msg_id")
+        assert [parsed[n,]["kind"] for n in range(len(payloads))] == [None, None, None, "unparsable", "unparsable", None]
